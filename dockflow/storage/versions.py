@@ -1,0 +1,83 @@
+"""Replacing an output without a moment in which it is missing, partial or doubled.
+
+Spark's overwrite mode deletes the old files before the new ones exist. Here every write goes to a
+new subfolder, and only then does a numbered record in ``_versions`` name the subfolders that make
+up the output. Readers follow the highest record. Nothing under a target is ever deleted, and a
+target has one writer at a time.
+"""
+
+import re
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.sql import SparkSession
+
+from dockflow.storage.files import Folder
+
+_DATA_FOLDER = re.compile(r"v(\d{8})-[0-9a-f]{8}")
+
+
+class VersionedOutput:
+    """A target folder as of the moment it was opened, plus the commits made through this object."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._records = Folder(spark, f"{self.path}/_versions")
+        names = [name for name in self._records.names() if name.endswith(".json")]
+        self.record = self._records.read_json(names[-1]) if names else {}
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self.record.get("version", 0)
+
+    @property
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self.version > 0
+
+    @property
+    def folders(self) -> list[str]:
+        """The names of the subfolders that make up the current version."""
+        return self.record.get("folders", [])
+
+    @property
+    def notes(self) -> dict:
+        """What the writer stored along with the data, such as its progress."""
+        return self.record.get("notes", {})
+
+    def locations(self) -> list[str]:
+        """The full paths of the current subfolders; fails if there is no version yet."""
+        if not self.exists:
+            raise FileNotFoundError(f"Nothing has been published at {self.path}")
+        return [self.locate(folder) for folder in self.folders]
+
+    def locate(self, folder: str) -> str:
+        """The full path of a subfolder."""
+        return f"{self.path}/{folder}"
+
+    def new_folder(self) -> str:
+        """An unused subfolder name, which readers ignore until a commit names it."""
+        return f"v{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def commit(self, folders: list[str], notes: dict | None = None, **layout: object) -> None:
+        """Make ``folders`` the current version. ``notes`` update the earlier ones."""
+        record = {
+            "version": self.version + 1,
+            "committed_at": datetime.now(timezone.utc).isoformat(),
+            "folders": folders,
+            "notes": {**self.notes, **(notes or {})},
+            **layout,
+        }
+        self._records.create_json(f"{record['version']:08d}.json", record)
+        self.record = record
+
+    def superseded(self) -> list[str]:
+        """Paths of replaced or abandoned subfolders, for the owner's retention policy."""
+        matches = map(_DATA_FOLDER.fullmatch, Folder(self.spark, self.path).names())
+        return [
+            self.locate(match[0])
+            for match in matches
+            if match and int(match[1]) <= self.version and match[0] not in self.folders
+        ]
