@@ -1,10 +1,10 @@
 """Equi-joins in the shape that lets adaptive execution split a frequent key over many tasks.
 
 Spark splits a skewed join partition only if both inputs come straight from a shuffle and nothing
-downstream relies on the join's partitioning. A plain join with a table aggregated by the same key,
-or followed by such an aggregate, meets neither condition. A null-safe join hashes a derived key,
-so it always has shuffles of its own; where nulls must not match, they are removed from the other
-side first. Two such joins in a row on one key do share a shuffle, so combine their tables first.
+downstream relies on the join's partitioning. A plain join fails the first test when its table was
+just aggregated or joined by the same key, and the second when such an aggregate follows it. These
+joins hash derived keys instead, so they pass both. Where both sides hold each key once there is no
+skew to split, and a plain join saves a shuffle.
 
 Nothing here forces a broadcast: Spark chooses one only below its size threshold.
 """
@@ -25,11 +25,15 @@ def lookup(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
     """Add the other columns of ``table`` to ``rows``, repeating a row for each of its matches."""
-    renamed = {name: f"_other_{name}" for name in _names(on)}
+    keys = _names(on)
     if not match_nulls:
-        table = table.filter(" AND ".join(f"`{name}` IS NOT NULL" for name in renamed))
-    condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+        table = table.filter(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    table = table.selectExpr(
+        *(f"if(`{key}` IS NULL, NULL, `{key}`) AS `_other_{key}`" for key in keys),
+        *(f"`{name}`" for name in table.columns if name not in keys),
+    )
+    condition = F.expr(" AND ".join(f"`{key}` <=> `_other_{key}`" for key in keys))
+    return rows.join(table, condition, how).drop(*(f"_other_{key}" for key in keys))
 
 
 def with_keys(rows: DataFrame, table: DataFrame, on: Keys, match_nulls: bool = False) -> DataFrame:

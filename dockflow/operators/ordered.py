@@ -1,7 +1,7 @@
 """Exact window functions over groups that are too large for one task.
 
 A window partitioned by a key sends all rows of the key to one task. Here a small sample finds the
-frequent keys, and their sampled rows become cut points that divide each of them into consecutive
+frequent keys, and some of their rows become cut points that divide each of them into consecutive
 slices. Windows then run per key and slice, in a single shuffle, and what crosses a cut is restored
 from the cut points or from one summary row per slice. The sample decides only how the work is
 divided, never the result.
@@ -10,8 +10,8 @@ The input is read more than once, starting when the operator is called. It must
 each time, and should be materialized first if it is expensive.
 """
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,46 +20,58 @@ from pyspark.sql.types import ArrayType
 from dockflow.operators.joins import lookup
 from dockflow.session import shuffle_width
 
-SAMPLES_PER_TASK = 32
-MAX_SAMPLES = 200_000
-# A key sampled this often holds about an eighth of one task's share of the rows.
-FREQUENT_KEY_SAMPLES = 4
+SLICES_PER_TASK = 4
+MAX_SLICES = 8192
+SAMPLES_PER_SLICE = 8
 
 _SLICE = "_slice"
-_UNCUT = -1
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
 }
 
 
-def _sliced(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, Column, Column]:
-    """The rows with a slice number, the sorted cut points, and a test for the keys that were cut.
+class _Cuts:
+    """A bounded number of a table's rows, about evenly spaced within its frequent keys."""
 
-    A row's slice is the number of cut points up to and including the row, and so also the index
-    of the cut point that follows it.
-    """
-    key_hash = F.xxhash64(F.lit(0), *keys)
-    place = F.struct(*keys, *order)
-    places = rows.select(*keys, *order)
-    wanted = min(SAMPLES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SAMPLES)
-    sample = places.sample(fraction=wanted / max(places.count(), wanted), seed=0)
-    sampled = sample.select(key_hash, F.to_json(place, _EXACT_TIMES)).collect()
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        self._place = F.struct(*keys, *order)
+        key_hash = f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
+        places = rows.select(*keys, *order)
+        slices = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES)
+        wanted = SAMPLES_PER_SLICE * slices
+        sample = (
+            places.sample(fraction=wanted / max(places.count(), wanted), seed=0)
+            .orderBy(*keys, *order)
+            .limit(2 * wanted)
+            .select(F.expr(key_hash), F.to_json(self._place, _EXACT_TIMES))
+        )
+        cut_keys, points = [], []
+        for key, sampled in groupby(sample.collect(), lambda row: row[0]):
+            chosen = list(sampled)[SAMPLES_PER_SLICE // 2 :: SAMPLES_PER_SLICE]
+            cut_keys += [str(key)] if chosen else []
+            points += [point for _, point in chosen]
+
+        listed = F.lit(f"[{','.join(points)}]")
+        self.points = F.sort_array(F.from_json(listed, ArrayType(places.schema), _EXACT_TIMES))
+        self.is_cut = F.expr(f"{key_hash} IN ({', '.join(cut_keys)})" if points else "false")
+        self._strides = [2**bit for bit in reversed(range(max(len(points), 1).bit_length()))]
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add by binary search how many points lie at or before each row; null for uncut keys.
+
+        That is also the index of the point which follows the row.
+        """
 
-    seen = Counter(key for key, _ in sampled)
-    frequent = {key for key, times in seen.items() if times >= FREQUENT_KEY_SAMPLES}
-    points = ",".join(point for key, point in sampled if key in frequent)
-    cuts = F.sort_array(F.from_json(F.lit(f"[{points}]"), ArrayType(places.schema), _EXACT_TIMES))
+        def search(place: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                is_passed = F.try_element_at(self.points, passed + stride) <= place
+                return F.call_function("if", is_passed, passed + stride, passed)
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+            return F.aggregate(F.lit(self._strides), F.lit(0), advance)
 
-    bits = max(sum(seen[key] for key in frequent), 1).bit_length()
-    bisected = F.aggregate(F.lit([1 << bit for bit in reversed(range(bits))]), F.lit(0), advance)
-    is_cut = key_hash.isin(*frequent)
-    return rows.withColumn(_SLICE, F.when(is_cut, bisected).otherwise(_UNCUT)), cuts, is_cut
+        passed = F.transform(F.array(self._place), search)[0]
+        return rows.withColumn(_SLICE, F.when(self.is_cut, passed))
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -67,10 +79,10 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
     Rows follow each other in ascending ``order``; the last row of a group gets nulls.
     """
-    sliced, cuts, _ = _sliced(rows, keys, order)
+    cuts = _Cuts(rows, keys, order)
     window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     # Cut points are real rows, so the one that ends a slice is the successor of its last row.
-    cut = F.get(cuts, F.col(_SLICE))
+    cut = F.get(cuts.points, F.col(_SLICE))
     same_group = F.struct(*(cut[key].alias(key) for key in keys)) == F.struct(*keys)
     successors = {
         f"next_{name}": F.call_function(
@@ -78,7 +90,7 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
         ).over(window)
         for name in order
     }
-    return sliced.withColumns(successors).drop(_SLICE)
+    return cuts.with_slice(rows).withColumns(successors).drop(_SLICE)
 
 
 def with_running(
@@ -97,7 +109,8 @@ def with_running(
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     values = {**sums, **maxima, **totals}
-    sliced, _, is_cut = _sliced(rows, keys, order)
+    cuts = _Cuts(rows, keys, order)
+    sliced = cuts.with_slice(rows)
 
     def combine(name: str, value: Column) -> Column:
         return F.max(value) if name in maxima else F.sum(value)
@@ -115,13 +128,13 @@ def with_running(
             return F.coalesce(carried, own)
         return F.zeroifnull(own) + F.zeroifnull(carried)
 
-    # One row per slice, so its size is bounded by MAX_SAMPLES whatever the size of the input.
+    # One row per slice, so its size is bounded by the sample's, whatever the size of the input.
     summaries = (
-        sliced.filter(is_cut)
+        sliced.filter(cuts.is_cut)
         .groupBy(*keys, _SLICE)
         .agg(*(combine(name, value).alias(name) for name, value in values.items()))
     )
-    group = [*keys, F.col(_SLICE) != _UNCUT]
+    group = [*keys, F.isnull(_SLICE)]
     carried = summaries.select(
         *keys,
         _SLICE,

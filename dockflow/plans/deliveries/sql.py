@@ -2,12 +2,14 @@
 
 from dockflow.plans.invoices.sql import INVOICE_ITEM_SUMMARY
 
-DOCK_TYPE_LISTS = """
-SELECT doca_id,
-       list(valor ORDER BY row_id) FILTER (atributo = 'tipo_veiculo') AS tipo_veiculo_doca,
-       list(valor ORDER BY row_id) FILTER (atributo = 'tipo_carga') AS tipo_carga_doca
-FROM doca_atributo WHERE doca_id IS NOT NULL AND atributo IN ('tipo_veiculo', 'tipo_carga')
-GROUP BY doca_id
+DOCK_VEHICLE_LISTS = """
+SELECT doca_id, list(valor ORDER BY row_id) AS tipo_veiculo_doca
+FROM doca_atributo WHERE doca_id IS NOT NULL AND atributo = 'tipo_veiculo' GROUP BY doca_id
+"""
+
+DOCK_CARGO_LISTS = """
+SELECT doca_id, list(valor ORDER BY row_id) AS tipo_carga_doca
+FROM doca_atributo WHERE doca_id IS NOT NULL AND atributo = 'tipo_carga' GROUP BY doca_id
 """
 
 DELIVERY_MANIFEST = f"""
@@ -21,7 +23,8 @@ JOIN entrega_nota_fiscal l ON l.entrega_id = e.id
 LEFT JOIN nota_fiscal n ON n.id = l.nota_fiscal_id
 LEFT JOIN ({INVOICE_ITEM_SUMMARY}) i ON i.nota_fiscal_id = l.nota_fiscal_id
 LEFT JOIN entrega_pedido o ON o.entrega_id = e.id
-LEFT JOIN ({DOCK_TYPE_LISTS}) t ON t.doca_id = e.doca_id
+LEFT JOIN ({DOCK_VEHICLE_LISTS}) v ON v.doca_id = e.doca_id
+LEFT JOIN ({DOCK_CARGO_LISTS}) c ON c.doca_id = e.doca_id
 LEFT JOIN (FROM doca_atributo WHERE atributo = 'caracteristica') f
        ON f.doca_id IS NOT DISTINCT FROM e.doca_id
 """

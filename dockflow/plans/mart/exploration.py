@@ -18,13 +18,16 @@ from dockflow.plans.scans.profiles import (
     count_bands,
     frequency_histogram,
     is_repeated_load,
+    load_sizes,
     summarise_durations,
 )
 from dockflow.plans.scans.selections import reported_load_sizes, scans_of_loads
 from dockflow.reporting import report
-from dockflow.sources.tables import Source, read_tables
+from dockflow.sources.tables import Source, read_scans, read_tables
 from dockflow.storage.scratch import materialize
 
+SAMPLE_SCANS = 10_000
+
 
 def first_repeated_scans(scans: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` earliest arrivals among the scans of loads that were scanned repeatedly.
@@ -35,7 +38,15 @@ def first_repeated_scans(scans: DataFrame, sizes: DataFrame, limit: int) -> Data
     return scans_of_loads(scans, first_loads).orderBy("scan_id").limit(limit)
 
 
-def sampled_unload_mart(spark: SparkSession, source: Source, *, limit: int = 10_000) -> DataFrame:
+def first_rows(spark: SparkSession, source: Source, *, limit: int = SAMPLE_SCANS) -> DataFrame:
+    """Take the scans behind the sampled mart: the first to arrive, of repeatedly scanned loads."""
+    scans = read_scans(spark, source)
+    return first_repeated_scans(scans, load_sizes(scans), limit)
+
+
+def sampled_unload_mart(
+    spark: SparkSession, source: Source, *, limit: int = SAMPLE_SCANS
+) -> DataFrame:
     """Build the ten-column mart from the first ``limit`` scans of repeatedly scanned loads.
 
     The limit can cut a load; ``whole_load_sample`` draws a sample that does not.

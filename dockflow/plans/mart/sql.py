@@ -21,8 +21,12 @@ SELECT m.*, coalesce(nf_keys, []) AS nfKeys, coalesce(nf_ids, []) AS nfIds
 FROM ({BASE_MART}) m LEFT JOIN ({INVOICE_LISTS}) ON rec_load_id = recLoadId
 """
 
+FIRST_ROWS = f"""
+SELECT * EXCLUDE (load_scans) FROM ({REPEATED_LOAD_SCANS}) ORDER BY scan_id LIMIT 10000
+"""
+
 SAMPLED_UNLOAD_MART = f"""
-WITH first_scans AS (SELECT * FROM ({REPEATED_LOAD_SCANS}) ORDER BY scan_id LIMIT 10000)
+WITH first_scans AS ({FIRST_ROWS})
 SELECT * REPLACE (replace(time_range, ' min', ' minutos') AS time_range)
 FROM (WITH load_verification AS (FROM first_scans) {BASE_MART})
 """

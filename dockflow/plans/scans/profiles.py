@@ -58,6 +58,11 @@ def count_bands(gaps: DataFrame, unit: str = LONG_UNIT) -> DataFrame:
     return numbered.select("col.*", (F.col("pos") + 1).alias("position"))
 
 
+def distinct_loads(spark: SparkSession, source: Source) -> DataFrame:
+    """List every load id that occurs among the scans, null included, to request or audit loads."""
+    return read_scans(spark, source).select(LOAD).distinct()
+
+
 def scans_per_load(spark: SparkSession, source: Source) -> DataFrame:
     """Count every load's scans and rank the loads from busiest to quietest, ties by id."""
     sizes = materialize(load_sizes(load_scans(read_scans(spark, source))).drop("first_scan_id"))

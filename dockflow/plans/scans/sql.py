@@ -41,6 +41,8 @@ FROM load_verification WHERE rec_load_id IS NOT NULL
 QUALIFY coll_date_time < latest_seen
 """
 
+DISTINCT_LOADS = "SELECT DISTINCT rec_load_id FROM load_verification"
+
 SCANS_PER_LOAD = """
 SELECT rec_load_id, count(*) AS scans,
        row_number() OVER (ORDER BY count(*) DESC, rec_load_id) AS position
