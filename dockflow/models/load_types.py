@@ -12,7 +12,7 @@ from dockflow.plans.scans.durations import timed_scans
 from dockflow.reporting import LOG
 from dockflow.sources.schemas import LOAD
 from dockflow.sources.tables import Source, read_scans
-from dockflow.storage.scratch import materialize_measured, work_folder
+from dockflow.storage.scratch import materialize, work_folder
 from dockflow.storage.versions import VersionedOutput
 
 MEASURES = ["scans", "products", "quantity", "unload_seconds"]
@@ -52,9 +52,10 @@ def load_profile_clusters(
     spark: SparkSession, source: Source, target: str | None = None, *, types: int = 5, seed: int = 1
 ) -> DataFrame:
     """Group loads by k-means on their standardised log measures, and save the model."""
-    profiles, size = materialize_measured(load_profiles(read_scans(spark, source)))
-    if not size["rows"]:
-        LOG.warning("No load has two timed scans, so no load types were saved")
+    profiles = materialize(load_profiles(read_scans(spark, source)))
+    types = len(profiles.select(*MEASURES).distinct().take(types))
+    if types < 2:
+        LOG.warning("There are no two different loads to tell apart, so no model was saved")
         return profiles.withColumn("cluster_id", F.lit(0))
     stages = [
         StandardScaler(inputCol="point", outputCol="features", withMean=True),

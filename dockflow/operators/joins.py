@@ -28,8 +28,9 @@ def lookup(
     keys = _names(on)
     if not match_nulls:
         table = table.filter(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
+    # greatest(key, key) is the key, but not one that the table is known to be partitioned by.
     table = table.selectExpr(
-        *(f"if(`{key}` IS NULL, NULL, `{key}`) AS `_other_{key}`" for key in keys),
+        *(f"greatest(`{key}`, `{key}`) AS `_other_{key}`" for key in keys),
         *(f"`{name}`" for name in table.columns if name not in keys),
     )
     condition = F.expr(" AND ".join(f"`{key}` <=> `_other_{key}`" for key in keys))

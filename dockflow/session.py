@@ -13,7 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
-    # Recording the Python line of every expression triples the time it takes to build a plan.
+    # A job has more than the default 100 generated classes, and batches and passes reuse them.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Recording the Python line of every expression costs several JVM calls for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

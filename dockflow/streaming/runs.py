@@ -24,8 +24,9 @@ STATE_SETTINGS = {
 
 
 def _file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # By default Spark skips files dated over a week before the newest, such as restored ones.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
+    return reader.schema(ddl(TABLES[table])).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -1,17 +1,25 @@
-"""Building small tables and comparing results, whichever engine they come from."""
+"""Building small tables, comparing results and interrupting jobs."""
 
+import csv
+import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockflow.sources.schemas import TABLES
+from dockflow.storage.versions import VersionedOutput
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -93,3 +101,53 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
     for found, wanted in zip(found_rows, expected_rows):
         assert found == wanted or all(map(_agree, found, wanted)), f"{found} != {wanted}"
     assert len(found_rows) == len(expected_rows)
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, except that computing ``column`` fails."""
+    return rows.withColumn(column, F.coalesce(F.raise_error("made-up failure"), column))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a test."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at_commit(folder_name: str, number: int = 1, after: bool = False) -> Iterator[None]:
+    """Stop the job just before, or just ``after``, that commit to the output of that name."""
+    commit, commits = VersionedOutput.commit, count(1)
+
+    def stopping(output: VersionedOutput, *arguments, **options) -> None:
+        is_due = Path(output.path).name == folder_name and next(commits) == number
+        if after or not is_due:
+            commit(output, *arguments, **options)
+        if is_due:
+            raise Stopped("stopped by the test")
+
+    with mock.patch.object(VersionedOutput, "commit", stopping):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def csv_files(spark: SparkSession, target: str) -> list[Path]:
+    """The files of a published CSV output."""
+    return sorted(Path(VersionedOutput(spark, target).locations()[0]).glob("*.csv"))
+
+
+def csv_records(spark: SparkSession, target: str) -> list[dict[str, str]]:
+    """A published CSV output as Python's own parser reads it."""
+    texts = (file.read_bytes().decode("utf-8-sig") for file in csv_files(spark, target))
+    return [record for text in texts for record in csv.DictReader(io.StringIO(text, newline=""))]
