@@ -53,6 +53,7 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
     inputs = parser.add_argument_group("inputs")
     inputs.add_argument("--source", help="folder of <table>.parquet")
     inputs.add_argument("--documents", help="folder of <collection>.json with the receiving tables")
+    inputs.add_argument("--renumber", action="store_true", help="if document ids are not integers")
     inputs.add_argument("--database", type=Path, help="JSON file describing the booking database")
     if job in SUBJECTS["Streaming"]:
         inputs.add_argument("--landing", help="source folder that keeps receiving files")
@@ -88,7 +89,8 @@ def _source(arguments: argparse.Namespace) -> Source:
         return Landing(arguments.landing, interval=arguments.interval)
     tables = dict.fromkeys(TABLES, arguments.source) if arguments.source else {}
     if arguments.documents:
-        tables |= dict.fromkeys(COLLECTIONS, DocumentDump(arguments.documents))
+        dump = DocumentDump(arguments.documents, renumber=arguments.renumber)
+        tables |= dict.fromkeys(COLLECTIONS, dump)
     if arguments.database:
         database = Database(**json.loads(arguments.database.read_text()))
         tables |= dict.fromkeys(BOOKING_TABLES, database)

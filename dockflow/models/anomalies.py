@@ -15,21 +15,25 @@ from dockflow.plans.invoices.receipts import keys_on_several_loads
 from dockflow.plans.scans.durations import with_gaps
 from dockflow.sources.schemas import LOAD
 from dockflow.sources.tables import Source, read_tables
-from dockflow.storage.scratch import materialize
+from dockflow.storage.scratch import materialize, materialize_measured
 
 SIGNALS = {
-    "rhythm": ["unusual_pace", "long_pause", "simultaneous_scans", "untimed_scans"],
-    "quantity": ["unusual_quantity", "invalid_quantities"],
+    "rhythm": ["unusual_pace", "long_pauses", "simultaneous_scans", "untimed_scans"],
+    "quantity": ["unusual_quantities", "invalid_quantities"],
     "invoice": ["no_invoice", "damaged_invoice_keys", "shared_invoices", "repeated_invoices"],
 }
+# Signals that count mishaps, with the column that counts the load's opportunities for them.
+MISHAPS = {
+    **dict.fromkeys(["simultaneous_scans", "untimed_scans", "invalid_quantities"], "scans"),
+    **dict.fromkeys(["long_pauses", "unusual_quantities"], "scans"),
+    **dict.fromkeys(["damaged_invoice_keys", "shared_invoices", "repeated_invoices"], "invoices"),
+}
+# A pause or quantity is unusual this many standard deviations from its family's mean logarithm.
+UNUSUAL_DEVIATIONS = 3
 # Signals are ranked in steps of 1% of one plus their value, which bounds the number of levels.
 LEVELS_PER_LOG_UNIT = 100
 
 
-def _share(condition: Column) -> Column:
-    return F.count_if(condition) / F.count("*")
-
-
 def _scan_signals(scans: DataFrame, products: DataFrame) -> DataFrame:
     """Per load its ``scans`` and their signals; pace and quantity are relative to the family."""
     logs = {
@@ -48,22 +52,17 @@ def _scan_signals(scans: DataFrame, products: DataFrame) -> DataFrame:
         )
     )
     pace, amount = (F.expr(f"try_divide({name} - {name}_mean, {name}_stddev)") for name in logs)
-
-    def beyond_chance(score: Column) -> Column:
-        """How far the highest of n standard scores exceeds what n normal ones would reach."""
-        return F.greatest(F.max(score) - F.sqrt(2 * F.log1p(F.count(score))), F.lit(0.0))
-
     return (
         lookup(gaps, norms, "family_name", match_nulls=True)
         .groupBy(LOAD)
         .agg(
             F.count("*").alias("scans"),
             F.abs(F.sum(pace) / (F.count(pace) + 2)).alias("unusual_pace"),
-            beyond_chance(pace).alias("long_pause"),
-            _share(F.col("seconds") == 0).alias("simultaneous_scans"),
-            _share(F.col("is_untimed")).alias("untimed_scans"),
-            beyond_chance(F.abs(amount)).alias("unusual_quantity"),
-            _share(F.isnull("amount")).alias("invalid_quantities"),
+            F.count_if(pace > UNUSUAL_DEVIATIONS).alias("long_pauses"),
+            F.count_if(F.col("seconds") == 0).alias("simultaneous_scans"),
+            F.count_if(F.col("is_untimed")).alias("untimed_scans"),
+            F.count_if(F.abs(amount) > UNUSUAL_DEVIATIONS).alias("unusual_quantities"),
+            F.count_if(F.isnull("amount")).alias("invalid_quantities"),
         )
     )
 
@@ -76,14 +75,29 @@ def _invoice_signals(receipts: DataFrame) -> DataFrame:
         .withColumn("is_damaged", key_problem("nf_key").isNotNull())
         .groupBy(LOAD)
         .agg(
-            F.lit(0.0).alias("no_invoice"),
-            _share(F.col("is_damaged")).alias("damaged_invoice_keys"),
-            _share(F.col("is_shared")).alias("shared_invoices"),
-            (repeats / F.count("*")).alias("repeated_invoices"),
+            F.count("*").alias("invoices"),
+            F.count_if(F.col("is_damaged")).alias("damaged_invoice_keys"),
+            F.count_if(F.col("is_shared")).alias("shared_invoices"),
+            repeats.alias("repeated_invoices"),
         )
     )
 
 
+def _beyond_expectation(loads: DataFrame) -> DataFrame:
+    """Replace each count of mishaps by its excess over what a load of that size usually has.
+
+    Otherwise every large load would stand out, merely for having had more chances to go wrong.
+    """
+    rates = {name: F.try_divide(F.sum(name), F.sum(size)) for name, size in MISHAPS.items()}
+    loads, rates = materialize_measured(loads, **rates)
+
+    def excess(name: str) -> Column:
+        expected = F.col(MISHAPS[name]) * (rates[name] or 0.0)
+        return F.greatest((F.col(name) - expected) / F.sqrt(expected + 1), F.lit(0.0))
+
+    return loads.withColumns({name: excess(name) for name in MISHAPS})
+
+
 def _with_surprise(readings: DataFrame) -> DataFrame:
     """Add to each ``signal`` and ``value`` its ``surprise``; 0 for the signal's lowest level."""
     keys = ["signal", "level"]
@@ -104,10 +118,11 @@ def load_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     )
     names = [name for group in SIGNALS.values() for name in group]
     loads = _scan_signals(scans, products).join(_invoice_signals(receipts), LOAD, "left")
-    loads = materialize(loads.fillna(1.0, "no_invoice").fillna(0.0, names))
+    loads = loads.withColumn("no_invoice", F.isnull("invoices").cast("double")).fillna(0)
+    readings = _beyond_expectation(loads).unpivot([LOAD, "scans"], names, "signal", "value")
     surprise, signal = F.col("surprise"), F.col("signal")
     return (
-        _with_surprise(loads.unpivot([LOAD, "scans"], names, "signal", "value"))
+        _with_surprise(readings)
         .groupBy(LOAD, "scans")
         .agg(
             F.sum(surprise).alias("anomaly_score"),

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.text import canonical_spelling, is_filled
 from dockflow.operators.groups import union_all
-from dockflow.operators.joins import lookup, with_keys
+from dockflow.operators.joins import lookup, with_keys, without_keys
 from dockflow.plans.catalogue.records import product_families
-from dockflow.plans.invoices.links import load_invoices
+from dockflow.plans.invoices.links import registered_keys
+from dockflow.plans.invoices.receipts import keys_on_several_loads, load_keys
 from dockflow.plans.scans.durations import distinct_scans
 from dockflow.sources.schemas import INVOICE, LOAD
-from dockflow.sources.tables import Source, read_scans, read_table
+from dockflow.sources.tables import Source, read_tables
 from dockflow.storage.scratch import materialize
 
 # What a description and a product must share on a load, and the votes that this is worth.
@@ -48,11 +49,18 @@ def with_goods(items: DataFrame) -> DataFrame:
     return lookup(items, spellings.filter(is_filled("goods")), "descricao")
 
 
-def learn_products(spark: SparkSession, source: Source, lines: DataFrame) -> DataFrame:
-    """Per ``goods`` of ``lines`` the winning ``prod_id``, its ``votes`` and their share of all."""
-    families = product_families(read_table(spark, source, "product_doc"))
+def learn_products(
+    lines: DataFrame, receipts: DataFrame, scans: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Per ``goods`` the winning ``prod_id``, its ``votes`` and their share of all.
+
+    ``lines`` have ``goods`` and ``nf_key``. A key received with several loads does not tell which
+    brought which line, so it gives no clues.
+    """
+    families = product_families(products)
     families = families.select("prod_id", canonical_spelling("family_name").alias("family"))
-    counted = counted_products(read_scans(spark, source)).filter(F.isnotnull("prod_id"))
+    counted = counted_products(scans).filter(F.isnotnull("prod_id"))
+    sole_loads = without_keys(load_keys(receipts), keys_on_several_loads(receipts), "nf_key")
     cell = [LOAD, "votes", "clue"]
     telling = (
         _clues(lookup(counted, families, "prod_id"), "family")
@@ -61,7 +69,7 @@ def learn_products(spark: SparkSession, source: Source, lines: DataFrame) -> Dat
         .filter(F.col("products") == 1)
     )
     billed = (
-        lookup(lines.filter(F.isnotnull("goods")), load_invoices(spark, source), INVOICE, "inner")
+        lookup(lines.filter(F.isnotnull("goods")), sole_loads, "nf_key", "inner")
         .groupBy(LOAD, "goods")
         .agg(F.sum("quantidade_vendida_embalagem").alias("quantity"))
     )
@@ -78,8 +86,10 @@ def learn_products(spark: SparkSession, source: Source, lines: DataFrame) -> Dat
 
 
 def _matched_lines(spark: SparkSession, source: Source) -> DataFrame:
-    lines = with_goods(read_table(spark, source, "nota_fiscal_item"))
-    return lookup(lines, learn_products(spark, source, lines), "goods")
+    items, invoices = read_tables(spark, source, "nota_fiscal_item", "nota_fiscal")
+    evidence = read_tables(spark, source, "inv_received_load", "load_verification", "product_doc")
+    lines = lookup(with_goods(items), registered_keys(invoices), INVOICE)
+    return lookup(lines, learn_products(lines, *evidence), "goods")
 
 
 def item_product_matching(spark: SparkSession, source: Source) -> DataFrame:
@@ -99,13 +109,15 @@ def product_quantity_reconciliation(
     Scans without a product, and lines matched with less than ``min_confidence``, are totalled
     under a null product, so that every load's rows add up to its whole quantities.
     """
-    counted = counted_products(read_scans(spark, source)).withColumnRenamed("quantity", "counted")
-    received = with_keys(load_invoices(spark, source), read_scans(spark, source), LOAD)
-    invoiced = lookup(_matched_lines(spark, source), received, INVOICE, "inner").select(
-        LOAD,
-        F.when(F.col("confidence") >= min_confidence, F.col("prod_id")).alias("prod_id"),
-        F.col("quantidade_vendida_embalagem").alias("invoiced"),
+    scans, receipts = read_tables(spark, source, "load_verification", "inv_received_load")
+    counted = counted_products(scans).withColumnRenamed("quantity", "counted")
+    product = F.when(F.col("confidence") >= min_confidence, F.col("prod_id"))
+    per_key = (
+        _matched_lines(spark, source)
+        .groupBy("nf_key", product.alias("prod_id"))
+        .agg(F.sum("quantidade_vendida_embalagem").alias("invoiced"))
     )
+    invoiced = lookup(per_key, with_keys(load_keys(receipts), scans, LOAD), "nf_key", "inner")
     totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("counted", "invoiced")]
     compared = union_all([counted, invoiced]).groupBy(LOAD, "prod_id").agg(*totals)
     return compared.withColumn("difference", F.col("counted") - F.col("invoiced"))

@@ -17,13 +17,14 @@ from dockflow.functions.times import (
     from_epoch_micros,
     to_seconds,
 )
-from dockflow.operators.joins import lookup
+from dockflow.operators.groups import union_all
+from dockflow.operators.joins import lookup, with_keys
 from dockflow.operators.ordered import with_running
 from dockflow.plans.deliveries.conflicts import standing_bookings
 from dockflow.plans.deliveries.docks import accepted_types, with_compatibility
 from dockflow.plans.performance.docks import unloaded_deliveries
 from dockflow.reporting import report
-from dockflow.sources.schemas import DELIVERY, DOCK
+from dockflow.sources.schemas import CARGO_TYPE, DELIVERY, DOCK, VEHICLE_TYPE
 from dockflow.sources.tables import Source, read_deliveries, read_table
 from dockflow.storage.scratch import materialize, materialize_measured
 
@@ -63,18 +64,19 @@ def _with_length(bookings: DataFrame, history: DataFrame, slot: int) -> DataFram
     return lookup(bookings, usual, _KIND, match_nulls=True).withColumn("length", slots * slot)
 
 
-def _numbered_docks(attributes: DataFrame) -> DataFrame:
-    """Per pair of needs the docks that meet it, with a ``number`` below their count ``docks``.
+def _numbered_docks(attributes: DataFrame, needs: DataFrame) -> DataFrame:
+    """Per pair of ``needs`` the docks that meet it, with a ``number`` below their count ``docks``.
 
     A null need stands for a booking that does not name its type, which any dock meets.
     """
-    unnamed = F.lit(None).cast("string")
-    offers = materialize(
-        accepted_types(attributes)
-        .withColumn("vehicle", F.explode(F.array_append("vehicles", unnamed)))
-        .withColumn("cargo", F.explode(F.array_append("cargoes", unnamed)))
-        .select(*_NEEDS, F.col(DOCK).alias("dock"))
-    )
+
+    def meeting(attribute: str, need: str) -> DataFrame:
+        any_dock = attributes.select(DOCK).dropna().distinct()
+        return union_all([accepted_types(attributes, attribute), any_dock]).toDF("dock", need)
+
+    offers = lookup(meeting(VEHICLE_TYPE, "vehicle"), needs, "vehicle", "inner", match_nulls=True)
+    offers = with_keys(offers, meeting(CARGO_TYPE, "cargo"), ["dock", "cargo"], match_nulls=True)
+    offers = materialize(offers)
     one = F.lit(1)
     numbered = with_running(offers, _NEEDS, ["dock"], sums={"number": one}, totals={"docks": one})
     return materialize(numbered)
@@ -152,7 +154,7 @@ def dock_slot_planning(
             F.when(~is_refused, F.col(DOCK)).alias("dock"),
         )
     )
-    docks = _numbered_docks(attributes)
+    docks = _numbered_docks(attributes, plan.select(*_NEEDS).distinct())
     for attempt in range(attempts):
         plan = _relocate(plan, docks, slot, attempt)
 

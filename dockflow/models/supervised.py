@@ -122,6 +122,8 @@ class Predictor:
         fitted = estimator.fit(assembler.transform(examples))
         PipelineModel([assembler, fitted]).save(f"{path}/stages")
         output.commit([folder])
+        # Unlike the fitted model, the saved one has no training summary, which cannot be sent to
+        # the executors.
         return cls.load(spark, target, features)
 
     @classmethod

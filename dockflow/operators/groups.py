@@ -39,3 +39,8 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     )
     counts = [F.count_if(F.col("frame") == index).alias(name) for index, name in enumerate(frames)]
     return tags.agg(*counts).unpivot([], list(frames), "name", "rows")
+
+
+def checksum(column: str) -> Column:
+    """An aggregate that depends on all of a column's values but not on their order."""
+    return F.sum(F.xxhash64(column).cast("decimal(20,0)"))

@@ -55,5 +55,8 @@ def with_placeholders(table: DataFrame, rows: DataFrame, on: Keys) -> DataFrame:
     An inner join with the result equals a left join with ``table``. Unlike the left join, it can
     also be split when the frequent key is on the side of ``table``.
     """
-    missing = without_keys(rows.select(*_names(on)).distinct(), table, on, match_nulls=True)
-    return table.unionByName(missing, allowMissingColumns=True)
+    keys = _names(on)
+    mentions = rows.select(*keys, F.lit(True).alias("_is_missing"))
+    mentions = mentions.union(table.select(*keys, F.lit(False)))
+    verdicts = mentions.groupBy(*keys).agg(F.bool_and("_is_missing").alias("_is_missing"))
+    return table.unionByName(verdicts.filter("_is_missing").select(*keys), allowMissingColumns=True)

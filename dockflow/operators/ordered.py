@@ -54,7 +54,8 @@ class _Cuts:
 
         listed = F.lit(f"[{','.join(points)}]")
         self.points = F.sort_array(F.from_json(listed, ArrayType(places.schema), _EXACT_TIMES))
-        self.is_cut = F.expr(f"{key_hash} IN ({', '.join(cut_keys)})" if points else "false")
+        is_frequent = f"{key_hash} IN ({', '.join(cut_keys)})" if cut_keys else "false"
+        self.is_cut = F.expr(is_frequent) if keys else F.lit(True)
         self._strides = [2**bit for bit in reversed(range(max(len(points), 1).bit_length()))]
 
     def with_slice(self, rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def _sorted_values(rows: DataFrame, key: str, value: str, name: str) -> DataFram
 def _nested_invoices(carried: DataFrame, invoices: DataFrame, items: DataFrame) -> DataFrame:
     lines = ordered_records("item_id", *ITEM_FIELDS)
     item_lists = (
-        items.filter(F.col(INVOICE).isNotNull())
+        items.join(carried.select(INVOICE).distinct(), INVOICE, "left_semi")
         .groupBy(INVOICE)
         .agg(F.transform(lines, lambda line: line.dropFields("item_id")).alias("item_list"))
     )

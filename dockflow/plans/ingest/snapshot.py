@@ -1,9 +1,9 @@
 """A stored copy of the booking database, which other jobs can read instead of the database."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.operators.groups import union_all
+from dockflow.operators.groups import checksum, union_all
 from dockflow.reporting import report
 from dockflow.session import concurrently
 from dockflow.sources.schemas import BOOKING_TABLES
@@ -12,14 +12,9 @@ from dockflow.storage.scratch import measured, work_folder
 from dockflow.storage.versions import VersionedOutput
 
 
-def _checksums(columns: list[str]) -> dict[str, Column]:
-    """Per column an aggregate that depends on all its values but not on their order."""
-    return {name: F.sum(F.xxhash64(name).cast("decimal(20,0)")) for name in columns}
-
-
 def _verified_copy(rows: DataFrame, path: str) -> DataFrame:
     """Copy rows, reading them only once, and compare each stored column with what was read."""
-    checksums = _checksums(rows.columns)
+    checksums = {name: checksum(name) for name in rows.columns}
     observed, sent = measured(rows, **checksums)
     observed.write.parquet(path)
     copy = rows.sparkSession.read.schema(rows.schema).parquet(path)

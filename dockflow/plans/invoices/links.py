@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.text import is_filled
 from dockflow.operators.groups import union_all
-from dockflow.operators.joins import lookup, with_keys
+from dockflow.operators.joins import lookup
 from dockflow.plans.invoices.receipts import load_keys
 from dockflow.plans.scans.durations import distinct_scans
 from dockflow.sources.schemas import DELIVERY, INVOICE, LOAD
-from dockflow.sources.tables import Source, read_deliveries, read_table, read_tables
+from dockflow.sources.tables import Source, read_table, read_tables
 
 
 def registered_keys(invoices: DataFrame) -> DataFrame:
@@ -21,36 +21,23 @@ def registered_keys(invoices: DataFrame) -> DataFrame:
     return invoices.filter(is_filled("chave")).select("id", "chave").toDF(INVOICE, "nf_key")
 
 
-def delivery_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """The distinct pairs of a booked delivery and an ``nf_key`` that it carries."""
-    carried, invoices = read_tables(spark, source, "entrega_nota_fiscal", "nota_fiscal")
-    booked = with_keys(carried, read_deliveries(spark, source), DELIVERY)
+def delivery_keys(spark: SparkSession, source: Source, owner: str = DELIVERY) -> DataFrame:
+    """The distinct pairs of a booked delivery, or its dock, and an ``nf_key`` that it carries."""
+    deliveries, carried, invoices = read_tables(
+        spark, source, "entrega", "entrega_nota_fiscal", "nota_fiscal"
+    )
+    booked = lookup(carried, deliveries.withColumnRenamed("id", DELIVERY), DELIVERY, "inner")
     keyed = lookup(booked, registered_keys(invoices), INVOICE, "inner")
-    return keyed.select(DELIVERY, "nf_key").distinct()
-
-
-def load_invoices(spark: SparkSession, source: Source) -> DataFrame:
-    """The distinct pairs of a load and a registered invoice whose key it received."""
-    receipts, invoices = read_tables(spark, source, "inv_received_load", "nota_fiscal")
-    return lookup(load_keys(receipts), registered_keys(invoices), "nf_key", "inner").drop("nf_key")
-
-
-def shared_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """The distinct triples of a delivery, a load and an ``nf_key`` that both have."""
-    received = load_keys(read_table(spark, source, "inv_received_load"))
-    return lookup(delivery_keys(spark, source), received, "nf_key", "inner")
-
-
-def linked_loads(spark: SparkSession, source: Source) -> DataFrame:
-    """The distinct pairs of a delivery and a load that share a key."""
-    return shared_keys(spark, source).select(DELIVERY, LOAD).distinct()
+    return keyed.select(owner, "nf_key").dropna().distinct()
 
 
 def delivery_load_links(spark: SparkSession, source: Source) -> DataFrame:
     """Find which received loads belong to which booked deliveries, and through which keys."""
-    pairs = shared_keys(spark, source).groupBy(DELIVERY, LOAD)
-    keys = F.sort_array(F.collect_list("nf_key"))
-    return pairs.agg(F.count("*").alias("shared_keys"), keys.alias("nf_keys"))
+    received = load_keys(read_table(spark, source, "inv_received_load"))
+    shared = lookup(delivery_keys(spark, source), received, "nf_key", "inner")
+    return shared.groupBy(DELIVERY, LOAD).agg(
+        F.count("*").alias("shared_keys"), F.sort_array(F.collect_list("nf_key")).alias("nf_keys")
+    )
 
 
 def invoice_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

@@ -10,14 +10,23 @@ from dockflow.functions.times import (
     seconds_between,
     to_seconds,
 )
+from dockflow.operators.intervals import covered_length, merge_intervals
 from dockflow.operators.joins import lookup
-from dockflow.operators.ordered import with_running
 from dockflow.operators.quantiles import describe
-from dockflow.plans.invoices.links import linked_loads, shared_keys
+from dockflow.plans.invoices.bundles import BUNDLE, LoadBundles
+from dockflow.plans.invoices.links import delivery_keys
 from dockflow.plans.scans.durations import load_spans, total_micros
 from dockflow.sources.schemas import DELIVERY, DOCK, LOAD
-from dockflow.sources.tables import Source, read_deliveries, read_scans
-from dockflow.storage.scratch import materialize
+from dockflow.sources.tables import Source, read_deliveries, read_tables
+
+
+def _total_spans(spans: DataFrame, key: str) -> DataFrame:
+    return spans.groupBy(key).agg(
+        F.sum(F.coalesce("loads", F.lit(1))).alias("loads"),
+        F.min("first_scan").alias("first_scan"),
+        F.max("last_scan").alias("last_scan"),
+        total_micros("span").alias("span"),
+    )
 
 
 def delivery_times(spark: SparkSession, source: Source) -> DataFrame:
@@ -25,18 +34,15 @@ def delivery_times(spark: SparkSession, source: Source) -> DataFrame:
 
     The unload time adds up the spans of its loads, and is null if none has a timed scan.
     """
-    spans = load_spans(read_scans(spark, source))
-    return (
-        lookup(linked_loads(spark, source), spans, LOAD)
-        .withColumn("span", micros_between("first_scan", "last_scan"))
-        .groupBy(DELIVERY)
-        .agg(
-            F.count("*").alias("loads"),
-            F.min("first_scan").alias("first_scan"),
-            F.max("last_scan").alias("last_scan"),
-            to_seconds(total_micros("span")).alias("unload_seconds"),
-        )
+    scans, receipts = read_tables(spark, source, "load_verification", "inv_received_load")
+    bundles = LoadBundles(receipts)
+    spans = load_spans(scans).withColumns(
+        {"loads": F.lit(1), "span": micros_between("first_scan", "last_scan")}
     )
+    spans = bundles.spread(spans, lambda pooled: _total_spans(pooled, "pool"))
+    links = bundles.links(delivery_keys(spark, source), DELIVERY)
+    totals = _total_spans(lookup(links, spans, BUNDLE, match_nulls=True), DELIVERY)
+    return totals.withColumn("unload_seconds", to_seconds("span")).drop("span")
 
 
 def unloaded_deliveries(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,30 +76,32 @@ def dock_unload_performance(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def dock_occupancy(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure the seconds per day in which each dock was in use, counting overlaps once.
-
-    In order of their start, each load adds only the time beyond the latest end before it.
-    """
-    docks = read_deliveries(spark, source).select(DELIVERY, DOCK).dropna()
-    visits = lookup(shared_keys(spark, source), docks, DELIVERY, "inner").select(DOCK, LOAD)
+def _daily_periods(spans: DataFrame) -> DataFrame:
+    """Each load's span divided at midnight, in microseconds and without empty parts."""
     days = F.sequence(*(F.unix_date(F.to_date(end)) for end in ("first_scan", "last_scan")))
     midnight = F.col("day").cast("bigint") * MICROS_PER_DAY
-    periods = materialize(
-        lookup(visits.distinct(), load_spans(read_scans(spark, source)), LOAD, "inner")
-        .withColumn("day", F.explode(days))
+    return (
+        spans.withColumn("day", F.explode(days))
         .select(
-            DOCK,
-            F.date_from_unix_date("day").alias("busy_date"),
             LOAD,
+            F.date_from_unix_date("day").alias("busy_date"),
             F.greatest(epoch_micros("first_scan"), midnight).alias("start"),
             F.least(epoch_micros("last_scan"), midnight + MICROS_PER_DAY).alias("end"),
+            F.lit(1).alias("loads"),
         )
         .filter(F.col("start") < F.col("end"))
     )
-    keys = [DOCK, "busy_date"]
-    swept = with_running(periods, keys, ["start", LOAD], maxima={"busy_until": F.col("end")})
-    added = F.greatest(F.col("end") - F.greatest("start", "busy_until"), F.lit(0))
-    return swept.groupBy(*keys).agg(
-        F.count("*").alias("loads"), to_seconds(F.sum(added)).alias("busy_seconds")
+
+
+def dock_occupancy(spark: SparkSession, source: Source) -> DataFrame:
+    """Measure the seconds per day in which each dock was in use, counting overlaps once."""
+    scans, receipts = read_tables(spark, source, "load_verification", "inv_received_load")
+    bundles = LoadBundles(receipts)
+    periods = bundles.spread(
+        _daily_periods(load_spans(scans)),
+        lambda pooled: merge_intervals(pooled.dropna(), ["pool", "busy_date"], "loads"),
     )
+    visits = bundles.links(delivery_keys(spark, source, DOCK), DOCK)
+    occupied = lookup(visits, periods, BUNDLE, "inner", match_nulls=True)
+    days = covered_length(occupied, [DOCK, "busy_date"], "loads")
+    return days.withColumn("busy_seconds", to_seconds("length")).drop("length")

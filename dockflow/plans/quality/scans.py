@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.operators.groups import union_all
+from dockflow.operators.groups import checksum, union_all
 from dockflow.operators.joins import lookup
 from dockflow.reporting import report
 from dockflow.sources.schemas import LOAD, SCAN_VALUES
@@ -42,13 +42,11 @@ def with_problems(scans: DataFrame, products: DataFrame, clients: DataFrame) ->
 
 
 def check_partition(scans: DataFrame, *parts: DataFrame) -> None:
-    """Fail unless the parts together hold every scan exactly once."""
-    entries = [scans.select("scan_id", F.lit(-1).alias("entry"))]
-    entries += [part.select("scan_id", F.lit(1).alias("entry")) for part in parts]
-    balances = union_all(entries).groupBy("scan_id").agg(F.sum("entry").alias("balance"))
-    wrong = balances.filter(F.col("balance") != 0).count()
-    if wrong:
-        raise RuntimeError(f"{wrong} scans were lost, doubled or invented")
+    """Fail unless the parts together hold every scan exactly once, by count and id checksum."""
+    figures = [F.count("*"), checksum("scan_id")]
+    given, stored = (rows.agg(*figures).first() for rows in (scans, union_all(parts)))
+    if given != stored:
+        raise RuntimeError(f"Scans were lost, doubled or invented: {given[0]} in, {stored[0]} out")
 
 
 def scan_validation(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

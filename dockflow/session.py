@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,7 +38,7 @@ def concurrently(spark: SparkSession, action: Callable, *arguments: Sequence) ->
     """Like ``map``, for a few independent Spark actions that may share the cluster."""
     with ThreadPoolExecutor() as pool:
         calls = [
-            pool.submit(inheritable_thread_target(spark)(action), *values)
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *values)
             for values in zip(*arguments)
         ]
         return [call.result() for call in calls]

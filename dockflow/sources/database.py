@@ -13,13 +13,15 @@ class Database:
     """A relational database; the address, credentials and JDBC jar all come from the caller.
 
     ``relations`` maps a table name to the database's own table or aliased subquery where they
-    differ. Each table is read over ``connections`` ranges of its first column.
+    differ. Each table is read over ``connections`` ranges of its first column. A replica that does
+    not change during a job can be read without the initial copy by turning ``is_live`` off.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     relations: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
+    is_live: bool = True
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         defaults = {"url": self.url, "fetchsize": "10000", "preferTimestampNTZ": "true"}

@@ -6,7 +6,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.operators.ordered import with_running
 from dockflow.sources.schemas import COLLECTIONS, TABLES, ddl
+from dockflow.storage.scratch import materialize
+
+_WRAPPED_TIME = r'\A\{\s*"\$date"\s*:\s*"([^"]*)"\s*\}\z'
 
 
 def _fields(table: str, order_field: str) -> dict[str, str]:
@@ -15,26 +19,41 @@ def _fields(table: str, order_field: str) -> dict[str, str]:
     return dict(zip(TABLES[table], (order_field, *fields[1:])))
 
 
+def _renumbered(rows: DataFrame) -> DataFrame:
+    """Replace the first column, which sorts by arrival but is no integer, by its rank."""
+    key, *others = rows.columns
+    ranked = with_running(materialize(rows), [], [key], sums={"rank": F.lit(1)})
+    return materialize(ranked.select(F.col("rank").alias(key), *others))
+
+
 @dataclass(frozen=True)
 class DocumentDump:
     """A folder with a JSON Lines file or folder named ``<collection>.json`` per collection.
 
-    ``order_field`` is the integer field that numbers documents by arrival. A malformed document
-    fails the job; untrusted scan dumps go through ``scan_export_ingest`` instead.
+    ``order_field`` numbers the documents by arrival. With ``renumber`` it need only sort by
+    arrival, as object ids do. Times are ISO text, bare or as ``{"$date": ...}``. A malformed
+    document fails the job; untrusted scan dumps go through ``scan_export_ingest`` instead.
     """
 
     path: str
     order_field: str = "_id"
+    renumber: bool = False
+    is_live: bool = False
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         """The collection by a declared schema; times and nested values arrive as text."""
-        fields = _fields(table, self.order_field)
-        schema = {
-            fields[name]: "bigint" if kind == "bigint" else "string"
-            for name, kind in TABLES[table].items()
+        fields, kinds = _fields(table, self.order_field), TABLES[table]
+        schema = {fields[name]: "bigint" if kinds[name] == "bigint" else "string" for name in kinds}
+        if self.renumber:
+            schema[self.order_field] = "string"
+        times = {
+            name: F.regexp_replace(name, _WRAPPED_TIME, "$1")
+            for name in kinds
+            if kinds[name] == "timestamp_ntz"
         }
         path = f"{self.path}/{COLLECTIONS[table][0]}.json"
-        return spark.read.json(path, ddl(schema), mode="FAILFAST").toDF(*fields)
+        rows = spark.read.json(path, ddl(schema), mode="FAILFAST").toDF(*fields).withColumns(times)
+        return _renumbered(rows) if self.renumber else rows
 
 
 @dataclass(frozen=True)
@@ -42,12 +61,15 @@ class DocumentStore:
     """A live document store, reached through the Spark connector named by ``format``.
 
     The connector gets ``options``, and the collection's name under ``collection_option``.
+    ``order_field`` and ``renumber`` are as for a :class:`DocumentDump`.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     collection_option: str = "collection"
     order_field: str = "_id"
+    renumber: bool = False
+    is_live: bool = True
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         """The collection, with nested values as JSON text."""
@@ -60,9 +82,10 @@ class DocumentStore:
             for name, kind in documents.dtypes
             if kind.startswith(("array", "struct", "map", "variant"))
         }
-        return documents.select(
+        rows = documents.select(
             *(
                 (F.to_json(name) if name in nested else F.col(name)).alias(column)
                 for column, name in _fields(table, self.order_field).items()
             )
         )
+        return _renumbered(rows) if self.renumber else rows

@@ -8,11 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.times import from_epoch_micros, parse_iso_time
+from dockflow.session import concurrently
 from dockflow.sources.schemas import TABLES
+from dockflow.storage.scratch import materialize
 
 
 class Connector(Protocol):
-    """A system that serves input tables by name."""
+    """A system that serves input tables by name.
+
+    Jobs read a table several times. If a connector ``is_live``, its tables may change meanwhile,
+    so each is copied to the shared folder once and read from there.
+    """
+
+    is_live: bool
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         """The table, with at least its declared columns."""
@@ -26,14 +34,17 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the jobs rely on."""
 
 
-def _load(spark: SparkSession, source: Source | DataFrame, table: str) -> DataFrame:
+def _load(spark: SparkSession, source: Source | DataFrame, table: str) -> tuple[DataFrame, bool]:
+    """The table as the source has it, and whether it is live."""
     if isinstance(source, DataFrame):
-        return source
+        return source, False
     if isinstance(source, Mapping):
+        if table not in source:
+            raise LookupError(f"No source was given for the table {table}")
         return _load(spark, source[table], table)
     if isinstance(source, (str, os.PathLike)):
-        return spark.read.parquet(f"{os.fspath(source).rstrip('/')}/{table}.parquet")
-    return source.load(spark, table)
+        return spark.read.parquet(f"{os.fspath(source).rstrip('/')}/{table}.parquet"), False
+    return source.load(spark, table), source.is_live
 
 
 def _converted(name: str, found: str, declared: str) -> Column:
@@ -46,22 +57,23 @@ def _converted(name: str, found: str, declared: str) -> Column:
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """The declared columns of a table, with their declared types; fails if one is missing."""
-    rows = _load(spark, source, table)
+    rows, is_live = _load(spark, source, table)
     found = {name.lower(): kind for name, kind in rows.dtypes}
     missing = [name for name in TABLES[table] if name not in found]
     if missing:
         raise MissingColumnsError(f"Table {table} lacks {', '.join(missing)}")
-    return rows.select(
+    rows = rows.select(
         *(
             name if found[name] == kind else _converted(name, found[name], kind).alias(name)
             for name, kind in TABLES[table].items()
         )
     )
+    return materialize(rows) if is_live else rows
 
 
 def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataFrame]:
     """Several tables of one source, all checked before any is used."""
-    return [read_table(spark, source, table) for table in tables]
+    return concurrently(spark, lambda table: read_table(spark, source, table), tables)
 
 
 def read_scans(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,6 @@
 """Parquet tables whose every change is one commit, so a stopped job leaves them whole."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +14,29 @@ from dockflow.storage.versions import VersionedOutput
 
 # The optional column by which an upsert marks keys for deletion.
 DELETED = "_deleted"
+COMPACT_AFTER = 32
+# A keyed table is rewritten whole once this share of its rows has changed.
+REWRITE_SHARE = 0.1
 
 _VERSION = "_version"
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class _ParquetOutput(VersionedOutput):
-    # The number of rows in the latest write through this object.
-    rows_written = 0
+    """Small writes each add a folder; after ``compact_after`` of them those folders are merged."""
+
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER) -> None:
+        super().__init__(spark, path)
+        self.compact_after = compact_after
+        # The number of rows in the latest write through this object.
+        self.rows_written = 0
+
+    @property
+    def _recent(self) -> int:
+        return self.record.get("recent", 0)
 
     @property
     def schema(self) -> StructType:
@@ -46,12 +62,20 @@ class _ParquetOutput(VersionedOutput):
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _check_columns(self, rows: DataFrame) -> None:
-        if self.exists and rows.schema.simpleString() != self.schema.simpleString():
+    def _check_columns(self, schema: StructType) -> None:
+        if self.exists and schema.simpleString() != self.schema.simpleString():
             raise ValueError(
-                f"{self.path} holds {self.schema.simpleString()}, not {rows.schema.simpleString()}"
+                f"{self.path} holds {self.schema.simpleString()}, not {schema.simpleString()}"
             )
 
+    def _add(self, rows: DataFrame, schema: StructType, notes: dict | None) -> None:
+        self._check_columns(schema)
+        folders = [*self.folders, self._write(rows)]
+        self.commit(folders, notes, schema=schema.jsonValue(), recent=self._recent + 1)
+
+    def _merge_recent(self, merged: DataFrame, recent: int) -> None:
+        self.commit([*self.folders[: -self._recent], self._write(merged)], recent=recent)
+
 
 class Table(_ParquetOutput):
     """A table that is replaced whole or appended to."""
@@ -59,13 +83,14 @@ class Table(_ParquetOutput):
     def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> Self:
         """Make ``rows`` the whole table."""
         options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-        self.commit([self._write(rows, **options)], schema=rows.schema.jsonValue())
+        self.commit([self._write(rows, **options)], schema=rows.schema.jsonValue(), recent=0)
         return self
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> Self:
         """Add rows; they and the ``notes`` become visible together."""
-        self._check_columns(rows)
-        self.commit([*self.folders, self._write(rows)], notes, schema=rows.schema.jsonValue())
+        self._add(rows, rows.schema, notes)
+        if self._recent >= self.compact_after:
+            self._merge_recent(self._scan(self.locations()[-self._recent :], self.schema), recent=0)
         return self
 
     def read(self) -> DataFrame:
@@ -91,11 +116,11 @@ class PartitionedTable(_ParquetOutput):
         rows = rows.filter(F.col(self.column).isin(*values))
         if not self.exists:
             return self.replace(rows)
-        self._check_columns(rows)
+        self._check_columns(rows.schema)
         folder = self._write(rows, self.column)
         rebuilt = {**self.record["rebuilt"], **{str(value): folder for value in values}}
         folders = [self.folders[0], *sorted(set(rebuilt.values()))]
-        self.commit(folders, schema=rows.schema.jsonValue(), rebuilt=rebuilt)
+        self.commit(folders, rebuilt=rebuilt)
         return self
 
     def read(self) -> DataFrame:
@@ -111,45 +136,50 @@ class PartitionedTable(_ParquetOutput):
 class KeyedTable(_ParquetOutput):
     """A table with one row per key, null being a key like any other.
 
-    An upsert writes only the changed rows, and reading lays them over the last full copy. After
-    ``compact_after`` upserts a new full copy is written, which bounds the work of a read.
+    An upsert writes only the changed rows, and reading lays them over the last full copy. The
+    files of a full copy are sorted by ``sort_by``, so that filters on it skip most of each.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact_after: int = COMPACT_AFTER,
+        sort_by: str | None = None,
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, compact_after)
         self.keys = list(keys)
-        self.compact_after = compact_after
-
-    @property
-    def _upserts(self) -> int:
-        return self.record.get("upserts", 0)
+        self.sort_by = sort_by
 
     def replace(self, rows: DataFrame) -> Self:
         """Make ``rows``, which hold each key once, the whole table."""
-        self.commit([self._write(rows)], schema=rows.schema.jsonValue())
+        folder = self._write(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows)
+        self.commit([folder], schema=rows.schema.jsonValue(), recent=0, copied=self.rows_written)
         return self
 
     def upsert(self, rows: DataFrame, notes: dict | None = None) -> Self:
         """Insert, replace or, where :data:`DELETED` is true, delete rows; each key occurs once."""
-        values = rows.drop(DELETED)
-        self._check_columns(values)
         is_deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
         changes = rows.withColumns({_VERSION: F.lit(self.version + 1), DELETED: is_deleted})
-        folders = [*self.folders, self._write(changes)]
-        self.commit(folders, notes, schema=values.schema.jsonValue(), upserts=self._upserts + 1)
-        return self.replace(self.read()) if self._upserts >= self.compact_after else self
+        self._add(changes, rows.drop(DELETED).schema, notes)
+        if self._recent >= self.compact_after:
+            self._merge_recent(self._changes(), recent=1)
+            if self.rows_written >= REWRITE_SHARE * self.record.get("copied", 0):
+                self.replace(self.read())
+        return self
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        paths = self.locations()
-        if not self._upserts:
-            return self._scan(paths, self.schema)
+    def _changes(self, narrow: Callable[[DataFrame], DataFrame] = _unchanged) -> DataFrame:
         schema = self.schema.add(_VERSION, "integer").add(DELETED, "boolean")
-        changes = self._scan(paths[-self._upserts :], schema)
-        if self._upserts > 1:
-            changes = latest(changes, self.keys, _VERSION)
-        copy = self._scan(paths[: -self._upserts], self.schema)
+        changes = narrow(self._scan(self.locations()[-self._recent :], schema))
+        return latest(changes, self.keys, _VERSION) if self._recent > 1 else changes
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = _unchanged) -> DataFrame:
+        """The current rows. ``narrow`` may select rows by key columns before they are merged."""
+        paths = self.locations()
+        copy = narrow(self._scan(paths[: len(paths) - self._recent], self.schema))
+        if not self._recent:
+            return copy
+        changes = self._changes(narrow)
         unchanged = without_keys(copy, changes, self.keys, match_nulls=True)
         return unchanged.unionByName(changes.filter(~F.col(DELETED)).drop(_VERSION, DELETED))

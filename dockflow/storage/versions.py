@@ -62,8 +62,9 @@ class VersionedOutput:
         return f"v{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, folders: list[str], notes: dict | None = None, **layout: object) -> None:
-        """Make ``folders`` the current version. ``notes`` update the earlier ones."""
+        """Make ``folders`` the current version. ``notes`` and ``layout`` update earlier ones."""
         record = {
+            **self.record,
             "version": self.version + 1,
             "committed_at": datetime.now(timezone.utc).isoformat(),
             "folders": folders,

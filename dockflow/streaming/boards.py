@@ -12,6 +12,7 @@ from dockflow.plans.scans.durations import load_scans
 from dockflow.sources.schemas import LOAD
 from dockflow.sources.tables import Source, read_table
 from dockflow.storage.scratch import materialize
+from dockflow.storage.tables import KeyedTable
 from dockflow.streaming.runs import StreamRun
 
 PERIOD_LENGTH = "24 hours"
@@ -57,7 +58,7 @@ def hourly_throughput(scans: DataFrame) -> DataFrame:
     )
 
 
-def period_changes(stored: DataFrame, scans: DataFrame, families: DataFrame) -> DataFrame:
+def period_changes(table: KeyedTable, scans: DataFrame, families: DataFrame) -> DataFrame:
     """The new totals of the periods that a batch of scans falls in.
 
     The batch is first reduced per product and step. A frequent product is then no burden to the
@@ -75,7 +76,7 @@ def period_changes(stored: DataFrame, scans: DataFrame, families: DataFrame) ->
         .withColumn("is_new", F.lit(True))
     )
     return (
-        union_all([stored, added])
+        union_all([table.read(), added])
         .groupBy(*_PERIOD_KEYS)
         .agg(
             F.sum("scans").alias("scans"),
@@ -111,6 +112,11 @@ def stream_family_receipts(
     """Keep scans and units per product family for 24-hour periods that start every six hours."""
     run = StreamRun(spark, source, target)
     families = materialize(product_families(read_table(spark, source, "product_doc")))
-    scans = run.stream("load_verification")
-    changes = partial(period_changes, families=families)
-    return run.finish(run.merge("family_receipts", scans, _PERIOD_KEYS, _PERIOD_SCHEMA, changes))
+    periods = run.merge(
+        "family_receipts",
+        run.stream("load_verification"),
+        partial(period_changes, families=families),
+        schema=_PERIOD_SCHEMA,
+        keys=_PERIOD_KEYS,
+    )
+    return run.finish(periods)

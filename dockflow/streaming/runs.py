@@ -40,6 +40,7 @@ class Landing:
     path: str
     files_per_batch: int = 1000
     interval: str | None = None
+    is_live: bool = False
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         """The table as it is now."""
@@ -122,16 +123,19 @@ class StreamRun:
         self,
         name: str,
         rows: DataFrame,
-        keys: Sequence[str],
+        changes: Callable[[KeyedTable, DataFrame], DataFrame],
+        *,
         schema: str,
-        changes: Callable[[DataFrame, DataFrame], DataFrame],
+        keys: Sequence[str],
+        sort_by: str | None = None,
     ) -> KeyedTable:
-        """Start upserting ``changes(stored rows, batch)``, so the table itself is the state."""
-        table = KeyedTable(self.spark, f"{self.target}/{name}", keys).declare(schema)
+        """Start upserting ``changes(table, batch)``, so that the table itself is the state."""
+        table = KeyedTable(self.spark, f"{self.target}/{name}", keys, sort_by=sort_by)
+        table.declare(schema)
 
         def write(batch: DataFrame, notes: dict) -> None:
             with scratch_scope():
-                table.upsert(changes(table.read(), batch), notes)
+                table.upsert(changes(table, batch), notes)
 
         self._start(rows, table, write)
         return table

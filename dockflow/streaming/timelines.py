@@ -6,7 +6,7 @@ the state, and a batch revises only the stored rows that its scans can reach.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.bands import duration_band
@@ -14,17 +14,18 @@ from dockflow.functions.times import (
     MICROS_PER_SECOND,
     epoch_micros,
     floor_to,
+    from_epoch_micros,
     micros_between,
     to_seconds,
 )
 from dockflow.operators.groups import union_all
-from dockflow.operators.joins import lookup, with_keys
+from dockflow.operators.joins import with_keys
 from dockflow.operators.ordered import with_next
 from dockflow.plans.scans.durations import SCAN_ORDER, timed_scans, with_scan_order
 from dockflow.sources.schemas import LOAD
 from dockflow.sources.tables import Source
 from dockflow.storage.scratch import materialize
-from dockflow.storage.tables import DELETED
+from dockflow.storage.tables import DELETED, KeyedTable
 from dockflow.streaming.runs import StreamRun
 
 _LINK_SCHEMA = """
@@ -37,16 +38,21 @@ _SESSION_SCHEMA = """
 """
 
 
-def link_changes(stored: DataFrame, scans: DataFrame) -> DataFrame:
+def _earliest_micros(scans: DataFrame) -> Column:
+    """The time of a batch's earliest scan as a constant, so that filters on it skip stored data."""
+    return F.lit(scans.agg(epoch_micros(F.min("coll_date_time"))).first()[0]).cast("bigint")
+
+
+def link_changes(table: KeyedTable, scans: DataFrame) -> DataFrame:
     """A batch's timed scans with their successors, and the stored scans whose successor changed."""
     own = ["scan_id", LOAD, "prod_id", "scanned_at"]
-    arrived = with_scan_order(timed_scans(scans)).select(*own)
-    earliest = arrived.groupBy(LOAD).agg(F.min("scanned_at").alias("earliest"))
+    scans, following = timed_scans(scans), F.col("next_scanned_at")
     reachable = (
-        lookup(stored, earliest, LOAD, "inner")
-        .filter(F.isnull("next_scan_id") | (F.col("next_scanned_at") >= F.col("earliest")))
+        table.read(lambda stored: with_keys(stored, scans, LOAD))
+        .filter(following.isNull() | (following >= _earliest_micros(scans)))
         .select(*own, F.struct("next_scan_id").alias("stored_link"))
     )
+    arrived = with_scan_order(scans).select(*own)
     linked = with_next(materialize(union_all([reachable, arrived])), [LOAD], SCAN_ORDER)
     is_as_stored = F.struct("next_scan_id").eqNullSafe(F.col("stored_link"))
     return linked.filter(~is_as_stored).drop("stored_link")
@@ -65,29 +71,28 @@ def linked_gaps(links: DataFrame) -> DataFrame:
     )
 
 
-def session_changes(stored: DataFrame, scans: DataFrame, pause_micros: int) -> DataFrame:
+def session_changes(table: KeyedTable, scans: DataFrame, pause_micros: int) -> DataFrame:
     """The sessions that a batch opens or extends, and deletions for those merged into another.
 
     Scans within one period of the pause's length always share a session, so they are combined
     first. What reaches a load's window is then bounded by the calendar, not by its scans.
     """
     time, start, end = F.col("coll_date_time"), F.col("session_start"), F.col("session_end")
-    bursts = (
-        timed_scans(scans)
-        .groupBy(LOAD, floor_to(epoch_micros(time), pause_micros).alias("period"))
-        .agg(
-            F.min(time).alias("session_start"),
-            F.max(time).alias("session_end"),
-            F.count("*").alias("scans"),
-            F.zeroifnull(F.sum("qtt_chek")).alias("quantity"),
-        )
+    scans = timed_scans(scans)
+    stored = table.read(lambda sessions: with_keys(sessions, scans, LOAD))
+    reachable = stored.filter(end > from_epoch_micros(_earliest_micros(scans) - pause_micros))
+    bursts = scans.groupBy(LOAD, floor_to(epoch_micros(time), pause_micros).alias("period")).agg(
+        F.min(time).alias("session_start"),
+        F.max(time).alias("session_end"),
+        F.count("*").alias("scans"),
+        F.zeroifnull(F.sum("qtt_chek")).alias("quantity"),
     )
     is_stored = F.isnull("period")
     by_start = Window.partitionBy(LOAD).orderBy(start)
     busy_until = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     opens = busy_until.isNull() | (micros_between(busy_until, start) >= pause_micros)
     sessions = (
-        union_all([with_keys(stored, scans, LOAD), bursts])
+        union_all([reachable, bursts])
         .withColumn("opening", F.when(opens, start))
         .withColumn("opening", F.max("opening").over(by_start))
         .groupBy(LOAD, "opening")
@@ -111,8 +116,14 @@ def stream_unload_times(
 ) -> DataFrame:
     """Keep unload times current, correcting a gap when a late scan falls inside it."""
     run = StreamRun(spark, source, target)
-    scans = run.stream("load_verification")
-    links = run.merge("scan_links", scans, ["scan_id"], _LINK_SCHEMA, link_changes)
+    links = run.merge(
+        "scan_links",
+        run.stream("load_verification"),
+        link_changes,
+        schema=_LINK_SCHEMA,
+        keys=[LOAD, "scan_id"],
+        sort_by="next_scanned_at",
+    )
     return linked_gaps(run.finish(links))
 
 
@@ -121,7 +132,12 @@ def stream_work_sessions(
 ) -> DataFrame:
     """Keep each load's spells of continuous work, which end at a pause of ``pause_seconds``."""
     run = StreamRun(spark, source, target)
-    scans = run.stream("load_verification")
-    changes = partial(session_changes, pause_micros=pause_seconds * MICROS_PER_SECOND)
-    keys = [LOAD, "session_start"]
-    return run.finish(run.merge("work_sessions", scans, keys, _SESSION_SCHEMA, changes))
+    sessions = run.merge(
+        "work_sessions",
+        run.stream("load_verification"),
+        partial(session_changes, pause_micros=pause_seconds * MICROS_PER_SECOND),
+        schema=_SESSION_SCHEMA,
+        keys=[LOAD, "session_start"],
+        sort_by="session_end",
+    )
+    return run.finish(sessions)

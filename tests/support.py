@@ -103,6 +103,11 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
     assert len(found_rows) == len(expected_rows)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The physical plan as text; after ``collect`` it is the one that actually ran."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def failing(rows: DataFrame, column: str) -> DataFrame:
     """The same rows, except that computing ``column`` fails."""
     return rows.withColumn(column, F.coalesce(F.raise_error("made-up failure"), column))

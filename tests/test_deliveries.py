@@ -2,13 +2,16 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import zip_longest
 
 from dockflow.plans.deliveries.conflicts import booking_conflicts
 from dockflow.plans.deliveries.manifest import delivery_manifest, manifest_fanout
 from dockflow.plans.deliveries.orders import delivery_groups
 from dockflow.plans.invoices.items import item_price_outliers
-from dockflow.plans.performance.docks import dock_occupancy
-from tests.support import csv_files, csv_records, delivery, rows_of, scan
+from dockflow.plans.performance.docks import delivery_punctuality, delivery_times, dock_occupancy
+from dockflow.plans.performance.sql import DELIVERY_PUNCTUALITY, DOCK_OCCUPANCY
+from dockflow.sources.schemas import TABLES
+from tests.support import assert_same, csv_files, csv_records, delivery, rows_of, run_sql, scan
 
 HOUR = 3600
 
@@ -88,6 +91,37 @@ def test_occupancy_counts_overlaps_once_and_divides_at_midnight(spark, tables):
     ]
 
 
+def test_a_placeholder_key_on_everything_does_not_pair_everything(spark):
+    """Pairing would give ten billion rows. Each delivery also has a key of its own."""
+    size = 100_000
+    twice = spark.range(2 * size).selectExpr(
+        "id", "id div 2 AS n", "if(id % 2 = 0, 'placeholder', string(id)) AS key"
+    )
+
+    def table(name: str, *values: str):
+        padded = zip_longest(values, TABLES[name], fillvalue="NULL")
+        return {name: twice.selectExpr(*(f"{value} AS {column}" for value, column in padded))}
+
+    time = "TIMESTAMP_NTZ '2024-03-04' + make_dt_interval(0, 0, 0, n % 1000 + 2 * (id % 2))"
+    source = {
+        **table("load_verification", "id", "n", "1", "1", "1", time),
+        **table("inv_received_load", "id", "n", "key"),
+        **table("nota_fiscal", "id", "key"),
+        **table("entrega_nota_fiscal", "n", "id"),
+        **table("entrega", "id", "id"),
+    }
+    times = delivery_times(spark, source).groupBy("loads", "unload_seconds").count()
+    assert rows_of(times) == [(size, 2 * size, size)]
+    days = dock_occupancy(spark, source).groupBy("loads", "busy_seconds").count()
+    assert rows_of(days) == [(size, 1001, size)]
+
+
+def test_pooling_every_shared_key_changes_no_result(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr("dockflow.plans.invoices.bundles.CROWDED_ABOVE", 1)
+    assert_same(delivery_punctuality(spark, odd_tables), run_sql(DELIVERY_PUNCTUALITY, odd_tables))
+    assert_same(dock_occupancy(spark, odd_tables), run_sql(DOCK_OCCUPANCY, odd_tables))
+
+
 def test_a_price_exactly_on_the_limit_is_not_an_outlier(spark, tables):
     prices = ["0.09", "0.10", "0.30", "0.90", "0.91"]
     items = [(number, None, "Sal", None, 1, Decimal(price)) for number, price in enumerate(prices)]

@@ -202,8 +202,8 @@ def test_planted_anomalies_score_highest(spark, tables):
     receipts += [(200, 4, SOUND_KEY, 1), (201, 4, SOUND_KEY, 1)]
     scores = load_anomaly_scores(spark, tables(load_verification=scans, inv_received_load=receipts))
     top = dict(scores.orderBy(F.desc("anomaly_score")).select("rec_load_id", "main_reason").take(5))
-    assert top[1] in ("long_pause", "unusual_pace")
-    assert [top[2], top[3], top[4]] == ["unusual_quantity", "no_invoice", "repeated_invoices"]
+    assert top[1] in ("long_pauses", "unusual_pace")
+    assert [top[2], top[3], top[4]] == ["unusual_quantities", "no_invoice", "repeated_invoices"]
 
 
 def test_matched_products_were_scanned_on_loads_that_the_matching_never_saw(spark, medium_tables):

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from dockflow.operators.components import connected_components
 from dockflow.operators.groups import latest, top_per_group
+from dockflow.operators.intervals import covered_length, merge_intervals
 from dockflow.operators.itemsets import frequent_itemsets
 from dockflow.operators.joins import lookup, with_keys, with_placeholders, without_keys
 from dockflow.operators.ordered import with_next, with_running
 from dockflow.operators.quantiles import describe
-from tests.support import rows_of, settings
+from tests.support import physical_plan, rows_of, settings
 
 # Thresholds at which a few thousand rows behave like a table that is too large to broadcast.
 AS_IF_LARGE = {
@@ -29,7 +30,7 @@ AS_IF_LARGE = {
 
 def executed_plan(rows) -> str:
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows)
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +90,22 @@ def test_statistics_equal_numpy(skewed):
         assert figures == pytest.approx([*spread, *np.quantile(own, [0.25, 0.9])])
 
 
+def test_intervals_equal_a_count_of_covered_points(spark):
+    dice = random.Random(4)
+    starts = dice.choices(range(3_000), k=600)
+    rows = [(dice.choice([None, 1, 1]), start, start + dice.randint(1, 9), 1) for start in starts]
+    intervals = spark.createDataFrame(rows, "key long, start long, end long, weight long")
+    points = {(key, point) for key, start, end, _ in rows for point in range(start, end)}
+    weights, lengths = Counter(row[0] for row in rows), Counter(key for key, _ in points)
+    totals = [(key, weights[key], lengths[key]) for key in (None, 1)]
+    assert rows_of(covered_length(intervals, ["key"], "weight")) == totals
+
+    merged = rows_of(merge_intervals(intervals, ["key"], "weight"))
+    assert {(key, point) for key, start, end, _ in merged for point in range(start, end)} == points
+    assert not any((key, end) in points for key, _, end, _ in merged)
+    assert sum(row[3] for row in merged) == len(rows)
+
+
 def test_null_keys_match_only_on_request(spark):
     rows = spark.sql("SELECT * FROM VALUES (0), (1), (NULL) AS t(key)")
     table = spark.sql("SELECT * FROM VALUES (1, 'a'), (1, 'b'), (NULL, 'n') AS t(key, name)")

@@ -14,7 +14,7 @@ from dockflow.sources.database import Database
 from dockflow.sources.documents import DocumentDump, DocumentStore
 from dockflow.sources.schemas import COLLECTIONS, TABLES
 from dockflow.sources.tables import MissingColumnsError, read_table
-from tests.support import csv_files, csv_records, rows_of, run_sql
+from tests.support import at, csv_files, csv_records, rows_of, run_sql
 
 
 def test_a_missing_column_fails(spark):
@@ -63,6 +63,17 @@ def test_nested_fields_arrive_as_json_and_empty_collections_keep_their_columns(s
         assert empty.isEmpty() and empty.columns == list(TABLES["supplier_doc"])
 
 
+def test_object_ids_are_renumbered_and_wrapped_times_unwrapped(spark, tmp_path):
+    documents = [
+        {"_id": {"$oid": f"{number:024x}"}, "collDateTime": {"$date": f"{at(number).isoformat()}Z"}}
+        for number in (255, 9, 16)
+    ]
+    (tmp_path / "loadVerificationPrd.json").write_text("\n".join(map(json.dumps, documents)))
+    scans = read_table(spark, DocumentDump(str(tmp_path), renumber=True), "load_verification")
+    numbered = rows_of(scans.select("scan_id", "coll_date_time"))
+    assert numbered == [(0, at(9)), (1, at(16)), (2, at(255))]
+
+
 def test_a_database_table_is_read_in_key_ranges():
     session = mock.MagicMock()
     reader = session.read.format.return_value

@@ -58,6 +58,24 @@ def test_upserts_and_deletions_apply_in_order(spark, target, compact_after):
     assert rows_of(reopened.read()) == [(None, "d"), (1, "back"), (2, None)]
     assert reopened.notes == {"step": 1}
     assert len(reopened.folders) == (2 if compact_after == 2 else 4)
+    assert rows_of(reopened.read(lambda rows: rows.filter("key > 1"))) == [(2, None)]
+
+
+def test_few_changes_are_merged_without_rewriting_the_table(spark, target):
+    table = KeyedTable(spark, target, ["id"], compact_after=2).replace(spark.range(100))
+    copy = table.folders[0]
+    for key in range(3):
+        table.upsert(spark.range(key, key + 1).withColumn(DELETED, F.lit(True)))
+    assert table.folders[0] == copy and len(table.folders) == 2
+    assert rows_of(table.read()) == rows_of(spark.range(3, 100))
+
+
+def test_small_appends_are_merged_once(spark, target):
+    table = Table(spark, target, compact_after=2)
+    for step in range(5):
+        table.append(spark.range(step, step + 1), {"step": step})
+    assert len(table.folders) == 3 and table.notes == {"step": 4}
+    assert rows_of(Table(spark, target).read()) == rows_of(spark.range(5))
 
 
 def test_only_the_named_partitions_are_replaced(spark, target):
