@@ -13,6 +13,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.jobs import JOBS, SUBJECTS
+from dockflow.plans.scans.durations import STORED_GAPS
 from dockflow.reporting import LOG, report
 from dockflow.session import open_session
 from dockflow.sources.csv_files import publish_csv
@@ -55,6 +56,7 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
     inputs.add_argument("--documents", help="folder of <collection>.json with the receiving tables")
     inputs.add_argument("--renumber", action="store_true", help="if document ids are not integers")
     inputs.add_argument("--database", type=Path, help="JSON file describing the booking database")
+    inputs.add_argument("--gaps", help="target of scan_gap_table, for reports to start from")
     if job in SUBJECTS["Streaming"]:
         inputs.add_argument("--landing", help="source folder that keeps receiving files")
         inputs.add_argument("--interval", help="keep polling the landing, such as '1 minute'")
@@ -94,6 +96,8 @@ def _source(arguments: argparse.Namespace) -> Source:
     if arguments.database:
         database = Database(**json.loads(arguments.database.read_text()))
         tables |= dict.fromkeys(BOOKING_TABLES, database)
+    if arguments.gaps:
+        tables[STORED_GAPS] = arguments.gaps
     return tables
 
 

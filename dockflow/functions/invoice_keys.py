@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dockflow.functions import ColumnOrName, as_column
 from dockflow.functions.text import is_filled
 
 KEY_DIGITS = 44
@@ -10,20 +11,17 @@ KEY_DIGITS = 44
 WEIGHTS = (2, 3, 4, 5, 6, 7, 8, 9)
 
 
-def _digit(column: str, position: int) -> str:
-    return f"(ascii(substring(`{column}`, {position}, 1)) - ascii('0'))"
-
-
-def key_problem(column: str) -> Column:
+def key_problem(key: ColumnOrName) -> Column:
     """The first of 'missing', 'format' and 'check_digit' that applies; null for a sound key."""
-    terms = [
-        f"{WEIGHTS[distance % len(WEIGHTS)]} * {_digit(column, KEY_DIGITS - 1 - distance)}"
-        for distance in range(KEY_DIGITS - 1)
-    ]
+    key = as_column(key)
+    weights = [WEIGHTS[distance % len(WEIGHTS)] for distance in reversed(range(KEY_DIGITS - 1))]
+    digits = F.split(F.substring(key, 1, KEY_DIGITS - 1), "").cast("array<int>")
+    terms = F.zip_with(digits, F.lit(weights), lambda digit, weight: digit * weight)
+    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
     # The complement of the remainder, where the remainders 0 and 1 both give 0.
-    check_digit = F.pmod(-F.expr(" + ".join(terms)), F.lit(11)) % 10
+    check_digit = F.pmod(-total, F.lit(11)) % 10
     return (
-        F.when(~is_filled(column), "missing")
-        .when(~F.col(column).rlike(rf"\A[0-9]{{{KEY_DIGITS}}}\z"), "format")
-        .when(check_digit != F.expr(_digit(column, KEY_DIGITS)), "check_digit")
+        F.when(~is_filled(key), "missing")
+        .when(~key.rlike(rf"\A[0-9]{{{KEY_DIGITS}}}\z"), "format")
+        .when(~key.endswith(check_digit.cast("string")), "check_digit")
     )

@@ -2,7 +2,7 @@
 
 from dockflow.models.affinities import co_received_families
 from dockflow.models.anomalies import load_anomaly_scores
-from dockflow.models.bookings import delivery_duration_model, no_show_model
+from dockflow.models.bookings import booking_outlook, delivery_duration_model, no_show_model
 from dockflow.models.forecast import client_load_forecast
 from dockflow.models.load_types import load_profile_clusters
 from dockflow.models.matching import item_product_matching, product_quantity_reconciliation
@@ -61,7 +61,7 @@ from dockflow.plans.performance.products import (
 from dockflow.plans.publishing import publish_all_outputs
 from dockflow.plans.quality.keys import invoice_key_validation, reference_integrity
 from dockflow.plans.quality.scans import scan_validation
-from dockflow.plans.scans.durations import late_scans, scan_durations, scan_sequence
+from dockflow.plans.scans.durations import late_scans, scan_durations, scan_gap_table, scan_sequence
 from dockflow.plans.scans.profiles import (
     distinct_loads,
     duration_band_counts,
@@ -117,6 +117,7 @@ SUBJECTS = {
     ),
     "Scans": (
         scan_durations,
+        scan_gap_table,
         scan_sequence,
         repeated_load_scans,
         listed_load_scans,
@@ -194,6 +195,7 @@ SUBJECTS = {
         duration_band_model,
         delivery_duration_model,
         no_show_model,
+        booking_outlook,
         client_load_forecast,
         load_profile_clusters,
         load_anomaly_scores,

@@ -1,5 +1,7 @@
 """Predicting from a booking whether a delivery will turn up, and how long it will take."""
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +19,7 @@ from dockflow.models.supervised import (
 from dockflow.operators.joins import lookup
 from dockflow.plans.performance.docks import unloaded_deliveries
 from dockflow.reporting import report
-from dockflow.sources.schemas import DELIVERY, DOCK, FINISHED, INVOICE, NO_SHOW
+from dockflow.sources.schemas import BOOKED, DELIVERY, DOCK, FINISHED, INVOICE, NO_SHOW
 from dockflow.sources.tables import Source, read_deliveries, read_tables
 from dockflow.storage.scratch import materialize, work_folder
 
@@ -40,6 +42,10 @@ def _log_count(column: str) -> Column:
     return F.log1p(F.greatest(column, F.lit(0)))
 
 
+def _no_show_chance() -> Column:
+    return vector_to_array(F.col("probability"))[1].alias("probability")
+
+
 def booking_features(deliveries: DataFrame) -> DataFrame:
     """Add the columns of :data:`NO_SHOW_FEATURES`, and unify the spelling of the types."""
     return deliveries.withColumns(
@@ -57,9 +63,8 @@ def cargo_features(deliveries: DataFrame, carried: DataFrame, items: DataFrame)
 
     A single line often means a single scan and so no unload time, and gets terms of its own.
     """
-    per_invoice = items.groupBy(INVOICE).agg(
-        F.count("*").alias("lines"), F.sum("quantidade_vendida_embalagem").alias("units")
-    )
+    units = F.sum(F.col("quantidade_vendida_embalagem").cast("double"))
+    per_invoice = items.groupBy(INVOICE).agg(F.count("*").alias("lines"), units.alias("units"))
     goods = (
         lookup(carried.distinct(), per_invoice, INVOICE, "inner")
         .groupBy(DELIVERY)
@@ -105,7 +110,39 @@ def no_show_model(spark: SparkSession, source: Source, target: str | None = None
         target or work_folder(spark, "model"),
         classes=2,
     )
-    chance = vector_to_array(F.col("probability"))[1].alias("probability")
-    scored = materialize(model.apply(held_out).select(DELIVERY, "no_show", chance))
+    scored = materialize(model.apply(held_out).select(DELIVERY, "no_show", _no_show_chance()))
     report("no-show model", area_under_curve=area_under_curve(scored, "no_show", "probability"))
     return scored
+
+
+def booking_outlook(
+    spark: SparkSession,
+    source: Source,
+    *,
+    no_show_target: str | None = None,
+    duration_target: str | None = None,
+) -> DataFrame:
+    """Give each open booking its chance of a no-show and its predicted unload time.
+
+    The models are those saved at the two targets. One that is not named is trained first.
+    """
+
+    def predictor(target: str | None, train: Callable, features: Features) -> Predictor:
+        if target is None:
+            target = work_folder(spark, "model")
+            train(spark, source, target)
+        return Predictor.load(spark, target, features)
+
+    attendance = predictor(no_show_target, no_show_model, NO_SHOW_FEATURES)
+    duration = predictor(duration_target, delivery_duration_model, DURATION_FEATURES)
+    carried, items = read_tables(spark, source, "entrega_nota_fiscal", "nota_fiscal_item")
+    bookings = read_deliveries(spark, source).filter(F.col("status") == BOOKED)
+    bookings = cargo_features(bookings, carried, items)
+    timed = duration.apply(bookings).select(*bookings.columns, predicted_seconds())
+    return attendance.apply(timed).select(
+        DELIVERY,
+        DOCK,
+        "data_agendamento",
+        _no_show_chance().alias("no_show_probability"),
+        "predicted_seconds",
+    )

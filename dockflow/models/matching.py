@@ -17,7 +17,7 @@ from dockflow.plans.invoices.links import registered_keys
 from dockflow.plans.invoices.receipts import keys_on_several_loads, load_keys
 from dockflow.plans.scans.durations import distinct_scans
 from dockflow.sources.schemas import INVOICE, LOAD
-from dockflow.sources.tables import Source, read_tables
+from dockflow.sources.tables import Source, read_table, read_tables
 from dockflow.storage.scratch import materialize
 
 # What a description and a product must share on a load, and the votes that this is worth.
@@ -26,15 +26,20 @@ CLUES = {("word", "quantity"): 4, ("word",): 2, ("quantity",): 1}
 DOUBT = 2
 
 
+def _first_word(spelling: Column) -> Column:
+    return F.substring_index(spelling, " ", 1).alias("word")
+
+
 def _clues(rows: DataFrame, name: str) -> DataFrame:
+    """Each clue that a row offers, as a hash that includes its load, with its ``votes``."""
+
     def clue(shared: tuple[str, ...], votes: int) -> Column:
         is_known = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in shared))
-        key = F.when(is_known, F.concat_ws(" ", *shared))
-        return F.struct(F.lit(votes).alias("votes"), key.alias("clue"))
+        key = F.when(is_known, F.xxhash64(F.lit(votes), LOAD, *shared))
+        return F.struct(key.alias("clue"), F.lit(votes).alias("votes"))
 
-    worded = rows.withColumn("word", F.substring_index(name, " ", 1))
     listed = F.array(*(clue(shared, votes) for shared, votes in CLUES.items()))
-    return worded.select("*", F.inline(listed)).filter(F.isnotnull("clue"))
+    return rows.select(name, F.inline(listed)).dropna()
 
 
 def counted_products(scans: DataFrame) -> DataFrame:
@@ -42,54 +47,66 @@ def counted_products(scans: DataFrame) -> DataFrame:
     return distinct_scans(scans).groupBy(LOAD, "prod_id").agg(F.sum("qtt_chek").alias("quantity"))
 
 
-def with_goods(items: DataFrame) -> DataFrame:
-    """Add ``goods``, the description in canonical spelling; null if it is missing or blank."""
-    spellings = items.select("descricao").distinct()
-    spellings = materialize(spellings.withColumn("goods", canonical_spelling("descricao")))
-    return lookup(items, spellings.filter(is_filled("goods")), "descricao")
+def _lines(spark: SparkSession, source: Source) -> DataFrame:
+    """Invoice lines with ``text_id``, a hash that stands in for the description in shuffles."""
+    items = read_table(spark, source, "nota_fiscal_item")
+    return items.withColumn("text_id", F.xxhash64("descricao"))
 
 
-def learn_products(
-    lines: DataFrame, receipts: DataFrame, scans: DataFrame, products: DataFrame
-) -> DataFrame:
-    """Per ``goods`` the winning ``prod_id``, its ``votes`` and their share of all.
+def _billed(spark: SparkSession, source: Source) -> DataFrame:
+    """Per ``nf_key`` and ``text_id`` the invoiced ``quantity``."""
+    keys = registered_keys(read_table(spark, source, "nota_fiscal"))
+    grouped = lookup(_lines(spark, source), keys, INVOICE, "inner").groupBy("nf_key", "text_id")
+    return grouped.agg(F.sum("quantidade_vendida_embalagem").alias("quantity"))
 
-    ``lines`` have ``goods`` and ``nf_key``. A key received with several loads does not tell which
-    brought which line, so it gives no clues.
+
+def learn_products(spark: SparkSession, source: Source) -> DataFrame:
+    """Per ``text_id`` the winning ``prod_id``, its ``votes`` and their share, the ``confidence``.
+
+    Spellings of one description vote together. A key received with several loads does not tell
+    which of them brought which line, so it gives no clues.
     """
-    families = product_families(products)
-    families = families.select("prod_id", canonical_spelling("family_name").alias("family"))
-    counted = counted_products(scans).filter(F.isnotnull("prod_id"))
-    sole_loads = without_keys(load_keys(receipts), keys_on_several_loads(receipts), "nf_key")
-    cell = [LOAD, "votes", "clue"]
+    scans, products, receipts = read_tables(
+        spark, source, "load_verification", "product_doc", "inv_received_load"
+    )
+    words = product_families(products).select(
+        "prod_id", _first_word(canonical_spelling("family_name"))
+    )
     telling = (
-        _clues(lookup(counted, families, "prod_id"), "family")
-        .groupBy(*cell)
+        _clues(lookup(counted_products(scans), words, "prod_id"), "prod_id")
+        .groupBy("clue")
         .agg(F.min("prod_id").alias("prod_id"), F.count("*").alias("products"))
         .filter(F.col("products") == 1)
     )
+
+    spelling = canonical_spelling("descricao")
+    texts = materialize(
+        _lines(spark, source)
+        .select("text_id", "descricao")
+        .distinct()
+        .select("text_id", F.xxhash64(spelling).alias("goods"), _first_word(spelling))
+    )
+    sole_loads = without_keys(load_keys(receipts), keys_on_several_loads(receipts), "nf_key")
+    billed = lookup(_billed(spark, source), sole_loads, "nf_key", "inner")
     billed = (
-        lookup(lines.filter(F.isnotnull("goods")), sole_loads, "nf_key", "inner")
-        .groupBy(LOAD, "goods")
-        .agg(F.sum("quantidade_vendida_embalagem").alias("quantity"))
+        lookup(billed, texts.filter(is_filled("word")), "text_id", "inner")
+        .groupBy(LOAD, "goods", "word")
+        .agg(F.sum("quantity").alias("quantity"))
     )
-    tallies = (
-        lookup(_clues(billed, "goods"), telling, cell, "inner")
+
+    tally = F.col("tally")
+    winners = (
+        lookup(_clues(billed, "goods"), telling, "clue", "inner")
         .groupBy("goods", "prod_id")
         .agg(F.sum("votes").alias("tally"))
+        .groupBy("goods")
+        .agg(
+            F.min_by("prod_id", F.struct(-tally, "prod_id")).alias("prod_id"),
+            F.max(tally).alias("votes"),
+            (F.max(tally) / (F.sum(tally) + DOUBT)).alias("confidence"),
+        )
     )
-    return tallies.groupBy("goods").agg(
-        F.min(F.struct(-F.col("tally"), "prod_id"))["prod_id"].alias("prod_id"),
-        F.max("tally").alias("votes"),
-        (F.max("tally") / (F.sum("tally") + DOUBT)).alias("confidence"),
-    )
-
-
-def _matched_lines(spark: SparkSession, source: Source) -> DataFrame:
-    items, invoices = read_tables(spark, source, "nota_fiscal_item", "nota_fiscal")
-    evidence = read_tables(spark, source, "inv_received_load", "load_verification", "product_doc")
-    lines = lookup(with_goods(items), registered_keys(invoices), INVOICE)
-    return lookup(lines, learn_products(lines, *evidence), "goods")
+    return lookup(texts, winners, "goods", "inner").drop("goods", "word")
 
 
 def item_product_matching(spark: SparkSession, source: Source) -> DataFrame:
@@ -97,7 +114,8 @@ def item_product_matching(spark: SparkSession, source: Source) -> DataFrame:
 
     Lines whose description never met a telling clue get a null product and no votes.
     """
-    matched = _matched_lines(spark, source).fillna(0, ["votes", "confidence"])
+    matched = lookup(_lines(spark, source), learn_products(spark, source), "text_id")
+    matched = matched.fillna(0, ["votes", "confidence"])
     return matched.select("item_id", INVOICE, "descricao", "prod_id", "votes", "confidence")
 
 
@@ -111,13 +129,12 @@ def product_quantity_reconciliation(
     """
     scans, receipts = read_tables(spark, source, "load_verification", "inv_received_load")
     counted = counted_products(scans).withColumnRenamed("quantity", "counted")
-    product = F.when(F.col("confidence") >= min_confidence, F.col("prod_id"))
-    per_key = (
-        _matched_lines(spark, source)
-        .groupBy("nf_key", product.alias("prod_id"))
-        .agg(F.sum("quantidade_vendida_embalagem").alias("invoiced"))
+    matches = learn_products(spark, source).filter(F.col("confidence") >= min_confidence)
+    billed = lookup(_billed(spark, source), matches, "text_id")
+    invoiced = lookup(billed, with_keys(load_keys(receipts), scans, LOAD), "nf_key", "inner")
+    compared = (
+        union_all([counted, invoiced.withColumnRenamed("quantity", "invoiced")])
+        .groupBy(LOAD, "prod_id")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("counted", "invoiced")))
     )
-    invoiced = lookup(per_key, with_keys(load_keys(receipts), scans, LOAD), "nf_key", "inner")
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in ("counted", "invoiced")]
-    compared = union_all([counted, invoiced]).groupBy(LOAD, "prod_id").agg(*totals)
     return compared.withColumn("difference", F.col("counted") - F.col("invoiced"))

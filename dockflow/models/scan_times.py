@@ -15,10 +15,10 @@ from dockflow.models.supervised import (
     train_duration_predictor,
 )
 from dockflow.plans.catalogue.records import with_family
-from dockflow.plans.scans.durations import timed_gaps
+from dockflow.plans.scans.durations import read_gaps
 from dockflow.reporting import report
 from dockflow.sources.schemas import LOAD
-from dockflow.sources.tables import Source, read_tables
+from dockflow.sources.tables import Source, read_table
 from dockflow.storage.scratch import materialize, work_folder
 
 SCAN_FEATURES = Features(
@@ -40,9 +40,9 @@ def scan_features(scans: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _examples(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
-    scans, products = read_tables(spark, source, "load_verification", "product_doc")
-    gaps = timed_gaps(scans).select("scan_id", LOAD, "prod_id", "bus_un", "qtt_chek", "seconds")
-    return split_by_id(scan_features(gaps, products), LOAD)
+    own = ["scan_id", LOAD, "prod_id", "bus_un", "qtt_chek", "seconds"]
+    gaps = read_gaps(spark, source).select(*own)
+    return split_by_id(scan_features(gaps, read_table(spark, source, "product_doc")), LOAD)
 
 
 def unload_time_model(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from dockflow.operators.joins import lookup
 from dockflow.plans.performance.products import FAMILY, family_gaps
-from dockflow.plans.scans.durations import timed_gaps
+from dockflow.plans.scans.durations import read_gaps
 from dockflow.reporting import report
-from dockflow.sources.tables import Source, read_scans
+from dockflow.sources.tables import Source
 from dockflow.storage.scratch import materialize, materialize_measured
 
 
@@ -129,7 +129,7 @@ def unload_time_factors(
     if penalty <= 0 or accuracy <= 0:
         raise ValueError("penalty and accuracy must be positive")
     cells, overall = materialize_measured(
-        timed_gaps(read_scans(spark, source))
+        read_gaps(spark, source)
         .dropna(subset=["prod_id", "bus_un"])
         .groupBy("prod_id", "bus_un")
         .agg(F.count("*").alias("gaps"), F.sum(F.log1p("seconds")).alias("total")),

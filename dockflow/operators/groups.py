@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockflow.session import shuffle_width
+
+# The most tasks whose partial results a single final task should have to merge.
+MERGE_WIDTH = 512
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Per key the whole row with the highest ``order``, nulls included; null is one key."""
@@ -27,6 +32,23 @@ def top_per_group(
     return rows.withColumn(position, number).filter(F.col(position) <= limit)
 
 
+def lowest(rows: DataFrame, column: str, limit: int) -> DataFrame:
+    """The ``limit`` rows with the lowest values of a unique column.
+
+    The last task receives ``limit`` rows from each task before it, so those are kept few.
+    """
+    tasks = min(shuffle_width(rows.sparkSession), MERGE_WIDTH)
+    return rows.repartition(tasks, column).orderBy(column).limit(limit)
+
+
+def with_branch(rows: DataFrame) -> DataFrame:
+    """Add ``branch``, one of a few values and the same throughout a task.
+
+    Aggregating by it first merges large per-task summaries as a tree, not all in one task.
+    """
+    return rows.withColumn("branch", F.spark_partition_id() % MERGE_WIDTH)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping repeats; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -34,14 +34,16 @@ _EXACT_TIMES = {
 class _Cuts:
     """A bounded number of a table's rows, about evenly spaced within its frequent keys."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None
+    ) -> None:
         self._place = F.struct(*keys, *order)
         key_hash = f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
         places = rows.select(*keys, *order)
         slices = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES)
         wanted = SAMPLES_PER_SLICE * slices
         sample = (
-            places.sample(fraction=wanted / max(places.count(), wanted), seed=0)
+            places.sample(fraction=wanted / max(size or places.count(), wanted), seed=0)
             .orderBy(*keys, *order)
             .limit(2 * wanted)
             .select(F.expr(key_hash), F.to_json(self._place, _EXACT_TIMES))
@@ -75,12 +77,15 @@ class _Cuts:
         return rows.withColumn(_SLICE, F.when(self.is_cut, passed))
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_next(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None
+) -> DataFrame:
     """Add ``next_<name>`` for each ``order`` column: its value in the following row of the group.
 
-    Rows follow each other in ascending ``order``; the last row of a group gets nulls.
+    Rows follow each other in ascending ``order``; the last row of a group gets nulls. ``size``
+    is roughly the number of rows, if the caller can tell it more cheaply than by counting them.
     """
-    cuts = _Cuts(rows, keys, order)
+    cuts = _Cuts(rows, keys, order, size)
     window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     # Cut points are real rows, so the one that ends a slice is the successor of its last row.
     cut = F.get(cuts.points, F.col(_SLICE))
@@ -107,6 +112,7 @@ def with_running(
 
     ``sums`` and ``maxima`` cover the rows before it in ascending ``order``, and are 0 and null
     for the first row. ``totals`` are sums over the whole group. Each maps a name to a value.
+    Rows of a group that tie in ``order`` come in any sequence.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     values = {**sums, **maxima, **totals}
@@ -135,7 +141,8 @@ def with_running(
         .groupBy(*keys, _SLICE)
         .agg(*(combine(name, value).alias(name) for name, value in values.items()))
     )
-    group = [*keys, F.isnull(_SLICE)]
+    # Without keys, a constant spares the user Spark's warning about this small window.
+    group = keys or [F.isnull(_SLICE)]
     carried = summaries.select(
         *keys,
         _SLICE,

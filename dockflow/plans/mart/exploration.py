@@ -1,10 +1,11 @@
 """A small mart to explore, with the profiles that put it in context."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockflow.functions.arrays import or_empty
 from dockflow.functions.bands import LONG_UNIT
-from dockflow.operators.groups import row_counts
+from dockflow.operators.groups import lowest, row_counts
 from dockflow.operators.joins import lookup
 from dockflow.plans.mart.build import (
     MART_TABLES,
@@ -24,7 +25,7 @@ from dockflow.plans.scans.profiles import (
 from dockflow.plans.scans.selections import reported_load_sizes, scans_of_loads
 from dockflow.reporting import report
 from dockflow.sources.tables import Source, read_scans, read_tables
-from dockflow.storage.scratch import materialize
+from dockflow.storage.scratch import materialize, materialize_measured
 
 SAMPLE_SCANS = 10_000
 
@@ -32,10 +33,16 @@ SAMPLE_SCANS = 10_000
 def first_repeated_scans(scans: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` earliest arrivals among the scans of loads that were scanned repeatedly.
 
-    They all belong to the ``limit`` loads that arrived first, so no other scans are sorted.
+    They all belong to the ``limit`` loads that arrived first. If there are that many, none arrived
+    after the last of these loads, and the later scans need not be read.
     """
-    first_loads = sizes.filter(is_repeated_load()).orderBy("first_scan_id").limit(limit)
-    return scans_of_loads(scans, first_loads).orderBy("scan_id").limit(limit)
+    first_loads, found = materialize_measured(
+        lowest(sizes.filter(is_repeated_load()), "first_scan_id", limit),
+        last_arrival=F.max("first_scan_id"),
+    )
+    if found["rows"] == limit:
+        scans = scans.filter(F.col("scan_id") <= found["last_arrival"])
+    return lowest(scans_of_loads(scans, first_loads), "scan_id", limit)
 
 
 def first_rows(spark: SparkSession, source: Source, *, limit: int = SAMPLE_SCANS) -> DataFrame:

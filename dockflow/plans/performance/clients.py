@@ -7,9 +7,9 @@ from dockflow.functions.bands import BAND_EDGES, band_index
 from dockflow.functions.times import to_seconds
 from dockflow.operators.groups import top_per_group
 from dockflow.operators.quantiles import describe
-from dockflow.plans.scans.durations import timed_gaps, total_micros
+from dockflow.plans.scans.durations import read_gaps, total_micros
 from dockflow.sources.schemas import LOAD
-from dockflow.sources.tables import Source, read_scans
+from dockflow.sources.tables import Source
 
 TREND_DAYS = 7
 
@@ -19,7 +19,7 @@ def client_month_unload_rollup(spark: SparkSession, source: Source) -> DataFrame
     bands = [f"band_{index}" for index in range(len(BAND_EDGES))]
     # Reducing to loads first keeps the rollup from tripling every gap.
     per_load = (
-        timed_gaps(read_scans(spark, source))
+        read_gaps(spark, source)
         .withColumn("band", band_index("seconds"))
         .groupBy("bus_un", F.trunc(F.to_date("coll_date_time"), "month").alias("scan_month"), LOAD)
         .agg(
@@ -44,7 +44,7 @@ def client_month_unload_rollup(spark: SparkSession, source: Source) -> DataFrame
 def daily_unload_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each client's mean unload time by day, beside that of the last seven calendar days."""
     days = (
-        timed_gaps(read_scans(spark, source))
+        read_gaps(spark, source)
         .filter(F.col("bus_un").isNotNull())
         .groupBy("bus_un", F.to_date("coll_date_time").alias("scan_date"))
         .agg(F.count("*").alias("gaps"), total_micros().alias("micros"))
@@ -68,7 +68,7 @@ def slowest_products_per_client(
 ) -> DataFrame:
     """Find each client's ``top`` products by median unload time, among those with enough gaps."""
     keys = ["bus_un", "prod_id"]
-    gaps = timed_gaps(read_scans(spark, source)).dropna(subset=keys)
+    gaps = read_gaps(spark, source).dropna(subset=keys)
     # Medians of whole microseconds are exact, so equal medians really tie.
     medians = describe(gaps, keys, "gap_micros", {"median": 0.5}).filter(F.col("count") >= min_gaps)
     order = [F.desc("median"), F.asc("prod_id")]

@@ -1,6 +1,6 @@
 """Loads as a whole: how long each took, and how many were open at once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.times import epoch_micros, from_epoch_micros, seconds_between
@@ -21,8 +21,6 @@ def load_summary(spark: SparkSession, source: Source) -> DataFrame:
         with_gaps(scans)
         .groupBy(LOAD)
         .agg(
-            F.count("*").alias("scans"),
-            F.count_distinct("prod_id").alias("products"),
             F.sum("qtt_chek").alias("quantity"),
             created.alias("created_at"),
             first.alias("first_scan"),
@@ -32,7 +30,12 @@ def load_summary(spark: SparkSession, source: Source) -> DataFrame:
             F.max("seconds").alias("longest_gap_seconds"),
         )
     )
-    return loads.join(invoice_row_counts(receipts), LOAD, "left").fillna(0, "invoice_rows")
+    # Counted apart, so that the other aggregates are not shuffled once per load and product.
+    sizes = scans.groupBy(LOAD).agg(
+        F.count("*").alias("scans"), F.count_distinct("prod_id").alias("products")
+    )
+    summary = sizes.join(loads, LOAD).join(invoice_row_counts(receipts), LOAD, "left")
+    return summary.fillna(0, "invoice_rows")
 
 
 def peak_open_loads(spark: SparkSession, source: Source) -> DataFrame:
@@ -42,7 +45,7 @@ def peak_open_loads(spark: SparkSession, source: Source) -> DataFrame:
     load opens, so one sweep over openings and closings finds every peak.
     """
 
-    def event(time: str, opened: int, closed: int):
+    def event(time: str, opened: int, closed: int) -> Column:
         return F.struct(
             epoch_micros(time).alias("instant"),
             F.lit(opened).alias("opened"),

@@ -13,9 +13,9 @@ from dockflow.plans.catalogue.records import (
     with_family,
     with_supplier_ids,
 )
-from dockflow.plans.scans.durations import timed_gaps, total_micros
+from dockflow.plans.scans.durations import read_gaps, total_micros
 from dockflow.sources.schemas import LOAD
-from dockflow.sources.tables import Source, read_scans, read_tables
+from dockflow.sources.tables import Source, read_table, read_tables
 from dockflow.storage.scratch import materialize
 
 FAMILY = "family_name"
@@ -23,15 +23,14 @@ FAMILY = "family_name"
 
 def family_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The gaps between timed scans, each once, with its product's current family."""
-    scans, products = read_tables(spark, source, "load_verification", "product_doc")
-    return with_family(timed_gaps(scans), products)
+    return with_family(read_gaps(spark, source), read_table(spark, source, "product_doc"))
 
 
 def family_unload_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Set handling standards per product family: typical and slow times, and seconds per unit."""
     is_counted = F.col("qtt_chek") > 0
     sums = {
-        "units": F.when(is_counted, F.col("qtt_chek")),
+        "units": F.when(is_counted, F.col("qtt_chek").cast("double")),
         "counted_seconds": F.when(is_counted, F.col("seconds")),
     }
     quantiles = {"median_seconds": 0.5, "p90_seconds": 0.9}
@@ -60,7 +59,7 @@ def duration_outliers(spark: SparkSession, source: Source, *, reach: float = 1.5
 def product_time_pareto(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all products by the dock time they take, with the cumulative share of that time."""
     totals = materialize(
-        timed_gaps(read_scans(spark, source))
+        read_gaps(spark, source)
         .filter(F.col("prod_id").isNotNull())
         .groupBy("prod_id")
         .agg(F.count("*").alias("gaps"), total_micros().alias("micros"))
@@ -88,15 +87,13 @@ def supplier_unload_scorecard(spark: SparkSession, source: Source) -> DataFrame:
 
     ``total_seconds`` counts a gap fully for each supplier; ``shared_seconds`` divides it equally.
     """
-    scans, products, suppliers = read_tables(
-        spark, source, "load_verification", "product_doc", "supplier_doc"
-    )
+    products, suppliers = read_tables(spark, source, "product_doc", "supplier_doc")
     mentions = with_supplier_ids(current_records(products, "prod_id")).select(
         "prod_id", F.explode(F.array_distinct("supplier_ids")).alias("supp_id")
     )
     supplies = materialize(with_keys(mentions, suppliers, "supp_id"))
     handled = materialize(
-        timed_gaps(scans)
+        read_gaps(spark, source)
         .groupBy("prod_id", LOAD)
         .agg(F.count("*").alias("gaps"), F.sum("gap_micros").alias("gap_micros"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.invoice_keys import key_problem
 from dockflow.operators.groups import union_all
+from dockflow.operators.parsing import with_computed_once
 from dockflow.sources.tables import Source, read_table
 
 # Each referring column with the column in which its values should occur.
@@ -67,4 +68,4 @@ def invoice_key_validation(spark: SparkSession, source: Source) -> DataFrame:
         .toDF("source_table", "row_id", "nf_key")
         for table, columns in KEY_COLUMNS.items()
     )
-    return keys.withColumn("problem", key_problem("nf_key")).filter(F.col("problem").isNotNull())
+    return with_computed_once(keys, problem=key_problem("nf_key")).filter(F.isnotnull("problem"))

@@ -4,6 +4,8 @@ A load's scans are ordered by time, untimed ones last, with ties going to the lo
 standing load can hold a large share of all scans, so every window here is a sliced one.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,11 @@ from dockflow.functions.times import epoch_micros, seconds_between, to_seconds
 from dockflow.operators.ordered import with_next, with_running
 from dockflow.sources.schemas import LOAD, SCAN_VALUES
 from dockflow.sources.tables import Source, read_scans
+from dockflow.storage.scratch import work_folder
+from dockflow.storage.tables import Table
 
+# The key under which a source may name the target of an earlier ``scan_gap_table`` job.
+STORED_GAPS = "scan_gaps"
 SCAN_ORDER = ["scanned_at", "scan_id"]
 DURATION_COLUMNS = [
     "scan_id",
@@ -48,26 +54,35 @@ def distinct_scans(scans: DataFrame) -> DataFrame:
     return load_scans(scans).groupBy(*SCAN_VALUES).agg(F.min("scan_id").alias("scan_id"))
 
 
-def with_gaps(scans: DataFrame) -> DataFrame:
+def with_gaps(scans: DataFrame, timed_only: bool = False) -> DataFrame:
     """Every scan of a load, with ``next_scan_id`` and the ``gap_micros`` and ``seconds`` to it.
 
     All three are null for a load's last scan, and the last two also if either scan is untimed.
     """
-    linked = with_next(with_scan_order(load_scans(scans)), [LOAD], SCAN_ORDER)
+    chosen = timed_scans(scans) if timed_only else load_scans(scans)
+    # Unfiltered Parquet is counted from its footers, without reading a column.
+    linked = with_next(with_scan_order(chosen), [LOAD], SCAN_ORDER, size=scans.count())
     following = F.col("next_scanned_at")
     gap = F.when(following != _UNTIMED, following - F.col("scanned_at"))
     gaps = linked.withColumns({"gap_micros": gap, "seconds": to_seconds(gap)})
     return gaps.drop("scanned_at", "next_scanned_at")
 
 
-def scan_gaps(scans: DataFrame) -> DataFrame:
+def scan_gaps(scans: DataFrame, timed_only: bool = False) -> DataFrame:
     """:func:`with_gaps` without each load's last scan."""
-    return with_gaps(scans).filter(F.col("next_scan_id").isNotNull())
+    return with_gaps(scans, timed_only).filter(F.col("next_scan_id").isNotNull())
 
 
 def timed_gaps(scans: DataFrame) -> DataFrame:
     """The gaps between timed scans, none of which is null."""
-    return scan_gaps(timed_scans(scans))
+    return scan_gaps(scans, timed_only=True)
+
+
+def read_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """The source's :func:`timed_gaps`: its entry :data:`STORED_GAPS`, or else computed now."""
+    if isinstance(source, Mapping) and STORED_GAPS in source:
+        return Table(spark, source[STORED_GAPS]).read()
+    return timed_gaps(read_scans(spark, source))
 
 
 def total_micros(column: str = "gap_micros") -> Column:
@@ -88,6 +103,12 @@ def scan_durations(spark: SparkSession, source: Source) -> DataFrame:
     return gaps.select(*DURATION_COLUMNS, duration_band("seconds").alias("time_range"))
 
 
+def scan_gap_table(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Store the gaps between timed scans, so that many reports share one sort of the scans."""
+    gaps = timed_gaps(read_scans(spark, source))
+    return Table(spark, target or work_folder(spark, "gaps")).replace(gaps).read()
+
+
 def scan_sequence(spark: SparkSession, source: Source) -> DataFrame:
     """Number each load's scans from 0 in time order, to replay how it was unloaded."""
     scans = with_scan_order(load_scans(read_scans(spark, source)))

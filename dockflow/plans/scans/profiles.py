@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.bands import LONG_UNIT, band_index, band_label
 from dockflow.operators.ordered import with_running
 from dockflow.operators.quantiles import describe
-from dockflow.plans.scans.durations import load_scans, scan_gaps, timed_gaps
+from dockflow.plans.scans.durations import load_scans, read_gaps, scan_gaps
 from dockflow.sources.schemas import LOAD
 from dockflow.sources.tables import Source, read_scans
 from dockflow.storage.scratch import materialize
@@ -78,7 +78,7 @@ def scan_frequency_histogram(spark: SparkSession, source: Source) -> DataFrame:
 
 def duration_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise all unload times: count, mean, deviation, extremes and exact quartiles."""
-    return summarise_durations(timed_gaps(read_scans(spark, source)))
+    return summarise_durations(read_gaps(spark, source))
 
 
 def duration_band_counts(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,15 +5,16 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.plans.scans.durations import timed_gaps
+from dockflow.operators.groups import with_branch
+from dockflow.plans.scans.durations import read_gaps
 from dockflow.sources.schemas import LOAD
 from dockflow.sources.tables import Source, read_scans
 from dockflow.storage.scratch import work_folder
 from dockflow.storage.tables import Table
 
 PERCENTS = (25, 50, 75, 90, 99)
-# Quantile estimates are off by at most 1/accuracy of a group's rows.
-QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size is off by under 0.15% of its rows, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 2_000
 # 2**14 registers give distinct counts a standard error of 0.8% in at most 16 KB.
 HLL_PRECISION = 14
 # Counters per item that could be frequent. Counts are then off by under a quarter of the threshold.
@@ -23,14 +24,16 @@ COUNTERS_PER_ITEM = 16
 def approx_duration_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate unload-time quantiles per client and overall."""
     fractions = [percent / 100 for percent in PERCENTS]
-    groups = (
-        timed_gaps(read_scans(spark, source))
-        .rollup("bus_un")
-        .agg(
-            F.when(F.grouping("bus_un") == 1, "total").otherwise("client").alias("grain"),
-            F.count("*").alias("gaps"),
-            F.percentile_approx("seconds", fractions, QUANTILE_ACCURACY).alias("estimates"),
-        )
+    branches = (
+        with_branch(read_gaps(spark, source).select("bus_un", "seconds"))
+        .groupBy("bus_un", "branch")
+        .agg(F.kll_sketch_agg_double("seconds", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    groups = branches.rollup("bus_un").agg(
+        F.when(F.grouping("bus_un") == 1, "total").otherwise("client").alias("grain"),
+        F.kll_sketch_get_n_double(merged).alias("gaps"),
+        F.kll_sketch_get_quantile_double(merged, F.lit(fractions)).alias("estimates"),
     )
     by_percent = F.map_from_arrays(F.lit(list(PERCENTS)), "estimates")
     estimates = groups.select("*", F.explode(by_percent).alias("pct", "seconds"))
@@ -85,10 +88,17 @@ def approx_frequent_products(
     Products with more than half that share may appear too.
     """
     places = math.ceil(2 / share)
-    top = F.call_function(
-        "approx_top_k", F.col("prod_id"), F.lit(places), F.lit(places * COUNTERS_PER_ITEM)
+    counters = F.lit(places * COUNTERS_PER_ITEM)
+    counted = F.call_function("approx_top_k_accumulate", F.col("prod_id"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(places))
+    sketch = (
+        with_branch(read_scans(spark, source).select("prod_id").dropna())
+        .groupBy("branch")
+        .agg(counted.alias("sketch"), F.count("*").alias("scans"))
+        # Without a group, tasks that have no rows would hand on a sketch that cannot be merged.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("scans").alias("total_scans"))
     )
-    scans = read_scans(spark, source).filter(F.col("prod_id").isNotNull())
-    sketch = scans.agg(top.alias("top"), F.count("*").alias("total_scans"))
     products = sketch.select(F.inline("top").alias("prod_id", "estimated_scans"), "total_scans")
     return products.filter(F.col("estimated_scans") >= 0.75 * share * F.col("total_scans"))

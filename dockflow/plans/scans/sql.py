@@ -27,6 +27,10 @@ SELECT scan_id, rec_load_id, prod_id, bus_un, qtt_chek, load_cr_date_time, secon
 FROM ({GAPS})
 """
 
+SCAN_GAP_TABLE = f"""
+SELECT * EXCLUDE (time_range) RENAME (micros AS gap_micros) FROM ({TIMED_GAPS})
+"""
+
 SCAN_SEQUENCE = f"""
 SELECT scan_id, rec_load_id, prod_id, coll_date_time,
        row_number() OVER ({_FOLLOWING}) - 1 AS position

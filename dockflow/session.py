@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows grow many times wider after their last shuffle, so even small partitions are work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.ui.enabled": "false",
     # A job has more than the default 100 generated classes, and batches and passes reuse them.
     "spark.sql.codegen.cache.maxEntries": "5000",

@@ -90,6 +90,7 @@ COLLECTIONS = {
 }
 
 # Values of entrega.status.
+BOOKED = "AGENDADA"
 FINISHED = "FINALIZADA"
 CANCELLED = "CANCELADA"
 NO_SHOW = "NAO_COMPARECEU"

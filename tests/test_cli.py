@@ -7,8 +7,9 @@ import pytest
 
 from dockflow.cli import build_parser, main
 from dockflow.jobs import JOBS
+from dockflow.plans.performance.sql import DAILY_UNLOAD_TREND
 from dockflow.storage.tables import Table
-from tests.support import csv_records, delivery
+from tests.support import assert_same, csv_records, delivery, run_sql
 
 
 def test_every_job_explains_itself(capsys):
@@ -64,6 +65,12 @@ def test_the_mart_is_built_from_a_document_dump(spark, tmp_path, target):
     assert list(record.values())[5:] == ["120.0", "1-5 min", "", "", '["Sul"]', '["007"]', "[null]"]
 
 
+def test_reports_start_from_stored_gaps_without_any_scans(spark, odd_tables, tmp_path, target):
+    main(["scan_gap_table", "--source", odd_tables, "--target", target], spark)
+    main(["daily_unload_trend", "--gaps", target, "--parquet", str(tmp_path / "trend")], spark)
+    assert_same(Table(spark, tmp_path / "trend").read(), run_sql(DAILY_UNLOAD_TREND, odd_tables))
+
+
 def test_errors_are_not_swallowed(spark, tmp_path, target):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         main(["delivery_manifest", "--source", str(tmp_path), "--target", target], spark)

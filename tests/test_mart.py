@@ -10,14 +10,14 @@ from dockflow.plans.catalogue.records import product_supplier_names
 from dockflow.plans.mart.audits import invoice_coverage
 from dockflow.plans.mart.backfill import backfill_saved_mart
 from dockflow.plans.mart.build import HEADERS, MART_TABLES, build_base_mart, unload_time_mart
-from dockflow.plans.mart.exploration import sampled_unload_mart
+from dockflow.plans.mart.exploration import first_rows, sampled_unload_mart
 from dockflow.plans.mart.facts import unload_fact_table
-from dockflow.plans.mart.sql import UNLOAD_TIME_MART
+from dockflow.plans.mart.sql import FIRST_ROWS, UNLOAD_TIME_MART
 from dockflow.plans.scans.durations import scan_durations
 from dockflow.plans.scans.profiles import duration_summary
 from dockflow.sources.csv_files import publish_csv
 from dockflow.sources.tables import read_tables
-from tests.support import csv_files, csv_records, rows_of, run_sql, scan
+from tests.support import assert_same, csv_files, csv_records, rows_of, run_sql, scan
 
 DAY = 86_400
 
@@ -132,6 +132,12 @@ def test_the_sample_is_cut_after_the_repeat_filter_and_before_sorting(spark, tab
     assert [tuple(shape.values()) for shape in shapes] == [(2, 8), (2, 9), (4, 10)]
 
 
+@pytest.mark.parametrize("limit", [1, 5, 60])
+def test_first_scans_with_more_and_fewer_loads_than_the_limit(spark, odd_tables, limit):
+    expected = run_sql(f"FROM ({FIRST_ROWS}) ORDER BY scan_id LIMIT {limit}", odd_tables)
+    assert_same(first_rows(spark, odd_tables, limit=limit), expected)
+
+
 def test_a_backfilled_mart_equals_the_full_one(spark, odd_tables, tmp_path, target, reported):
     saved = str(tmp_path / "saved")
     base = build_base_mart(*read_tables(spark, odd_tables, *MART_TABLES[:4]))

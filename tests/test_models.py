@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.bands import band_labels
 from dockflow.models.anomalies import load_anomaly_scores
-from dockflow.models.bookings import delivery_duration_model, no_show_model
+from dockflow.models.bookings import booking_outlook, delivery_duration_model, no_show_model
 from dockflow.models.forecast import client_load_forecast
 from dockflow.models.load_types import (
     MEASURES,
@@ -34,7 +34,7 @@ from dockflow.plans.invoices.sql import QUANTITY_RECONCILIATION
 from dockflow.plans.performance.sql import LINKED_SPANS
 from dockflow.plans.scans.sql import TIMED_GAPS
 from dockflow.session import concurrently
-from dockflow.sources.schemas import TABLES
+from dockflow.sources.schemas import BOOKING_TABLES, TABLES
 from dockflow.sources.tables import read_scans, read_table, read_tables
 from tests.odd_rows import SOUND_KEY
 from tests.support import at, delivery, rows_of, run_sql, scan
@@ -131,6 +131,18 @@ def test_no_show_model_ranks_well_without_seeing_held_out_outcomes(spark, medium
     assert np.allclose(again.probability, scored.probability)
 
 
+def test_open_bookings_are_scored_by_the_saved_models(spark, small_tables, tmp_path):
+    targets = {name: str(tmp_path / name) for name in ("no_show_target", "duration_target")}
+    chances = frame(no_show_model(spark, small_tables, targets["no_show_target"]))
+    times = frame(delivery_duration_model(spark, small_tables, targets["duration_target"]))
+    reopened = read_table(spark, small_tables, "entrega").withColumn("status", F.lit("AGENDADA"))
+    source = {**dict.fromkeys(BOOKING_TABLES, small_tables), "entrega": reopened}
+    outlook = frame(booking_outlook(spark, source, **targets)).set_index("entrega_id")
+    assert len(outlook) == reopened.count()
+    assert np.allclose(outlook.no_show_probability[chances.entrega_id], chances.probability)
+    assert np.allclose(outlook.predicted_seconds[times.entrega_id], times.predicted_seconds)
+
+
 def test_forecast_beats_a_constant_without_seeing_the_future(spark, medium_tables, reported):
     daily = """
         SELECT bus_un, coll_date_time::DATE, count(DISTINCT rec_load_id) FROM load_verification
