@@ -7,7 +7,13 @@ from dockflow.functions.arrays import or_empty, ordered_records
 from dockflow.operators.joins import lookup, with_keys
 from dockflow.plans.deliveries.docks import dock_features
 from dockflow.plans.deliveries.manifest import MANIFEST_TABLES
-from dockflow.plans.invoices.items import ITEM_FIELDS, MONEY, invoice_keys, line_value
+from dockflow.plans.invoices.items import (
+    ITEM_FIELDS,
+    MONEY,
+    carried_items,
+    invoice_keys,
+    line_value,
+)
 from dockflow.sources.schemas import DELIVERY, DOCK, INVOICE
 from dockflow.sources.tables import Source, read_deliveries, read_tables
 from dockflow.storage.scratch import work_folder
@@ -21,7 +27,7 @@ def _sorted_values(rows: DataFrame, key: str, value: str, name: str) -> DataFram
 def _nested_invoices(carried: DataFrame, invoices: DataFrame, items: DataFrame) -> DataFrame:
     lines = ordered_records("item_id", *ITEM_FIELDS)
     item_lists = (
-        items.join(carried.select(INVOICE).distinct(), INVOICE, "left_semi")
+        carried_items(items, carried)
         .groupBy(INVOICE)
         .agg(F.transform(lines, lambda line: line.dropFields("item_id")).alias("item_list"))
     )

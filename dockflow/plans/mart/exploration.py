@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.arrays import or_empty
 from dockflow.functions.bands import LONG_UNIT
 from dockflow.operators.groups import lowest, row_counts
-from dockflow.operators.joins import lookup
+from dockflow.operators.joins import lookup, with_keys
 from dockflow.plans.mart.build import (
     MART_TABLES,
     client_records,
@@ -24,6 +24,7 @@ from dockflow.plans.scans.profiles import (
 )
 from dockflow.plans.scans.selections import reported_load_sizes, scans_of_loads
 from dockflow.reporting import report
+from dockflow.session import concurrently
 from dockflow.sources.tables import Source, read_scans, read_tables
 from dockflow.storage.scratch import materialize, materialize_measured
 
@@ -51,6 +52,23 @@ def first_rows(spark: SparkSession, source: Source, *, limit: int = SAMPLE_SCANS
     return first_repeated_scans(scans, load_sizes(scans), limit)
 
 
+def _report_profiles(sizes: DataFrame, gaps: DataFrame, stages: dict[str, DataFrame]) -> None:
+    profiles = [
+        frequency_histogram(sizes).drop("position"),
+        summarise_durations(gaps),
+        count_bands(gaps).drop("position"),
+        row_counts(stages),
+    ]
+    histogram, summary, bands, counts = concurrently(
+        gaps.sparkSession, lambda few_rows: few_rows.collect(), profiles
+    )
+    report("loads by scans", **dict(histogram))
+    report("sample durations", **summary[0].asDict())
+    report("sample bands", **dict(bands))
+    for stage, rows in counts:
+        report(stage, rows=rows, columns=len(stages[stage].columns))
+
+
 def sampled_unload_mart(
     spark: SparkSession, source: Source, *, limit: int = SAMPLE_SCANS
 ) -> DataFrame:
@@ -60,12 +78,8 @@ def sampled_unload_mart(
     """
     scans, products, clients, suppliers = read_tables(spark, source, *MART_TABLES[:4])
     sizes = reported_load_sizes(scans)
-    report("loads by scans", **dict(frequency_histogram(sizes).drop("position").collect()))
-
     gaps = materialize(scan_gaps(materialize(first_repeated_scans(scans, sizes, limit))))
-    report("sample durations", **summarise_durations(gaps).first().asDict())
-    report("sample bands", **dict(count_bands(gaps).drop("position").collect()))
-
+    products = with_keys(products, gaps, "prod_id", match_nulls=True)
     lookups = {
         "product lookup": (family_records(products), "prodId"),
         "client lookup": (client_records(clients), "busUn"),
@@ -74,6 +88,5 @@ def sampled_unload_mart(
     mart, stages = mart_rows(gaps, LONG_UNIT), {}
     for stage, (records, key) in lookups.items():
         mart = stages[stage] = lookup(mart, records, key, match_nulls=True)
-    for stage, rows in row_counts(stages).collect():
-        report(stage, rows=rows, columns=len(stages[stage].columns))
+    _report_profiles(sizes, gaps, stages)
     return mart.withColumn("Fornecedores", or_empty("Fornecedores"))

@@ -13,6 +13,7 @@ from dockflow.sources.schemas import LOAD
 from dockflow.sources.tables import Source, read_table
 from dockflow.storage.scratch import materialize
 from dockflow.storage.tables import KeyedTable
+from dockflow.streaming.distinct import distinct_rows
 from dockflow.streaming.runs import StreamRun
 
 PERIOD_LENGTH = "24 hours"
@@ -50,7 +51,7 @@ def hourly_throughput(scans: DataFrame) -> DataFrame:
     Streams have no distinct count, so a load's first appearance in an hour is a row of its own.
     """
     hours = scans.withColumn("hour_start", F.window("coll_date_time", "1 hour")["start"])
-    appearances = load_scans(hours).select("bus_un", "hour_start", LOAD).dropDuplicates()
+    appearances = distinct_rows(load_scans(hours).select("bus_un", "hour_start", LOAD))
     return (
         union_all([hours.drop(LOAD), appearances])
         .groupBy("bus_un", "hour_start")

@@ -6,27 +6,10 @@ from pyspark.sql import functions as F
 from dockflow.plans.ingest.export import accepted_scans, check_lines, rejected_lines
 from dockflow.sources.schemas import SCAN_COLUMNS, SCAN_VALUES
 from dockflow.sources.tables import Source
+from dockflow.streaming.distinct import first_seen
 from dockflow.streaming.runs import StreamRun
 
 
-def first_copies(scans: DataFrame) -> DataFrame:
-    """Of a stream in update mode, one copy of each scan, in the batch in which it first appears.
-
-    ``dropDuplicates`` would send all copies of a scan to one task. An aggregate combines them
-    before the shuffle, and a scan is new as long as all its copies carry one batch's time.
-    """
-    return (
-        scans.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*SCAN_VALUES)
-        .agg(
-            F.min("scan_id").alias("scan_id"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-        .filter("is_new")
-        .select(*SCAN_COLUMNS)
-    )
-
-
 def latest_versions(accepted: DataFrame) -> DataFrame:
     """Per scan the values of its highest line, and how many good lines it has had."""
     newest = F.max_by(F.struct(*SCAN_VALUES, "line_no"), "line_no")
@@ -37,7 +20,9 @@ def latest_versions(accepted: DataFrame) -> DataFrame:
 def stream_scan_dedup(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store each streamed scan once, however long after it a handheld sends it again."""
     run = StreamRun(spark, source, target)
-    return run.finish(run.append("distinct_scans", first_copies(run.stream("load_verification"))))
+    scans = run.stream("load_verification")
+    kept = first_seen(scans, SCAN_VALUES, F.min("scan_id").alias("scan_id"))
+    return run.finish(run.append("distinct_scans", kept.select(*SCAN_COLUMNS)))
 
 
 def stream_export_upsert(

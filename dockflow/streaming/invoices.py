@@ -1,18 +1,25 @@
 """Following invoices as they are received."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.arrays import ordered_records
-from dockflow.functions.text import is_filled
 from dockflow.operators.groups import union_all
-from dockflow.operators.joins import lookup
+from dockflow.operators.joins import lookup, with_keys
 from dockflow.plans.invoices.links import delivery_keys
 from dockflow.sources.schemas import DELIVERY, LOAD
 from dockflow.sources.tables import Source
 from dockflow.storage.scratch import materialize
+from dockflow.storage.tables import KeyedTable
+from dockflow.streaming.distinct import first_seen
 from dockflow.streaming.runs import StreamRun
 
+_RECEIPT_SCHEMA = """
+    entrega_id bigint, expected_keys bigint, received_keys bigint, is_complete boolean
+"""
+
 
 def loads_with_invoices(scans: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per scanned load its number of scans and its invoice lists.
@@ -34,14 +41,24 @@ def loads_with_invoices(scans: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def delivery_receipts(receipts: DataFrame, expected: DataFrame) -> DataFrame:
-    """Per delivery how many of its ``expected_keys`` have been received at least once."""
-    keys = receipts.filter(is_filled("nf_key")).select("nf_key").dropDuplicates()
-    return (
-        keys.join(expected, "nf_key")
-        .groupBy(DELIVERY)
-        .agg(F.max("expected_keys").alias("expected_keys"), F.count("*").alias("received_keys"))
-        .withColumn("is_complete", F.col("received_keys") == F.col("expected_keys"))
+def receipt_changes(table: KeyedTable, new_keys: DataFrame, expected: DataFrame) -> DataFrame:
+    """The new counts of the deliveries that expect one of the keys first received in a batch.
+
+    A join inside the stream would shuffle all ``expected`` keys for every batch. Once the batch is
+    stored its size is known, and they need only be scanned.
+    """
+    ticked = (
+        with_keys(expected, materialize(new_keys), "nf_key")
+        .groupBy(DELIVERY, "expected_keys")
+        .agg(F.count("*").alias("new_keys"))
+    )
+    stored = table.read(lambda rows: with_keys(rows, ticked, DELIVERY))
+    received = F.zeroifnull("received_keys") + F.col("new_keys")
+    return ticked.join(stored.select(DELIVERY, "received_keys"), DELIVERY, "left").select(
+        DELIVERY,
+        "expected_keys",
+        received.alias("received_keys"),
+        (received == F.col("expected_keys")).alias("is_complete"),
     )
 
 
@@ -62,5 +79,11 @@ def stream_delivery_receipts(
     keys = delivery_keys(spark, source)
     totals = keys.groupBy(DELIVERY).agg(F.count("*").alias("expected_keys"))
     expected = materialize(lookup(keys, totals, DELIVERY, "inner"))
-    ticked = delivery_receipts(run.stream("inv_received_load"), expected)
-    return run.finish(run.upsert("delivery_receipts", ticked, [DELIVERY]))
+    deliveries = run.merge(
+        "delivery_receipts",
+        first_seen(run.stream("inv_received_load"), ["nf_key"]),
+        partial(receipt_changes, expected=expected),
+        schema=_RECEIPT_SCHEMA,
+        keys=[DELIVERY],
+    )
+    return run.finish(deliveries)

@@ -30,7 +30,7 @@ from dockflow.streaming.runs import StreamRun
 
 _LINK_SCHEMA = """
     scan_id bigint, rec_load_id bigint, prod_id bigint, scanned_at bigint,
-    next_scanned_at bigint, next_scan_id bigint
+    next_scanned_at bigint, next_scan_id bigint, seconds double, time_range string
 """
 _SESSION_SCHEMA = """
     rec_load_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
@@ -55,20 +55,9 @@ def link_changes(table: KeyedTable, scans: DataFrame) -> DataFrame:
     arrived = with_scan_order(scans).select(*own)
     linked = with_next(materialize(union_all([reachable, arrived])), [LOAD], SCAN_ORDER)
     is_as_stored = F.struct("next_scan_id").eqNullSafe(F.col("stored_link"))
-    return linked.filter(~is_as_stored).drop("stored_link")
-
-
-def linked_gaps(links: DataFrame) -> DataFrame:
-    """The unload times in a stored table of scan links."""
-    seconds = to_seconds(F.col("next_scanned_at") - F.col("scanned_at"))
-    return links.filter(F.isnotnull("next_scan_id")).select(
-        "scan_id",
-        LOAD,
-        "prod_id",
-        "next_scan_id",
-        seconds.alias("seconds"),
-        duration_band(seconds).alias("time_range"),
-    )
+    seconds = to_seconds(following - F.col("scanned_at"))
+    changed = linked.filter(~is_as_stored).drop("stored_link")
+    return changed.withColumns({"seconds": seconds, "time_range": duration_band(seconds)})
 
 
 def session_changes(table: KeyedTable, scans: DataFrame, pause_micros: int) -> DataFrame:
@@ -114,7 +103,10 @@ def session_changes(table: KeyedTable, scans: DataFrame, pause_micros: int) -> D
 def stream_unload_times(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
-    """Keep unload times current, correcting a gap when a late scan falls inside it."""
+    """Keep unload times current, correcting a gap when a late scan falls inside it.
+
+    The stored table also holds each load's latest scan, whose gap is still null.
+    """
     run = StreamRun(spark, source, target)
     links = run.merge(
         "scan_links",
@@ -124,7 +116,8 @@ def stream_unload_times(
         keys=[LOAD, "scan_id"],
         sort_by="next_scanned_at",
     )
-    return linked_gaps(run.finish(links))
+    gaps = run.finish(links).filter(F.isnotnull("next_scan_id"))
+    return gaps.drop("scanned_at", "next_scanned_at")
 
 
 def stream_work_sessions(

@@ -40,10 +40,10 @@ def test_a_half_written_batch_is_redone_and_finished_ones_are_not(
 def test_a_restarted_run_skips_what_it_has_published(spark, odd_tables, target):
     with stopping_at_commit("unload_time_mart"):
         publish_all_outputs(spark, odd_tables, target, run_id="monday")
-    for _ in range(2):
-        account = publish_all_outputs(spark, odd_tables, target, run_id="monday")
+    for run_id in (None, "monday"):
+        account = publish_all_outputs(spark, odd_tables, target, run_id=run_id)
         assert_same(account, run_sql(PUBLISH_ALL_OUTPUTS, odd_tables))
-    publish_all_outputs(spark, odd_tables, target, jobs=["unload_time_mart"], run_id="tuesday")
+    publish_all_outputs(spark, odd_tables, target, jobs=["unload_time_mart"])
     jobs = ["delivery_manifest", "unload_time_mart"]
     assert [VersionedOutput(spark, f"{target}/{job}").version for job in jobs] == [1, 2]
 

@@ -2,12 +2,16 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from dockflow.sources.schemas import SCAN_VALUES
 from dockflow.storage.tables import Table
+from dockflow.storage.versions import VersionedOutput
 from dockflow.streaming import boards, ingest, invoices, sql, timelines
 from dockflow.streaming.runs import Landing
 from tests.odd_rows import odd_rows
@@ -67,7 +71,7 @@ def land_scans(folder: Path, *batches: list[int]) -> Landing:
     """One file per batch of scan times, all of one load; a scan's id is its time."""
     for number, times in enumerate(batches):
         file = folder / "load_verification.parquet" / f"{number}.parquet"
-        write_rows(file, "load_verification", [scan(time, 1, time) for time in times])
+        write_rows(file, "load_verification", [scan(second, 1, second) for second in times])
         os.utime(file, (number + 1, number + 1))
     return Landing(str(folder), files_per_batch=1)
 
@@ -90,3 +94,26 @@ def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path, target):
     boards.stream_load_progress(spark, Landing(str(tmp_path)), target)
     board = boards.stream_load_progress(spark, land_scans(tmp_path, [1, 2]), target)
     assert board.select("scans", "last_scan_id").first() == (3, 9)
+
+
+def test_a_polling_job_picks_up_files_while_it_runs(spark, tmp_path, target):
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 60
+        while VersionedOutput(spark, f"{target}/load_progress").notes.get("batch_id") != number:
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    landing = replace(land_scans(tmp_path, [1]), interval="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(boards.stream_load_progress, spark, landing, target)
+        try:
+            wait_for_batch(0)
+            write_rows(tmp_path / "draft", STREAMED[0], [scan(2, 1, 2)])
+            (tmp_path / "draft").rename(tmp_path / "load_verification.parquet" / "later.parquet")
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().first().scans == 2
+    assert list(Path(target).rglob("*.changelog")), "the state should be kept in RocksDB"
