@@ -31,6 +31,8 @@ from dockflow.storage.scratch import materialize, materialize_measured
 # A slot is long enough for this share of similar past deliveries, given enough of them.
 SLOT_QUANTILE = 0.75
 MIN_PRECEDENTS = 10
+# Longer times come from standing loads or placeholder keys, not from one truck at a dock.
+LONGEST_PRECEDENT_SECONDS = 86_400
 DOCKS_PER_ATTEMPT = 8
 
 _NEEDS = ["vehicle", "cargo"]
@@ -53,6 +55,7 @@ def _with_length(bookings: DataFrame, history: DataFrame, slot: int) -> DataFram
     """Add ``length``: the whole slots that deliveries of that unit and size have needed."""
     usual = (
         _with_kind(history)
+        .filter(F.col("unload_seconds") <= LONGEST_PRECEDENT_SECONDS)
         .groupBy(*_KIND)
         .agg(
             F.percentile_approx("unload_seconds", SLOT_QUANTILE).alias("usual_seconds"),

@@ -3,7 +3,8 @@
 Spark splits a skewed join partition only if both inputs come straight from a shuffle and nothing
 downstream relies on the join's partitioning. A plain join fails the first test when its table was
 just aggregated or joined by the same key, and the second when such an aggregate follows it. These
-joins hash derived keys instead, so they pass both. Where both sides hold each key once there is no
+joins hash derived keys instead, so they pass both, unless the same rows are looked up by one key
+twice in succession; combine the two tables first. Where both sides hold each key once there is no
 skew to split, and a plain join saves a shuffle.
 
 Nothing here forces a broadcast: Spark chooses one only below its size threshold.

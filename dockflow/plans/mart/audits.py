@@ -94,11 +94,9 @@ def invoice_coverage(spark: SparkSession, source: Source) -> DataFrame:
 def multi_invoice_rows(spark: SparkSession, source: Source) -> DataFrame:
     """List the mart rows whose load came with more than one invoice."""
     scans, products, clients, receipts = read_tables(spark, source, *_COVERAGE_TABLES)
-    loads = invoice_row_counts(receipts).filter(F.col("invoice_rows") > 1)
     scanned = with_keys(products, scans, "prod_id", match_nulls=True)
     product_ids = family_records(scanned).select("prodId")
     record_pairs = lookup(product_ids, product_ids, "prodId", "inner", match_nulls=True)
-    rows = mart_rows(with_keys(scan_gaps(scans), loads, LOAD))
-    rows = lookup(rows, record_pairs, "prodId", match_nulls=True)
+    rows = lookup(mart_rows(scan_gaps(scans)), record_pairs, "prodId", match_nulls=True)
     rows = lookup(rows, client_records(clients), "busUn", match_nulls=True)
     return several_invoices(with_invoices(rows, receipts, scans.select(LOAD)))

@@ -8,7 +8,7 @@ from dockflow.operators.joins import lookup
 from dockflow.reporting import report
 from dockflow.sources.schemas import LOAD, SCAN_VALUES
 from dockflow.sources.tables import Source, read_tables
-from dockflow.storage.scratch import cached, work_folder
+from dockflow.storage.scratch import materialize, work_folder
 from dockflow.storage.tables import Table
 
 
@@ -21,18 +21,14 @@ def _rules() -> dict[str, Column]:
         "bad_quantity": F.zeroifnull("qtt_chek") <= 0,
         "unknown_product": F.isnull("known_prod_id"),
         "unknown_client": F.isnull("known_bus_un"),
-        "repeat": F.col("scan_id") > F.col("original_id"),
+        "repeat": F.isnull("original_id"),
     }
 
 
 def with_problems(scans: DataFrame, products: DataFrame, clients: DataFrame) -> DataFrame:
     """Add ``problems``, the names of all rules that a scan breaks."""
-    copied = (
-        scans.groupBy(*SCAN_VALUES)
-        .agg(F.min("scan_id").alias("original_id"), F.count("*").alias("copies"))
-        .filter(F.col("copies") > 1)
-    )
-    checked = lookup(scans, copied, SCAN_VALUES, match_nulls=True)
+    originals = scans.groupBy(*SCAN_VALUES).agg(F.min("scan_id").alias("original_id"))
+    checked = scans.join(originals.select("original_id"), F.expr("scan_id = original_id"), "left")
     known = {"prod_id": products.select("prod_id"), "bus_un": clients.select("bus_un_id")}
     for key, ids in known.items():
         marked = ids.toDF(key).distinct().withColumn(f"known_{key}", F.lit(True))
@@ -57,9 +53,9 @@ def scan_validation(spark: SparkSession, source: Source, target: str | None = No
     target = target or work_folder(spark, "validation")
     clean, quarantine = Table(spark, f"{target}/clean"), Table(spark, f"{target}/quarantine")
     is_clean = F.size("problems") == 0
-    with cached(with_problems(scans, products, clients)) as checked:
-        quarantine.replace(checked.filter(~is_clean))
-        clean.replace(checked.filter(is_clean).drop("problems"))
+    checked = materialize(with_problems(scans, products, clients))
+    quarantine.replace(checked.filter(~is_clean))
+    clean.replace(checked.filter(is_clean).drop("problems"))
     check_partition(scans, clean.read(), quarantine.read())
     report("scan validation", clean=clean.rows_written, quarantined=quarantine.rows_written)
     return quarantine.read().select("scan_id", LOAD, "problems")

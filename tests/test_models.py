@@ -314,3 +314,21 @@ def test_deliveries_queue_where_only_one_dock_accepts_them(spark, tables):
         (4, 2, at(0), "moved"),
         (5, None, None, "no_dock"),
     ]
+
+
+def test_slot_lengths_follow_the_history_but_not_a_standing_load(spark, tables):
+    spans = {"BOX": 2_000, "BULK": 90 * 86_400}
+    units = list(spans) * 10
+    source = tables(
+        entrega=[delivery(n, dock=n, tipo_volume=unit) for n, unit in enumerate(units)],
+        entrega_nota_fiscal=[(n, n % 2) for n in range(len(units))],
+        nota_fiscal=enumerate(spans),
+        inv_received_load=[(load, load, unit, None) for load, unit in enumerate(spans)],
+        load_verification=[
+            scan(2 * load + step, load, step * span)
+            for load, span in enumerate(spans.values())
+            for step in (0, 1)
+        ],
+    )
+    plan = dock_slot_planning(spark, source, attempts=1).select("entrega_id", "planned_end")
+    assert [end for _, end in rows_of(plan)] == [at(3600), at(1800)] * 10
