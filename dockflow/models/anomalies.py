@@ -1,11 +1,11 @@
-"""Choosing loads for a recount by how rare their rhythm, quantities and invoices are.
+"""Choosing loads for a recount by how unlikely their rhythm, quantities and invoices are.
 
-Each signal is a measure that is worse when higher. Its surprise is minus the logarithm of the share
-of loads that are at least as bad, so signals of any scale can be added (after Li and others, "ECOD:
-unsupervised outlier detection using empirical cumulative distribution functions", 2022).
+Each signal is scored by its surprise: about minus the logarithm of the chance that an ordinary load
+of the same size does as badly. Surprises of any signals can be added, and a large load does not
+stand out merely for having had more chances to go wrong.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.invoice_keys import key_problem
@@ -24,18 +24,24 @@ SIGNALS = {
 }
 # Signals that count mishaps, with the column that counts the load's opportunities for them.
 MISHAPS = {
-    **dict.fromkeys(["simultaneous_scans", "untimed_scans", "invalid_quantities"], "scans"),
-    **dict.fromkeys(["long_pauses", "unusual_quantities"], "scans"),
-    **dict.fromkeys(["damaged_invoice_keys", "shared_invoices", "repeated_invoices"], "invoices"),
+    "long_pauses": "scans",
+    "simultaneous_scans": "scans",
+    "untimed_scans": "scans",
+    "unusual_quantities": "scans",
+    "invalid_quantities": "scans",
+    "no_invoice": "loads",
+    "damaged_invoice_keys": "invoices",
+    "shared_invoices": "invoices",
+    "repeated_invoices": "invoices",
 }
 # A pause or quantity is unusual this many standard deviations from its family's mean logarithm.
 UNUSUAL_DEVIATIONS = 3
-# Signals are ranked in steps of 1% of one plus their value, which bounds the number of levels.
-LEVELS_PER_LOG_UNIT = 100
+# A load's mean pace is shrunk as if it had this many more ordinary gaps.
+ORDINARY_GAPS = 2
 
 
 def _scan_signals(scans: DataFrame, products: DataFrame) -> DataFrame:
-    """Per load its ``scans`` and their signals; pace and quantity are relative to the family."""
+    """Per load its ``scans``, their mishaps and their mean ``pace`` relative to the families."""
     logs = {
         "pace": F.when(F.col("seconds") > 0, F.log1p("seconds")),
         "amount": F.when(F.col("qtt_chek") > 0, F.log("qtt_chek")),
@@ -57,10 +63,10 @@ def _scan_signals(scans: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy(LOAD)
         .agg(
             F.count("*").alias("scans"),
-            F.abs(F.sum(pace) / (F.count(pace) + 2)).alias("unusual_pace"),
+            (F.sum(pace) / (F.count(pace) + ORDINARY_GAPS)).alias("pace"),
             F.count_if(pace > UNUSUAL_DEVIATIONS).alias("long_pauses"),
             F.count_if(F.col("seconds") == 0).alias("simultaneous_scans"),
-            F.count_if(F.col("is_untimed")).alias("untimed_scans"),
+            F.count_if("is_untimed").alias("untimed_scans"),
             F.count_if(F.abs(amount) > UNUSUAL_DEVIATIONS).alias("unusual_quantities"),
             F.count_if(F.isnull("amount")).alias("invalid_quantities"),
         )
@@ -69,67 +75,59 @@ def _scan_signals(scans: DataFrame, products: DataFrame) -> DataFrame:
 
 def _invoice_signals(receipts: DataFrame) -> DataFrame:
     shared = keys_on_several_loads(receipts).withColumn("is_shared", F.lit(True))
-    repeats = F.count("nf_key") - F.count_distinct("nf_key")
     return (
         lookup(receipts, shared, "nf_key")
-        .withColumn("is_damaged", key_problem("nf_key").isNotNull())
         .groupBy(LOAD)
         .agg(
             F.count("*").alias("invoices"),
-            F.count_if(F.col("is_damaged")).alias("damaged_invoice_keys"),
-            F.count_if(F.col("is_shared")).alias("shared_invoices"),
-            repeats.alias("repeated_invoices"),
+            F.count(key_problem("nf_key")).alias("damaged_invoice_keys"),
+            F.count("is_shared").alias("shared_invoices"),
+            (F.count("nf_key") - F.count_distinct("nf_key")).alias("repeated_invoices"),
         )
     )
 
 
-def _beyond_expectation(loads: DataFrame) -> DataFrame:
-    """Replace each count of mishaps by its excess over what a load of that size usually has.
-
-    Otherwise every large load would stand out, merely for having had more chances to go wrong.
-    """
+def _with_surprises(loads: DataFrame) -> DataFrame:
+    """Score counts by their Poisson deviance above the usual rate, and the pace as a normal one."""
     rates = {name: F.try_divide(F.sum(name), F.sum(size)) for name, size in MISHAPS.items()}
-    loads, rates = materialize_measured(loads, **rates)
-
-    def excess(name: str) -> Column:
-        expected = F.col(MISHAPS[name]) * (rates[name] or 0.0)
-        return F.greatest((F.col(name) - expected) / F.sqrt(expected + 1), F.lit(0.0))
-
-    return loads.withColumns({name: excess(name) for name in MISHAPS})
+    loads, usual = materialize_measured(loads, pace_variance=F.avg(F.col("pace") ** 2), **rates)
 
+    def deviance(name: str) -> Column:
+        seen, expected = F.col(name), F.col(MISHAPS[name]) * F.lit(usual[name]).cast("double")
+        excess = seen * F.log(F.try_divide(seen, expected)) - (seen - expected)
+        return F.when(seen > expected, excess)
 
-def _with_surprise(readings: DataFrame) -> DataFrame:
-    """Add to each ``signal`` and ``value`` its ``surprise``; 0 for the signal's lowest level."""
-    keys = ["signal", "level"]
-    levelled = readings.withColumn("level", F.ceil(F.log1p("value") * LEVELS_PER_LOG_UNIT))
-    signal = Window.partitionBy("signal")
-    odds = F.sum("count").over(signal) / F.sum("count").over(signal.orderBy(F.desc("level")))
-    surprises = levelled.groupBy(*keys).count().select(*keys, F.log(odds).alias("surprise"))
-    return lookup(levelled, materialize(surprises), keys, "inner")
+    surprises = {name: deviance(name) for name in MISHAPS}
+    surprises["unusual_pace"] = F.try_divide(F.col("pace") ** 2 / 2, F.lit(usual["pace_variance"]))
+    return loads.withColumns({name: F.greatest(s, F.lit(0.0)) for name, s in surprises.items()})
 
 
 def load_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score every scanned load by how unusual it is, with partial scores and the main reason.
 
-    A signal as bad as that of one load in a hundred adds 4.6, and one in a thousand 6.9.
+    A signal as bad as that of one such load in a hundred adds roughly 4, and one in a thousand 6.
     """
     scans, products, receipts = read_tables(
         spark, source, "load_verification", "product_doc", "inv_received_load"
     )
-    names = [name for group in SIGNALS.values() for name in group]
-    loads = _scan_signals(scans, products).join(_invoice_signals(receipts), LOAD, "left")
-    loads = loads.withColumn("no_invoice", F.isnull("invoices").cast("double")).fillna(0)
-    readings = _beyond_expectation(loads).unpivot([LOAD, "scans"], names, "signal", "value")
-    surprise, signal = F.col("surprise"), F.col("signal")
-    return (
-        _with_surprise(readings)
-        .groupBy(LOAD, "scans")
-        .agg(
-            F.sum(surprise).alias("anomaly_score"),
-            *(
-                F.sum(F.when(signal.isin(group), surprise)).alias(f"{aspect}_score")
-                for aspect, group in SIGNALS.items()
-            ),
-            F.max(F.when(surprise > 0, F.struct(surprise, signal)))["signal"].alias("main_reason"),
+    loads = (
+        _scan_signals(scans, products)
+        .join(_invoice_signals(receipts), LOAD, "left")
+        .withColumns({"loads": F.lit(1), "no_invoice": F.isnull("invoices").cast("int")})
+        .fillna(0)
+    )
+    parts = {aspect: sum(map(F.col, names)) for aspect, names in SIGNALS.items()}
+    worst = F.greatest(
+        *(
+            F.struct(F.col(name).alias("surprise"), F.lit(name).alias("signal"))
+            for names in SIGNALS.values()
+            for name in names
         )
     )
+    return _with_surprises(loads).select(
+        LOAD,
+        "scans",
+        sum(parts.values()).alias("anomaly_score"),
+        *(score.alias(f"{aspect}_score") for aspect, score in parts.items()),
+        F.when(worst["surprise"] > 0, worst["signal"]).alias("main_reason"),
+    )

@@ -218,6 +218,12 @@ def test_planted_anomalies_score_highest(spark, tables):
     assert [top[2], top[3], top[4]] == ["unusual_quantities", "no_invoice", "repeated_invoices"]
 
 
+def test_large_loads_are_not_anomalous_for_their_size_alone(spark, medium_tables):
+    scores = frame(load_anomaly_scores(spark, medium_tables))
+    is_flagged = scores.anomaly_score > scores.anomaly_score.quantile(0.95)
+    assert is_flagged[scores.scans > 50].mean() < 0.25
+
+
 def test_matched_products_were_scanned_on_loads_that_the_matching_never_saw(spark, medium_tables):
     training = read_scans(spark, medium_tables).filter("rec_load_id % 5 != 0")
     source = {**dict.fromkeys(TABLES, medium_tables), "load_verification": training}
