@@ -93,7 +93,7 @@ def approx_frequent_products(
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     top = F.call_function("approx_top_k_estimate", merged, F.lit(places))
     sketch = (
-        with_branch(read_scans(spark, source).select("prod_id").dropna())
+        with_branch(read_scans(spark, source).select("prod_id").filter(F.isnotnull("prod_id")))
         .groupBy("branch")
         .agg(counted.alias("sketch"), F.count("*").alias("scans"))
         # Without a group, tasks that have no rows would hand on a sketch that cannot be merged.

@@ -8,6 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.session import is_local
 from dockflow.storage.files import TemporaryFolder
 
 _SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
@@ -18,7 +19,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="dockflow-"))
     return context.getCheckpointDir()

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dockflow.session import is_local
 from dockflow.sources.schemas import TABLES, ddl
 from dockflow.sources.tables import Source, read_table
 from dockflow.storage.scratch import scratch_scope, work_folder
@@ -52,7 +53,12 @@ class Landing:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open, just while a stream starts and copies them."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and the default 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     try:
         for key in unset:
@@ -104,7 +110,7 @@ class StreamRun:
             .option("checkpointLocation", f"{table.path}/_progress")
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         )
-        with _default_settings(self.spark, STATE_SETTINGS):
+        with _stream_settings(self.spark):
             self._queries.append(writer.start())
 
     def append(self, name: str, rows: DataFrame) -> Table:
