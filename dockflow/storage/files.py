@@ -17,6 +17,11 @@ class Folder:
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, as readers outside Spark need it."""
+        return self._fs.makeQualified(self._at()).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
         if not self._fs.exists(self._at()):

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -55,11 +55,14 @@ def measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation
     return rows.observe(observation, *named), observation
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back, which cuts their lineage and gives them true sizes."""
+def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+    """Compute rows once and read them back, which cuts their lineage and gives them true sizes.
+
+    ``options`` go to the Parquet writer.
+    """
     spark = rows.sparkSession
     path = work_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
+    rows.write.options(**(options or {})).mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

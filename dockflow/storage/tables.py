@@ -130,7 +130,8 @@ class PartitionedTable(_ParquetOutput):
         for path, folder in zip(self.locations(), self.folders):
             elsewhere = [value for value, home in self.record["rebuilt"].items() if home != folder]
             parts.append(self._scan([path], self.schema).filter(~partition.isin(elsewhere)))
-        return union_all(parts).select(*self.schema.names)
+        quoted = (f"`{name.replace('`', '``')}`" for name in self.schema.names)
+        return union_all(parts).select(*quoted)
 
 
 class KeyedTable(_ParquetOutput):
