@@ -32,7 +32,7 @@ Weights = Mapping[str | None, float]
 
 
 def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
-    """For each source, the slots of its blocks in a period; of equal deadlines the first one wins."""
+    """For each source, the slots of its blocks in a period; ties go to the earlier source."""
     period, slots = sum(quotas), [[] for _ in quotas]
     releases, ready = defaultdict(list, {0: list(range(len(quotas)))}), []
     for slot in range(period):

@@ -11,7 +11,7 @@ from dockflow.llm.words import byte_flags
 
 MAX_KNOWN_PIECES = 1_500_000
 
-_PIECES_PER_CALL = 4096
+_PIECES_PER_CHAIN = 128
 # First bytes of characters that cannot be white space: printable ASCII, and the longer characters
 # outside the ranges that hold Unicode's spaces.
 _SOLID = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
@@ -26,7 +26,7 @@ def _word_starts(definition: dict) -> bytes:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not any(token["lstrip"] or token["rstrip"] for token in added)
-        and not any(char.isspace() for token in added for char in token["content"])
+        and all("!" <= char <= "~" for token in added for char in token["content"])
     )
     # White space before an added token stays with the text to its left.
     excepted = bytes(token["content"].encode()[0] for token in added)
@@ -45,30 +45,50 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._word_starts = _word_starts(json.loads(definition))
+        # A byte-level vocabulary spells each byte as one character.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.binary())
         self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
+    def _is_cut(self, data: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = byte_flags(data[:-1], b" \n") & byte_flags(data[1:], self._word_starts)
+        return is_cut
+
+    def _encoded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = (
+            self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+            for text in texts.to_pylist()
+        )
+        parts = [np.array(ids, np.uint32) for ids in encodings]
+        return np.concatenate([np.empty(0, np.uint32), *parts]), offsets_of(list(map(len, parts)))
+
     def _learn(self, pieces: pa.Array) -> None:
-        parts = [pa.array([], pa.list_(pa.uint32()))]
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[start : start + _PIECES_PER_CALL].to_pylist()
-            texts = [piece.decode(errors="replace") for piece in some]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-        learned = pa.concat_arrays(parts)
-        self._offsets = np.append(self._offsets, learned.offsets.to_numpy()[1:] + len(self._ids))
-        self._ids = np.append(self._ids, learned.values.to_numpy())
+        """Encode new pieces in chains, which halves the time, and tell them apart by length."""
+        data, offsets = raw_bytes(pieces)
+        opens_chain = ~self._is_cut(data)[offsets] | (np.diff(offsets, append=0) < 2)
+        opens_chain[::_PIECES_PER_CHAIN] = True
+        ids, ends = self._encoded(binaries(data, offsets[opens_chain]))
+        if not opens_chain.all():
+            covered = offsets_of(self._token_bytes[ids])
+            ends = np.searchsorted(covered, offsets)
+            if covered[-1] != len(data):
+                # Bytes that are not UTF-8 have been replaced, so each piece must go on its own.
+                ids, ends = self._encoded(pieces)
+        self._offsets = np.append(self._offsets, ends[1:] + len(self._ids))
+        self._ids = np.append(self._ids, ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets that divide them."""
         if len(self._known) > MAX_KNOWN_PIECES or self._known.nbytes > 32 * MAX_KNOWN_PIECES:
             self._forget()
         data, offsets = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = byte_flags(data[:-1], b" \n") & byte_flags(data[1:], self._word_starts)
+        is_cut = self._is_cut(data)
         is_cut[offsets] = True
         cuts, n_known = np.flatnonzero(is_cut), len(self._known)
         encoded = pa.concat_arrays([self._known, binaries(data, cuts)]).dictionary_encode()

@@ -37,7 +37,7 @@ def edited(text: str, *places: int) -> str:
 
 
 def odd_documents() -> list[Document]:
-    """Nulls, empty and very long texts, copies, repeated rows, reused ids and awkward characters."""
+    """Nulls, empty and very long texts, copies, repeated rows, reused ids, awkward characters."""
     first, second = prose("first", 120), prose("second", 90)
     lines = "\n".join(prose(("line", number), 12) for number in range(6))
     return [

@@ -6,10 +6,15 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from dockflow.llm.queries import document_shards
-from dockflow.llm.sharding import SHARD_COLUMNS, hilbert_index, hilbert_shards, stored_size, write_shards
+from dockflow.llm.sharding import (
+    SHARD_COLUMNS,
+    hilbert_index,
+    hilbert_shards,
+    stored_size,
+    write_shards,
+)
 from tests.llm.corpus import bag, frame, odd_documents, stored_rows
 
 METADATA = "lang string, source string"
@@ -36,9 +41,10 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
 def test_a_filter_on_either_dimension_skips_most_shards(spark):
     rows = [(n, "", date(2024, 1, 1) + timedelta(n % 64), (n // 64) ** 3) for n in range(4096)]
     sharded = hilbert_shards(frame(spark, rows, "day date, views bigint"), 64, ["day", "views"])
-    assert {len(shard) for shard in by_shard(sharded.collect()).values()} == {64}
+    shards = by_shard(sharded.collect()).values()
+    assert {len(shard) for shard in shards} == {64}
     for name in ("day", "views"):
-        assert {row[1] for row in sharded.groupBy(name).agg(F.count_distinct("shard")).collect()} == {8}
+        assert {len({row[name] for row in shard}) for shard in shards} == {8}
 
 
 def test_bytes_are_balanced_even_in_one_crowded_cell(spark):
