@@ -60,9 +60,9 @@ def _contract(edges: DataFrame, seed: int, edges_per_chunk: int) -> tuple[DataFr
     """One pass: the ``label`` that each ``node`` merges into, and the edges between labels."""
     hashes = {f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"}
     stars = materialize(
-        edges.repartitionByRange("a", "b")
-        .withColumns(hashes)
-        .mapInArrow(partial(_solve_chunks, limit=edges_per_chunk), "node bigint, root bigint")
+        edges.withColumns(hashes).mapInArrow(
+            partial(_solve_chunks, limit=edges_per_chunk), "node bigint, root bigint"
+        )
     )
     label = F.min_by("root", F.xxhash64(F.lit(seed), "root"))
     labels = stars.groupBy("node").agg(label.alias("label"))
@@ -80,10 +80,13 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     for seed in count():
         links = edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         links, figures = materialize_measured(links.distinct())
-        if passes and not figures["rows"]:
-            break
-        labels, edges = _contract(links, seed, edges_per_chunk)
+        # What fits into one chunk is finished in one pass; spread out, it would take many more.
+        is_last = figures["rows"] <= edges_per_chunk
+        chunks = links.coalesce(1) if is_last else links.repartitionByRange("a", "b")
+        labels, edges = _contract(chunks, seed, edges_per_chunk)
         passes.append(labels)
+        if is_last:
+            break
 
     labels = passes.pop()
     for earlier in reversed(passes):
