@@ -2,14 +2,13 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import SQLTransformer, StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.times import seconds_between
 from dockflow.plans.scans.durations import timed_scans
-from dockflow.reporting import LOG
 from dockflow.sources.schemas import LOAD
 from dockflow.sources.tables import Source, read_scans
 from dockflow.storage.scratch import materialize, work_folder
@@ -54,14 +53,15 @@ def load_profile_clusters(
     """Group loads by k-means on their standardised log measures, and save the model."""
     profiles = materialize(load_profiles(read_scans(spark, source)))
     types = len(profiles.select(*MEASURES).distinct().take(types))
-    if types < 2:
-        LOG.warning("There are no two different loads to tell apart, so no model was saved")
-        return profiles.withColumn("cluster_id", F.lit(0))
-    stages = [
-        StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=types, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id"),
-    ]
-    model = Pipeline(stages=stages).fit(_with_point(profiles))
+    scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
+    if types > 1:
+        centres = KMeans(k=types, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id")
+        training = profiles
+    else:
+        # With nothing to tell apart there is a single centre, which the scaler keeps as its mean.
+        centres = SQLTransformer(statement="SELECT *, 0 AS cluster_id FROM __THIS__")
+        training = profiles.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in MEASURES))
+    model = Pipeline(stages=[scaler, centres]).fit(_with_point(training))
     output = VersionedOutput(spark, target or work_folder(spark, "model"))
     folder = output.new_folder()
     model.save(output.locate(folder))

@@ -1,45 +1,40 @@
 """Learning which product a free-text invoice line describes, from the loads that brought both.
 
-On a load, a description and a product probably belong together if they have the same total
-quantity, or begin with the same word as the product's family, and more so if both. A clue that fits
-several products of the load tells nothing, so each gives at most one vote, and lines are never
-paired with all products. Votes from all loads then decide.
+An invoice's *shipment* is the set of loads that it was received with, which is mostly one. In a
+shipment, a description and a product probably belong together if they have the same total quantity,
+or if the description has a word of the product's family, and more so if both. Every such clue
+votes. It weighs less the commoner its word is, the more products it fits and the more loads it
+spans.
+
+Descriptions are never paired with all the products that a clue fits. Each clue nominates its most
+often scanned product, and the nominees that can still win are looked up in the other clues.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.functions.text import canonical_spelling, is_filled
+from dockflow.functions.text import canonical_spelling
 from dockflow.operators.groups import union_all
-from dockflow.operators.joins import lookup, with_keys, without_keys
+from dockflow.operators.joins import lookup, with_keys
 from dockflow.plans.catalogue.records import product_families
 from dockflow.plans.invoices.links import registered_keys
-from dockflow.plans.invoices.receipts import keys_on_several_loads, load_keys
+from dockflow.plans.invoices.receipts import load_keys
 from dockflow.plans.scans.durations import distinct_scans
 from dockflow.sources.schemas import INVOICE, LOAD
-from dockflow.sources.tables import Source, read_table, read_tables
-from dockflow.storage.scratch import materialize
+from dockflow.sources.tables import Source, read_scans, read_table
+from dockflow.storage.scratch import materialize, materialize_measured
 
-# What a description and a product must share on a load, and the votes that this is worth.
+# What a description and a product must share in a shipment, and the votes that this is worth.
 CLUES = {("word", "quantity"): 4, ("word",): 2, ("quantity",): 1}
 # Votes held back for "none of these", so that thin evidence gives a low confidence.
 DOUBT = 2
 
+# Votes are counted in whole millionths, whose sums and ties do not depend on the order of adding.
+_VOTE_UNITS = 1_000_000
 
-def _first_word(spelling: Column) -> Column:
-    return F.substring_index(spelling, " ", 1).alias("word")
 
-
-def _clues(rows: DataFrame, name: str) -> DataFrame:
-    """Each clue that a row offers, as a hash that includes its load, with its ``votes``."""
-
-    def clue(shared: tuple[str, ...], votes: int) -> Column:
-        is_known = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in shared))
-        key = F.when(is_known, F.xxhash64(F.lit(votes), LOAD, *shared))
-        return F.struct(key.alias("clue"), F.lit(votes).alias("votes"))
-
-    listed = F.array(*(clue(shared, votes) for shared, votes in CLUES.items()))
-    return rows.select(name, F.inline(listed)).dropna()
+def _words(spelling: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(spelling, F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
 def counted_products(scans: DataFrame) -> DataFrame:
@@ -53,69 +48,139 @@ def _lines(spark: SparkSession, source: Source) -> DataFrame:
     return items.withColumn("text_id", F.xxhash64("descricao"))
 
 
-def _billed(spark: SparkSession, source: Source) -> DataFrame:
-    """Per ``nf_key`` and ``text_id`` the invoiced ``quantity``."""
-    keys = registered_keys(read_table(spark, source, "nota_fiscal"))
-    grouped = lookup(_lines(spark, source), keys, INVOICE, "inner").groupBy("nf_key", "text_id")
-    return grouped.agg(F.sum("quantidade_vendida_embalagem").alias("quantity"))
+class _Shipments:
+    """What was ``counted`` per load and ``billed`` per shipment, and a shipment's ``members``."""
 
+    def __init__(self, spark: SparkSession, source: Source) -> None:
+        received = load_keys(read_table(spark, source, "inv_received_load"))
+        of_key = materialize(
+            received.groupBy("nf_key").agg(
+                F.bit_xor(F.xxhash64(LOAD)).alias("shipment"), F.count("*").alias("loads")
+            )
+        )
+        invoices = registered_keys(read_table(spark, source, "nota_fiscal"))
+        invoices = lookup(invoices, of_key, "nf_key", "inner")
+        self.members = lookup(received, of_key, "nf_key", "inner").drop("nf_key").distinct()
+        self.counted = materialize(counted_products(read_scans(spark, source)))
+        self.billed = materialize(
+            lookup(_lines(spark, source), invoices, INVOICE, "inner")
+            .groupBy("shipment", "loads", "text_id")
+            .agg(F.sum("quantidade_vendida_embalagem").alias("quantity"))
+        )
 
-def learn_products(spark: SparkSession, source: Source) -> DataFrame:
-    """Per ``text_id`` the winning ``prod_id``, its ``votes`` and their share, the ``confidence``.
 
-    Spellings of one description vote together. A key received with several loads does not tell
-    which of them brought which line, so it gives no clues.
-    """
-    scans, products, receipts = read_tables(
-        spark, source, "load_verification", "product_doc", "inv_received_load"
+def _clues(rows: DataFrame) -> DataFrame:
+    """For rows with a ``word`` or a null one, each ``clue``: a hash that includes the shipment."""
+
+    def clue(shared: tuple[str, ...], votes: int) -> Column:
+        applies = F.isnotnull("word") == ("word" in shared)
+        is_known = F.isnotnull("quantity") | F.lit("quantity" not in shared)
+        key = F.when(applies & is_known, F.xxhash64(F.lit(votes), "shipment", *shared))
+        return F.struct(key.alias("clue"), F.lit(votes).alias("votes"))
+
+    listed = F.array(*(clue(shared, votes) for shared, votes in CLUES.items()))
+    return rows.select("*", F.inline(listed)).dropna(subset="clue")
+
+
+def _by_word(rows: DataFrame) -> DataFrame:
+    """A row for each of the ``words``, and one more without a word."""
+    words = F.array_append(F.coalesce("words", F.array()), F.lit(None).cast("string"))
+    return rows.withColumn("word", F.explode(words)).drop("words")
+
+
+def _product_clues(shipments: _Shipments, products: DataFrame) -> DataFrame:
+    """The clues that each product fits, with its number of ``appearances`` on loads."""
+    counted = shipments.counted.dropna(subset="prod_id")
+    appearances = counted.groupBy("prod_id").agg(F.count("*").alias("appearances"))
+    totals = (
+        lookup(counted, shipments.members, LOAD, "inner")
+        .groupBy("shipment", "prod_id")
+        .agg(F.sum("quantity").alias("quantity"))
+    )
+    described = lookup(totals, lookup(appearances, products, "prod_id"), "prod_id")
+    return _clues(_by_word(described)).select("clue", "prod_id", "appearances")
+
+
+def _goods_clues(shipments: _Shipments, texts: DataFrame, rarities: DataFrame) -> DataFrame:
+    """The clues that each description offers, with their ``votes``."""
+    totals = (
+        lookup(shipments.billed, texts, "text_id", "inner")
+        .groupBy("shipment", "loads", "goods", "words")
+        .agg(F.sum("quantity").alias("quantity"))
     )
-    words = product_families(products).select(
-        "prod_id", _first_word(canonical_spelling("family_name"))
+    worded = lookup(_by_word(totals), rarities, "word").filter("word IS NULL OR rarity > 0")
+    votes = F.col("votes") * F.coalesce("rarity", F.lit(1)) / F.col("loads")
+    return _clues(worded).select("clue", "goods", votes.alias("votes"))
+
+
+def _winners(offered: DataFrame, fitting: DataFrame) -> DataFrame:
+    """Per ``goods`` the nominee with the most votes; a clue's products share its votes."""
+    leader = F.min_by("prod_id", F.struct(-F.col("appearances"), "prod_id")).alias("prod_id")
+    nominees = fitting.groupBy("clue").agg(leader, F.count("*").alias("products"))
+    share = F.ceil(_VOTE_UNITS * F.col("votes") / F.col("products"))
+    ballots = materialize(lookup(offered, nominees, "clue", "inner").withColumn("votes", share))
+
+    is_sole = F.col("products") == 1
+    tallies = ballots.groupBy("goods", "prod_id").agg(
+        F.sum(F.when(is_sole, F.col("votes")).otherwise(0)).alias("votes"),
+        F.sum(F.when(~is_sole, F.col("votes")).otherwise(0)).alias("open"),
     )
-    telling = (
-        _clues(lookup(counted_products(scans), words, "prod_id"), "prod_id")
-        .groupBy("clue")
-        .agg(F.min("prod_id").alias("prod_id"), F.count("*").alias("products"))
-        .filter(F.col("products") == 1)
+    standings = tallies.groupBy("goods").agg(
+        (F.max("votes") - F.sum("open")).alias("needed"),
+        (F.sum("votes") + F.sum("open")).alias("possible"),
     )
+    contenders = lookup(tallies, standings, "goods", "inner").filter("votes >= needed")
+    open_ballots = ballots.filter(~is_sole).select("goods", "clue", "votes")
+    asked = lookup(open_ballots, contenders.drop("votes"), "goods", "inner")
+    votes = F.col("votes")
+    return (
+        union_all([contenders, with_keys(asked, fitting, ["clue", "prod_id"])])
+        .groupBy("goods", "possible", "prod_id")
+        .agg((F.sum(votes) / _VOTE_UNITS).alias("votes"))
+        .groupBy("goods")
+        .agg(
+            F.min_by("prod_id", F.struct(-votes, "prod_id")).alias("prod_id"),
+            F.max(votes).alias("votes"),
+            F.max(votes / (F.col("possible") / _VOTE_UNITS + DOUBT)).alias("confidence"),
+        )
+    )
+
+
+def _learn_products(spark: SparkSession, source: Source, shipments: _Shipments) -> DataFrame:
+    """Per ``text_id`` the winning ``prod_id``, its ``votes`` and their share, the ``confidence``.
+
+    Spellings of one description vote together.
+    """
+    products = product_families(read_table(spark, source, "product_doc"))
+    names = products.select("family_name").dropna().distinct()
+    families, found = materialize_measured(
+        names.withColumn("words", _words(canonical_spelling("family_name")))
+    )
+    rarity = 1 - F.log(F.count_distinct("words")) / F.log1p(F.lit(found["rows"]))
+    rarities = families.withColumn("word", F.explode("words")).groupBy("word").agg(rarity)
 
     spelling = canonical_spelling("descricao")
     texts = materialize(
         _lines(spark, source)
         .select("text_id", "descricao")
         .distinct()
-        .select("text_id", F.xxhash64(spelling).alias("goods"), _first_word(spelling))
+        .select("text_id", spelling.alias("spelling"))
     )
-    sole_loads = without_keys(load_keys(receipts), keys_on_several_loads(receipts), "nf_key")
-    billed = lookup(_billed(spark, source), sole_loads, "nf_key", "inner")
-    billed = (
-        lookup(billed, texts.filter(is_filled("word")), "text_id", "inner")
-        .groupBy(LOAD, "goods", "word")
-        .agg(F.sum("quantity").alias("quantity"))
-    )
-
-    tally = F.col("tally")
-    winners = (
-        lookup(_clues(billed, "goods"), telling, "clue", "inner")
-        .groupBy("goods", "prod_id")
-        .agg(F.sum("votes").alias("tally"))
-        .groupBy("goods")
-        .agg(
-            F.min_by("prod_id", F.struct(-tally, "prod_id")).alias("prod_id"),
-            F.max(tally).alias("votes"),
-            (F.max(tally) / (F.sum(tally) + DOUBT)).alias("confidence"),
-        )
+    texts = texts.filter("spelling != ''").select(
+        "text_id", F.xxhash64("spelling").alias("goods"), _words(F.col("spelling")).alias("words")
     )
-    return lookup(texts, winners, "goods", "inner").drop("goods", "word")
+    fitting = materialize(_product_clues(shipments, lookup(products, families, "family_name")))
+    winners = _winners(_goods_clues(shipments, texts, rarities.toDF("word", "rarity")), fitting)
+    return lookup(texts, winners, "goods", "inner").drop("goods", "words")
 
 
 def item_product_matching(spark: SparkSession, source: Source) -> DataFrame:
     """Name for every invoice line the product it most likely describes, with a confidence.
 
-    Lines whose description never met a telling clue get a null product and no votes.
+    Lines whose description never met a clue get a null product and no votes.
     """
-    matched = lookup(_lines(spark, source), learn_products(spark, source), "text_id")
-    matched = matched.fillna(0, ["votes", "confidence"])
+    matches = _learn_products(spark, source, _Shipments(spark, source))
+    matched = lookup(_lines(spark, source), matches, "text_id").fillna(0, ["votes", "confidence"])
     return matched.select("item_id", INVOICE, "descricao", "prod_id", "votes", "confidence")
 
 
@@ -124,16 +189,36 @@ def product_quantity_reconciliation(
 ) -> DataFrame:
     """Compare per scanned load and product the quantity counted with the quantity invoiced.
 
-    Scans without a product, and lines matched with less than ``min_confidence``, are totalled
-    under a null product, so that every load's rows add up to its whole quantities.
+    An invoice on several loads counts fully for each. A null product totals the scans without a
+    product, the lines matched with less than ``min_confidence``, and those lines of such an invoice
+    whose product is not on this load. So every load's rows add up to its whole quantities.
     """
-    scans, receipts = read_tables(spark, source, "load_verification", "inv_received_load")
-    counted = counted_products(scans).withColumnRenamed("quantity", "counted")
-    matches = learn_products(spark, source).filter(F.col("confidence") >= min_confidence)
-    billed = lookup(_billed(spark, source), matches, "text_id")
-    invoiced = lookup(billed, with_keys(load_keys(receipts), scans, LOAD), "nf_key", "inner")
+    shipments = _Shipments(spark, source)
+    matches = _learn_products(spark, source, shipments)
+    billed = materialize(
+        lookup(shipments.billed, matches.filter(F.col("confidence") >= min_confidence), "text_id")
+        .groupBy("shipment", "prod_id")
+        .agg(F.sum("quantity").alias("invoiced"))
+    )
+    members = with_keys(shipments.members, shipments.counted, LOAD)
+    on_load = lookup(shipments.counted, members.filter("loads > 1"), LOAD, "inner")
+    placed = union_all(
+        [
+            lookup(billed, members.filter("loads = 1"), "shipment", "inner"),
+            lookup(on_load, billed, ["shipment", "prod_id"], "inner"),
+        ]
+    ).select(LOAD, "prod_id", "invoiced")
+    totals = billed.groupBy("shipment").agg(F.sum("invoiced").alias("invoiced"))
+    rest = (
+        lookup(members, totals, "shipment", "inner")
+        .select(LOAD, "invoiced")
+        .union(placed.select(LOAD, -F.col("invoiced")))
+        .groupBy(LOAD)
+        .agg(F.sum("invoiced").alias("invoiced"))
+        .filter("invoiced != 0")
+    )
     compared = (
-        union_all([counted, invoiced.withColumnRenamed("quantity", "invoiced")])
+        union_all([shipments.counted.withColumnRenamed("quantity", "counted"), placed, rest])
         .groupBy(LOAD, "prod_id")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("counted", "invoiced")))
     )

@@ -1,70 +1,33 @@
 """Replanning bookings so that docks fit, nothing overlaps and little waiting is left.
 
-Bookings that fit their dock and find it free stay as they are. The others try docks that accept
-them, drawn at random so that they spread out, and take one that is free at the booked time. Whoever
-still meets another delivery after that queues behind it, so every booking gets a valid slot.
+Bookings that fit their dock and find it free are settled. The others seek a dock that accepts them
+and is free for their whole slot. Their search widens until it has covered every such dock. Whoever
+has found none by then queues, so every booking gets a valid slot.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.text import loose_spelling
-from dockflow.functions.times import (
-    MICROS_PER_MINUTE,
-    MICROS_PER_SECOND,
-    epoch_micros,
-    floor_to,
-    from_epoch_micros,
-    to_seconds,
-)
+from dockflow.functions.times import MICROS_PER_MINUTE, from_epoch_micros, to_seconds
+from dockflow.models.queues import QUEUE_ORDER, queued, slot_end, timed_bookings
 from dockflow.operators.groups import union_all
 from dockflow.operators.joins import lookup, with_keys
 from dockflow.operators.ordered import with_running
-from dockflow.plans.deliveries.conflicts import standing_bookings
 from dockflow.plans.deliveries.docks import accepted_types, with_compatibility
-from dockflow.plans.performance.docks import unloaded_deliveries
 from dockflow.reporting import report
 from dockflow.sources.schemas import CARGO_TYPE, DELIVERY, DOCK, VEHICLE_TYPE
-from dockflow.sources.tables import Source, read_deliveries, read_table
+from dockflow.sources.tables import Source, read_table
 from dockflow.storage.scratch import materialize, materialize_measured
 
-# A slot is long enough for this share of similar past deliveries, given enough of them.
-SLOT_QUANTILE = 0.75
-MIN_PRECEDENTS = 10
-# Longer times come from standing loads or placeholder keys, not from one truck at a dock.
-LONGEST_PRECEDENT_SECONDS = 86_400
-DOCKS_PER_ATTEMPT = 8
+# Each pass looks at this many times more docks per seeker than the one before.
+WIDENING = 16
 
 _NEEDS = ["vehicle", "cargo"]
-_KIND = ["unit", "size_class"]
-_QUEUE_ORDER = ["booked_at", DELIVERY]
-
-
-def _with_kind(deliveries: DataFrame) -> DataFrame:
-    return deliveries.withColumns(
-        {
-            "vehicle": loose_spelling("tipo_veiculo"),
-            "cargo": loose_spelling("tipo_carga"),
-            "unit": loose_spelling("tipo_volume"),
-            "size_class": F.floor(F.log2("quantidade_volume")),
-        }
-    )
-
-
-def _with_length(bookings: DataFrame, history: DataFrame, slot: int) -> DataFrame:
-    """Add ``length``: the whole slots that deliveries of that unit and size have needed."""
-    usual = (
-        _with_kind(history)
-        .filter(F.col("unload_seconds") <= LONGEST_PRECEDENT_SECONDS)
-        .groupBy(*_KIND)
-        .agg(
-            F.percentile_approx("unload_seconds", SLOT_QUANTILE).alias("usual_seconds"),
-            F.count("*").alias("precedents"),
-        )
-        .filter(F.col("precedents") >= MIN_PRECEDENTS)
-    )
-    slots = F.greatest(F.ceil(F.col("usual_seconds") * MICROS_PER_SECOND / slot), F.lit(1))
-    return lookup(bookings, usual, _KIND, match_nulls=True).withColumn("length", slots * slot)
+# Seekers that agree in these can take each other's place.
+_REQUEST = [*_NEEDS, "booked_at", "length"]
 
 
 def _numbered_docks(attributes: DataFrame, needs: DataFrame) -> DataFrame:
@@ -79,100 +42,138 @@ def _numbered_docks(attributes: DataFrame, needs: DataFrame) -> DataFrame:
 
     offers = lookup(meeting(VEHICLE_TYPE, "vehicle"), needs, "vehicle", "inner", match_nulls=True)
     offers = with_keys(offers, meeting(CARGO_TYPE, "cargo"), ["dock", "cargo"], match_nulls=True)
-    offers = materialize(offers)
-    one = F.lit(1)
-    numbered = with_running(offers, _NEEDS, ["dock"], sums={"number": one}, totals={"docks": one})
+    numbered = with_running(
+        offers, _NEEDS, ["dock"], sums={"number": F.lit(1)}, totals={"docks": F.lit(1)}, store=True
+    )
     return materialize(numbered)
 
 
-def _covered_slots(slot: int) -> Column:
-    last = F.col("booked_at") + F.col("length") - 1
-    return F.explode(F.sequence(floor_to("booked_at", slot), last, F.lit(slot))).alias("slot")
+def _wishes(bookings: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Each booking's needs, and as ``dock`` its own, unless that is unknown or refuses it."""
+    known = attributes.select(DOCK, F.lit(True).alias("is_known")).distinct()
+    is_refused = (F.col("vehicle_ok") & F.col("cargo_ok")).eqNullSafe(False)
+    return lookup(with_compatibility(bookings, attributes), known, DOCK).select(
+        DELIVERY,
+        DOCK,
+        loose_spelling(VEHICLE_TYPE).alias("vehicle"),
+        loose_spelling(CARGO_TYPE).alias("cargo"),
+        "booked_at",
+        "length",
+        F.isnotnull("is_known").alias("is_known"),
+        F.when(F.col("is_known") & ~is_refused, F.col(DOCK)).alias("dock"),
+    )
 
 
-def _relocate(plan: DataFrame, docks: DataFrame, slot: int, attempt: int) -> DataFrame:
-    """Move the bookings without a dock, or behind another one, to a dock that is free if any is."""
-    end = F.col("booked_at") + F.col("length")
-    placed = with_running(plan.dropna(subset="dock"), ["dock"], _QUEUE_ORDER, maxima={"free": end})
-    is_blocked = F.coalesce(F.col("free") > F.col("booked_at"), F.lit(False))
-    seekers = plan.filter(F.isnull("dock")).unionByName(placed.filter(is_blocked).drop("free"))
+def _is_free() -> Column:
+    return F.coalesce(F.col("busy_until") <= F.col("booked_at"), F.lit(True))
 
-    choice = docks.filter(F.col("number") == 0).select(*_NEEDS, "docks")
-    number = F.pmod(F.hash(DELIVERY, F.lit(attempt)).cast("bigint") + F.col("draw"), F.col("docks"))
-    draws = (
-        lookup(seekers.withColumnRenamed("dock", "held"), choice, _NEEDS, "inner", match_nulls=True)
-        .withColumn("draw", F.explode(F.lit(list(range(DOCKS_PER_ATTEMPT)))))
-        .withColumn("number", number)
-    )
-    tried = lookup(draws, docks.drop("docks"), [*_NEEDS, "number"], "inner", match_nulls=True)
-    taken = plan.select("dock", _covered_slots(slot), F.lit(True).alias("is_taken")).distinct()
-    moves = (
-        lookup(tried.select("*", _covered_slots(slot)), taken, ["dock", "slot"])
-        .groupBy(DELIVERY, "held", "draw", "dock")
-        .agg(F.count("is_taken").alias("clashes"))
-        .filter((F.col("clashes") == 0) | F.isnull("held"))
-        .groupBy(DELIVERY)
-        .agg(F.min_by("dock", F.struct("clashes", "draw")).alias("new_dock"))
+
+def _with_settled(claims: DataFrame) -> DataFrame:
+    """Add ``is_settled``: whether a claim has a dock on which no earlier one reaches into it."""
+    swept = with_running(
+        claims, ["dock"], QUEUE_ORDER, maxima={"busy_until": slot_end()}, store=True
     )
-    moved = plan.join(moves, DELIVERY, "left").withColumn("dock", F.coalesce("new_dock", "dock"))
-    return materialize(moved.drop("new_dock"))
+    return swept.withColumn("is_settled", F.isnotnull("dock") & _is_free()).drop("busy_until")
 
 
-def _queued(plan: DataFrame) -> DataFrame:
-    """Add ``start``: the booked time, or the end of the dock's previous delivery if that is later.
+def _free_docks(plan: DataFrame, seekers: DataFrame, docks: DataFrame, reach: int) -> DataFrame:
+    """Per request, the free ones among ``reach`` docks for each of its seekers.
 
-    Unrolled, this recursion is the work ahead of a delivery plus the longest that the dock has
-    stood idle before it, which are a running sum and a running maximum.
+    A dock is free if all that starts on it before the slot's end has ended by the slot's start.
     """
-    placed = plan.dropna(subset="dock")
-    loaded = with_running(placed, ["dock"], _QUEUE_ORDER, sums={"work_ahead": F.col("length")})
-    idle = F.col("booked_at") - F.col("work_ahead")
-    idled = with_running(materialize(loaded), ["dock"], _QUEUE_ORDER, maxima={"idle": idle})
-    started = idled.withColumn("start", F.col("work_ahead") + F.greatest("idle", idle))
-    return started.unionByName(plan.filter(F.isnull("dock")), allowMissingColumns=True)
+    tried = F.least(F.count("*") * reach, F.col("docks"))
+    first = F.pmod(F.xxhash64(F.lit(reach), *_REQUEST), F.col("docks"))
+    probes = (
+        seekers.groupBy(*_REQUEST, "docks")
+        .agg(F.explode(F.sequence(first, first + tried - 1)).alias("number"))
+        .select(*_REQUEST, (F.col("number") % F.col("docks")).alias("number"))
+    )
+    probes = lookup(probes, docks.drop("docks"), [*_NEEDS, "number"], "inner", match_nulls=True)
+    taken = plan.filter("is_settled").select("dock", "booked_at", slot_end())
+    events = union_all([probes.withColumn("at", slot_end()), taken.toDF("dock", "at", "until")])
+    swept = with_running(
+        events, ["dock"], ["at", "until"], maxima={"busy_until": F.col("until")}, store=True
+    )
+    return swept.filter(F.isnull("until") & _is_free()).select(*_REQUEST, "dock")
+
+
+def _moves(seekers: DataFrame, free: DataFrame, seed: int) -> DataFrame:
+    """Give a request's n-th seeker its n-th free dock; of moves that collide the earliest holds."""
+    sides = union_all([seekers.select(*_REQUEST, DELIVERY), free]).withColumns(
+        {"is_dock": F.isnull(DELIVERY), "draw": F.xxhash64(F.lit(seed), *_REQUEST, "dock")}
+    )
+    ranked = with_running(
+        sides, [*_REQUEST, "is_dock"], ["draw", DELIVERY], sums={"rank": F.lit(1)}, store=True
+    )
+    pairs = ranked.groupBy(*_REQUEST, "rank").agg(*(F.max(n).alias(n) for n in (DELIVERY, "dock")))
+    settled = _with_settled(pairs.dropna(subset=[DELIVERY, "dock"]))
+    return settled.filter("is_settled").select(DELIVERY, F.col("dock").alias("new_dock"))
+
+
+def _relocated(plan: DataFrame, docks: DataFrame, attempts: int) -> DataFrame:
+    """Move seekers until none is left, or the search of all docks has moved none or is used up."""
+    is_seeking = ~F.col("is_settled") & F.isnotnull("docks")
+    reach, full_searches, seeking_before = 1, 0, None
+    for seed in count():
+        plan, left = materialize_measured(
+            plan, seekers=F.count_if(is_seeking), docks=F.max(F.when(is_seeking, F.col("docks")))
+        )
+        is_stuck = full_searches and left["seekers"] == seeking_before
+        if not left["seekers"] or is_stuck or full_searches == attempts:
+            return plan
+        reach, seeking_before = min(reach * WIDENING, left["docks"]), left["seekers"]
+        full_searches += reach == left["docks"]
+        seekers = plan.filter(is_seeking)
+        moves = _moves(seekers, _free_docks(plan, seekers, docks, reach), seed)
+        changed = {
+            "dock": F.coalesce("new_dock", "dock"),
+            "is_settled": F.col("is_settled") | F.isnotnull("new_dock"),
+        }
+        plan = plan.join(moves, DELIVERY, "left").withColumns(changed).drop("new_dock")
+
+
+def _with_last_resort(plan: DataFrame, docks: DataFrame) -> DataFrame:
+    """A booking still without a dock gets any that accepts it, or else stays at an unknown one."""
+    number = F.when(F.isnull("dock"), F.pmod(F.xxhash64(DELIVERY), F.col("docks")))
+    others = docks.select(*_NEEDS, "number", F.col("dock").alias("other"))
+    drawn = lookup(plan.withColumn("number", number), others, [*_NEEDS, "number"], match_nulls=True)
+    unknown = F.when(~F.col("is_known"), F.col(DOCK))
+    return drawn.withColumn("dock", F.coalesce("dock", "other", unknown))
 
 
 def dock_slot_planning(
-    spark: SparkSession, source: Source, *, slot_minutes: int = 30, attempts: int = 2
+    spark: SparkSession, source: Source, *, slot_minutes: int = 30, attempts: int = 3
 ) -> DataFrame:
     """Give every timed, uncancelled booking a dock that accepts it and a slot without overlap.
 
-    No slot starts before its booked time. ``action`` is 'kept', 'moved' to another dock, 'delayed',
-    'moved_and_delayed', or 'no_dock' if no dock accepts the delivery. More ``attempts`` to find
-    free docks leave less waiting.
+    No slot starts before its booked time. ``action`` is 'kept', 'moved' to another dock, 'delayed'
+    or 'moved_and_delayed'. If no dock on record accepts the delivery it is 'no_dock', or
+    'unknown_dock' where the booking stays at a dock of which nothing is known. Seekers that chose
+    the same dock try again, in up to ``attempts`` searches of all docks.
     """
-    if slot_minutes < 1 or attempts < 1:
-        raise ValueError("slot_minutes and attempts must be positive")
-    slot = slot_minutes * MICROS_PER_MINUTE
+    if attempts < 1:
+        raise ValueError("attempts must be positive")
     attributes = read_table(spark, source, "doca_atributo")
-    bookings = with_compatibility(standing_bookings(read_deliveries(spark, source)), attributes)
-    is_refused = (F.col("vehicle_ok") & F.col("cargo_ok")).eqNullSafe(False)
-    plan = materialize(
-        _with_length(_with_kind(bookings), unloaded_deliveries(spark, source), slot).select(
-            DELIVERY,
-            DOCK,
-            *_NEEDS,
-            epoch_micros("data_agendamento").alias("booked_at"),
-            "length",
-            F.when(~is_refused, F.col(DOCK)).alias("dock"),
-        )
-    )
-    docks = _numbered_docks(attributes, plan.select(*_NEEDS).distinct())
-    for attempt in range(attempts):
-        plan = _relocate(plan, docks, slot, attempt)
+    wishes = _with_settled(_wishes(timed_bookings(spark, source, slot_minutes), attributes))
+    docks = _numbered_docks(attributes, wishes.select(*_NEEDS).distinct())
+    choice = docks.filter("number = 0").select(*_NEEDS, "docks")
+    plan = lookup(wishes, choice, _NEEDS, match_nulls=True)
+    plan = materialize(_with_last_resort(_relocated(plan, docks, attempts), docks))
 
     wait = F.col("start") - F.col("booked_at")
     stays = F.col("dock").eqNullSafe(F.col(DOCK))
     action = (
         F.when(F.isnull("dock"), "no_dock")
+        .when(stays & ~F.col("is_known"), "unknown_dock")
         .when(wait == 0, F.when(stays, "kept").otherwise("moved"))
         .otherwise(F.when(stays, "delayed").otherwise("moved_and_delayed"))
     )
     planned, figures = materialize_measured(
-        _queued(plan).select(
+        union_all([queued(plan, "dock"), plan.filter(F.isnull("dock"))]).select(
             DELIVERY,
             DOCK,
             from_epoch_micros("booked_at").alias("data_agendamento"),
+            F.expr(f"length div {MICROS_PER_MINUTE}").alias("slot_minutes"),
             F.col("dock").alias("planned_doca_id"),
             from_epoch_micros("start").alias("planned_start"),
             from_epoch_micros(F.col("start") + F.col("length")).alias("planned_end"),
@@ -180,7 +181,7 @@ def dock_slot_planning(
             action.alias("action"),
         ),
         kept=F.count_if(F.col("action") == "kept"),
-        without_dock=F.count_if(F.col("action") == "no_dock"),
+        without_dock=F.count_if(F.col("action").isin("no_dock", "unknown_dock")),
         mean_wait_seconds=F.avg("wait_seconds"),
     )
     report("slot plan", **figures)

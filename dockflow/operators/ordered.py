@@ -19,10 +19,13 @@ from pyspark.sql.types import ArrayType
 
 from dockflow.operators.joins import lookup
 from dockflow.session import shuffle_width
+from dockflow.storage.scratch import materialize_measured
 
 SLICES_PER_TASK = 4
 MAX_SLICES = 8192
 SAMPLES_PER_SLICE = 8
+# Up to this size, finding slices takes longer than one task takes for all rows.
+FEW_ROWS = 100_000
 
 _SLICE = "_slice"
 _EXACT_TIMES = {
@@ -107,17 +110,17 @@ def with_running(
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
+    store: bool = False,
 ) -> DataFrame:
     """Add aggregates over each row's group, or over the whole table if there are no ``keys``.
 
     ``sums`` and ``maxima`` cover the rows before it in ascending ``order``, and are 0 and null
     for the first row. ``totals`` are sums over the whole group. Each maps a name to a value.
-    Rows of a group that tie in ``order`` come in any sequence.
+    Rows of a group that tie in ``order`` come in any sequence. With ``store`` the rows are
+    materialized first, and groups are not sliced if all rows then prove few enough for one task.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     values = {**sums, **maxima, **totals}
-    cuts = _Cuts(rows, keys, order)
-    sliced = cuts.with_slice(rows)
 
     def combine(name: str, value: Column) -> Column:
         return F.max(value) if name in maxima else F.sum(value)
@@ -127,14 +130,23 @@ def with_running(
         window = Window.partitionBy(*partition).orderBy(*by)
         return combine(name, value).over(window.rowsBetween(Window.unboundedPreceding, last))
 
-    def completed(name: str) -> Column:
-        own, carried = F.col(name), F.col(f"_carried_{name}")
+    def completed(name: str, own: Column, carried: Column) -> Column:
         if name in maxima:
             return F.greatest(own, carried)
         if name in totals:
             return F.coalesce(carried, own)
         return F.zeroifnull(own) + F.zeroifnull(carried)
 
+    size = None
+    if store:
+        rows, figures = materialize_measured(rows)
+        size = figures["rows"]
+    if store and keys and size <= FEW_ROWS:
+        windows = {name: over(name, value, keys, order) for name, value in values.items()}
+        return rows.withColumns({n: completed(n, own, F.lit(None)) for n, own in windows.items()})
+
+    cuts = _Cuts(rows, keys, order, size)
+    sliced = cuts.with_slice(rows)
     # One row per slice, so its size is bounded by the sample's, whatever the size of the input.
     summaries = (
         sliced.filter(cuts.is_cut)
@@ -152,4 +164,5 @@ def with_running(
         {name: over(name, value, [*keys, _SLICE], order) for name, value in values.items()}
     )
     joined = lookup(within_slice, F.broadcast(carried), [*keys, _SLICE], match_nulls=True)
-    return joined.select(*rows.columns, *(completed(name).alias(name) for name in values))
+    results = (completed(name, F.col(name), F.col(f"_carried_{name}")) for name in values)
+    return joined.select(*rows.columns, *results).toDF(*rows.columns, *values)

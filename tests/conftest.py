@@ -5,18 +5,19 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from dockflow.session import open_session
 from tests.odd_rows import odd_rows
-from tests.support import write_tables
+from tests.support import assert_scalable, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "2g",
@@ -29,14 +30,20 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def _supplied(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -55,6 +62,18 @@ def tables(tmp_path_factory) -> Callable[..., str]:
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), rows)
 
 
+@pytest.fixture(autouse=True)
+def scalable_writes(monkeypatch) -> None:
+    """Checks the plan behind every stored step, which the rows that a job returns do not show."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked)
+
+
 @pytest.fixture
 def target(tmp_path) -> str:
     return str(tmp_path / "target")

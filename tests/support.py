@@ -3,10 +3,11 @@
 import csv
 import io
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
-from itertools import count
+from itertools import count, zip_longest
 from pathlib import Path
 from unittest import mock
 
@@ -28,6 +29,10 @@ ARROW_TYPES = {
     "decimal(18,2)": pa.decimal128(18, 2),
 }
 MORNING = datetime(2024, 3, 4, 8)
+# Joins of all pairs, Python called row by row, and windows over one partition.
+UNSCALABLE_STEPS = (
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n.*\n.*SinglePartition"
+)
 
 
 def at(seconds: float | None) -> datetime | None:
@@ -61,6 +66,28 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def placeholder_source(spark: SparkSession, size: int) -> dict[str, DataFrame]:
+    """So many loads and deliveries, each with a key of its own and one that all of them share."""
+    twice = spark.range(2 * size).selectExpr(
+        "id", "id div 2 AS n", "if(id % 2 = 0, 'placeholder', string(id)) AS key"
+    )
+
+    def table(name: str, *values: str) -> dict[str, DataFrame]:
+        padded = zip_longest(values, TABLES[name], fillvalue="NULL")
+        return {name: twice.selectExpr(*(f"{value} AS {column}" for value, column in padded))}
+
+    time = "TIMESTAMP_NTZ '2024-03-04' + make_dt_interval(0, 0, 0, n % 1000 + 2 * (id % 2))"
+    return {
+        **table("load_verification", "id", "n", "n", "1", "1", time),
+        **table("product_doc", "id", "id", "concat('goods ', id)"),
+        **table("inv_received_load", "id", "n", "key"),
+        **table("nota_fiscal", "id", "key"),
+        **table("nota_fiscal_item", "id", "id", "concat('GOODS ', n)", "NULL", "1"),
+        **table("entrega_nota_fiscal", "n", "id"),
+        **table("entrega", "id", "id"),
+    }
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a source folder."""
     with duckdb.connect() as database:
@@ -108,6 +135,11 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """Require a plan without any of :data:`UNSCALABLE_STEPS`."""
+    assert not re.search(UNSCALABLE_STEPS, physical_plan(rows))
+
+
 def failing(rows: DataFrame, column: str) -> DataFrame:
     """The same rows, except that computing ``column`` fails."""
     return rows.withColumn(column, F.coalesce(F.raise_error("made-up failure"), column))

@@ -1,6 +1,5 @@
 """Every job whose result SQL can state agrees with it on supplied, odd and empty tables."""
 
-import re
 import sys
 from importlib import import_module
 
@@ -8,12 +7,7 @@ import pytest
 
 from dockflow.jobs import JOBS
 from dockflow.session import concurrently
-from tests.support import assert_same, physical_plan, run_sql
-
-# Joins of all pairs, Python called row by row, and windows over one partition.
-UNSCALABLE_STEPS = (
-    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Window .*\n.*\n.*SinglePartition"
-)
+from tests.support import assert_same, assert_scalable, run_sql
 
 
 def _sql_of(job) -> str | None:
@@ -27,7 +21,7 @@ def test_job_agrees_with_sql(spark, name, small_tables, odd_tables, empty_tables
     def compare(folder: str) -> None:
         try:
             result = JOBS[name](spark, folder)
-            assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
+            assert_scalable(result)
             assert_same(result, run_sql(_sql_of(JOBS[name]), folder))
         except Exception as error:
             error.add_note(f"on the tables in {folder}")

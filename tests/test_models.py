@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from datetime import date, timedelta
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +22,7 @@ from dockflow.models.load_types import (
     saved_load_types,
 )
 from dockflow.models.matching import item_product_matching, product_quantity_reconciliation
+from dockflow.models.queues import dock_waiting_forecast
 from dockflow.models.scan_times import (
     SCAN_FEATURES,
     duration_band_model,
@@ -37,7 +39,7 @@ from dockflow.session import concurrently
 from dockflow.sources.schemas import BOOKING_TABLES, TABLES
 from dockflow.sources.tables import read_scans, read_table, read_tables
 from tests.odd_rows import SOUND_KEY
-from tests.support import at, delivery, rows_of, run_sql, scan
+from tests.support import at, delivery, placeholder_source, rows_of, run_sql, scan
 
 # Per job the column that must always hold finite numbers that are not negative.
 OUTPUTS = {
@@ -181,6 +183,14 @@ def test_load_types_are_compact_and_reloadable(spark, medium_tables, target):
     assert rows_of(again) == rows_of(clustered)
 
 
+def test_alike_loads_replace_an_older_model_by_one_with_a_single_type(spark, tables, target):
+    scans = [scan(n, n // 2, n**3) for n in range(8)]
+    varied = load_profile_clusters(spark, tables(load_verification=scans), target)
+    load_profile_clusters(spark, tables(load_verification=scans[:2]), target)
+    again = assign_load_types(varied.drop("cluster_id"), saved_load_types(spark, target))
+    assert len(set(frame(varied).cluster_id)) > 1 and set(frame(again).cluster_id) == {0}
+
+
 @pytest.mark.parametrize("shape", ["supplied", "barely connected"])
 def test_time_factors_equal_a_direct_ridge_solution(spark, small_tables, tables, shape):
     folder = small_tables
@@ -227,6 +237,9 @@ def test_large_loads_are_not_anomalous_for_their_size_alone(spark, medium_tables
 def test_matched_products_were_scanned_on_loads_that_the_matching_never_saw(spark, medium_tables):
     training = read_scans(spark, medium_tables).filter("rec_load_id % 5 != 0")
     source = {**dict.fromkeys(TABLES, medium_tables), "load_verification": training}
+    # The family is then no longer the first word of a description.
+    items = read_table(spark, medium_tables, "nota_fiscal_item")
+    source["nota_fiscal_item"] = items.withColumn("descricao", F.concat(F.lit("CX "), "descricao"))
     matches = frame(item_product_matching(spark, source)).set_index("item_id")
     unseen = """
         SELECT item_id, list(DISTINCT prod_id)
@@ -261,6 +274,26 @@ def test_product_quantities_show_a_shortage(spark, tables):
     ]
 
 
+def test_clues_that_fit_several_products_or_span_several_loads_add_up(spark, tables):
+    counted = [(1, 9), (1, 1), (2, 9), (2, 2), (3, 9), (4, 3)]
+    source = tables(
+        load_verification=[scan(n, load, n, product) for n, (load, product) in enumerate(counted)],
+        inv_received_load=[(load, load, key, None) for load, key in enumerate("ABCC", 1)],
+        nota_fiscal=enumerate("ABC"),
+        nota_fiscal_item=[(n, n, "MEL", None, 1, None) for n in range(3)],
+    )
+    matches = item_product_matching(spark, source).select("prod_id", "votes")
+    assert rows_of(matches) == [(9, 1 / 2 + 1 / 2 + 1 / 4)] * 3
+
+
+def test_product_quantities_under_a_placeholder_key_on_everything(spark):
+    size = 100_000
+    source = placeholder_source(spark, size)
+    compared = product_quantity_reconciliation(spark, source, min_confidence=0)
+    kinds = compared.groupBy(F.expr("prod_id = rec_load_id"), "counted", "invoiced").count()
+    assert rows_of(kinds) == [(None, 0, size - 1, size), (True, 2, 2, size)]
+
+
 def test_product_quantities_add_up_to_those_of_the_load(spark, odd_tables):
     per_product = product_quantity_reconciliation(spark, odd_tables)
     totals = rows_of(per_product.groupBy("rec_load_id").sum("counted", "invoiced"))
@@ -322,19 +355,45 @@ def test_deliveries_queue_where_only_one_dock_accepts_them(spark, tables):
     ]
 
 
-def test_slot_lengths_follow_the_history_but_not_a_standing_load(spark, tables):
-    spans = {"BOX": 2_000, "BULK": 90 * 86_400}
-    units = list(spans) * 10
+def test_slot_lengths_follow_all_the_history_but_no_single_standing_load(spark, tables):
+    spans = [("BOX", 1_000)] * 20 + [("BALE", 7_000)] * 2 + [("BULK", 90 * 86_400)]
     source = tables(
-        entrega=[delivery(n, dock=n, tipo_volume=unit) for n, unit in enumerate(units)],
-        entrega_nota_fiscal=[(n, n % 2) for n in range(len(units))],
-        nota_fiscal=enumerate(spans),
-        inv_received_load=[(load, load, unit, None) for load, unit in enumerate(spans)],
+        entrega=[delivery(n, dock=n, tipo_volume=unit) for n, (unit, _) in enumerate(spans)]
+        + [delivery(99, dock=99, tipo_volume="BALE", quantidade_volume=64)],
+        entrega_nota_fiscal=[(n, n) for n in range(len(spans))],
+        nota_fiscal=[(n, str(n)) for n in range(len(spans))],
+        inv_received_load=[(n, n, str(n), None) for n in range(len(spans))],
         load_verification=[
             scan(2 * load + step, load, step * span)
-            for load, span in enumerate(spans.values())
+            for load, (_, span) in enumerate(spans)
             for step in (0, 1)
         ],
     )
-    plan = dock_slot_planning(spark, source, attempts=1).select("entrega_id", "planned_end")
-    assert [end for _, end in rows_of(plan)] == [at(3600), at(1800)] * 10
+    plan = rows_of(dock_slot_planning(spark, source).select("entrega_id", "slot_minutes", "action"))
+    assert [minutes for _, minutes, _ in plan] == [30] * 20 + [120, 120, 30, 120]
+    assert {action for _, _, action in plan} == {"unknown_dock"}
+
+
+def test_surplus_bookings_find_the_few_idle_docks_among_many(spark, tables):
+    docks = [*range(190), *[0] * 9, 404]
+    source = tables(
+        entrega=[delivery(number, dock) for number, dock in enumerate(docks)],
+        doca_atributo=[(dock, dock, "caracteristica", None) for dock in range(200)],
+    )
+    plan = frame(dock_slot_planning(spark, source))
+    assert sorted(plan.planned_doca_id) == list(range(200)) and plan.wait_seconds.max() == 0
+
+
+def test_the_waiting_forecast_equals_a_simulation(spark, medium_tables, odd_tables, empty_tables):
+    folders = [medium_tables, odd_tables, empty_tables]
+    *forecasts, empty = concurrently(spark, partial(dock_waiting_forecast, spark), folders)
+    assert empty.isEmpty()
+    for forecast in map(frame, forecasts):
+        ends = defaultdict(list)
+        assert forecast.deliveries_ahead.max() > 0
+        for row in forecast.sort_values(["data_agendamento", "entrega_id"]).itertuples():
+            ahead = [end for end in ends[row.doca_id] if end > row.data_agendamento]
+            start = max([row.data_agendamento, *ahead])
+            ends[row.doca_id].append(start + timedelta(minutes=row.slot_minutes))
+            wait = (start - row.data_agendamento) / timedelta(minutes=1)
+            assert row[5:] == (start, ends[row.doca_id][-1], pytest.approx(wait), len(ahead))
