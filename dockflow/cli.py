@@ -5,7 +5,8 @@ import inspect
 import json
 import logging
 import textwrap
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 from typing import get_args, get_origin
@@ -13,13 +14,14 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.jobs import JOBS, SUBJECTS
+from dockflow.plans.ingest.layouts import DOCK_TABLES, ITEM_TABLE
 from dockflow.plans.scans.durations import STORED_GAPS
 from dockflow.reporting import LOG, report
 from dockflow.session import open_session
 from dockflow.sources.csv_files import publish_csv
 from dockflow.sources.database import Database
-from dockflow.sources.documents import DocumentDump
-from dockflow.sources.schemas import BOOKING_TABLES, COLLECTIONS, TABLES
+from dockflow.sources.documents import DocumentDump, DocumentStore
+from dockflow.sources.schemas import BOOKING_TABLES, COLLECTIONS
 from dockflow.sources.tables import Source
 from dockflow.storage.tables import Table
 from dockflow.storage.versions import VersionedOutput
@@ -33,12 +35,18 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
+def _pairs(text: str) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in text.split(","))
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     if kind is bool:
         option = {"action": argparse.BooleanOptionalAction}
     else:
         option = {"type": date.fromisoformat if kind is date else kind}
+    if get_origin(kind) is Mapping:
+        option = {"type": _pairs, "metavar": "NAME=VALUE,..."}
     if get_origin(parameter.annotation) is Sequence:
         option["nargs"] = "+"
     if parameter.default is parameter.empty or parameter.name == "target":
@@ -55,6 +63,7 @@ def _add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
     inputs.add_argument("--source", help="folder of <table>.parquet")
     inputs.add_argument("--documents", help="folder of <collection>.json with the receiving tables")
     inputs.add_argument("--renumber", action="store_true", help="if document ids are not integers")
+    inputs.add_argument("--store", type=Path, help="JSON file describing a document store or dump")
     inputs.add_argument("--database", type=Path, help="JSON file describing the booking database")
     inputs.add_argument("--gaps", help="target of scan_gap_table, for reports to start from")
     if job in SUBJECTS["Streaming"]:
@@ -89,16 +98,20 @@ def build_parser() -> argparse.ArgumentParser:
 def _source(arguments: argparse.Namespace) -> Source:
     if getattr(arguments, "landing", None):
         return Landing(arguments.landing, interval=arguments.interval)
-    tables = dict.fromkeys(TABLES, arguments.source) if arguments.source else {}
+    tables = {}
     if arguments.documents:
         dump = DocumentDump(arguments.documents, renumber=arguments.renumber)
         tables |= dict.fromkeys(COLLECTIONS, dump)
+    if arguments.store:
+        store = json.loads(arguments.store.read_text())
+        connector = DocumentStore if "format" in store else DocumentDump
+        tables |= dict.fromkeys(COLLECTIONS, connector(**store))
     if arguments.database:
         database = Database(**json.loads(arguments.database.read_text()))
-        tables |= dict.fromkeys(BOOKING_TABLES, database)
+        tables |= dict.fromkeys([*BOOKING_TABLES, *DOCK_TABLES, ITEM_TABLE], database)
     if arguments.gaps:
         tables[STORED_GAPS] = arguments.gaps
-    return tables
+    return defaultdict(lambda: arguments.source, tables) if arguments.source else tables
 
 
 def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
@@ -123,7 +136,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
 
     source = _source(arguments)
-    if not source:
+    if not (source or arguments.source):
         parser.error("name at least one of the inputs, such as --source")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     LOG.setLevel(logging.INFO)

@@ -4,6 +4,8 @@
 times that fall in a daylight-saving gap. Interval arithmetic does not, so it is used throughout.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,6 +53,11 @@ def floor_to(micros: ColumnOrName, step: int) -> Column:
     return as_column(micros) - F.pmod(as_column(micros), F.lit(step))
 
 
+def _or_failure(parsed: Column, text: Column) -> Column:
+    failure = F.raise_error(F.concat(F.lit("Malformed time: "), text))
+    return F.when(text.isNotNull(), F.coalesce(parsed, failure))
+
+
 def parse_iso_time(text: ColumnOrName, strict: bool = False) -> Column:
     """Read ``YYYY-MM-DD[T ]HH:MM:SS[.ffffff][Z|±HH:MM]`` as UTC; text without a zone is UTC.
 
@@ -67,7 +74,15 @@ def parse_iso_time(text: ColumnOrName, strict: bool = False) -> Column:
         text.rlike(_ISO_TIME),
         F.when(sign.isin("+", "-"), shifted).otherwise(text.try_cast("timestamp_ntz")),
     )
-    if not strict:
-        return parsed
-    failure = F.raise_error(F.concat(F.lit("Malformed time: "), text))
-    return F.when(text.isNotNull(), F.coalesce(parsed, failure))
+    return _or_failure(parsed, text) if strict else parsed
+
+
+def parse_time(text: ColumnOrName, pattern: str | None = None) -> Column:
+    """Read ISO text, or text in a Spark datetime ``pattern``, as UTC; any other fails the job."""
+    text = as_column(text)
+    if pattern is None:
+        return parse_iso_time(text, strict=True)
+    if re.search("[XxZzOV]", re.sub("'[^']*'", "", pattern)):
+        instant = F.try_to_timestamp(text, F.lit(pattern))
+        return _or_failure(from_epoch_micros(F.unix_micros(instant)), text)
+    return parse_time(F.concat(text, F.lit(" Z")), f"{pattern} X")

@@ -5,12 +5,39 @@ from pyspark.sql import functions as F
 
 from dockflow.functions import ColumnOrName
 
+# A JSON string, or what there is of one at the end of a cut-off text.
+_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+_PLACE_DIGITS = 10
+
 
 def json_field(document: ColumnOrName, name: str) -> Column:
     """A top-level field as a variant: SQL null if missing, a JSON null if written as one."""
     return F.try_variant_get(document, f"$.{name}", "variant")
 
 
+def with_numbered_keys(text: ColumnOrName) -> Column:
+    """JSON text with its place before every key, so that no object repeats one."""
+
+    def numbered(token: Column, place: Column) -> Column:
+        key = F.concat(F.lit('"'), F.lpad(place, _PLACE_DIGITS, "0"), F.substr(token, F.lit(2)))
+        return F.when(token.startswith('"') & token.endswith(":"), key).otherwise(token)
+
+    tokens = F.regexp_extract_all(text, F.lit(rf'{_STRING}(?:\s*+:)?|[^"]++'), 0)
+    return F.array_join(F.transform(tokens, numbered), "")
+
+
+def last_numbered_field(document: ColumnOrName, name: str) -> Column:
+    """:func:`json_field` after :func:`with_numbered_keys`; of repeated keys the last counts."""
+    fields = F.try_variant_get(document, "$", "map<string, variant>")
+    keys = F.filter(F.map_keys(fields), lambda key: F.substr(key, F.lit(_PLACE_DIGITS + 1)) == name)
+    return F.try_element_at(fields, F.array_max(keys))
+
+
+def with_short_numbers(text: ColumnOrName) -> Column:
+    """JSON text whose numbers the parser accepts; those cut stay far too long for an integer."""
+    return F.regexp_replace(text, rf"({_STRING})|(\d{{300}})\d++", "$1$2")
+
+
 def json_kind(value: ColumnOrName) -> Column:
     """One of null, boolean, number, string, array and object; SQL null for a missing value."""
     schema = F.schema_of_variant(value)

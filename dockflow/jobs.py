@@ -6,6 +6,7 @@ from dockflow.models.bookings import booking_outlook, delivery_duration_model, n
 from dockflow.models.forecast import client_load_forecast
 from dockflow.models.load_types import load_profile_clusters
 from dockflow.models.matching import item_product_matching, product_quantity_reconciliation
+from dockflow.models.queues import dock_waiting_forecast
 from dockflow.models.scan_times import duration_band_model, unload_time_model
 from dockflow.models.slots import dock_slot_planning
 from dockflow.models.standards import family_handling_fit, unload_time_factors
@@ -24,7 +25,8 @@ from dockflow.plans.deliveries.orders import delivery_groups, purchase_order_pro
 from dockflow.plans.ingest.batches import unload_times_in_batches
 from dockflow.plans.ingest.corrections import scan_upsert, unload_times_incremental
 from dockflow.plans.ingest.export import parse_scan_times, scan_export_fields, scan_export_ingest
-from dockflow.plans.ingest.snapshot import relational_snapshot
+from dockflow.plans.ingest.layouts import import_booking_layout, import_scan_feed
+from dockflow.plans.ingest.snapshot import document_snapshot, relational_snapshot
 from dockflow.plans.invoices.items import (
     invoice_item_csv_round_trip,
     invoice_item_summary,
@@ -37,8 +39,9 @@ from dockflow.plans.invoices.links import (
 )
 from dockflow.plans.invoices.receipts import load_invoice_lists
 from dockflow.plans.mart.audits import invoice_coverage, multi_invoice_rows, row_count_audit
-from dockflow.plans.mart.backfill import backfill_saved_mart
+from dockflow.plans.mart.backfill import add_invoices_to_csv, backfill_saved_mart
 from dockflow.plans.mart.build import unload_time_mart
+from dockflow.plans.mart.deliveries import delivery_unload_mart
 from dockflow.plans.mart.exploration import first_rows, sampled_unload_mart
 from dockflow.plans.mart.facts import unload_fact_table
 from dockflow.plans.performance.clients import (
@@ -60,6 +63,7 @@ from dockflow.plans.performance.products import (
 )
 from dockflow.plans.publishing import publish_all_outputs
 from dockflow.plans.quality.keys import invoice_key_validation, reference_integrity
+from dockflow.plans.quality.repair import invoice_key_repair
 from dockflow.plans.quality.scans import scan_validation
 from dockflow.plans.scans.durations import late_scans, scan_durations, scan_gap_table, scan_sequence
 from dockflow.plans.scans.profiles import (
@@ -114,6 +118,8 @@ SUBJECTS = {
         unload_fact_table,
         first_rows,
         backfill_saved_mart,
+        add_invoices_to_csv,
+        delivery_unload_mart,
     ),
     "Scans": (
         scan_durations,
@@ -135,6 +141,9 @@ SUBJECTS = {
     "Ingest": (
         unload_times_in_batches,
         relational_snapshot,
+        document_snapshot,
+        import_booking_layout,
+        import_scan_feed,
         scan_export_ingest,
         scan_upsert,
         unload_times_incremental,
@@ -174,6 +183,7 @@ SUBJECTS = {
         scan_validation,
         reference_integrity,
         invoice_key_validation,
+        invoice_key_repair,
     ),
     "Streaming": (
         stream_unload_times,
@@ -190,6 +200,7 @@ SUBJECTS = {
         unload_time_factors,
         co_received_families,
         dock_slot_planning,
+        dock_waiting_forecast,
         family_handling_fit,
         unload_time_model,
         duration_band_model,

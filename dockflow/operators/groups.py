@@ -41,6 +41,11 @@ def lowest(rows: DataFrame, column: str, limit: int) -> DataFrame:
     return rows.repartition(tasks, column).orderBy(column).limit(limit)
 
 
+def clustered(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in ranges of those columns, so that once written a filter on them skips files."""
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
 def with_branch(rows: DataFrame) -> DataFrame:
     """Add ``branch``, one of a few values and the same throughout a task.
 
@@ -63,6 +68,12 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     return tags.agg(*counts).unpivot([], list(frames), "name", "rows")
 
 
-def checksum(column: str) -> Column:
+def checksum(column: str | Column) -> Column:
     """An aggregate that depends on all of a column's values but not on their order."""
     return F.sum(F.xxhash64(column).cast("decimal(20,0)"))
+
+
+def same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether two frames have the same rows in any order, judged by checksums."""
+    whole_row = F.struct(*one.columns, *map(F.isnull, one.columns))
+    return one.agg(checksum(whole_row)).first()[0] == other.agg(checksum(whole_row)).first()[0]

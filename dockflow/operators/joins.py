@@ -25,16 +25,21 @@ def _names(on: Keys) -> list[str]:
 def lookup(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
-    """Add the other columns of ``table`` to ``rows``, repeating a row for each of its matches."""
+    """Add the other columns of ``table`` to ``rows``, repeating a row for each of its matches.
+
+    A key that is text on one side is compared as text; Spark would make 7 of both '7' and '007'.
+    """
     keys = _names(on)
+    texts = {name for side in (rows, table) for name, kind in side.dtypes if kind == "string"}
+    compared = {key: f"string(`{key}`)" if key in texts else f"`{key}`" for key in keys}
     if not match_nulls:
         table = table.filter(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     # greatest(key, key) is the key, but not one that the table is known to be partitioned by.
     table = table.selectExpr(
-        *(f"greatest(`{key}`, `{key}`) AS `_other_{key}`" for key in keys),
+        *(f"greatest({value}, {value}) AS `_other_{key}`" for key, value in compared.items()),
         *(f"`{name}`" for name in table.columns if name not in keys),
     )
-    condition = F.expr(" AND ".join(f"`{key}` <=> `_other_{key}`" for key in keys))
+    condition = F.expr(" AND ".join(f"{compared[key]} <=> `_other_{key}`" for key in keys))
     return rows.join(table, condition, how).drop(*(f"_other_{key}" for key in keys))
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.functions.variants import with_short_numbers
+
 
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns through a generator, so that later filters do not inline and redo them."""
@@ -18,7 +20,8 @@ def with_json(rows: DataFrame, text: str, output: str) -> DataFrame:
     """
     checksum = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',"'), checksum, F.lit('"]'))
-    parsed = with_computed_once(rows, _sealed=F.try_parse_json(sealed))
+    attempts = (F.try_parse_json(attempt) for attempt in (sealed, with_short_numbers(sealed)))
+    parsed = with_computed_once(rows, _sealed=F.coalesce(*attempts))
     is_whole = F.try_variant_get("_sealed", "$[1]", "string") == checksum
     value = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant"))
     return parsed.withColumn(output, value).drop("_sealed")

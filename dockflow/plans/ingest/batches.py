@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.operators.groups import same_rows
 from dockflow.plans.scans.durations import DURATION_COLUMNS, load_scans, scan_gaps
 from dockflow.reporting import report
 from dockflow.sources.schemas import LOAD
@@ -11,28 +12,44 @@ from dockflow.storage.scratch import work_folder
 from dockflow.storage.tables import PartitionedTable, Table
 
 
-def run_batches(
-    spark: SparkSession, source: Source, target: str, batches: int, at_most: int | None = None
-) -> int:
-    """Append up to ``at_most`` unfinished batches to ``unload_times``; returns how many are left.
+def _staged(spark: SparkSession, target: str) -> PartitionedTable:
+    return PartitionedTable(spark, f"{target}/staged_scans", "batch_no")
 
-    The first run stores the scans divided by batch. So each batch reads only its own scans, and
-    later runs see the same scans and batches even if the source or ``batches`` has changed. A
-    batch's rows and its number are one commit, so a half-written batch is simply done again.
+
+def _finished(staged: PartitionedTable, times: Table) -> list[int]:
+    """The batches of the currently staged scans that are in the table."""
+    return times.notes["finished"] if times.notes.get("staging") == staged.version else []
+
+
+def stage_scans(spark: SparkSession, source: Source, target: str, batches: int) -> None:
+    """Store the scans divided by batch, so that each batch reads only its own.
+
+    An unfinished backfill keeps its scans and batches, even if the source or ``batches`` has
+    changed. After a finished one, a changed source starts the next.
     """
-    staged = PartitionedTable(spark, f"{target}/staged_scans", "batch_no")
-    if not staged.exists:
+    staged, times = _staged(spark, target), Table(spark, f"{target}/unload_times")
+    if staged.exists and len(_finished(staged, times)) < staged.notes["batches"]:
+        return
+    scans = load_scans(read_scans(spark, source))
+    if not staged.exists or not same_rows(scans, staged.read().drop("batch_no")):
         batch_no = F.pmod(F.xxhash64(LOAD), F.lit(batches)).cast("int")
-        scans = load_scans(read_scans(spark, source)).withColumn("batch_no", batch_no)
-        staged.replace(scans, {"batches": batches})
+        staged.replace(scans.withColumn("batch_no", batch_no), {"batches": batches})
 
-    times = Table(spark, f"{target}/unload_times")
-    finished = times.notes.get("finished", [])
+
+def run_batches(spark: SparkSession, target: str, at_most: int | None = None) -> int:
+    """Append up to ``at_most`` staged batches to ``unload_times``; returns how many are left.
+
+    The first batch replaces the rows of an earlier backfill. A batch's rows and its number are one
+    commit, so a half-written batch is simply done again.
+    """
+    staged, times = _staged(spark, target), Table(spark, f"{target}/unload_times")
+    finished = _finished(staged, times)
     pending = [batch for batch in range(staged.notes["batches"]) if batch not in finished]
     for batch in pending[:at_most]:
         gaps = scan_gaps(staged.read().filter(F.col("batch_no") == batch))
-        finished = [*finished, batch]
-        times.append(gaps.select(*DURATION_COLUMNS, "batch_no"), {"finished": finished})
+        write, finished = times.append if finished else times.replace, [*finished, batch]
+        notes = {"staging": staged.version, "finished": finished}
+        write(gaps.select(*DURATION_COLUMNS, "batch_no"), notes)
         report("unload-time batch", batch_no=batch, rows=times.rows_written)
     return staged.notes["batches"] - len(finished)
 
@@ -47,7 +64,7 @@ def unload_times_in_batches(
     if batches < 1:
         raise ValueError(f"batches must be positive, not {batches}")
     target = target or work_folder(spark, "batches")
-    remaining = batches
-    while remaining:
-        remaining = run_batches(spark, source, target, batches, at_most=1)
+    stage_scans(spark, source, target, batches)
+    while run_batches(spark, target, at_most=1):
+        continue
     return Table(spark, f"{target}/unload_times").read()

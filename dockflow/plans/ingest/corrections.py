@@ -42,10 +42,11 @@ def scan_changes(scans: DataFrame, offered: DataFrame) -> DataFrame:
 def _pending_changes(
     spark: SparkSession, source: Source, scans: DataFrame, target: str
 ) -> DataFrame:
-    """Quarantine the dump's bad lines and work out what its good ones change."""
+    """Add the dump's bad lines to the quarantine, once, and work out what its good ones change."""
     quarantine = Table(spark, f"{target}/quarantine")
     with cached(check_lines(read_table(spark, source, "scan_export"))) as checked:
-        quarantine.replace(rejected_lines(checked))
+        rejected = rejected_lines(checked)
+        quarantine.append(rejected.exceptAll(quarantine.read()) if quarantine.exists else rejected)
         changes, figures = materialize_measured(
             scan_changes(scans, accepted_scans(checked)),
             inserted=F.count_if(F.col("outcome") == "inserted"),

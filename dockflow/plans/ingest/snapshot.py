@@ -1,28 +1,19 @@
-"""A stored copy of the booking database, which other jobs can read instead of the database."""
+"""Stored copies of the two source systems, which other jobs can read instead of the systems."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.operators.groups import checksum, union_all
-from dockflow.reporting import report
+from dockflow.operators.groups import union_all
+from dockflow.plans.catalogue.records import with_supplier_ids
+from dockflow.plans.mart.build import MART_TABLES
 from dockflow.session import concurrently
+from dockflow.sources.documents import OBJECT_ID, DocumentDump
 from dockflow.sources.schemas import BOOKING_TABLES
-from dockflow.sources.tables import Source, read_tables
-from dockflow.storage.scratch import measured, work_folder
-from dockflow.storage.versions import VersionedOutput
-
-
-def _verified_copy(rows: DataFrame, path: str) -> DataFrame:
-    """Copy rows, reading them only once, and compare each stored column with what was read."""
-    checksums = {name: checksum(name) for name in rows.columns}
-    observed, sent = measured(rows, **checksums)
-    observed.write.parquet(path)
-    copy = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    stored = copy.agg(*(value.alias(name) for name, value in checksums.items())).first()
-    damaged = [name for name in rows.columns if stored[name] != sent.get[name]]
-    if damaged:
-        raise RuntimeError(f"The copy at {path} differs from its source in {', '.join(damaged)}")
-    return copy
+from dockflow.sources.tables import Source, location, read_tables
+from dockflow.storage.scratch import work_folder
+from dockflow.storage.snapshots import write_snapshot
 
 
 def column_profile(table: str, rows: DataFrame) -> DataFrame:
@@ -40,11 +31,6 @@ def column_profile(table: str, rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
 
 
-def current_snapshot(spark: SparkSession, target: str) -> str:
-    """The folder of the latest snapshot at ``target``, usable as the source of any job."""
-    return VersionedOutput(spark, target).locations()[0]
-
-
 def relational_snapshot(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
@@ -52,11 +38,31 @@ def relational_snapshot(
 
     The tables replace the previous snapshot together or not at all.
     """
-    tables = read_tables(spark, source, *BOOKING_TABLES)
-    snapshot = VersionedOutput(spark, target or work_folder(spark, "snapshot"))
-    folder = snapshot.new_folder()
-    paths = [f"{snapshot.locate(folder)}/{name}.parquet" for name in BOOKING_TABLES]
-    copies = concurrently(spark, _verified_copy, tables, paths)
-    snapshot.commit([folder])
-    report("snapshot", location=snapshot.locate(folder))
-    return union_all(map(column_profile, BOOKING_TABLES, copies))
+    tables = dict(zip(BOOKING_TABLES, read_tables(spark, source, *BOOKING_TABLES)))
+    copies = write_snapshot(spark, target or work_folder(spark, "snapshot"), tables)
+    return union_all(column_profile(table, rows) for table, rows in copies.items())
+
+
+def document_snapshot(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    collections: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load the five collections' exports in the folder ``source`` into a snapshot for the mart.
+
+    ``collections`` maps a table to its collection where that has another name. Documents are
+    numbered in the order of their object ids. Returns every stored document under its
+    ``table_name``.
+    """
+    exports = location(source, "load_verification")
+    dump = DocumentDump(exports, renumber=True, collections=collections or {})
+    tables = concurrently(spark, lambda table: dump.load(spark, table), MART_TABLES)
+    target = target or work_folder(spark, "documents")
+    stored = write_snapshot(spark, target, dict(zip(MART_TABLES, tables)))
+    stored["product_doc"] = with_supplier_ids(stored["product_doc"])
+    return union_all(
+        rows.select(F.lit(table).alias("table_name"), OBJECT_ID, *rows.drop(OBJECT_ID).columns[1:])
+        for table, rows in stored.items()
+    )

@@ -50,6 +50,14 @@ class LoadBundles:
         uncovered = without_keys(lookup(singles, self._pools, LOAD), pooled, [owner, "pool"])
         return union_all([uncovered.drop("pool"), pooled])
 
+    def owner_counts(self, links: DataFrame) -> DataFrame:
+        """Per linked load its number of ``owners``, given the result of :meth:`links`."""
+        counts = links.groupBy(*BUNDLE).agg(F.count("*").alias("owners"))
+        parts = [counts.filter(F.isnull("pool"))]
+        if self._pools is not None:
+            parts.append(lookup(self._pools, counts.drop(LOAD), "pool", "inner"))
+        return union_all(parts).groupBy(LOAD).agg(F.sum("owners").alias("owners"))
+
     def spread(self, per_load: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Rows about single loads, and what ``combine`` makes of them per pool.
 

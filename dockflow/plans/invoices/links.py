@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.text import is_filled
+from dockflow.operators.fan_out import fan_out
 from dockflow.operators.groups import union_all
 from dockflow.operators.joins import lookup
 from dockflow.plans.invoices.receipts import load_keys
 from dockflow.plans.scans.durations import distinct_scans
 from dockflow.sources.schemas import DELIVERY, INVOICE, LOAD
 from dockflow.sources.tables import Source, read_table, read_tables
+from dockflow.storage.scratch import materialize
 
 
 def registered_keys(invoices: DataFrame) -> DataFrame:
@@ -34,7 +36,9 @@ def delivery_keys(spark: SparkSession, source: Source, owner: str = DELIVERY) ->
 def delivery_load_links(spark: SparkSession, source: Source) -> DataFrame:
     """Find which received loads belong to which booked deliveries, and through which keys."""
     received = load_keys(read_table(spark, source, "inv_received_load"))
-    shared = lookup(delivery_keys(spark, source), received, "nf_key", "inner")
+    carried = materialize(delivery_keys(spark, source))
+    sizes = union_all([carried, received]).groupBy("nf_key").agg(F.count(DELIVERY), F.count(LOAD))
+    shared = fan_out(carried, received, "nf_key", sizes)
     return shared.groupBy(DELIVERY, LOAD).agg(
         F.count("*").alias("shared_keys"), F.sort_array(F.collect_list("nf_key")).alias("nf_keys")
     )

@@ -12,10 +12,9 @@ from dockflow.sources.tables import Source, read_tables
 
 
 def invoice_lists(receipts: DataFrame) -> DataFrame:
-    """Per load the aligned arrays ``nf_keys`` and ``nf_ids``, in arrival order, nulls kept."""
+    """Per load id the aligned arrays ``nf_keys`` and ``nf_ids``, in arrival order, nulls kept."""
     return (
-        receipts.filter(F.col(LOAD).isNotNull())
-        .groupBy(LOAD)
+        receipts.groupBy(LOAD)
         .agg(ordered_records("doc_id", "nf_key", "nf_id").alias("invoices"))
         .select(LOAD, "invoices.nf_key", "invoices.nf_id")
         .toDF(LOAD, "nf_keys", "nf_ids")

@@ -3,22 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.operators.fan_out import repeated
 from dockflow.operators.groups import row_counts
-from dockflow.operators.joins import lookup, with_keys
-from dockflow.plans.invoices.receipts import invoice_row_counts
-from dockflow.plans.mart.build import (
-    INVOICE_COLUMNS,
-    MART_TABLES,
-    client_records,
-    family_records,
-    mart_rows,
-    with_invoices,
-)
-from dockflow.plans.scans.durations import SCAN_ORDER, scan_gaps, with_scan_order
+from dockflow.operators.joins import lookup
+from dockflow.plans.invoices.receipts import invoice_lists, invoice_row_counts
+from dockflow.plans.mart.build import INVOICE_COLUMNS, MART_TABLES
+from dockflow.plans.scans.durations import SCAN_ORDER, with_scan_order
 from dockflow.plans.scans.profiles import is_repeated_load
 from dockflow.sources.schemas import LOAD
 from dockflow.sources.tables import Source, read_tables
 
+LOOKUP_STAGES = ["with_product", "with_client", "with_suppliers"]
+
 _COVERAGE_TABLES = ("load_verification", "product_doc", "business_unit", "inv_received_load")
 
 
@@ -29,21 +25,23 @@ def _with_record_count(rows: DataFrame, ids: DataFrame, key: str, name: str) ->
     return joined.withColumn(name, F.coalesce(name, F.lit(1)))
 
 
+def with_lookup_factors(scans: DataFrame, products: DataFrame, clients: DataFrame) -> DataFrame:
+    """Add for each of :data:`LOOKUP_STAGES` how many mart rows a scan has become by then."""
+    counted = _with_record_count(scans, products.select("prod_id"), "prod_id", "products")
+    counted = _with_record_count(counted, clients.select("bus_un_id"), "bus_un", "clients")
+    product, client = F.col("products"), F.col("clients")
+    factors = [product, product * client, product * client * product]
+    return counted.withColumns(dict(zip(LOOKUP_STAGES, factors)))
+
+
 def stage_sizes(scans: DataFrame, products: DataFrame, clients: DataFrame) -> DataFrame:
     """Per load id its ``scans`` and its rows at each stage of the mart, without building it.
 
     Every lookup multiplies a scan's rows by its number of records. A load's rows are the sum of
     those factors over its scans, less the factor of its last scan, which has no gap.
     """
-    counted = _with_record_count(scans, products.select("prod_id"), "prod_id", "products")
-    counted = _with_record_count(counted, clients.select("bus_un_id"), "bus_un", "clients")
-    product, client = F.col("products"), F.col("clients")
-    factors = {
-        "durations": F.lit(1),
-        "with_product": product,
-        "with_client": product * client,
-        "with_suppliers": product * client * product,
-    }
+    counted = with_lookup_factors(scans, products, clients)
+    factors = {"durations": F.lit(1), **{stage: F.col(stage) for stage in LOOKUP_STAGES}}
     last = F.max(F.struct(*SCAN_ORDER, *(value.alias(name) for name, value in factors.items())))
     stages = [
         F.when(F.col(LOAD).isNotNull(), F.sum(value) - last[name]).otherwise(0).alias(name)
@@ -52,11 +50,6 @@ def stage_sizes(scans: DataFrame, products: DataFrame, clients: DataFrame) -> Da
     return with_scan_order(counted).groupBy(LOAD).agg(F.count("*").alias("scans"), *stages)
 
 
-def several_invoices(mart: DataFrame) -> DataFrame:
-    """The load and invoice lists of the mart rows that have more than one invoice."""
-    return mart.filter(F.size("nfKeys") > 1).select("recLoadId", *INVOICE_COLUMNS)
-
-
 def row_count_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Trace row counts from the inputs through every stage of the mart."""
     tables = read_tables(spark, source, *MART_TABLES)
@@ -92,11 +85,12 @@ def invoice_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def multi_invoice_rows(spark: SparkSession, source: Source) -> DataFrame:
-    """List the mart rows whose load came with more than one invoice."""
+    """List the mart rows whose load came with more than one invoice.
+
+    A load's rows are all alike here, so they are counted and repeated instead of being built.
+    """
     scans, products, clients, receipts = read_tables(spark, source, *_COVERAGE_TABLES)
-    scanned = with_keys(products, scans, "prod_id", match_nulls=True)
-    product_ids = family_records(scanned).select("prodId")
-    record_pairs = lookup(product_ids, product_ids, "prodId", "inner", match_nulls=True)
-    rows = lookup(mart_rows(scan_gaps(scans)), record_pairs, "prodId", match_nulls=True)
-    rows = lookup(rows, client_records(clients), "busUn", match_nulls=True)
-    return several_invoices(with_invoices(rows, receipts, scans.select(LOAD)))
+    lists = invoice_lists(receipts).filter(F.size("nf_keys") > 1)
+    sizes = stage_sizes(scans, products, clients).select(LOAD, "with_suppliers")
+    rows = repeated(lists.join(sizes, LOAD), LOAD, "with_suppliers", F.size("nf_keys"))
+    return rows.toDF("recLoadId", *INVOICE_COLUMNS)

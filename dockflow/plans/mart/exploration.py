@@ -1,12 +1,16 @@
 """A small mart to explore, with the profiles that put it in context."""
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.arrays import or_empty
 from dockflow.functions.bands import LONG_UNIT
-from dockflow.operators.groups import lowest, row_counts
+from dockflow.operators.groups import lowest
 from dockflow.operators.joins import lookup, with_keys
+from dockflow.plans.mart.audits import LOOKUP_STAGES, with_lookup_factors
 from dockflow.plans.mart.build import (
     MART_TABLES,
     client_records,
@@ -26,7 +30,7 @@ from dockflow.plans.scans.selections import reported_load_sizes, scans_of_loads
 from dockflow.reporting import report
 from dockflow.session import concurrently
 from dockflow.sources.tables import Source, read_scans, read_tables
-from dockflow.storage.scratch import materialize, materialize_measured
+from dockflow.storage.scratch import materialize_measured
 
 SAMPLE_SCANS = 10_000
 
@@ -52,41 +56,49 @@ def first_rows(spark: SparkSession, source: Source, *, limit: int = SAMPLE_SCANS
     return first_repeated_scans(scans, load_sizes(scans), limit)
 
 
-def _report_profiles(sizes: DataFrame, gaps: DataFrame, stages: dict[str, DataFrame]) -> None:
+def _report_profiles(sizes: DataFrame, gaps: DataFrame) -> None:
     profiles = [
-        frequency_histogram(sizes).drop("position"),
-        summarise_durations(gaps),
-        count_bands(gaps).drop("position"),
-        row_counts(stages),
+        lambda: frequency_histogram(sizes).drop("position"),
+        lambda: summarise_durations(gaps),
+        lambda: count_bands(gaps).drop("position"),
     ]
-    histogram, summary, bands, counts = concurrently(
-        gaps.sparkSession, lambda few_rows: few_rows.collect(), profiles
+    histogram, summary, bands = concurrently(
+        gaps.sparkSession, lambda few_rows: few_rows().collect(), profiles
     )
     report("loads by scans", **dict(histogram))
     report("sample durations", **summary[0].asDict())
     report("sample bands", **dict(bands))
-    for stage, rows in counts:
-        report(stage, rows=rows, columns=len(stages[stage].columns))
 
 
-def sampled_unload_mart(
-    spark: SparkSession, source: Source, *, limit: int = SAMPLE_SCANS
+def _looked_up(
+    gaps: DataFrame, products: DataFrame, clients: DataFrame, suppliers: DataFrame
 ) -> DataFrame:
-    """Build the ten-column mart from the first ``limit`` scans of repeatedly scanned loads.
-
-    The limit can cut a load; ``whole_load_sample`` draws a sample that does not.
-    """
-    scans, products, clients, suppliers = read_tables(spark, source, *MART_TABLES[:4])
-    sizes = reported_load_sizes(scans)
-    gaps = materialize(scan_gaps(materialize(first_repeated_scans(scans, sizes, limit))))
+    """The mart of a sample. The rows after each lookup are worked out from the record counts."""
     products = with_keys(products, gaps, "prod_id", match_nulls=True)
     lookups = {
         "product lookup": (family_records(products), "prodId"),
         "client lookup": (client_records(clients), "busUn"),
         "supplier lookup": (supplier_records(products, suppliers), "prodId"),
     }
-    mart, stages = mart_rows(gaps, LONG_UNIT), {}
-    for stage, (records, key) in lookups.items():
-        mart = stages[stage] = lookup(mart, records, key, match_nulls=True)
-    _report_profiles(sizes, gaps, stages)
+    totals = (F.zeroifnull(F.sum(stage)) for stage in LOOKUP_STAGES)
+    counts = with_lookup_factors(gaps, products, clients).agg(*totals).first()
+    mart = mart_rows(gaps, LONG_UNIT)
+    for (stage, (records, key)), rows in zip(lookups.items(), counts):
+        mart = lookup(mart, records, key, match_nulls=True)
+        report(stage, rows=rows, columns=len(mart.columns))
     return mart.withColumn("Fornecedores", or_empty("Fornecedores"))
+
+
+def sampled_unload_mart(
+    spark: SparkSession, source: Source, *, limit: int = SAMPLE_SCANS
+) -> DataFrame:
+    """Build the ten-column mart from the first ``limit`` scans of repeatedly scanned loads.
+
+    The limit can cut a load; ``whole_load_sample`` draws a sample that does not.
+    """
+    scans, *records = read_tables(spark, source, *MART_TABLES[:4])
+    sizes = reported_load_sizes(scans)
+    sample, found = materialize_measured(first_repeated_scans(scans, sizes, limit))
+    gaps = scan_gaps(sample, size=found["rows"])
+    steps = [partial(_looked_up, gaps, *records), partial(_report_profiles, sizes, gaps)]
+    return concurrently(spark, call, steps)[0]

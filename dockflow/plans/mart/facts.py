@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.arrays import or_empty
 from dockflow.operators.joins import lookup, with_keys
-from dockflow.plans.catalogue.records import current_records, with_supplier_names
+from dockflow.plans.catalogue.records import client_names, current_records, with_supplier_names
 from dockflow.plans.invoices.receipts import load_keys
 from dockflow.plans.mart.build import MART_TABLES
 from dockflow.plans.scans.durations import distinct_scans, scan_gaps, timed_scans
@@ -29,11 +29,8 @@ def build_facts(
     originals = materialize(distinct_scans(timed_scans(scans)))
     invoices = load_keys(receipts).groupBy(LOAD).agg(F.count("*").alias("invoices"))
     product_details = with_supplier_names(current_records(products, "prod_id"), suppliers)
-    client_names = current_records(clients, "bus_un_id").select(
-        F.col("bus_un_id").alias("bus_un"), F.col("bus_un_leg_ent_name").alias("client_name")
-    )
     facts = lookup(scan_gaps(originals), invoices, LOAD)
-    facts = lookup(lookup(facts, product_details, "prod_id"), client_names, "bus_un")
+    facts = lookup(lookup(facts, product_details, "prod_id"), client_names(clients), "bus_un")
     return facts.select(
         "scan_id",
         F.to_date("coll_date_time").alias("scan_date"),

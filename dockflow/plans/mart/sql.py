@@ -1,7 +1,7 @@
 """The mart and its audits in plain DuckDB SQL, without regard for scale."""
 
 from dockflow.plans.catalogue.sql import CURRENT_PRODUCTS, PRODUCT_SUPPLIER_NAMES
-from dockflow.plans.invoices.sql import INVOICE_LISTS
+from dockflow.plans.invoices.sql import DELIVERY_LOAD_LINKS, INVOICE_LISTS
 from dockflow.plans.scans.sql import GAPS, REPEATED_LOAD_SCANS
 
 _PRODUCT = "LEFT JOIN product_doc p ON g.prod_id IS NOT DISTINCT FROM p.prod_id"
@@ -77,3 +77,15 @@ SELECT scan_id, coll_date_time::DATE AS scan_date, rec_load_id, prod_id, bus_un,
 FROM (WITH load_verification AS (FROM originals) {GAPS}) g
 LEFT JOIN products USING (prod_id) LEFT JOIN clients USING (bus_un)
 """
+
+DELIVERY_UNLOAD_MART = f"""
+WITH links AS (
+    SELECT *, count(*) OVER (PARTITION BY rec_load_id) AS deliveries FROM ({DELIVERY_LOAD_LINKS})
+)
+SELECT entrega_id, bus_un, family_name, client_name, doca_id, data_agendamento, tipo_veiculo,
+       tipo_carga, tipo_volume, count(*) AS gaps, count(DISTINCT rec_load_id) AS loads,
+       sum(qtt_chek)::BIGINT AS quantity, sum(seconds) AS total_seconds,
+       sum(seconds / coalesce(deliveries, 1)) AS shared_seconds
+FROM ({UNLOAD_FACT_TABLE}) LEFT JOIN links USING (rec_load_id) LEFT JOIN entrega ON id = entrega_id
+GROUP BY ALL
+"""

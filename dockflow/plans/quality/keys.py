@@ -60,12 +60,17 @@ def reference_integrity(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def invoice_key_validation(spark: SparkSession, source: Source) -> DataFrame:
-    """Find missing, malformed and mistyped invoice keys in both systems."""
+def checked_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """The ``nf_key`` of every row of both systems, with its ``problem``, which is null if sound."""
     keys = union_all(
         read_table(spark, source, table)
         .select(F.lit(table), *columns)
         .toDF("source_table", "row_id", "nf_key")
         for table, columns in KEY_COLUMNS.items()
     )
-    return with_computed_once(keys, problem=key_problem("nf_key")).filter(F.isnotnull("problem"))
+    return with_computed_once(keys, problem=key_problem("nf_key"))
+
+
+def invoice_key_validation(spark: SparkSession, source: Source) -> DataFrame:
+    """Find missing, malformed and mistyped invoice keys in both systems."""
+    return checked_keys(spark, source).filter(F.isnotnull("problem"))

@@ -65,3 +65,35 @@ SELECT source_table, row_id, nf_key,
        END AS problem
 FROM summed WHERE problem IS NOT NULL
 """
+
+INVOICE_KEY_REPAIR = f"""
+WITH damaged AS ({INVOICE_KEY_VALIDATION}), stored (source_table, row_id, nf_key) AS (
+    SELECT 'nota_fiscal', id, chave FROM nota_fiscal
+    UNION ALL SELECT 'inv_received_load', doc_id, nf_key FROM inv_received_load
+), stripped AS (
+    SELECT *, regexp_replace(nf_key, '[^0-9]', '', 'g') AS digits FROM stored
+), summed AS (
+    SELECT *, list_sum([try_cast(digits[43 - n] AS INTEGER) * (2 + n % 8) FOR n IN range(43)]) % 11
+               AS remainder
+    FROM stripped
+), judged AS (
+    SELECT *, len(digits) = 44 AND digits[44] = if(remainder < 2, 0, 11 - remainder)::VARCHAR AS ok
+    FROM summed
+), searched AS (
+    SELECT j.*, (SELECT list(DISTINCT s.digits) FROM judged s WHERE s.ok
+                 AND len(j.digits) BETWEEN 40 AND 44 AND starts_with(s.digits, j.digits[:43])) found
+    FROM judged j SEMI JOIN damaged USING (source_table, row_id)
+), repairs AS (
+    SELECT source_table, row_id, nf_key,
+           CASE WHEN ok THEN digits WHEN len(found) = 1 THEN found[1] END AS repaired_key,
+           CASE WHEN ok THEN 'cleaned' WHEN len(found) = 1 THEN 'recovered'
+                WHEN len(found) > 1 THEN 'ambiguous' ELSE 'unresolved' END AS outcome
+    FROM searched
+), final AS (
+    SELECT source_table, coalesce(repaired_key, s.nf_key) AS nf_key
+    FROM stored s LEFT JOIN repairs USING (source_table, row_id)
+)
+SELECT *, (SELECT count(*) FROM final f
+           WHERE f.source_table <> r.source_table AND f.nf_key = r.repaired_key) AS counterparts
+FROM repairs r
+"""

@@ -54,23 +54,24 @@ def distinct_scans(scans: DataFrame) -> DataFrame:
     return load_scans(scans).groupBy(*SCAN_VALUES).agg(F.min("scan_id").alias("scan_id"))
 
 
-def with_gaps(scans: DataFrame, timed_only: bool = False) -> DataFrame:
+def with_gaps(scans: DataFrame, timed_only: bool = False, size: int | None = None) -> DataFrame:
     """Every scan of a load, with ``next_scan_id`` and the ``gap_micros`` and ``seconds`` to it.
 
     All three are null for a load's last scan, and the last two also if either scan is untimed.
+    ``size`` is the number of scans, if the caller has counted them already.
     """
     chosen = timed_scans(scans) if timed_only else load_scans(scans)
     # Unfiltered Parquet is counted from its footers, without reading a column.
-    linked = with_next(with_scan_order(chosen), [LOAD], SCAN_ORDER, size=scans.count())
+    linked = with_next(with_scan_order(chosen), [LOAD], SCAN_ORDER, size=size or scans.count())
     following = F.col("next_scanned_at")
     gap = F.when(following != _UNTIMED, following - F.col("scanned_at"))
     gaps = linked.withColumns({"gap_micros": gap, "seconds": to_seconds(gap)})
     return gaps.drop("scanned_at", "next_scanned_at")
 
 
-def scan_gaps(scans: DataFrame, timed_only: bool = False) -> DataFrame:
+def scan_gaps(scans: DataFrame, timed_only: bool = False, size: int | None = None) -> DataFrame:
     """:func:`with_gaps` without each load's last scan."""
-    return with_gaps(scans, timed_only).filter(F.col("next_scan_id").isNotNull())
+    return with_gaps(scans, timed_only, size).filter(F.col("next_scan_id").isNotNull())
 
 
 def timed_gaps(scans: DataFrame) -> DataFrame:

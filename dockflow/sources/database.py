@@ -13,8 +13,9 @@ class Database:
     """A relational database; the address, credentials and JDBC jar all come from the caller.
 
     ``relations`` maps a table name to the database's own table or aliased subquery where they
-    differ. Each table is read over ``connections`` ranges of its first column. A replica that does
-    not change during a job can be read without the initial copy by turning ``is_live`` off.
+    differ. Each table is read over ``connections`` ranges of its first column, if that is an
+    integer. A replica that does not change during a job can be read without the initial copy by
+    turning ``is_live`` off.
     """
 
     url: str = field(repr=False)
@@ -30,11 +31,11 @@ class Database:
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         """The table; later column choices and filters are pushed to the database."""
         relation = self.relations.get(table, table)
-        key = next(iter(TABLES[table]))
+        reader = self._reader(spark).options(dbtable=relation)
+        key = next(iter(TABLES.get(table) or reader.load().columns))
         bounds = f"SELECT min({key}) AS lowest, max({key}) AS highest FROM {relation}"
         lowest, highest = self._reader(spark).options(query=bounds).load().first()
-        reader = self._reader(spark).options(dbtable=relation)
-        if lowest is None:
+        if not isinstance(lowest, int):
             return reader.load()
         return reader.options(
             partitionColumn=key,

@@ -3,14 +3,16 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.functions.times import from_epoch_micros, parse_time
 from dockflow.operators.ordered import with_running
-from dockflow.sources.schemas import COLLECTIONS, TABLES, ddl
+from dockflow.sources.schemas import COLLECTIONS, ID_COLUMNS, TABLES, ddl
 from dockflow.storage.scratch import materialize
 
-_WRAPPED_TIME = r'\A\{\s*"\$date"\s*:\s*"([^"]*)"\s*\}\z'
+# The column in which a renumbered table keeps each document's own id.
+OBJECT_ID = "object_id"
 
 
 def _fields(table: str, order_field: str) -> dict[str, str]:
@@ -23,36 +25,67 @@ def _renumbered(rows: DataFrame) -> DataFrame:
     """Replace the first column, which sorts by arrival but is no integer, by its rank."""
     key, *others = rows.columns
     ranked = with_running(materialize(rows), [], [key], sums={"rank": F.lit(1)})
-    return materialize(ranked.select(F.col("rank").alias(key), *others))
+    return ranked.select(F.col("rank").alias(key), *others, F.col(key).alias(OBJECT_ID))
+
+
+def _unwrapped(text: Column, wrapper: str) -> Column:
+    """Of extended JSON such as ``{"$oid": "5f"}`` the value; any other text as it is."""
+    pattern = rf'\A\{{\s*"\${wrapper}"\s*:\s*"?(.*?)"?\s*\}}\z'
+    return F.when(text.startswith("{"), F.regexp_replace(text, pattern, "$1")).otherwise(text)
+
+
+def _with_plain_integers(text: Column) -> Column:
+    return F.regexp_replace(text, r'\{\s*"\$number(?:Int|Long)"\s*:\s*"(-?\d+)"\s*\}', "$1")
 
 
 @dataclass(frozen=True)
 class DocumentDump:
     """A folder with a JSON Lines file or folder named ``<collection>.json`` per collection.
 
-    ``order_field`` numbers the documents by arrival. With ``renumber`` it need only sort by
-    arrival, as object ids do. Times are ISO text, bare or as ``{"$date": ...}``. A malformed
-    document fails the job; untrusted scan dumps go through ``scan_export_ingest`` instead.
+    Documents may be plain, relaxed or canonical extended JSON. ``order_field`` numbers them by
+    arrival; with ``renumber`` it need only sort by arrival, as object ids do. ``collections`` maps
+    a table to its collection where that has another name. With ``text_ids``, ids stay text. Times
+    given as bare text are ISO unless there is a ``time_format``. A malformed document fails the
+    job; untrusted scan dumps go through ``scan_export_ingest`` instead.
     """
 
     path: str
     order_field: str = "_id"
     renumber: bool = False
-    is_live: bool = False
+    collections: Mapping[str, str] = field(default_factory=dict)
+    text_ids: bool = False
+    time_format: str | None = None
+    # Parsing JSON again for every pass would cost more than one copy.
+    is_live: bool = True
+
+    def _time(self, text: Column) -> Column:
+        date = _unwrapped(text, "date")
+        millis = _unwrapped(date, "numberLong").try_cast("bigint")
+        wrapped = F.coalesce(from_epoch_micros(millis * 1000), parse_time(date))
+        return F.when(text.startswith("{"), wrapped).otherwise(parse_time(text, self.time_format))
+
+    def _value(self, name: str, kind: str, is_order: bool) -> Column:
+        text = F.col(name)
+        if kind == "timestamp_ntz":
+            return self._time(text)
+        if kind == "string":
+            return _with_plain_integers(text) if name == "supp" else text
+        stays_text = self.renumber if is_order else self.text_ids and name in ID_COLUMNS
+        value = _unwrapped(text, "(?:oid|numberInt|numberLong)")
+        return value if stays_text else value.cast(kind)
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
-        """The collection by a declared schema; times and nested values arrive as text."""
-        fields, kinds = _fields(table, self.order_field), TABLES[table]
-        schema = {fields[name]: "bigint" if kinds[name] == "bigint" else "string" for name in kinds}
-        if self.renumber:
-            schema[self.order_field] = "string"
-        times = {
-            name: F.regexp_replace(name, _WRAPPED_TIME, "$1")
-            for name in kinds
-            if kinds[name] == "timestamp_ntz"
-        }
-        path = f"{self.path}/{COLLECTIONS[table][0]}.json"
-        rows = spark.read.json(path, ddl(schema), mode="FAILFAST").toDF(*fields).withColumns(times)
+        """The collection by a declared schema; nested values arrive as JSON text."""
+        fields = _fields(table, self.order_field)
+        path = f"{self.path}/{self.collections.get(table, COLLECTIONS[table][0])}.json"
+        schema = ddl(dict.fromkeys(fields.values(), "string"))
+        texts = spark.read.json(path, schema, mode="FAILFAST")
+        rows = texts.toDF(*fields).withColumns(
+            {
+                name: self._value(name, kind, is_order=place == 0)
+                for place, (name, kind) in enumerate(TABLES[table].items())
+            }
+        )
         return _renumbered(rows) if self.renumber else rows
 
 
@@ -61,7 +94,7 @@ class DocumentStore:
     """A live document store, reached through the Spark connector named by ``format``.
 
     The connector gets ``options``, and the collection's name under ``collection_option``.
-    ``order_field`` and ``renumber`` are as for a :class:`DocumentDump`.
+    ``order_field``, ``renumber`` and ``collections`` are as for a :class:`DocumentDump`.
     """
 
     format: str
@@ -69,14 +102,16 @@ class DocumentStore:
     collection_option: str = "collection"
     order_field: str = "_id"
     renumber: bool = False
+    collections: Mapping[str, str] = field(default_factory=dict)
     is_live: bool = True
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         """The collection, with nested values as JSON text."""
-        options = {**self.options, self.collection_option: COLLECTIONS[table][0]}
+        collection = self.collections.get(table, COLLECTIONS[table][0])
+        options = {**self.options, self.collection_option: collection}
         documents = spark.read.format(self.format).options(**options).load()
         if not documents.columns:
-            return spark.createDataFrame([], ddl(TABLES[table]))
+            return spark.createDataFrame([], ddl({**TABLES[table], OBJECT_ID: "string"}))
         nested = {
             name
             for name, kind in documents.dtypes

@@ -73,6 +73,12 @@ DELIVERY = "entrega_id"
 INVOICE = "nota_fiscal_id"
 DOCK = "doca_id"
 
+# Ids that are only ever compared, and so stay text where a source has them as text.
+ID_COLUMNS = {
+    *(LOAD, "prod_id", "bus_un", "bus_un_id", "supp_id", "nf_id"),
+    *("id", DELIVERY, INVOICE, DOCK, "veiculo_id", "motorista_id"),
+}
+
 SCAN_COLUMNS = list(TABLES["load_verification"])
 # Scans that agree in all of these are copies of each other.
 SCAN_VALUES = SCAN_COLUMNS[1:]

@@ -7,17 +7,17 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.functions.times import from_epoch_micros, parse_iso_time
+from dockflow.functions.times import from_epoch_micros, parse_time
 from dockflow.session import concurrently
-from dockflow.sources.schemas import TABLES
+from dockflow.sources.schemas import ID_COLUMNS, TABLES
 from dockflow.storage.scratch import materialize
 
 
 class Connector(Protocol):
     """A system that serves input tables by name.
 
-    Jobs read a table several times. If a connector ``is_live``, its tables may change meanwhile,
-    so each is copied to the shared folder once and read from there.
+    Jobs read a table several times. If a connector ``is_live``, its tables may change meanwhile
+    or are costly to read, so each is copied to the shared folder once and read from there.
     """
 
     is_live: bool
@@ -39,35 +39,45 @@ def _load(spark: SparkSession, source: Source | DataFrame, table: str) -> tuple[
     if isinstance(source, DataFrame):
         return source, False
     if isinstance(source, Mapping):
-        if table not in source:
-            raise LookupError(f"No source was given for the table {table}")
-        return _load(spark, source[table], table)
+        try:
+            entry = source[table]
+        except KeyError:
+            raise LookupError(f"No source was given for the table {table}") from None
+        return _load(spark, entry, table)
     if isinstance(source, (str, os.PathLike)):
         return spark.read.parquet(f"{os.fspath(source).rstrip('/')}/{table}.parquet"), False
     return source.load(spark, table), source.is_live
 
 
-def _converted(name: str, found: str, declared: str) -> Column:
+def location(source: Source, table: str) -> str:
+    """The path that a source names for a table, for jobs that choose the format themselves."""
+    return os.fspath(source[table] if isinstance(source, Mapping) else source)
+
+
+def _converted(name: str, found: str, declared: str | None) -> Column:
+    if declared in (found, None) or (found == "string" and name in ID_COLUMNS):
+        return F.col(name)
     if (found, declared) == ("timestamp", "timestamp_ntz"):
-        return from_epoch_micros(F.unix_micros(name))
+        return from_epoch_micros(F.unix_micros(name)).alias(name)
     if (found, declared) == ("string", "timestamp_ntz"):
-        return parse_iso_time(name, strict=True)
-    return F.col(name).cast(declared)
+        return parse_time(name).alias(name)
+    return F.col(name).cast(declared).alias(name)
 
 
-def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """The declared columns of a table, with their declared types; fails if one is missing."""
+def read_table(
+    spark: SparkSession, source: Source, table: str, columns: Mapping[str, str | None] | None = None
+) -> DataFrame:
+    """The declared columns of a table, with their declared types; fails if one is missing.
+
+    Ids that are text stay text. ``columns`` declares another layout, in which None is any type.
+    """
+    columns = columns or TABLES[table]
     rows, is_live = _load(spark, source, table)
     found = {name.lower(): kind for name, kind in rows.dtypes}
-    missing = [name for name in TABLES[table] if name not in found]
+    missing = [name for name in columns if name.lower() not in found]
     if missing:
         raise MissingColumnsError(f"Table {table} lacks {', '.join(missing)}")
-    rows = rows.select(
-        *(
-            name if found[name] == kind else _converted(name, found[name], kind).alias(name)
-            for name, kind in TABLES[table].items()
-        )
-    )
+    rows = rows.select(*(_converted(name, found[name.lower()], columns[name]) for name in columns))
     return materialize(rows) if is_live else rows
 
 

@@ -58,15 +58,23 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder that goes away at the latest when the application ends."""
+class OwnFolder(Folder):
+    """A folder under a name that is drawn here, and so the only kind that may be removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._at())
-        self._fs.deleteOnExit(self._at())
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._fs.delete(self._at(), True)
         self._fs.cancelDeleteOnExit(self._at())
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder that goes away at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent, prefix)
+        self._fs.mkdirs(self._at())
+        self._fs.deleteOnExit(self._at())

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import os
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,14 +16,14 @@ _SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder; only a session on one machine can do without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dockflow-"))
-    return context.getCheckpointDir()
+    return f"file:{os.path.realpath(tempfile.gettempdir())}"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

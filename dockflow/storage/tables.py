@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockflow.operators.groups import latest, union_all
-from dockflow.operators.joins import without_keys
-from dockflow.storage.scratch import measured
+from dockflow.operators.groups import clustered, latest, union_all
+from dockflow.operators.joins import lookup, with_keys, without_keys
+from dockflow.storage.scratch import materialize, measured
 from dockflow.storage.versions import VersionedOutput
 
 # The optional column by which an upsert marks keys for deletion.
@@ -50,10 +50,10 @@ class _ParquetOutput(VersionedOutput):
             self.commit([], schema=schema.jsonValue())
         return self
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None, **options: int) -> str:
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = self.new_folder()
         rows, observation = measured(rows)
-        rows.write.options(**options).parquet(self.locate(folder), partitionBy=partition_by)
+        rows.write.parquet(self.locate(folder), partitionBy=partition_by)
         self.rows_written = observation.get["rows"]
         return folder
 
@@ -80,10 +80,9 @@ class _ParquetOutput(VersionedOutput):
 class Table(_ParquetOutput):
     """A table that is replaced whole or appended to."""
 
-    def replace(self, rows: DataFrame, rows_per_file: int | None = None) -> Self:
+    def replace(self, rows: DataFrame, notes: dict | None = None) -> Self:
         """Make ``rows`` the whole table."""
-        options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-        self.commit([self._write(rows, **options)], schema=rows.schema.jsonValue(), recent=0)
+        self.commit([self._write(rows)], notes, schema=rows.schema.jsonValue(), recent=0)
         return self
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> Self:
@@ -138,7 +137,7 @@ class KeyedTable(_ParquetOutput):
     """A table with one row per key, null being a key like any other.
 
     An upsert writes only the changed rows, and reading lays them over the last full copy. The
-    files of a full copy are sorted by ``sort_by``, so that filters on it skip most of each.
+    merged files are laid out by ``sort_by``, so that filters on those columns skip most of them.
     """
 
     def __init__(
@@ -147,15 +146,18 @@ class KeyedTable(_ParquetOutput):
         path: str,
         keys: Sequence[str],
         compact_after: int = COMPACT_AFTER,
-        sort_by: str | None = None,
+        sort_by: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, compact_after)
         self.keys = list(keys)
         self.sort_by = sort_by
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return clustered(rows, *self.sort_by) if self.sort_by else rows
+
     def replace(self, rows: DataFrame) -> Self:
         """Make ``rows``, which hold each key once, the whole table."""
-        folder = self._write(rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows)
+        folder = self._write(self._laid_out(rows))
         self.commit([folder], schema=rows.schema.jsonValue(), recent=0, copied=self.rows_written)
         return self
 
@@ -165,22 +167,42 @@ class KeyedTable(_ParquetOutput):
         changes = rows.withColumns({_VERSION: F.lit(self.version + 1), DELETED: is_deleted})
         self._add(changes, rows.drop(DELETED).schema, notes)
         if self._recent >= self.compact_after:
-            self._merge_recent(self._changes(), recent=1)
+            self._merge_recent(self._laid_out(self._changes()), recent=1)
             if self.rows_written >= REWRITE_SHARE * self.record.get("copied", 0):
                 self.replace(self.read())
         return self
 
-    def _changes(self, narrow: Callable[[DataFrame], DataFrame] = _unchanged) -> DataFrame:
+    def _all_changes(self) -> DataFrame:
         schema = self.schema.add(_VERSION, "integer").add(DELETED, "boolean")
-        changes = narrow(self._scan(self.locations()[-self._recent :], schema))
+        return self._scan(self.locations()[len(self.folders) - self._recent :], schema)
+
+    def _copy(self) -> DataFrame:
+        return self._scan(self.locations()[: len(self.folders) - self._recent], self.schema)
+
+    def _changes(self, narrow: Callable[[DataFrame], DataFrame] = _unchanged) -> DataFrame:
+        changes = narrow(self._all_changes())
         return latest(changes, self.keys, _VERSION) if self._recent > 1 else changes
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = _unchanged) -> DataFrame:
         """The current rows. ``narrow`` may select rows by key columns before they are merged."""
-        paths = self.locations()
-        copy = narrow(self._scan(paths[: len(paths) - self._recent], self.schema))
+        copy = narrow(self._copy())
         if not self._recent:
             return copy
         changes = self._changes(narrow)
         unchanged = without_keys(copy, changes, self.keys, match_nulls=True)
         return unchanged.unionByName(changes.filter(~F.col(DELETED)).drop(_VERSION, DELETED))
+
+    def select(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The few current rows that ``choose`` keeps, by any of their columns.
+
+        It is applied to every stored version, straight at the files. Of the other changes only the
+        keys are read, to drop what has since been replaced; nothing else is merged.
+        """
+        if not self._recent:
+            return choose(self._copy())
+        changes = self._all_changes()
+        chosen = materialize(choose(union_all([self._copy(), changes.filter(~F.col(DELETED))])))
+        newest = with_keys(changes, chosen, self.keys, match_nulls=True).groupBy(*self.keys)
+        newest = newest.agg(F.max(_VERSION).alias("_newest"))
+        compared = lookup(chosen, newest, self.keys, match_nulls=True)
+        return compared.filter(f"{_VERSION} <=> _newest").select(*self.schema.names)

@@ -2,19 +2,20 @@
 
 Spark's overwrite mode deletes the old files before the new ones exist. Here every write goes to a
 new subfolder, and only then does a numbered record in ``_versions`` name the subfolders that make
-up the output. Readers follow the highest record. Nothing under a target is ever deleted, and a
-target has one writer at a time.
+up the output. Readers follow the highest record. A target has one writer at a time.
+
+A writer removes only subfolders that it has itself written and since replaced, such as a stream's
+merged changes. What an earlier run wrote is superseded, but left for its owner to remove.
 """
 
 import re
-import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from dockflow.storage.files import Folder
+from dockflow.storage.files import Folder, OwnFolder
 
-_DATA_FOLDER = re.compile(r"v(\d{8})-[0-9a-f]{8}")
+_DATA_FOLDER = re.compile(r"v(\d{8})-[0-9a-f]+")
 
 
 class VersionedOutput:
@@ -26,6 +27,8 @@ class VersionedOutput:
         self._records = Folder(spark, f"{self.path}/_versions")
         names = [name for name in self._records.names() if name.endswith(".json")]
         self.record = self._records.read_json(names[-1]) if names else {}
+        self._own: dict[str, OwnFolder] = {}
+        self._replaced: list[OwnFolder] = []
 
     @property
     def version(self) -> int:
@@ -59,7 +62,9 @@ class VersionedOutput:
 
     def new_folder(self) -> str:
         """An unused subfolder name, which readers ignore until a commit names it."""
-        return f"v{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        folder = OwnFolder(self.spark, self.path, f"v{self.version + 1:08d}")
+        self._own[folder.name] = folder
+        return folder.name
 
     def commit(self, folders: list[str], notes: dict | None = None, **layout: object) -> None:
         """Make ``folders`` the current version. ``notes`` and ``layout`` update earlier ones."""
@@ -72,7 +77,11 @@ class VersionedOutput:
             **layout,
         }
         self._records.create_json(f"{record['version']:08d}.json", record)
-        self.record = record
+        # Readers of the version just replaced get until the next commit to finish.
+        for folder in self._replaced:
+            folder.remove()
+        gone = [name for name in self.folders if name in self._own and name not in folders]
+        self.record, self._replaced = record, [self._own.pop(name) for name in gone]
 
     def superseded(self) -> list[str]:
         """Paths of replaced or abandoned subfolders, for the owner's retention policy."""

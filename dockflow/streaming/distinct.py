@@ -21,5 +21,8 @@ def first_seen(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> Dat
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each row once, in two steps. This keeps twice the state, but an aggregate may follow."""
+    """Each row once, in two steps, after which an aggregate may follow.
+
+    The first step keeps a row's state once for every branch in which it has occurred.
+    """
     return with_branch(rows).dropDuplicates().drop("branch").dropDuplicates()

@@ -2,20 +2,22 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.arrays import ordered_records
-from dockflow.operators.groups import union_all
+from dockflow.operators.groups import clustered, union_all
 from dockflow.operators.joins import lookup, with_keys
 from dockflow.plans.invoices.links import delivery_keys
 from dockflow.sources.schemas import DELIVERY, LOAD
 from dockflow.sources.tables import Source
-from dockflow.storage.scratch import materialize
+from dockflow.storage.scratch import materialize, materialize_measured
 from dockflow.storage.tables import KeyedTable
 from dockflow.streaming.distinct import first_seen
 from dockflow.streaming.runs import StreamRun
 
+KEY_PARTS = 1 << 16
+
 _RECEIPT_SCHEMA = """
     entrega_id bigint, expected_keys bigint, received_keys bigint, is_complete boolean
 """
@@ -41,14 +43,20 @@ def loads_with_invoices(scans: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
+def _key_part() -> Column:
+    return F.pmod(F.hash("nf_key"), F.lit(KEY_PARTS))
+
+
 def receipt_changes(table: KeyedTable, new_keys: DataFrame, expected: DataFrame) -> DataFrame:
     """The new counts of the deliveries that expect one of the keys first received in a batch.
 
-    A join inside the stream would shuffle all ``expected`` keys for every batch. Once the batch is
-    stored its size is known, and they need only be scanned.
+    A join inside the stream would shuffle all ``expected`` keys for every batch. They are stored by
+    a hash of the key instead, and a batch reads only the parts in which it has one.
     """
+    new_keys, touched = materialize_measured(new_keys, parts=F.collect_set(_key_part()))
+    parts = ", ".join(map(str, touched["parts"] or [-1]))
     ticked = (
-        with_keys(expected, materialize(new_keys), "nf_key")
+        with_keys(expected.filter(f"part IN ({parts})"), new_keys, "nf_key")
         .groupBy(DELIVERY, "expected_keys")
         .agg(F.count("*").alias("new_keys"))
     )
@@ -78,7 +86,8 @@ def stream_delivery_receipts(
     run = StreamRun(spark, source, target)
     keys = delivery_keys(spark, source)
     totals = keys.groupBy(DELIVERY).agg(F.count("*").alias("expected_keys"))
-    expected = materialize(lookup(keys, totals, DELIVERY, "inner"))
+    expected = lookup(keys, totals, DELIVERY, "inner").withColumn("part", _key_part())
+    expected = materialize(clustered(expected, "part"))
     deliveries = run.merge(
         "delivery_receipts",
         first_seen(run.stream("inv_received_load"), ["nf_key"]),

@@ -7,11 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from dockflow.session import is_local
-from dockflow.sources.schemas import TABLES, ddl
+from dockflow.sources.schemas import ID_COLUMNS, TABLES, ddl
 from dockflow.sources.tables import Source, read_table
-from dockflow.storage.scratch import scratch_scope, work_folder
+from dockflow.storage.files import Folder
+from dockflow.storage.scratch import materialize, scratch_scope, work_folder
 from dockflow.storage.tables import KeyedTable, Table
 
 REPLAY_BATCHES = 3
@@ -24,10 +26,34 @@ STATE_SETTINGS = {
 }
 
 
-def _file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int) -> DataFrame:
+def _file_stream(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int
+) -> DataFrame:
     # By default Spark skips files dated over a week before the newest, such as restored ones.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
-    return reader.schema(ddl(TABLES[table])).parquet(path)
+    return reader.schema(schema).parquet(path)
+
+
+def _extend_copy(rows: DataFrame, path: str) -> int:
+    """Add to a folder the rows that it lacks, also after a stop; returns the files added."""
+    folder = Folder(rows.sparkSession, path)
+
+    def files() -> int:
+        return sum(name.endswith(".parquet") for name in folder.names())
+
+    if files_before := files():
+        copied = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        if not copied.exceptAll(rows).isEmpty():
+            raise ValueError(
+                f"Rows already streamed from {path} have changed or left the source. A stream can "
+                "only take new rows, so start it on a new target."
+            )
+        rows = materialize(rows.exceptAll(copied))
+    size = rows.count()
+    if size or not files_before:
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(size / REPLAY_BATCHES))
+        writer.mode("append").parquet(path)
+    return files() - files_before
 
 
 @dataclass(frozen=True)
@@ -49,7 +75,8 @@ class Landing:
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         """The table's present and future files."""
-        return _file_stream(spark, f"{self.path}/{table}.parquet", table, self.files_per_batch)
+        path = f"{self.path}/{table}.parquet"
+        return _file_stream(spark, path, ddl(TABLES[table]), self.files_per_batch)
 
 
 @contextmanager
@@ -72,8 +99,8 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
 class StreamRun:
     """One run of a job. Its tables and progress lie under ``target``, where the next run resumes.
 
-    A :class:`Landing` is followed as it grows. Any other source is history, which is copied once
-    and replayed in several batches.
+    A :class:`Landing` is followed as it grows. Of any other source, each run copies the rows
+    that are new since the last one and replays them in several batches.
     """
 
     def __init__(self, spark: SparkSession, source: Source, target: str | None) -> None:
@@ -86,12 +113,9 @@ class StreamRun:
         """An input table as a stream with its declared schema."""
         if isinstance(self.source, Landing):
             return self.source.stream(self.spark, table)
-        replay = Table(self.spark, f"{self.target}/_replay/{table}")
-        if not replay.exists:
-            rows = read_table(self.spark, self.source, table)
-            replay.replace(rows, rows_per_file=math.ceil(rows.count() / REPLAY_BATCHES))
-        files_per_batch = math.ceil(len(replay.read().inputFiles()) / REPLAY_BATCHES)
-        return _file_stream(self.spark, replay.locations()[0], table, files_per_batch)
+        rows, copy = read_table(self.spark, self.source, table), f"{self.target}/_replay/{table}"
+        files_per_batch = math.ceil(_extend_copy(rows, copy) / REPLAY_BATCHES)
+        return _file_stream(self.spark, copy, rows.schema, files_per_batch or 1)
 
     def _start(
         self, rows: DataFrame, table: Table | KeyedTable, write: Callable[[DataFrame, dict], object]
@@ -133,11 +157,15 @@ class StreamRun:
         *,
         schema: str,
         keys: Sequence[str],
-        sort_by: str | None = None,
+        sort_by: Sequence[str] = (),
     ) -> KeyedTable:
-        """Start upserting ``changes(table, batch)``, so that the table itself is the state."""
+        """Start upserting ``changes(table, batch)``, so that the table itself is the state.
+
+        Ids in ``schema`` take the type that they have in the stream.
+        """
+        given = {field.name: field for field in rows.schema if field.name in ID_COLUMNS}
         table = KeyedTable(self.spark, f"{self.target}/{name}", keys, sort_by=sort_by)
-        table.declare(schema)
+        table.declare(StructType([given.get(f.name, f) for f in StructType.fromDDL(schema)]))
 
         def write(batch: DataFrame, notes: dict) -> None:
             with scratch_scope():

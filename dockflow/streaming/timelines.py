@@ -4,7 +4,9 @@ State kept per load would put a standing load's whole history in one task. Here
 the state, and a batch revises only the stored rows that its scans can reach.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,45 +21,69 @@ from dockflow.functions.times import (
     to_seconds,
 )
 from dockflow.operators.groups import union_all
-from dockflow.operators.joins import with_keys
+from dockflow.operators.joins import lookup
 from dockflow.operators.ordered import with_next
 from dockflow.plans.scans.durations import SCAN_ORDER, timed_scans, with_scan_order
+from dockflow.reporting import report
 from dockflow.sources.schemas import LOAD
 from dockflow.sources.tables import Source
-from dockflow.storage.scratch import materialize
+from dockflow.storage.scratch import materialize_measured
 from dockflow.storage.tables import DELETED, KeyedTable
 from dockflow.streaming.runs import StreamRun
 
+# Stored rows are laid out by one of this many hashes of their load, and then by time.
+LOAD_PARTS = 32
+
 _LINK_SCHEMA = """
     scan_id bigint, rec_load_id bigint, prod_id bigint, scanned_at bigint,
-    next_scanned_at bigint, next_scan_id bigint, seconds double, time_range string
+    next_scanned_at bigint, next_scan_id bigint, seconds double, time_range string, part int
 """
 _SESSION_SCHEMA = """
     rec_load_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
-    scans bigint, quantity bigint
+    scans bigint, quantity bigint, part int
 """
 
 
-def _earliest_micros(scans: DataFrame) -> Column:
-    """The time of a batch's earliest scan as a constant, so that filters on it skip stored data."""
-    return F.lit(scans.agg(epoch_micros(F.min("coll_date_time"))).first()[0]).cast("bigint")
+def _load_part() -> Column:
+    return F.pmod(F.hash(LOAD), F.lit(LOAD_PARTS)).alias("part")
+
+
+def _reachable(
+    table: KeyedTable, scans: DataFrame, reaches: Callable[[Column], Column]
+) -> DataFrame:
+    """The stored rows of a batch's loads for which ``reaches(the load's earliest new time)`` holds.
+
+    The same test with each part's earliest time, as constants, lets the reader skip files. So a
+    very late scan reopens the history of its own load only, and reads that of one part of the
+    loads.
+    """
+    earliest = epoch_micros(F.min("coll_date_time")).alias("earliest")
+    per_part = scans.groupBy(_load_part()).agg(earliest).collect()
+    tests = [(F.col("part") == part) & reaches(F.lit(time)) for part, time in per_part]
+    per_load = scans.groupBy(LOAD).agg(earliest)
+
+    def choose(stored: DataFrame) -> DataFrame:
+        nearby = lookup(stored.filter(reduce(or_, tests, F.lit(False))), per_load, LOAD, "inner")
+        return nearby.filter(reaches(F.col("earliest"))).drop("earliest")
+
+    return table.select(choose)
 
 
 def link_changes(table: KeyedTable, scans: DataFrame) -> DataFrame:
     """A batch's timed scans with their successors, and the stored scans whose successor changed."""
     own = ["scan_id", LOAD, "prod_id", "scanned_at"]
     scans, following = timed_scans(scans), F.col("next_scanned_at")
-    reachable = (
-        table.read(lambda stored: with_keys(stored, scans, LOAD))
-        .filter(following.isNull() | (following >= _earliest_micros(scans)))
-        .select(*own, F.struct("next_scan_id").alias("stored_link"))
-    )
+    reachable = _reachable(table, scans, lambda time: following.isNull() | (following >= time))
+    reachable = reachable.select(*own, F.struct("next_scan_id").alias("stored_link"))
     arrived = with_scan_order(scans).select(*own)
-    linked = with_next(materialize(union_all([reachable, arrived])), [LOAD], SCAN_ORDER)
+    reopened, figures = materialize_measured(union_all([reachable, arrived]))
+    report("scans sorted for a batch", **figures)
+    linked = with_next(reopened, [LOAD], SCAN_ORDER, size=figures["rows"])
     is_as_stored = F.struct("next_scan_id").eqNullSafe(F.col("stored_link"))
     seconds = to_seconds(following - F.col("scanned_at"))
     changed = linked.filter(~is_as_stored).drop("stored_link")
-    return changed.withColumns({"seconds": seconds, "time_range": duration_band(seconds)})
+    added = {"seconds": seconds, "time_range": duration_band(seconds), "part": _load_part()}
+    return changed.withColumns(added)
 
 
 def session_changes(table: KeyedTable, scans: DataFrame, pause_micros: int) -> DataFrame:
@@ -68,8 +94,7 @@ def session_changes(table: KeyedTable, scans: DataFrame, pause_micros: int) -> D
     """
     time, start, end = F.col("coll_date_time"), F.col("session_start"), F.col("session_end")
     scans = timed_scans(scans)
-    stored = table.read(lambda sessions: with_keys(sessions, scans, LOAD))
-    reachable = stored.filter(end > from_epoch_micros(_earliest_micros(scans) - pause_micros))
+    reachable = _reachable(table, scans, lambda new: end > from_epoch_micros(new - pause_micros))
     bursts = scans.groupBy(LOAD, floor_to(epoch_micros(time), pause_micros).alias("period")).agg(
         F.min(time).alias("session_start"),
         F.max(time).alias("session_end"),
@@ -96,7 +121,8 @@ def session_changes(table: KeyedTable, scans: DataFrame, pause_micros: int) -> D
     return (
         sessions.filter(~F.col("is_as_stored"))
         .withColumn("session_start", F.explode("starts"))
-        .select(*stored.columns, (start != F.col("opening")).alias(DELETED))
+        .withColumn("part", _load_part())
+        .select(*reachable.columns, (start != F.col("opening")).alias(DELETED))
     )
 
 
@@ -114,10 +140,10 @@ def stream_unload_times(
         link_changes,
         schema=_LINK_SCHEMA,
         keys=[LOAD, "scan_id"],
-        sort_by="next_scanned_at",
+        sort_by=["part", "next_scanned_at"],
     )
     gaps = run.finish(links).filter(F.isnotnull("next_scan_id"))
-    return gaps.drop("scanned_at", "next_scanned_at")
+    return gaps.drop("scanned_at", "next_scanned_at", "part")
 
 
 def stream_work_sessions(
@@ -131,6 +157,6 @@ def stream_work_sessions(
         partial(session_changes, pause_micros=pause_seconds * MICROS_PER_SECOND),
         schema=_SESSION_SCHEMA,
         keys=[LOAD, "session_start"],
-        sort_by="session_end",
+        sort_by=["part", "session_end"],
     )
-    return run.finish(sessions)
+    return run.finish(sessions).drop("part")

@@ -2,16 +2,39 @@
 
 from datetime import date
 from decimal import Decimal
-from itertools import zip_longest
+
+from pyspark.sql import functions as F
 
 from dockflow.plans.deliveries.conflicts import booking_conflicts
-from dockflow.plans.deliveries.manifest import delivery_manifest, manifest_fanout
+from dockflow.plans.deliveries.manifest import (
+    MANIFEST_TABLES,
+    build_manifest,
+    delivery_manifest,
+    manifest_fanout,
+)
 from dockflow.plans.deliveries.orders import delivery_groups
+from dockflow.plans.deliveries.sql import DELIVERY_MANIFEST
 from dockflow.plans.invoices.items import item_price_outliers
+from dockflow.plans.invoices.links import delivery_load_links
+from dockflow.plans.invoices.sql import DELIVERY_LOAD_LINKS
+from dockflow.plans.mart.deliveries import delivery_unload_mart
+from dockflow.plans.mart.sql import DELIVERY_UNLOAD_MART
 from dockflow.plans.performance.docks import delivery_punctuality, delivery_times, dock_occupancy
 from dockflow.plans.performance.sql import DELIVERY_PUNCTUALITY, DOCK_OCCUPANCY
-from dockflow.sources.schemas import TABLES
-from tests.support import assert_same, csv_files, csv_records, delivery, rows_of, run_sql, scan
+from dockflow.plans.quality.repair import invoice_key_repair
+from dockflow.sources.tables import read_table, read_tables
+from dockflow.storage.snapshots import current_snapshot
+from tests.odd_rows import SOUND_KEY
+from tests.support import (
+    assert_same,
+    csv_files,
+    csv_records,
+    delivery,
+    placeholder_source,
+    rows_of,
+    run_sql,
+    scan,
+)
 
 HOUR = 3600
 
@@ -94,22 +117,7 @@ def test_occupancy_counts_overlaps_once_and_divides_at_midnight(spark, tables):
 def test_a_placeholder_key_on_everything_does_not_pair_everything(spark):
     """Pairing would give ten billion rows. Each delivery also has a key of its own."""
     size = 100_000
-    twice = spark.range(2 * size).selectExpr(
-        "id", "id div 2 AS n", "if(id % 2 = 0, 'placeholder', string(id)) AS key"
-    )
-
-    def table(name: str, *values: str):
-        padded = zip_longest(values, TABLES[name], fillvalue="NULL")
-        return {name: twice.selectExpr(*(f"{value} AS {column}" for value, column in padded))}
-
-    time = "TIMESTAMP_NTZ '2024-03-04' + make_dt_interval(0, 0, 0, n % 1000 + 2 * (id % 2))"
-    source = {
-        **table("load_verification", "id", "n", "1", "1", "1", time),
-        **table("inv_received_load", "id", "n", "key"),
-        **table("nota_fiscal", "id", "key"),
-        **table("entrega_nota_fiscal", "n", "id"),
-        **table("entrega", "id", "id"),
-    }
+    source = placeholder_source(spark, size)
     times = delivery_times(spark, source).groupBy("loads", "unload_seconds").count()
     assert rows_of(times) == [(size, 2 * size, size)]
     days = dock_occupancy(spark, source).groupBy("loads", "busy_seconds").count()
@@ -120,6 +128,41 @@ def test_pooling_every_shared_key_changes_no_result(spark, odd_tables, monkeypat
     monkeypatch.setattr("dockflow.plans.invoices.bundles.CROWDED_ABOVE", 1)
     assert_same(delivery_punctuality(spark, odd_tables), run_sql(DELIVERY_PUNCTUALITY, odd_tables))
     assert_same(dock_occupancy(spark, odd_tables), run_sql(DOCK_OCCUPANCY, odd_tables))
+    assert_same(delivery_unload_mart(spark, odd_tables), run_sql(DELIVERY_UNLOAD_MART, odd_tables))
+
+
+def test_dividing_every_key_changes_no_result(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr("dockflow.operators.fan_out.ROWS_PER_PART", 2)
+    assert_same(delivery_manifest(spark, odd_tables), run_sql(DELIVERY_MANIFEST, odd_tables))
+    assert_same(delivery_load_links(spark, odd_tables), run_sql(DELIVERY_LOAD_LINKS, odd_tables))
+
+
+def test_no_task_makes_much_of_one_huge_delivery(spark, tables):
+    source = tables(
+        entrega=[delivery(1)],
+        entrega_nota_fiscal=[(1, number) for number in range(1500)],
+        entrega_pedido=[(1, str(number)) for number in range(1500)],
+    )
+    manifest = build_manifest(*read_tables(spark, source, *MANIFEST_TABLES))
+    sizes = [size for _, size in manifest.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1500**2 and max(sizes) < sum(sizes) / 4
+
+
+def test_keys_are_cleaned_recovered_or_left(spark, tables, target):
+    twin, lone = "0" * 42 + "27", "1" + "0" * 42 + "7"
+    damaged = [f"NFe {SOUND_KEY}", lone[:41], lone[:43] + "0", twin[:42], lone[:39], None]
+    source = tables(
+        nota_fiscal=enumerate([SOUND_KEY, SOUND_KEY, twin, lone]),
+        inv_received_load=[(number, 1, key, None) for number, key in enumerate(damaged)],
+    )
+    assert [row[3:] for row in rows_of(invoice_key_repair(spark, source, target))] == [
+        (SOUND_KEY, "cleaned", 2),
+        *[(lone, "recovered", 1)] * 2,
+        (None, "ambiguous", 0),
+        *[(None, "unresolved", 0)] * 2,
+    ]
+    stored = read_table(spark, current_snapshot(spark, target), "inv_received_load")
+    assert [row[2] for row in rows_of(stored)] == [SOUND_KEY, lone, lone, *damaged[3:]]
 
 
 def test_a_price_exactly_on_the_limit_is_not_an_outlier(spark, tables):

@@ -177,3 +177,15 @@ def test_rebuilding_one_date_of_the_facts_leaves_the_others(spark, tables, targe
         (4, 2, 2 * DAY - 5),
         (5, 1, 1),
     ]
+
+
+def test_repeated_keys_and_endless_numbers_spoil_no_supplier_list(spark, tables):
+    texts = {
+        '[{"suppId":1},{"suppId":2,"m":{"x":1,"x":2}}]': [1, 2],
+        '[{"suppId":1,"suppId" :3},"\\"suppId\\":4",{"a\\"suppId":5},{"suppId":null}]': [3, None],
+        '[{"suppId":1,"n":%s},{"suppId":%s}]' % ("9" * 1200, "9" * 1200): [1],
+        '[{"suppId":1,"suppId":2}': [],
+    }
+    source = tables(product_doc=[(n, n, None, text) for n, text in enumerate(texts)])
+    found = rows_of(product_supplier_names(spark, source))
+    assert [ids for _, _, ids, _ in found] == list(texts.values())

@@ -10,7 +10,7 @@ from dockflow.plans.catalogue.sql import SUPPLIER_DIRECTORY
 from dockflow.plans.ingest.batches import unload_times_in_batches
 from dockflow.plans.ingest.corrections import scan_upsert, unload_times_incremental
 from dockflow.plans.ingest.export import parse_scan_times, scan_export_ingest
-from dockflow.plans.ingest.snapshot import current_snapshot, relational_snapshot
+from dockflow.plans.ingest.snapshot import relational_snapshot
 from dockflow.plans.ingest.sql import SCAN_EXPORT_INGEST, SCAN_UPSERT
 from dockflow.plans.publishing import publish_all_outputs
 from dockflow.plans.quality.scans import check_partition, scan_validation
@@ -18,6 +18,7 @@ from dockflow.plans.scans.sql import SCAN_DURATIONS
 from dockflow.plans.sql import PUBLISH_ALL_OUTPUTS
 from dockflow.sources.schemas import BOOKING_TABLES, SCAN_COLUMNS, TABLES
 from dockflow.sources.tables import MissingColumnsError, read_scans, read_table
+from dockflow.storage.snapshots import current_snapshot
 from dockflow.storage.tables import KeyedTable, Table
 from dockflow.storage.versions import VersionedOutput
 from tests.support import assert_same, at, rows_of, run_sql, scan, stopping_at_commit
@@ -133,3 +134,20 @@ def test_validation_keeps_every_scan_exactly_once(spark, odd_tables, target):
     for parts in ([clean], [scans, failed]):
         with pytest.raises(RuntimeError, match="lost, doubled"):
             check_partition(scans, *parts)
+
+
+def test_a_finished_backfill_is_redone_only_if_the_source_has_changed(
+    spark, tables, target, reported
+):
+    scans = [scan(number, 1, 10 * number) for number in range(4)]
+    for size in (2, 2, 4):
+        times = unload_times_in_batches(spark, tables(load_verification=scans[:size]), target)
+        assert rows_of(times.select("scan_id")) == [(number,) for number in range(size - 1)]
+    assert len(reported("unload-time batch")) == 4
+
+
+def test_the_quarantine_keeps_the_lines_of_every_dump_once(spark, tables, target):
+    for line in ("first", None, None):
+        scan_upsert(spark, tables(scan_export=[(1, line)]), target)
+    quarantine = Table(spark, f"{target}/quarantine").read()
+    assert rows_of(quarantine.select("raw_line")) == [(None,), ("first",)]

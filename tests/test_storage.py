@@ -94,8 +94,7 @@ def test_a_scope_removes_only_the_folders_made_inside_it(spark):
         inside = materialize(spark.range(3)).inputFiles()[0].removeprefix("file:")
         assert Path(inside).exists()
     assert not Path(inside).exists() and Path(outside.removeprefix("file:")).exists()
-    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
-    assert outside.startswith(shared)
+    assert outside.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -104,3 +103,22 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(cluster, "step")
+
+
+def test_a_selection_by_value_skips_rows_that_have_since_changed(spark, target):
+    def rows(values: str):
+        return spark.sql(f"SELECT * FROM VALUES {values} AS t(key, value, {DELETED})")
+
+    table = KeyedTable(spark, target, ["key"], sort_by=["value"])
+    table.replace(rows("(1, 9, false), (2, 9, false), (3, 9, false), (4, 0, false)").drop(DELETED))
+    table.upsert(rows("(1, 0, false), (2, 9, true), (4, 9, false), (NULL, 9, false)"))
+    table.upsert(rows("(4, 8, false)"))
+    chosen = table.select(lambda stored: stored.filter("value > 5"))
+    assert rows_of(chosen) == [(None, 9), (3, 9), (4, 8)]
+
+
+def test_a_long_run_removes_what_it_has_itself_replaced_and_nothing_older(spark, target):
+    earlier = Table(spark, target).replace(spark.range(1)).locations()
+    table = Table(spark, target)
+    written = [table.replace(spark.range(size)).locations()[0] for size in range(4)]
+    assert Table(spark, target).superseded() == [*earlier, written[-2]]

@@ -117,3 +117,20 @@ def test_a_polling_job_picks_up_files_while_it_runs(spark, tmp_path, target):
                 query.stop()
     assert running.result().first().scans == 2
     assert list(Path(target).rglob("*.changelog")), "the state should be kept in RocksDB"
+
+
+def test_a_rerun_takes_a_plain_sources_new_rows_and_refuses_changed_ones(spark, tables, target):
+    scans = [scan(number, 1, number) for number in range(5)]
+    for size in (2, 5, 5):
+        board = boards.stream_load_progress(spark, tables(load_verification=scans[:size]), target)
+        assert board.first().scans == size
+    with pytest.raises(ValueError, match="changed or left"):
+        boards.stream_load_progress(spark, tables(load_verification=scans[1:]), target)
+
+
+def test_a_very_late_scan_reopens_only_its_own_load(spark, tmp_path, target, reported):
+    timelines.stream_unload_times(spark, land_scans(tmp_path, list(range(10, 60))), target)
+    late = [scan(100, 2, -90 * 86_400), scan(101, 1, 60)]
+    write_rows(tmp_path / "load_verification.parquet" / "late.parquet", STREAMED[0], late)
+    assert timelines.stream_unload_times(spark, Landing(str(tmp_path)), target).count() == 50
+    assert reported("scans sorted for a batch") == [{"rows": 50}, {"rows": 3}]
