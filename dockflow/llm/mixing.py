@@ -97,26 +97,25 @@ def _scheduled(
         return block // quotas[source] * period + slots[source][block % quotas[source]]
 
     length = min((slot_of(source, blocks[source]) for source in sources), default=0)
-    schedule = pa.table(
-        {
-            "source": pa.array(sources, pa.string()),
-            "slots": pa.array(slots.values(), pa.list_(pa.int64())),
-        }
-    )
+    columns = [pa.array(sources, pa.string()), pa.array(slots.values(), pa.list_(pa.int64()))]
+    schedule = docs.sparkSession.createDataFrame(pa.table(columns, ["source", "slots"]))
+    shares = schedule.select("source", F.size("slots").alias("quota"))
+    turns = schedule.select("source", F.posexplode("slots").alias("turn", "own_slot"))
 
     rows = docs.select(
         F.col("source").cast("string"), *key_columns(), _amount(size), F.struct("*").alias("row")
     ).withColumn("draw", F.xxhash64(F.lit(seed), *KEY))
     rows = with_running(rows, ["source"], ["draw", *KEY], sums={"before": F.col("amount")})
-    schedule = F.broadcast(docs.sparkSession.createDataFrame(schedule))
-    return lookup(rows, schedule, "source", match_nulls=True).selectExpr(
+    rows = lookup(rows, F.broadcast(shares), "source", match_nulls=True).selectExpr(
+        "*", f"before div {block_size} AS block", "int(block % quota) AS turn"
+    )
+    return lookup(rows, F.broadcast(turns), ["source", "turn"], match_nulls=True).selectExpr(
         "row",
-        "array_size(slots) AS quota",
         f"quota / {period}D AS weight",
-        f"before div {block_size} AS block",
+        "block",
         f"block * {period} div quota AS release",
         f"((block + 1) * {period} - 1) div quota + 1 AS deadline",
-        f"(block div quota) * {period} + slots[int(block % quota)] AS slot",
+        f"(block div quota) * {period} + own_slot AS slot",
         f"slot * {block_size} + before % {block_size} AS position",
         f"coalesce(slot < {length}, false) AS in_mix",
     )
