@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,14 @@ def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
     return _tuples(pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)))
 
 
+def run_corpus_sql(sql: str, folder: str) -> pa.Table:
+    """Run DuckDB SQL over the documents and benchmark items of a supplied folder."""
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        return pa.table(database.sql(sql))
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

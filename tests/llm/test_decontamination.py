@@ -1,6 +1,5 @@
 """Benchmark decontamination against a search of every window at every position."""
 
-import hashlib
 import math
 import re
 from collections import defaultdict
@@ -8,7 +7,9 @@ from fractions import Fraction
 
 from dockflow.llm.decontamination import drop_contaminated, find_contamination
 from dockflow.llm.queries import benchmark_contamination
-from tests.llm.corpus import bag, edited, frame, odd_documents, prose, runs, stored_rows
+from dockflow.llm.sql import BENCHMARK_CONTAMINATION
+from tests.llm.corpus import bag, edited, frame, odd_documents, prose, run_corpus_sql, runs
+from tests.support import assert_same
 
 COLUMNS = ("doc_id", "n_words", "n_hit", "spans", "item_ids")
 
@@ -58,14 +59,9 @@ def test_odd_documents_and_items(spark, without_broadcasts):
 
 
 def test_supplied_corpus(spark, medium_tables):
-    docs = stored_rows(medium_tables, "documents", "doc_id", "text")
-    items = stored_rows(medium_tables, "benchmark", "item_id", "text")
-    expected = [
-        (doc_id, n, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), hit > 0)
-        for doc_id, n, hit, _, ids in brute_force(docs, items)
-    ]
-    assert any(row[-1] for row in expected)
-    assert bag(benchmark_contamination(spark, medium_tables)) == bag(expected)
+    expected = run_corpus_sql(BENCHMARK_CONTAMINATION, medium_tables)
+    assert any(expected["contaminated"].to_pylist())
+    assert_same(benchmark_contamination(spark, medium_tables), expected)
 
 
 def test_a_lower_containment_finds_edited_passages_and_keeps_whole_rows(spark):

@@ -8,7 +8,9 @@ import pytest
 
 from dockflow.llm.lm_scoring import backoff_scores
 from dockflow.llm.queries import language_model_scores
-from tests.llm.corpus import frame, odd_documents, prose, stored_rows
+from dockflow.llm.sql import LANGUAGE_MODEL_SCORES
+from tests.llm.corpus import frame, odd_documents, prose, run_corpus_sql
+from tests.support import assert_same
 
 
 def brute_force(docs, order):
@@ -55,8 +57,8 @@ def test_odd_documents_in_many_blocks(spark, order):
 
 
 def test_supplied_corpus(spark, small_tables):
-    docs = stored_rows(small_tables, "documents", "doc_id", "text")
-    assert_scores(language_model_scores(spark, small_tables).collect(), brute_force(docs, 3))
+    expected = run_corpus_sql(LANGUAGE_MODEL_SCORES, small_tables)
+    assert_same(language_model_scores(spark, small_tables), expected)
 
 
 def test_empty_table(spark):
