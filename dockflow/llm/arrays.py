@@ -12,6 +12,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 BATCH_BYTES = 2 << 20
 # What a row counts for besides its text, so that batches of empty texts are bounded too.
 ROW_BYTES = 64
+# Several passes over so many 64-bit values stay within the processor's cache.
+CACHED_VALUES = 1 << 14
 
 # The multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_A, _MIX_B = map(
@@ -140,10 +142,12 @@ def eight_bytes(data: np.ndarray, byte_order: str = "<", beyond: int = 0) -> np.
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of unsigned 64-bit values."""
     values = values + _GOLDEN
-    for shift, multiplier in ((30, _MIX_A), (27, _MIX_B)):
-        values ^= values >> shift
-        values *= multiplier
-    values ^= values >> 31
+    for start in range(0, len(values), CACHED_VALUES):
+        part = values[start : start + CACHED_VALUES]
+        for shift, multiplier in ((30, _MIX_A), (27, _MIX_B)):
+            part ^= part >> shift
+            part *= multiplier
+        part ^= part >> 31
     return values
 
 

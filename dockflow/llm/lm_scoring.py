@@ -27,7 +27,7 @@ from dockflow.llm.arrays import (
 )
 from dockflow.llm.documents import keyed
 from dockflow.llm.steps import store_measured
-from dockflow.llm.tallies import BLOCK_BYTES, Block, map_with_counts
+from dockflow.llm.tallies import BLOCK_BYTES, KEY_BITS, Block, map_with_counts
 from dockflow.llm.words import WHITE_SPACE, split_words
 
 ORDER = 3
@@ -49,47 +49,52 @@ def _pack(batch: pa.RecordBatch, order: int) -> tuple[Block, int]:
     return block, order * len(index)
 
 
-def _ngrams(block: Block, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size from 1 up: the last word and the hash of every n-gram within a document."""
-    words = block["vocabulary"].to_numpy()[from_varints(block["ranks"])[0]]
-    n_words = block["n_words"].to_numpy()
-    for size in range(1, order + 1):
-        firsts = ranges(offsets_of(n_words)[:-1], np.maximum(n_words - size + 1, 0))
-        yield firsts + size - 1, window_hashes(words, size)[firsts]
-
-
-def _ngram_hashes(block: Block, order: int) -> np.ndarray:
-    return np.concatenate([hashes for _, hashes in _ngrams(block, order)])
-
-
-def _score_block(block: Block, totals: np.ndarray, order: int, backoff: float) -> pa.Table:
-    """Sum the words' scores, leaving those that fall back on a unigram to be divided later."""
-    offsets = offsets_of(block["n_words"].to_numpy())
-    document = owners(offsets)
-    longest = np.minimum(np.arange(len(document)) - offsets[document] + 1, order)
-    salt = scrambled(document.view(np.uint64))
-    ratio, matched = np.ones(len(document)), np.ones(len(document), np.int8)
-    shorter = np.zeros(len(document), np.int64)
-    for size, (lasts, hashes) in enumerate(_ngrams(block, order), 1):
-        _, own = distinct(hashes + salt[lasts])
-        elsewhere, totals = totals[: len(lasts)] - np.bincount(own)[own], totals[len(lasts) :]
-        if size == 1:
-            ratio += elsewhere
-        else:
+class _Ngrams:
+    """A block's n-grams within documents, from the shortest up; each is known by its last word."""
+
+    def __init__(self, block: Block, order: int, backoff: float) -> None:
+        self._block, self._backoff = block, backoff
+        words = block["vocabulary"].to_numpy()[from_varints(block["ranks"])[0]]
+        self._offsets = offsets_of(block["n_words"].to_numpy())
+        self._lasts = [
+            ranges(self._offsets[:-1] + context, np.maximum(np.diff(self._offsets) - context, 0))
+            for context in range(order)
+        ]
+        self.hashes = np.concatenate(
+            [window_hashes(words, n + 1)[lasts - n] for n, lasts in enumerate(self._lasts)]
+        )
+
+    def _elsewhere(self, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per size, the last words and their n-grams' counts outside their own document."""
+        salt = scrambled(np.arange(len(self._offsets) - 1, dtype=np.uint64))[owners(self._offsets)]
+        cuts = np.cumsum([len(lasts) for lasts in self._lasts])
+        by_size = zip(self._lasts, np.split(self.hashes, cuts), np.split(counts, cuts))
+        for lasts, hashes, totals in by_size:
+            _, own = distinct(hashes + salt[lasts] >> 64 - KEY_BITS)
+            yield lasts, totals - np.bincount(own)[own]
+
+    def finish(self, counts: np.ndarray) -> pa.Table:
+        """Sum the words' scores, leaving those that fall back on a unigram to be divided later."""
+        (_, unigrams), *longer = self._elsewhere(counts)
+        ratio, shorter = np.maximum(unigrams, 0) + 1.0, unigrams
+        backoffs, is_unigram = np.zeros(len(ratio), np.int8), np.ones(len(ratio), bool)
+        for lasts, elsewhere in longer:
             is_seen = (elsewhere > 0) & (elsewhere <= shorter[lasts - 1])
             seen = lasts[is_seen]
-            ratio[seen], matched[seen] = elsewhere[is_seen] / shorter[seen - 1], size
-        shorter[lasts] = elsewhere
-    scores = np.log10(ratio) + (longest - matched) * np.log10(backoff)
-    return pa.table(
-        {
-            "doc_id": block["doc_id"],
-            "n_words": block["n_words"],
-            "n_backoffs": run_sums(longest - matched, offsets),
-            "n_unigrams": run_sums(matched == 1, offsets),
-            "partial_score": run_sums(scores, offsets, np.float64),
-        }
-    )
+            backoffs[lasts] += 1
+            ratio[seen] = elsewhere[is_seen] / shorter[seen - 1]
+            backoffs[seen], is_unigram[seen], shorter[lasts] = 0, False, elsewhere
+        n_backoffs = run_sums(backoffs, self._offsets)
+        scores = run_sums(np.log10(ratio), self._offsets, np.float64)
+        return pa.table(
+            {
+                "doc_id": self._block["doc_id"],
+                "n_words": self._block["n_words"],
+                "n_backoffs": n_backoffs,
+                "n_unigrams": run_sums(is_unigram, self._offsets),
+                "partial_score": scores + n_backoffs * np.log10(self._backoff),
+            }
+        )
 
 
 def backoff_scores(
@@ -111,8 +116,7 @@ def backoff_scores(
     sums = map_with_counts(
         keyed(docs).select("doc_id", "text"),
         partial(_pack, order=order),
-        partial(_ngram_hashes, order=order),
-        partial(_score_block, order=order, backoff=backoff),
+        partial(_Ngrams, order=order, backoff=backoff),
         "doc_id bigint, n_words bigint, n_backoffs bigint, n_unigrams bigint, partial_score double",
         block_bytes,
     )

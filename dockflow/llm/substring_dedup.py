@@ -15,7 +15,6 @@ Hashes only decide where bytes are compared, and two hashes of 64 bits which who
 
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.arrays import (
+    CACHED_VALUES,
     bounded_batches,
     changes,
     combined,
@@ -58,14 +58,6 @@ CROWDED_ABOVE = 20_000
 _RANGE = [*KEY, "start", "end"]
 
 
-class _Runs(NamedTuple):
-    """Runs of strings that start at consecutive bytes of a block, and where each run is sent."""
-
-    starts: np.ndarray
-    n_strings: np.ndarray
-    routes: np.ndarray
-
-
 def _anchor_bytes(length: int) -> int:
     return length // 2 + 4
 
@@ -83,22 +75,15 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _anchored_runs(block: Block, length: int) -> _Runs:
-    """Divide the strings of a block into runs with one anchor; a run has at most ``length``."""
-    data, offsets = raw_bytes(block["text"])
-    memory, anchor = scrambled(eight_bytes(data, beyond=2 * length)), _anchor_bytes(length)
-    hashes = combined(memory[piece : piece + len(data) + length] for piece in _pieces(anchor))
-    anchors = _sliding_minimum(hashes, length - anchor + 1)[: len(data)]
-    ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
-    is_break = np.append(changes(anchors), True)
-    is_break[offsets] = is_break[ends] = True
-    breaks = np.flatnonzero(is_break)
-    fits = breaks[:-1] < ends[np.searchsorted(offsets, breaks[:-1], "right") - 1]
-    starts, sizes = breaks[:-1][fits], np.diff(breaks)[fits]
-    parts = (sizes - 1) // length + 1
-    skipped = length * ranges(np.zeros_like(parts), parts)
-    starts, sizes = np.repeat(starts, parts) + skipped, np.repeat(sizes, parts) - skipped
-    return _Runs(starts, np.minimum(sizes, length), scrambled(anchors[starts]))
+def _anchors(data: np.ndarray, length: int) -> np.ndarray:
+    """The anchor of the string at each byte. A weak hash will do, since bytes decide later."""
+    size, anchors = _anchor_bytes(length), np.empty(len(data), np.uint64)
+    memory, factors = eight_bytes(data, beyond=length), scrambled(np.arange(size, dtype=np.uint64))
+    for start in range(0, len(data), CACHED_VALUES):
+        words = memory[start : start + CACHED_VALUES + length].copy()
+        hashes = sum(words[at : at - size] * (factors[at] | 1) for at in _pieces(size))
+        anchors[start : start + CACHED_VALUES] = _sliding_minimum(hashes, length - size + 1)
+    return anchors
 
 
 def _pack(batch: pa.RecordBatch, length: int) -> tuple[Block, int]:
@@ -113,37 +98,59 @@ def _earliest(groups: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def _cut_segments(block: Block, counts: np.ndarray, length: int, crowded_above: int) -> pa.Table:
-    """The segments of a block that may hold repeats.
-
-    Of equal segments only those of the block's earliest document keep their bytes. The others are
-    repeats already and go anywhere, so a passage that every document has does not crowd one task.
-    """
-    data, offsets = raw_bytes(block["text"])
-    runs, is_crowded = _anchored_runs(block, length), counts > crowded_above
-    is_shared = (counts > 1) & ~is_crowded
-    singles, memory = ranges(runs.starts[is_crowded], runs.n_strings[is_crowded]), eight_bytes(data)
-    own_routes = combined(scrambled(memory[singles + piece]) for piece in _pieces(length))
-    starts = np.concatenate([runs.starts[is_shared], singles])
-    sizes = np.concatenate([runs.n_strings[is_shared], np.ones_like(singles)]) + length - 1
-    routes = np.concatenate([runs.routes[is_shared], own_routes])
-
-    segments = substrings(data, starts, sizes)
-    document = np.searchsorted(offsets, starts, "right") - 1
-    ranks = block["rank"].to_numpy()[document]
-    kinds = segments.dictionary_encode().indices.to_numpy()
-    is_repeat = ranks > _earliest(kinds, ranks)[kinds]
-    places = starts - offsets[document] + block["skipped"].to_numpy()[document]
-    return pa.table(
-        {
-            "route": np.where(is_repeat, ranks, routes.view(np.int64)),
-            "doc_id": block["doc_id"].take(document),
-            "text_hash": block["text_hash"].take(document),
-            "start": places.astype(np.int32),
-            "end": (places + sizes).astype(np.int32),
-            "segment": substrings(data, starts, np.where(is_repeat, 0, sizes)),
-        }
-    )
+class _Runs:
+    """A block's strings in runs of at most ``length`` with one anchor, which is their key."""
+
+    def __init__(self, block: Block, length: int, crowded_above: int) -> None:
+        self._block, self._length, self._crowded_above = block, length, crowded_above
+        self._data, self._offsets = data, offsets = raw_bytes(block["text"])
+        anchors, ends = _anchors(data, length), np.maximum(offsets[1:] - length + 1, offsets[:-1])
+        is_break = np.append(changes(anchors), True)
+        is_break[offsets] = is_break[ends] = True
+        breaks = np.flatnonzero(is_break)
+        fits = breaks[:-1] < ends[owners(np.searchsorted(breaks, offsets))]
+        starts, sizes = breaks[:-1][fits], np.diff(breaks)[fits]
+        parts = (sizes - 1) // length + 1
+        skipped = length * ranges(np.zeros_like(parts), parts)
+        self._starts = np.repeat(starts, parts) + skipped
+        self._n_strings = np.minimum(np.repeat(sizes, parts) - skipped, length)
+        self.hashes = scrambled(anchors[self._starts])
+
+    def _segments(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, the size and the route of each segment that may hold repeats."""
+        is_crowded = counts > self._crowded_above
+        is_shared = (counts > 1) & ~is_crowded
+        singles = ranges(self._starts[is_crowded], self._n_strings[is_crowded])
+        memory = eight_bytes(self._data)
+        own_routes = combined(scrambled(memory[singles + at]) for at in _pieces(self._length))
+        return (
+            np.append(self._starts[is_shared], singles),
+            np.append(self._n_strings[is_shared], np.ones_like(singles)) + self._length - 1,
+            np.append(self.hashes[is_shared], own_routes).view(np.int64),
+        )
+
+    def finish(self, counts: np.ndarray) -> pa.Table:
+        """The block's segments.
+
+        Of equal ones only those of its earliest document keep their bytes. The others are repeats
+        already and go anywhere, so a passage that every document has does not crowd one task.
+        """
+        starts, sizes, routes = self._segments(counts)
+        segments = substrings(self._data, starts, sizes)
+        document = np.searchsorted(self._offsets, starts, "right") - 1
+        ranks = self._block["rank"].to_numpy()[document]
+        kinds = segments.dictionary_encode().indices.to_numpy()
+        is_repeat = ranks > _earliest(kinds, ranks)[kinds]
+        places = starts - self._offsets[document] + self._block["skipped"].to_numpy()[document]
+        return pa.table(
+            {
+                "route": np.where(is_repeat, ranks, routes),
+                **{name: self._block[name].take(document) for name in KEY},
+                "start": places.astype(np.int32),
+                "end": (places + sizes).astype(np.int32),
+                "segment": pc.if_else(is_repeat, b"", segments),
+            }
+        )
 
 
 def _repeated_strings(segments: pa.Array, ranks: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -227,8 +234,7 @@ def remove_repeated_substrings(
     segments = map_with_counts(
         _in_parts(texts.filter(~is_later_copy), length, block_bytes // 2),
         partial(_pack, length=length),
-        lambda block: _anchored_runs(block, length).routes,
-        partial(_cut_segments, length=length, crowded_above=crowded_above),
+        partial(_Runs, length=length, crowded_above=crowded_above),
         f"route bigint, {place}, segment binary",
         block_bytes,
     )

@@ -11,8 +11,8 @@ the size of the text. So the relation (block, key, count) travels in packed rows
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import partial
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,15 @@ KEY_BITS = 40
 Block = dict[str, pa.Array]
 
 
+class Unpacked(Protocol):
+    """A block at work, with a uniform 64-bit hash for each occurrence of a key in it."""
+
+    hashes: np.ndarray
+
+    def finish(self, counts: np.ndarray) -> pa.Table:
+        """The block's result, given the count in the whole corpus for each of ``hashes``."""
+
+
 def _frozen(block: Block) -> bytes:
     row = pa.record_batch(
         {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in block.items()}
@@ -69,17 +78,13 @@ def _unpack_sorted(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets)), offsets
 
 
-@dataclass(frozen=True)
-class _Keys:
-    """The hashes that ``of_block`` gives, cut to a bucket's number and a key within the bucket."""
-
-    of_block: Callable[[Block], np.ndarray]
-    bucket_bits: int
+def _counted(hashes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's sorted distinct keys, their counts, and which of them each occurrence is.
 
-    def counted(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A block's sorted distinct keys, their counts, and which of them each occurrence is."""
-        keys, index = distinct(self.of_block(block) >> 64 - self.bucket_bits - KEY_BITS)
-        return keys, np.bincount(index), index
+    The highest bits of a key are the number of its bucket.
+    """
+    keys, index = distinct(hashes >> 64 - bucket_bits - KEY_BITS)
+    return keys, np.bincount(index), index
 
 
 def _cut_blocks(
@@ -90,17 +95,17 @@ def _cut_blocks(
         yield pa.record_batch({"payload": [_frozen(block)], "n_keys": [int(n_keys)]})
 
 
-def _explode(batches: Iterator[pa.RecordBatch], keys: _Keys) -> Iterator[pa.RecordBatch]:
+def _explode(batches: Iterator[pa.RecordBatch], unpack: Callable, bucket_bits: int) -> Iterator:
     for batch in batches:
         for number, payload in zip(batch["block"], batch["payload"]):
-            hashes, counts, _ = keys.counted(_thawed(payload))
-            buckets = (hashes >> KEY_BITS).astype(np.int32)
+            keys, counts, _ = _counted(unpack(_thawed(payload)).hashes, bucket_bits)
+            buckets = (keys >> KEY_BITS).astype(np.int32)
             offsets = np.append(np.flatnonzero(changes(buckets)), len(buckets))
             yield pa.record_batch(
                 {
                     "bucket": buckets[offsets[:-1]],
                     "block": pa.repeat(number, len(offsets) - 1),
-                    "keys": _pack_sorted(hashes & (1 << KEY_BITS) - 1, offsets),
+                    "keys": _pack_sorted(keys & (1 << KEY_BITS) - 1, offsets),
                     "counts": to_varints(counts, offsets),
                 }
             )
@@ -127,26 +132,24 @@ def _join_bucket(rows: pa.Table, table: pa.Table) -> pa.Table:
     return rows.select(["block", "bucket"]).append_column("totals", to_varints(totals, offsets))
 
 
-def _finish_block(stored: pa.Table, replies: pa.Table, keys: _Keys, finish: Callable) -> pa.Table:
-    block = _thawed(stored["payload"][0])
-    _, counts, index = keys.counted(block)
+def _finish_block(stored: pa.Table, replies: pa.Table, unpack: Callable, bits: int) -> pa.Table:
+    block = unpack(_thawed(stored["payload"][0]))
+    _, counts, index = _counted(block.hashes, bits)
     totals, _ = from_varints(replies.sort_by("bucket")["totals"])
-    return finish(block, np.maximum(counts, totals.view(np.int64))[index])
+    return block.finish(np.maximum(counts, totals.view(np.int64))[index])
 
 
 def map_with_counts(
     docs: DataFrame,
     pack: Callable[[pa.RecordBatch], tuple[Block, int]],
-    hashes: Callable[[Block], np.ndarray],
-    finish: Callable[[Block, np.ndarray], pa.Table],
+    unpack: Callable[[Block], Unpacked],
     schema: str,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Process a corpus block by block, knowing how often each key occurs in the whole of it.
 
     ``pack`` turns a batch of documents into the arrays of a block, and says about how many keys it
-    has. ``hashes`` gives a uniform 64-bit hash for each occurrence of a key in a block. ``finish``
-    gets the block and the corpus count for each of those occurrences, and returns ``schema`` rows.
+    has. ``unpack`` makes of those an :class:`Unpacked`, whose results must fit ``schema``.
     """
     blocks, figures = store_measured(
         docs.mapInArrow(
@@ -157,10 +160,11 @@ def map_with_counts(
         n_keys=F.sum("n_keys"),
     )
     buckets = max((figures["n_keys"] or 0) // KEYS_PER_BUCKET, shuffle_width(docs.sparkSession))
-    keys = _Keys(hashes, min(buckets.bit_length(), 64 - KEY_BITS))
+    bits = min(buckets.bit_length(), 64 - KEY_BITS)
 
     exploded = blocks.mapInArrow(
-        partial(_explode, keys=keys), "bucket int, block bigint, keys binary, counts binary"
+        partial(_explode, unpack=unpack, bucket_bits=bits),
+        "bucket int, block bigint, keys binary, counts binary",
     ).groupBy("bucket")
     count_table = exploded.applyInArrow(_count_bucket, "bucket int, keys binary, totals binary")
     replies = exploded.cogroup(count_table.groupBy("bucket")).applyInArrow(
@@ -169,5 +173,5 @@ def map_with_counts(
     return (
         blocks.groupBy("block")
         .cogroup(store(replies).groupBy("block"))
-        .applyInArrow(lambda stored, totals: _finish_block(stored, totals, keys, finish), schema)
+        .applyInArrow(lambda stored, totals: _finish_block(stored, totals, unpack, bits), schema)
     )
