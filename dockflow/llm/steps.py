@@ -12,7 +12,12 @@ from dockflow.storage.scratch import materialize, measured
 BROADCAST_SETTING = "spark.dockflow.broadcastBytes"
 BROADCAST_BYTES = 32 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# What holds while a step is written, unless the session says otherwise.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes of text at a time, so larger batches would only fill memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 # Parquet would otherwise buffer a hundred rows before it first looks at their size.
 _SMALL_ROW_GROUPS = {
     "parquet.block.size": 8 << 20,
@@ -24,14 +29,15 @@ _SMALL_ROW_GROUPS = {
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    unset = [key for key in _STEP_SETTINGS if spark.conf.get(key, None) is None]
     try:
+        for key in unset:
+            spark.conf.set(key, _STEP_SETTINGS[key])
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def store_measured(
@@ -43,7 +49,7 @@ def store_measured(
     at once instead of at some later garbage collection. Rows of megabytes are ``wide``.
     """
     rows, observation = measured(rows, **figures)
-    with _releasing_shuffles(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         return materialize(rows, _SMALL_ROW_GROUPS if wide else None), observation.get
 
 

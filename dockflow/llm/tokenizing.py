@@ -4,6 +4,7 @@ import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from dockflow.llm.arrays import binaries, offsets_of, ranges, raw_bytes
@@ -83,6 +84,17 @@ class BatchEncoder:
         self._offsets = np.append(self._offsets, ends[1:] + len(self._ids))
         self._ids = np.append(self._ids, ids)
 
+    def _numbers(self, pieces: pa.Array) -> np.ndarray:
+        """The places of distinct pieces among the known ones, once the new ones are learned."""
+        # Searching this way round needs a hash table of one batch's pieces, not of all known ones.
+        numbers = np.full(len(pieces) + 1, -1)
+        numbers[pc.index_in(self._known, pieces).fill_null(-1)] = np.arange(len(self._known))
+        new = np.flatnonzero(numbers[:-1] < 0)
+        numbers[new] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, pieces.take(new)])
+        self._learn(self._known[len(self._known) - len(new) :])
+        return numbers[:-1]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets that divide them."""
         if len(self._known) > MAX_KNOWN_PIECES or self._known.nbytes > 32 * MAX_KNOWN_PIECES:
@@ -90,10 +102,9 @@ class BatchEncoder:
         data, offsets = raw_bytes(texts)
         is_cut = self._is_cut(data)
         is_cut[offsets] = True
-        cuts, n_known = np.flatnonzero(is_cut), len(self._known)
-        encoded = pa.concat_arrays([self._known, binaries(data, cuts)]).dictionary_encode()
-        self._known, pieces = encoded.dictionary, encoded.indices.to_numpy()[n_known:]
-        self._learn(self._known[n_known:])
+        cuts = np.flatnonzero(is_cut)
+        encoded = binaries(data, cuts).dictionary_encode()
+        pieces = self._numbers(encoded.dictionary)[encoded.indices]
         starts = self._offsets[pieces]
         lengths = self._offsets[pieces + 1] - starts
         first_pieces = np.searchsorted(cuts, offsets)
