@@ -29,11 +29,11 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path, reported):
 
     shards = corpus_pipeline.run(spark, str(tmp_path))
 
-    # The 18 blocks of the hot source are damped to 12, beside 2 of each other source.
-    assert [figures["rows"] for figures in reported("corpus stage")] == [180, 177, 176, 128, 128]
+    # The hot source gets three slots in four, so 15 of its 18 blocks before another one runs out.
+    assert [figures["rows"] for figures in reported("corpus stage")] == [180, 177, 176, 152, 152]
     assert shards.columns == [c for c in docs.columns if c not in SHARD_COLUMNS] + SHARD_COLUMNS
     assert bag(shards, "doc_id", "text", "lang", "source") <= bag(clean)
-    assert bag(shards, "source") == Counter({("a",): 16, (None,): 16, ("hot",): 96})
+    assert bag(shards, "source") == Counter({("a",): 16, (None,): 16, ("hot",): 120})
     assert len(bag(shards, "shard")) == 40
 
 
