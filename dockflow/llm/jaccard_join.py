@@ -33,7 +33,7 @@ from dockflow.llm.arrays import (
 from dockflow.llm.copies import DIGEST, with_copies
 from dockflow.llm.documents import KEY, LAST_ID, id_order, keyed
 from dockflow.llm.steps import store, store_for_join
-from dockflow.llm.words import split_words
+from dockflow.llm.words import lower_cased, split_words
 from dockflow.operators.components import connected_components
 from dockflow.operators.joins import lookup
 
@@ -72,7 +72,7 @@ def choose_banding(threshold: float, recall: float, hashes: int = MAX_HASHES) ->
 
 def _shingles(texts: pa.Array | pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of texts and their offsets; a shorter text is one n-gram, padded."""
-    words = split_words(pc.utf8_lower(texts))
+    words = split_words(lower_cased(texts))
     places = offsets_of(np.maximum(words.counts, size))
     padded = np.zeros(places[-1], np.uint64)
     padded[ranges(places[:-1], words.counts)] = words.hashes()

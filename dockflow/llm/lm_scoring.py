@@ -10,7 +10,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ from dockflow.llm.arrays import (
 from dockflow.llm.documents import keyed
 from dockflow.llm.steps import store_measured
 from dockflow.llm.tallies import BLOCK_BYTES, KEY_BITS, Block, map_with_counts
-from dockflow.llm.words import WHITE_SPACE, split_words
+from dockflow.llm.words import WHITE_SPACE, lower_cased, split_words
 
 ORDER = 3
 BACKOFF = 0.4
@@ -37,7 +36,7 @@ SEPARATORS = WHITE_SPACE + b".,;:"
 
 def _pack(batch: pa.RecordBatch, order: int) -> tuple[Block, int]:
     """Store the words as ranks in the block's own vocabulary, which takes two bytes for each."""
-    words = split_words(pc.utf8_lower(batch["text"]), SEPARATORS)
+    words = split_words(lower_cased(batch["text"]), SEPARATORS)
     vocabulary, index = distinct(words.hashes())
     by_frequency = np.argsort(-np.bincount(index), kind="stable")
     block = {

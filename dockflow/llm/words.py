@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from dockflow.llm.arrays import eight_bytes, offsets_of, ranges, raw_bytes, scrambled, window_hashes
 
@@ -51,6 +52,15 @@ def byte_flags(data: np.ndarray, members: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), bool)
 
 
+def lower_cased(texts: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    """Texts in lower case; bytes that are not UTF-8 become the replacement character."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        texts = pa.array(text.decode(errors="replace") for text in texts.cast("binary").to_pylist())
+    return pc.utf8_lower(texts)
+
+
 def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPACE) -> Words:
     """The maximal runs of bytes other than ``separators`` in non-null texts."""
     data, offsets = raw_bytes(texts)

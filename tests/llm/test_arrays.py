@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dockflow.llm.arrays import bounded_batches, from_varints, offsets_of, sort_order, to_varints
-from dockflow.llm.words import split_words
+from dockflow.llm.words import lower_cased, split_words
 
 examples = settings(deadline=None, database=None)
 unsigned = st.integers(0, 2**64 - 1) | st.integers(2**63, 2**63 + 40) | st.integers(0, 300)
@@ -39,6 +39,12 @@ def test_words_are_equal_exactly_if_their_hashes_are(texts):
     assert len(pairs) == len({word for word, _ in pairs}) == len({code for _, code in pairs})
 
 
+def test_broken_characters_do_not_stop_lower_casing():
+    # The second text is corrupted on purpose.
+    texts = pa.array(["É".encode(), b"A\xc3"]).view(pa.string())
+    assert lower_cased(texts).to_pylist() == ["é", "a\N{REPLACEMENT CHARACTER}"]
+
+
 def test_batches_are_bounded_and_lose_no_row():
     texts = ["x" * size for size in (0, 500, 10, 10, 5000, 0, 0, 900, 900)] + [""] * 50
     source = [pa.record_batch({"text": texts[at : at + 4]}) for at in range(0, len(texts), 4)]

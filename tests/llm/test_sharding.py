@@ -3,8 +3,10 @@
 import zlib
 from collections import defaultdict
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from dockflow.llm.queries import document_shards
@@ -63,8 +65,10 @@ def test_odd_documents_are_written_whole(spark, target, without_broadcasts):
     assert {len(shard) for shard in by_shard(stored.collect()).values()} == {1}
 
 
-def test_supplied_corpus(spark, small_tables):
-    rows = document_shards(spark, small_tables).collect()
+def test_supplied_corpus(spark, small_tables, target):
+    rows = document_shards(spark, small_tables, target).collect()
+    slots = [pq.read_table(file)["slot"].to_pylist() for file in Path(target).rglob("*.parquet")]
+    assert slots and all(own == sorted(own) for own in slots)
     docs = stored_rows(small_tables, "documents", "doc_id", "text")
     expected = [(key, len(text.encode()) + 16, zlib.crc32(text.encode())) for key, text in docs]
     assert bag(row[:3] for row in rows) == bag(expected)

@@ -1,4 +1,4 @@
-"""What matters on a cluster: bounded broadcasts, freed shuffles, lost executors, absent packages."""
+"""What matters on a cluster: bounded broadcasts, freed shuffles, lost executors."""
 
 import subprocess
 import sys

@@ -68,6 +68,13 @@ def test_forgetting_pieces_changes_no_id(tokenizer, encoder, monkeypatch):
         assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(tokenizer, text)
 
 
+def test_broken_characters_are_encoded_as_replacements(tokenizer, encoder):
+    # The text is corrupted on purpose.
+    text = b"some new\xff and broken\xc3 pieces"
+    ids, _ = encoder.encode(pa.array([text]).view(pa.string()))
+    assert ids.tolist() == plain_ids(tokenizer, text.decode(errors="replace"))
+
+
 @pytest.mark.parametrize(
     ("name", "end_id", "bits"), [(TOKENIZER, 0, 16), ("word_bpe_49k.json", 70_000, 17)]
 )
