@@ -6,7 +6,7 @@ and a matrix product counts all extensions of the frequent sets of the previous
 leave the task.
 
 What is sent to the tasks is the previous level's result. Its size depends on the minimum support
-and on how large baskets are, but not on how many there are.
+and on how large baskets are, but not on how many there are, and is checked.
 """
 
 import math
@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from dockflow.operators.groups import union_all
@@ -26,6 +26,9 @@ from dockflow.storage.scratch import materialize
 
 # Frequent sets are extended this many at a time, which bounds a task's memory.
 STEMS_PER_BLOCK = 512
+# The most frequent items, and frequent sets of one size, that are sent to every task.
+MAX_ITEMS = 5_000
+MAX_STEMS = 1_000_000
 
 send_with_tasks(__name__)
 
@@ -54,6 +57,13 @@ def _count_extensions(
             )
 
 
+def _collected(frequent: DataFrame, limit: int, what: str) -> list[Row]:
+    found = frequent.take(limit + 1)
+    if len(found) > limit:
+        raise ValueError(f"More than {limit} {what} are frequent; raise the minimum support")
+    return found
+
+
 def frequent_itemsets(
     contents: DataFrame, min_support: float, min_baskets: int, max_size: int
 ) -> DataFrame:
@@ -65,7 +75,8 @@ def frequent_itemsets(
     contents = materialize(contents.toDF("basket", "item").dropna().distinct())
     total = contents.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
-    singles = sorted(contents.groupBy("item").count().filter(F.col("count") >= needed).collect())
+    singles = contents.groupBy("item").count().filter(F.col("count") >= needed)
+    singles = sorted(_collected(singles, MAX_ITEMS, "items"))
     items = [item for item, _ in singles]
     baskets = materialize(
         contents.filter(F.col("item").isin(items))
@@ -77,7 +88,9 @@ def frequent_itemsets(
 
     levels = []
     for size in range(1, max_size):
-        stems = [row.members for row in levels[-1].collect()] if levels else range(len(items))
+        stems = range(len(items))
+        if levels:
+            stems = [row.members for row in _collected(levels[-1], MAX_STEMS, "sets")]
         stems = np.array(stems, dtype=np.int32).reshape(-1, size)
         counts = baskets.mapInArrow(
             partial(_count_extensions, items=items, stems=stems),

@@ -10,13 +10,14 @@ The input is read more than once, starting when the operator is called. It must
 each time, and should be materialized first if it is expensive.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from dockflow.operators.groups import union_all
 from dockflow.operators.joins import lookup
 from dockflow.session import shuffle_width
 from dockflow.storage.scratch import materialize_measured
@@ -111,6 +112,7 @@ def with_running(
     maxima: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
     store: bool = False,
+    sorts: Callable[[Mapping[str, Column], Mapping[str, Column]], Column] | None = None,
 ) -> DataFrame:
     """Add aggregates over each row's group, or over the whole table if there are no ``keys``.
 
@@ -118,6 +120,10 @@ def with_running(
     for the first row. ``totals`` are sums over the whole group. Each maps a name to a value.
     Rows of a group that tie in ``order`` come in any sequence. With ``store`` the rows are
     materialized first, and groups are not sliced if all rows then prove few enough for one task.
+
+    A caller that needs only some ranks can spare most of the sorting. ``sorts`` gets by name the
+    aggregates at a slice's start and those of the slice itself, and says whether to sort it. All
+    rows of any other slice get the values at its start, without being shuffled.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     values = {**sums, **maxima, **totals}
@@ -155,14 +161,23 @@ def with_running(
     )
     # Without keys, a constant spares the user Spark's warning about this small window.
     group = keys or [F.isnull(_SLICE)]
+    starts = {name: over(name, F.col(name), group, [_SLICE]) for name in values}
+    is_skipped = ~sorts(starts, {name: F.col(name) for name in values}) if sorts else F.lit(False)
     carried = summaries.select(
         *keys,
         _SLICE,
-        *(over(name, F.col(name), group, [_SLICE]).alias(f"_carried_{name}") for name in values),
-    )
-    within_slice = sliced.withColumns(
-        {name: over(name, value, [*keys, _SLICE], order) for name, value in values.items()}
+        *(start.alias(f"_carried_{name}") for name, start in starts.items()),
+        is_skipped.alias("_is_skipped"),
     )
-    joined = lookup(within_slice, F.broadcast(carried), [*keys, _SLICE], match_nulls=True)
+
+    def with_carried(part: DataFrame) -> DataFrame:
+        return lookup(part, F.broadcast(carried), [*keys, _SLICE], match_nulls=True)
+
+    within = {name: over(name, value, [*keys, _SLICE], order) for name, value in values.items()}
+    if sorts:
+        marked, skipped = with_carried(sliced), F.col("_is_skipped").eqNullSafe(True)
+        joined = union_all([marked.filter(~skipped).withColumns(within), marked.filter(skipped)])
+    else:
+        joined = with_carried(sliced.withColumns(within))
     results = (completed(name, F.col(name), F.col(f"_carried_{name}")) for name in values)
     return joined.select(*rows.columns, *results).toDF(*rows.columns, *values)

@@ -1,12 +1,13 @@
 """Exact distribution statistics without gathering a group's values in one place."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.operators.ordered import with_running
-from dockflow.storage.scratch import materialize
 
 
 def _quantile(value: Column, fraction: float) -> Column:
@@ -32,21 +33,30 @@ def describe(
     ``keys`` there is always one row.
 
     Spark's ``percentile`` keeps all distinct values of a group in one task's memory. Here equal
-    values are counted first, and a sliced running count then gives each value its ranks.
+    values are counted first, and of a large group only the slices that hold a wanted rank are
+    sorted.
     """
     sums = sums or {}
-    frequencies = materialize(
+    frequencies = (
         rows.filter(F.col(column).isNotNull())
         .groupBy(*keys, column)
         .agg(F.count("*").alias("_times"), *(F.sum(v).alias(name) for name, v in sums.items()))
     )
     value, times = F.col(column).cast("double"), F.col("_times")
+
+    def holds_a_quantile(start: Mapping[str, Column], own: Mapping[str, Column]) -> Column:
+        first, last = start["_below"] - 1, start["_below"] + own["_below"]
+        ranks = (fraction * (start["_count"] - 1) for fraction in quantiles.values())
+        return reduce(or_, (rank.between(first, last) for rank in ranks), F.lit(False))
+
     ranked = with_running(
         frequencies,
         keys,
         [column],
         sums={"_below": times},
         totals={"_count": times, "_sum": value * times},
+        store=True,
+        sorts=holds_a_quantile,
     )
     deviation = value - F.col("_sum") / F.col("_count")
     variance = F.try_divide(F.sum(deviation * deviation * times), F.sum(times) - 1)

@@ -79,7 +79,9 @@ def test_slicing_copes_with_the_width_of_a_large_cluster(spark, skewed):
     assert ranked.filter("before != id").isEmpty()
 
 
-def test_statistics_equal_numpy(skewed):
+@pytest.mark.parametrize("few_rows", [0, 100_000])
+def test_statistics_equal_numpy(skewed, monkeypatch, few_rows):
+    monkeypatch.setattr("dockflow.operators.ordered.FEW_ROWS", few_rows)
     groups = skewed.dropna(subset="value").groupBy("key").agg(F.collect_list("value")).collect()
     values = dict(groups)
     found = describe(skewed, ["key"], "value", {"low": 0.25, "high": 0.9}).collect()
@@ -163,3 +165,9 @@ def test_itemsets_equal_enumeration(spark):
     assert {tuple(row["items"]): row.baskets for row in found} == expected
     for items, _, support, lift in found:
         assert lift == pytest.approx(support / math.prod(counts[(item,)] / 100 for item in items))
+
+
+def test_too_many_frequent_items_fail_clearly(spark, monkeypatch):
+    monkeypatch.setattr("dockflow.operators.itemsets.MAX_ITEMS", 2)
+    with pytest.raises(ValueError, match="raise the minimum support"):
+        frequent_itemsets(spark.range(3).selectExpr("0", "string(id)"), 0.5, 1, 2)
