@@ -7,7 +7,8 @@ from dockflow.functions import ColumnOrName
 
 # A JSON string, or what there is of one at the end of a cut-off text.
 _STRING = r'"(?:[^"\\]++|\\.)*+"?'
-_PLACE_DIGITS = 10
+# How a numbered key opens, as the replacement of a regular expression.
+_PLACE = r'"%010d\\u001f'
 
 
 def json_field(document: ColumnOrName, name: str) -> Column:
@@ -16,21 +17,20 @@ def json_field(document: ColumnOrName, name: str) -> Column:
 
 
 def with_numbered_keys(text: ColumnOrName) -> Column:
-    """JSON text with its place before every key, so that no object repeats one."""
+    """JSON text with its place and a control character before every key, so that none repeats."""
 
     def numbered(token: Column, place: Column) -> Column:
-        key = F.concat(F.lit('"'), F.lpad(place, _PLACE_DIGITS, "0"), F.substr(token, F.lit(2)))
-        return F.when(token.startswith('"') & token.endswith(":"), key).otherwise(token)
+        return F.regexp_replace(token, F.lit(r'(?s)\A"(?=.*:\z)'), F.format_string(_PLACE, place))
 
     tokens = F.regexp_extract_all(text, F.lit(rf'{_STRING}(?:\s*+:)?|[^"]++'), 0)
     return F.array_join(F.transform(tokens, numbered), "")
 
 
-def last_numbered_field(document: ColumnOrName, name: str) -> Column:
-    """:func:`json_field` after :func:`with_numbered_keys`; of repeated keys the last counts."""
+def last_json_field(document: ColumnOrName, name: str) -> Column:
+    """:func:`json_field`, also after :func:`with_numbered_keys`; the last repeat then counts."""
     fields = F.try_variant_get(document, "$", "map<string, variant>")
-    keys = F.filter(F.map_keys(fields), lambda key: F.substr(key, F.lit(_PLACE_DIGITS + 1)) == name)
-    return F.try_element_at(fields, F.array_max(keys))
+    keys = F.filter(F.map_keys(fields), lambda key: key.endswith(f"\x1f{name}"))
+    return F.coalesce(json_field(document, name), F.try_element_at(fields, F.array_max(keys)))
 
 
 def with_short_numbers(text: ColumnOrName) -> Column:

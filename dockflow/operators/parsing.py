@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.functions.variants import with_short_numbers
+from dockflow.functions.variants import with_numbered_keys, with_short_numbers
 
 
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -12,15 +12,19 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(record)))
 
 
-def with_json(rows: DataFrame, text: str, output: str) -> DataFrame:
+def with_json(
+    rows: DataFrame, text: str, output: str, number_repeated_keys: bool = False
+) -> DataFrame:
     """Add ``text`` as a variant; null unless it is exactly one JSON value without repeated keys.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    the first element of an array, and counts only if the second is the text's own checksum.
+    the first element of an array, and counts only if the second is the text's own checksum. The
+    parser also refuses repeated keys, but such a text can be tried again with its keys numbered.
     """
     checksum = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',"'), checksum, F.lit('"]'))
-    attempts = (F.try_parse_json(attempt) for attempt in (sealed, with_short_numbers(sealed)))
+    mended = with_short_numbers(with_numbered_keys(sealed) if number_repeated_keys else sealed)
+    attempts = map(F.try_parse_json, (sealed, mended))
     parsed = with_computed_once(rows, _sealed=F.coalesce(*attempts))
     is_whole = F.try_variant_get("_sealed", "$[1]", "string") == checksum
     value = F.when(is_whole, F.try_variant_get("_sealed", "$[0]", "variant"))

@@ -1,15 +1,13 @@
 """Master records. An id may have several; the one with the highest ``doc_id`` is current."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.arrays import or_empty, ordered_records
-from dockflow.functions.variants import json_field, last_numbered_field, with_numbered_keys
+from dockflow.functions.variants import last_json_field
 from dockflow.operators.groups import latest
 from dockflow.operators.joins import lookup
-from dockflow.operators.parsing import with_computed_once, with_json
+from dockflow.operators.parsing import with_json
 from dockflow.sources.tables import Source, read_table, read_tables
 from dockflow.storage.scratch import work_folder
 from dockflow.storage.tables import KeyedTable
@@ -47,23 +45,15 @@ def with_supplier_ids(products: DataFrame, id_type: str = "bigint") -> DataFrame
     """Replace the JSON text ``supp`` by the array ``supplier_ids``, in order and with repeats.
 
     An element counts if its own ``suppId`` is an integer, an explicit null or, for the ``id_type``
-    'string', a text. Anything that is not a JSON array gives an empty list. Spark's parser refuses
-    an object that repeats a key, so refused texts are tried again with their keys numbered.
+    'string', a text. Anything that is not a JSON array gives an empty list.
     """
     kinds = ["BIGINT", "VOID", id_type.upper()]
-
-    def fields(array: str, field: Callable[[Column, str], Column]) -> Column:
-        elements = F.try_variant_get(array, "$", "array<variant>")
-        return F.transform(elements, lambda element: field(element, "suppId"))
-
-    found = F.coalesce(fields("_plain", json_field), fields("_numbered", last_numbered_field))
-    usable = F.filter(found, lambda field: F.schema_of_variant(field).isin(kinds))
+    elements = F.try_variant_get("_supp", "$", "array<variant>")
+    fields = F.transform(elements, lambda element: last_json_field(element, "suppId"))
+    usable = F.filter(fields, lambda field: F.schema_of_variant(field).isin(kinds))
     ids = F.transform(usable, lambda field: field.cast(id_type))
-    parsed = with_json(products, "supp", "_plain")
-    refused = F.when(F.isnull("_plain"), with_numbered_keys("supp"))
-    parsed = with_json(with_computed_once(parsed, _refused=refused), "_refused", "_numbered")
-    others = [name for name in products.columns if name != "supp"]
-    return parsed.select(*others, or_empty(ids).alias("supplier_ids"))
+    parsed = with_json(products, "supp", "_supp", number_repeated_keys=True)
+    return parsed.withColumn("supplier_ids", or_empty(ids)).drop("supp", "_supp")
 
 
 def with_supplier_names(products: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.text import is_filled
-from dockflow.operators.fan_out import fan_out
+from dockflow.operators.fan_out import FanOut
 from dockflow.operators.groups import union_all
 from dockflow.operators.joins import lookup
 from dockflow.plans.invoices.receipts import load_keys
@@ -38,7 +38,7 @@ def delivery_load_links(spark: SparkSession, source: Source) -> DataFrame:
     received = load_keys(read_table(spark, source, "inv_received_load"))
     carried = materialize(delivery_keys(spark, source))
     sizes = union_all([carried, received]).groupBy("nf_key").agg(F.count(DELIVERY), F.count(LOAD))
-    shared = fan_out(carried, received, "nf_key", sizes)
+    shared = FanOut(sizes).join(carried, received)
     return shared.groupBy(DELIVERY, LOAD).agg(
         F.count("*").alias("shared_keys"), F.sort_array(F.collect_list("nf_key")).alias("nf_keys")
     )
