@@ -1,16 +1,14 @@
-"""Interleaving sources at target weights by Pfair scheduling (Baruah et al., 1996).
+"""Interleaving sources at target weights by Pfair scheduling.
 
-Block ``j`` of a source of weight ``w`` is released at slot ``floor(j / w)`` and due before slot
-``ceil((j + 1) / w)``. Serving the earliest deadline first meets every deadline, so in any prefix of
-the mix each source is less than one block from its share.
+Each block of a source has a release time and a deadline that follow from the source's weight.
+Serving the earliest deadline first meets every deadline, so in any prefix of the mix each source is
+less than one block from its share.
 
-The schedule repeats once every source has had its quota. Only that bounded period is worked out
-step by step; each document then finds its slot by arithmetic, however large the corpus is.
+The schedule repeats once every source has had its quota. :mod:`dockflow.llm.pfair` makes a table of
+that period, however long it is, and each document is joined to the slot of its block.
 """
 
-import heapq
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
@@ -19,37 +17,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.documents import KEY, key_columns, unpacked
+from dockflow.llm.pfair import pfair_schedule
+from dockflow.llm.steps import store_for_join
 from dockflow.operators.joins import lookup
 from dockflow.operators.ordered import with_running
 
 BLOCK_SIZE = 8
-# The longest period, and so the finest weight that can be told from none.
-MAX_PERIOD = 100_000
+# A period may have as many slots as the corpus has blocks, and always at least so many.
+MIN_RESOLUTION = 100_000
 MAX_SOURCES = 10_000
-MIX_COLUMNS = ["weight", "block", "release", "deadline", "slot", "position", "in_mix"]
+_TIMES = ["release", "deadline", "slot"]
+MIX_COLUMNS = ["weight", "block", *_TIMES, "position", "in_mix"]
 
 Weights = Mapping[str | None, float]
 
 
-def earliest_deadline_first(quotas: Sequence[int]) -> list[list[int]]:
-    """For each source, the slots of its blocks in a period; ties go to the earlier source."""
-    period, slots = sum(quotas), [[] for _ in quotas]
-    releases, ready = defaultdict(list, {0: list(range(len(quotas)))}), []
-    for slot in range(period):
-        for source in releases.pop(slot, []):
-            deadline = -(-(len(slots[source]) + 1) * period // quotas[source])
-            heapq.heappush(ready, (deadline, source))
-        _, source = heapq.heappop(ready)
-        slots[source].append(slot)
-        releases[max(len(slots[source]) * period // quotas[source], slot + 1)].append(source)
-    return slots
-
-
-def _quotas(weights: Sequence[float]) -> list[int]:
-    """Whole blocks per period: in the exact proportions if a period can hold them, else rounded."""
-    exact = [Fraction(weight).limit_denominator(10**12) for weight in weights]
+def _quotas(weights: Sequence[float], resolution: int) -> list[int]:
+    """Whole blocks per period: exact if ``resolution`` slots can hold the shares, else rounded."""
+    exact = [Fraction(weight).limit_denominator(10**12) or Fraction(weight) for weight in weights]
     total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
+    period = min(math.lcm(*((weight / total).denominator for weight in exact)), resolution)
     return [max(round(weight / total * period), 1) for weight in exact]
 
 
@@ -66,18 +53,12 @@ def _blocks_per_source(docs: DataFrame, block_size: int, size: Column | None) ->
 
 
 def tempered_weights(blocks: Mapping[str | None, int], exponent: float = 0.5) -> dict:
-    """Weights that use sources up to the mean size whole, and damp the excess of larger ones.
-
-    They are rounded down to whole blocks per period, so that no source runs out early. A source
-    with less than one block per period, under 0.001% of the mix, thereby gets no weight.
-    """
+    """Weights that use sources up to the mean size whole, and damp the excess of larger ones."""
     mean = sum(blocks.values()) / max(len(blocks), 1)
-    wanted = {
+    return {
         source: min(count, math.ceil(mean * (count / mean) ** exponent))
         for source, count in blocks.items()
     }
-    periods = math.ceil(sum(wanted.values()) / MAX_PERIOD)
-    return {source: count // periods for source, count in wanted.items()}
 
 
 def _scheduled(
@@ -89,33 +70,37 @@ def _scheduled(
     blocks = _blocks_per_source(docs, block_size, size)
     weights = tempered_weights(blocks) if weights is None else weights
     sources = [source for source in blocks if weights.get(source)]
-    quotas = dict(zip(sources, _quotas([weights[source] for source in sources])))
-    slots = dict(zip(sources, earliest_deadline_first(list(quotas.values()))))
-    period = sum(quotas.values())
+    resolution = max(sum(blocks.values()), MIN_RESOLUTION)
+    quotas = _quotas([weights[source] for source in sources], resolution)
+    spark, period = docs.sparkSession, sum(quotas)
+
+    columns = {
+        "source": pa.array(sources, pa.string()),
+        "number": pa.array(range(len(sources)), pa.int64()),
+        "quota": pa.array(quotas, pa.int64()),
+        "blocks": pa.array([blocks[source] for source in sources], pa.int64()),
+    }
+    shares = spark.createDataFrame(pa.table(columns))
+    turns = store_for_join(pfair_schedule(spark, quotas).withColumnRenamed("source", "number"))
 
-    def slot_of(source: str | None, block: int) -> int:
-        return block // quotas[source] * period + slots[source][block % quotas[source]]
+    def with_slots(rows: DataFrame) -> DataFrame:
+        passed = F.expr(f"(block div quota) * {period}")
+        placed = lookup(rows.withColumn("turn", F.expr("block % quota")), turns, ["number", "turn"])
+        return placed.withColumns({name: F.col(name) + passed for name in _TIMES})
 
-    length = min((slot_of(source, blocks[source]) for source in sources), default=0)
-    columns = [pa.array(sources, pa.string()), pa.array(slots.values(), pa.list_(pa.int64()))]
-    schedule = docs.sparkSession.createDataFrame(pa.table(columns, ["source", "slots"]))
-    shares = schedule.select("source", F.size("slots").alias("quota"))
-    turns = schedule.select("source", F.posexplode("slots").alias("turn", "own_slot"))
+    first_missing = with_slots(shares.withColumnRenamed("blocks", "block"))
+    length = first_missing.agg(F.min("slot")).first()[0] or 0
 
     rows = docs.select(
         F.col("source").cast("string"), *key_columns(), _amount(size), F.struct("*").alias("row")
     ).withColumn("draw", F.xxhash64(F.lit(seed), *KEY))
     rows = with_running(rows, ["source"], ["draw", *KEY], sums={"before": F.col("amount")})
-    rows = lookup(rows, F.broadcast(shares), "source", match_nulls=True).selectExpr(
-        "*", f"before div {block_size} AS block", "int(block % quota) AS turn"
-    )
-    return lookup(rows, F.broadcast(turns), ["source", "turn"], match_nulls=True).selectExpr(
+    rows = lookup(rows, F.broadcast(shares), "source", match_nulls=True)
+    return with_slots(rows.withColumn("block", F.expr(f"before div {block_size}"))).selectExpr(
         "row",
         f"quota / {period}D AS weight",
         "block",
-        f"block * {period} div quota AS release",
-        f"((block + 1) * {period} - 1) div quota + 1 AS deadline",
-        f"(block div quota) * {period} + own_slot AS slot",
+        *_TIMES,
         f"slot * {block_size} + before % {block_size} AS position",
         f"coalesce(slot < {length}, false) AS in_mix",
     )

@@ -1,5 +1,6 @@
 """The mix against the definition of a proportionally fair schedule."""
 
+import math
 from collections import Counter
 from fractions import Fraction
 
@@ -8,14 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dockflow.llm.mixing import (
-    MAX_PERIOD,
-    MIX_COLUMNS,
-    earliest_deadline_first,
-    keep_mix,
-    mix_sources,
-    tempered_weights,
-)
+from dockflow.llm.mixing import MIX_COLUMNS, keep_mix, mix_sources, tempered_weights
+from dockflow.llm.pfair import SUMMARY_VALUES, Frames, pfair_schedule
 from dockflow.llm.queries import source_mix
 from tests.llm.corpus import bag, frame, odd_documents
 
@@ -39,12 +34,48 @@ def sourced(spark, sizes):
     return frame(spark, [(n, *row[1:]) for n, row in enumerate(rows)], "source string")
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(1, 40), max_size=12))
-def test_every_period_is_fair(quotas):
-    slots = earliest_deadline_first(quotas)
-    owners = {slot: source for source, own in enumerate(slots) for slot in own}
-    assert_fair([owners[slot] for slot in range(sum(quotas))], dict(enumerate(quotas)))
+def served_one_by_one(quotas):
+    """The source of each slot, by looking at every source's next block in every slot."""
+    period, served, order = sum(quotas), [0] * len(quotas), []
+    for slot in range(period):
+        _, source = min(
+            (math.ceil(Fraction((served[key] + 1) * period, quota)), key)
+            for key, quota in enumerate(quotas)
+            if served[key] * period // quota <= slot
+        )
+        served[source] += 1
+        order.append(source)
+    return order
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.integers(1, 3) | st.integers(1, 40), max_size=12), st.integers(1, 60))
+def test_every_period_is_fair_however_it_is_cut(quotas, frame_slots):
+    frames = Frames(quotas, frame_slots)
+    waiting = frames.waiting(map(frames.summary, frames.starts))
+    order = [row[1] for frame in zip(frames.starts, waiting) for row in frames.serve(*frame)]
+    assert order == served_one_by_one(quotas)
+    assert_fair(order, dict(enumerate(quotas)))
+
+
+def test_parallel_frames_give_the_sequential_schedule(spark):
+    quotas = [4001, 1, 2, 997, 3, 1, 450, 450, 17]
+    rows = pfair_schedule(spark, quotas, frame_slots=100).orderBy("slot").collect()
+    assert [(row.slot, row.source) for row in rows] == list(enumerate(served_one_by_one(quotas)))
+
+
+def test_summaries_stay_bounded_for_any_corpus():
+    assert len(Frames([10**9] * 1024).starts) * 1024 <= SUMMARY_VALUES
+
+
+def test_a_long_mix_keeps_its_rarest_sources_whole(spark):
+    source = "CASE WHEN id = 0 THEN 'one' WHEN id < 4 THEN 'three' ELSE string(id % 2) END"
+    docs = spark.range(300_000).selectExpr("id AS doc_id", "'' AS text", f"{source} AS source")
+    taken = dict(keep_mix(docs, block_size=1).groupBy("source").count().collect())
+    assert (taken["one"], taken["three"]) == (1, 3) and abs(taken["0"] - taken["1"]) <= 1
+    # The mix has a whole period, and ends before a fourth block of "three" is due in the next.
+    quota = math.sqrt(75_000 * 149_998)
+    assert quota <= taken["0"] <= quota * 4 / 3
 
 
 def test_given_weights_hold_over_many_periods_until_a_source_runs_out(spark):
@@ -74,11 +105,11 @@ def test_default_weights_damp_only_oversized_sources():
         "hot": 200,
         **{"a": 50, "b": 30, "c": 19, "d": 1},
     }
-    large = tempered_weights({"hot": 10**12, "a": 10**11, "b": 10**10})
-    assert sum(large.values()) <= MAX_PERIOD and large["a"] / large["b"] == pytest.approx(10, 0.01)
+    small = {"a": 10**11, "b": 10**10, "c": 1}
+    assert tempered_weights({"hot": 10**12, **small}).items() > small.items()
 
 
-def test_odd_documents_keep_their_columns(spark):
+def test_odd_documents_keep_their_columns(spark, without_broadcasts):
     rows = [(*doc, [None, "a", ""][len(doc[1] or "") % 3]) for doc in odd_documents()]
     docs = frame(spark, rows, "source string")
     mixed = mix_sources(docs, block_size=2)
