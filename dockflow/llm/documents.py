@@ -51,9 +51,19 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return with_findings(rows, rejected.select(*KEY).distinct(), "left_anti").select("row.*")
 
 
-def unpacked(rows: DataFrame, added: Sequence[str]) -> DataFrame:
-    """The columns that were set aside in the struct ``row``, replaced or followed by ``added``."""
-    return rows.withColumn("row", F.col("row").dropFields(*added)).select("row.*", *added)
+def set_aside(docs: DataFrame, *working: Column) -> DataFrame:
+    """The ``working`` columns, after those of ``docs`` under numbers, so that no names clash.
+
+    A struct would do too, but Spark would shuffle its texts even for a caller that wants only ids.
+    """
+    rows, n_own = docs.select("*", *working), len(docs.columns)
+    return rows.toDF(*(f"_{at}" for at in range(n_own)), *rows.columns[n_own:])
+
+
+def restored(rows: DataFrame, names: Sequence[str], added: Sequence[str] = ()) -> DataFrame:
+    """The columns that were set aside, under their ``names``, replaced or followed by ``added``."""
+    kept = ((at, name) for at, name in enumerate(names) if name.lower() not in added)
+    return rows.select(*(F.col(f"_{at}").alias(name) for at, name in kept), *added)
 
 
 def merged_spans(ranges: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.llm.documents import KEY, key_columns, unpacked
+from dockflow.llm.documents import KEY, key_columns, restored, set_aside
 from dockflow.llm.pfair import pfair_schedule
 from dockflow.llm.steps import store_for_join
 from dockflow.operators.joins import lookup
@@ -64,7 +64,7 @@ def tempered_weights(blocks: Mapping[str | None, int], exponent: float = 0.5) ->
 def _scheduled(
     docs: DataFrame, weights: Weights | None, block_size: int, size: Column | None, seed: int
 ) -> DataFrame:
-    """Each document as a struct ``row``, beside :data:`MIX_COLUMNS`."""
+    """Each document with its own columns set aside, and with :data:`MIX_COLUMNS`."""
     if block_size < 1 or not all(0 <= weight < math.inf for weight in (weights or {}).values()):
         raise ValueError("block_size must be positive, and weights finite and not negative")
     blocks = _blocks_per_source(docs, block_size, size)
@@ -91,16 +91,13 @@ def _scheduled(
     first_missing = with_slots(shares.withColumnRenamed("blocks", "block"))
     length = first_missing.agg(F.min("slot")).first()[0] or 0
 
-    rows = docs.select(
-        F.col("source").cast("string"), *key_columns(), _amount(size), F.struct("*").alias("row")
-    ).withColumn("draw", F.xxhash64(F.lit(seed), *KEY))
+    rows = set_aside(docs, F.col("source").cast("string"), *key_columns(), _amount(size))
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), *KEY))
     rows = with_running(rows, ["source"], ["draw", *KEY], sums={"before": F.col("amount")})
     rows = lookup(rows, F.broadcast(shares), "source", match_nulls=True)
     return with_slots(rows.withColumn("block", F.expr(f"before div {block_size}"))).selectExpr(
-        "row",
+        "*",
         f"quota / {period}D AS weight",
-        "block",
-        *_TIMES,
         f"slot * {block_size} + before % {block_size} AS position",
         f"coalesce(slot < {length}, false) AS in_mix",
     )
@@ -128,7 +125,7 @@ def mix_sources(
     mix, and weights of absent sources are ignored. Null ids and texts, and repeated rows, each take
     a place. Input columns with the names of the added ones are replaced; all others are kept.
     """
-    return unpacked(_scheduled(docs, weights, block_size, size, seed), MIX_COLUMNS)
+    return restored(_scheduled(docs, weights, block_size, size, seed), docs.columns, MIX_COLUMNS)
 
 
 def keep_mix(
@@ -139,4 +136,5 @@ def keep_mix(
     seed: int = 0,
 ) -> DataFrame:
     """The whole rows of ``docs`` that :func:`mix_sources` puts in the mix."""
-    return _scheduled(docs, weights, block_size, size, seed).filter("in_mix").select("row.*")
+    scheduled = _scheduled(docs, weights, block_size, size, seed)
+    return restored(scheduled.filter("in_mix"), docs.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from dockflow.llm.documents import key_columns, text_or_empty, unpacked
+from dockflow.llm.documents import key_columns, restored, set_aside, text_or_empty
 from dockflow.llm.steps import store, store_for_join
 from dockflow.operators.joins import lookup
 from dockflow.operators.ordered import with_running
@@ -102,8 +102,9 @@ def hilbert_shards(
         raise ValueError("need a shard, and dimensions of 1 to 12 bits each and at most 63 in all")
     names = [f"dimension_{number}" for number in range(len(dimensions))]
     weight = F.greatest(F.lit(1), F.lit(1) if weight is None else weight).cast("bigint")
-    rows = docs.select(*dimensions, *key_columns(), weight, F.struct("*"))
-    rows = rows.toDF(*names, "doc_id", "text_hash", "weight", "row")
+    values = (F.col(value) if isinstance(value, str) else value for value in dimensions)
+    named = (value.alias(name) for value, name in zip(values, names))
+    rows = set_aside(docs, *named, *key_columns(), weight.alias("weight"))
 
     @F.arrow_udf("bigint")
     def curve(*cells: pa.Array) -> pa.Array:
@@ -120,7 +121,7 @@ def hilbert_shards(
     placed = ranked.withColumn("shard", shard)
     firsts = store_for_join(placed.groupBy("shard").agg(F.min("rank").alias("first")))
     slotted = lookup(placed, firsts, "shard").withColumn("slot", F.col("rank") - F.col("first"))
-    return unpacked(slotted, SHARD_COLUMNS)
+    return restored(slotted, docs.columns, SHARD_COLUMNS)
 
 
 def write_shards(sharded: DataFrame, target: str) -> DataFrame:

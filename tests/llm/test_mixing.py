@@ -118,6 +118,14 @@ def test_odd_documents_keep_their_columns(spark, without_broadcasts):
     assert len(bag(mixed, "position")) == len(rows)
 
 
+def test_texts_are_not_shuffled_for_a_caller_that_wants_only_places(spark, small_tables):
+    plan = source_mix(spark, small_tables)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Window":
+        plan = plan.children().head()
+    # The only strings left are the source as a key and as a column of the result.
+    assert plan.schema().catalogString().count("string") <= 2
+
+
 def test_supplied_corpus(spark, medium_tables):
     rows = source_mix(spark, medium_tables).collect()
     assert len({row.doc_id for row in rows}) == len(rows) == 1000
