@@ -101,6 +101,8 @@ class BatchEncoder:
             self._forget()
         data, offsets = raw_bytes(texts)
         is_cut = self._is_cut(data)
+        # What follows a text's last byte belongs to another text, and so is no reason to cut.
+        is_cut[offsets[1:] - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         encoded = binaries(data, cuts).dictionary_encode()

@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -56,6 +56,7 @@ def test_ids_take_exactly_their_bits(bits, count):
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD)).map("".join), max_size=5))
+@example(texts=["", "\n\n", "a", "b\n\n", "", "c"])
 def test_cutting_texts_into_pieces_changes_no_id(tokenizer, encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
