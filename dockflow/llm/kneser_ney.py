@@ -46,6 +46,8 @@ TERMS_PER_SHARD = 1 << 22
 _START = b"\xff"
 _UNIFORM = 1 / 256
 _COUNTS_PER_TASK = 1 << 21
+# A text is also scored in equal parts, an odd number of them so that one is the median.
+_PARTS = [f"part_{number}" for number in range(9)]
 
 
 def _ngrams_by_model(batch: pa.RecordBatch, order: int) -> Iterator[tuple]:
@@ -199,32 +201,45 @@ def _summed_terms(shard: tuple, model: int, size: int, ngrams: np.ndarray) -> np
     return sums[index]
 
 
+def _means(terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text its mean term and then that of each part; an empty part takes the text's."""
+    sizes, count = np.diff(offsets).astype(np.int64)[:, None], len(_PARTS)
+    bounds = np.append(offsets[:-1, None] + sizes * np.arange(count) // count, offsets[-1])
+    sums = run_sums(terms, bounds, np.float64).reshape(-1, count)
+    whole, lengths = sums.sum(axis=1, keepdims=True) / sizes, np.diff(bounds).reshape(-1, count)
+    return np.hstack([whole, np.where(lengths, sums / np.maximum(lengths, 1), whole)])
+
+
 def _score(batches: Iterator[pa.RecordBatch], shard: Broadcast, order: int) -> Iterator:
     for batch in bounded_batches(batches):
-        sums = np.zeros(len(batch))
+        means = np.zeros((1 + len(_PARTS), len(batch)))
         for model, rows, ngrams, offsets in _ngrams_by_model(batch, order):
             terms = _summed_terms(shard.value, model, order, ngrams)
-            sums[rows] = run_sums(terms, offsets, np.float64) / np.diff(offsets)
-        yield batch.drop_columns("text").append_column("per_byte", pa.array(sums))
+            means[:, rows] = _means(terms, offsets).T
+        keys = batch.drop_columns("text")
+        yield pa.record_batch([*keys.columns, *means], [*keys.schema.names, "per_byte", *_PARTS])
 
 
 def cross_entropies(texts: DataFrame, shards: DataFrame) -> DataFrame:
     """Per distinct key and ``model`` of non-empty texts: the ``cross_entropy`` in nats per byte.
 
-    A model that was never fitted takes all bytes as equally likely.
+    ``median_entropy`` is the median of that over the text's nine equal parts. A model that was
+    never fitted takes all bytes as equally likely.
     """
     texts = texts.filter("text != ''").select(*KEY, "model", "text")
-    parts = []
+    parts, means = [], ["per_byte", *_PARTS]
+    columns = ", ".join(f"{name} double" for name in means)
     for number, order in shards.select("shard", "order").collect():
         stored = shards.filter(F.col("shard") == number).first()
         arrays = np.frombuffer(stored.hashes, "<u8"), np.frombuffer(stored.terms, "<f4")
         shard = texts.sparkSession.sparkContext.broadcast(arrays)
         scores = texts.mapInArrow(
             partial(_score, shard=shard, order=order),
-            "doc_id bigint, text_hash bigint, model bigint, per_byte double",
+            f"doc_id bigint, text_hash bigint, model bigint, {columns}",
         )
         parts.append(store(scores.dropDuplicates([*KEY, "model"])))
         shard.destroy()
-    sums = union_all(parts or [texts.withColumn("per_byte", F.lit(0.0))])
-    cross_entropy = -math.log(_UNIFORM) - F.sum("per_byte")
-    return sums.groupBy(*KEY, "model").agg(cross_entropy.alias("cross_entropy"))
+    sums = union_all(parts or [texts.withColumns(dict.fromkeys(means, F.lit(0.0)))])
+    whole, *by_part = (-math.log(_UNIFORM) - F.sum(name) for name in means)
+    median = F.sort_array(F.array(*by_part))[len(by_part) // 2].alias("median_entropy")
+    return sums.groupBy(*KEY, "model").agg(whole.alias("cross_entropy"), median)

@@ -27,10 +27,13 @@ SYMBOLS = b"#*$%&|<>"
 PROSE_SYMBOLS_PER_WORD = 0.1
 
 # A band reaches this many interquartile ranges of log perplexity beyond the quartiles, and at least
-# these factors of perplexity below and above them.
+# this factor of perplexity, which spares prose where the quartiles all but coincide. Per byte, junk
+# made of known words is only about twice as perplexing as prose, so the factor must stay below that.
 BAND_RANGES = 3.0
-MIN_FACTOR_BELOW = 1.5
-MIN_FACTOR_ABOVE = 3.0
+MIN_FACTOR = 1.5
+# A foreign quotation lifts a text's perplexity as high as that of junk, but not that of most of its
+# parts. A text whose median part is not above the band may exceed the band by this factor.
+QUOTATION_FACTOR = 2.0
 
 # The bytes that start a character other than white space.
 _WORD_CHARACTERS = bytes(set(range(256)) - set(range(0x80, 0xC0)) - set(WHITE_SPACE))
@@ -83,15 +86,12 @@ def _bands(scored: DataFrame, ranges: float) -> DataFrame:
     """Per language, from all its prose. Rounding bounds the values that the quartiles must hold."""
     quartiles = F.percentile(F.round("cross_entropy", 3), [0.25, 0.75]).alias("quartiles")
     first, third = F.col("quartiles")[0], F.col("quartiles")[1]
-    below, above = (
-        F.greatest(ranges * (third - first), F.lit(math.log(factor)))
-        for factor in (MIN_FACTOR_BELOW, MIN_FACTOR_ABOVE)
-    )
+    margin = F.greatest(ranges * (third - first), F.lit(math.log(MIN_FACTOR)))
     return (
         scored.filter("is_prose")
         .groupBy("lang")
         .agg(quartiles)
-        .select("lang", F.exp(first - below).alias("low"), F.exp(third + above).alias("high"))
+        .select("lang", F.exp(first - margin).alias("low"), F.exp(third + margin).alias("high"))
     )
 
 
@@ -110,17 +110,19 @@ def _verdicts(docs: DataFrame, order: int, band_ranges: float) -> DataFrame:
     entropies = cross_entropies(texts, models)
     scored = store(lookup(measures, entropies, [*KEY, "model"], match_nulls=True))
     bands = store_for_join(_bands(scored, band_ranges))
-    perplexity = F.exp("cross_entropy")
+    perplexity, median, high = F.exp("cross_entropy"), F.exp("median_entropy"), F.col("high")
+    limit = F.when(median <= high, QUOTATION_FACTOR * high).otherwise(high)
     reason = (
         F.when(F.col("n_words") < MIN_WORDS, "too_short")
         .when(F.col("base_failed"), "repetitive")
         .when(perplexity < F.col("low"), "low_perplexity")
-        .when(perplexity > F.col("high"), "high_perplexity")
+        .when(perplexity > limit, "high_perplexity")
     )
     return (
         lookup(scored, bands, "lang", match_nulls=True)
         .withColumns({"perplexity": perplexity, "reason": reason, "kept": reason.isNull()})
-        .drop("model", "is_prose", "cross_entropy")
+        .withColumn("median_perplexity", median)
+        .drop("model", "is_prose", "cross_entropy", "median_entropy")
     )
 
 
@@ -133,7 +135,8 @@ def judge_quality(
     ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier one) and
     ``n_repeat_words`` (words in a run of eight that the text has twice). A text with under 20
     words, or over 30% repeat words, has ``base_failed``. Any other is kept if its ``perplexity``
-    per byte is from ``low`` to ``high``.
+    per byte is from ``low`` to ``high``. It may reach twice ``high`` if only a passage is odd, that
+    is, if the ``median_perplexity`` of the text's nine equal parts is at most ``high``.
 
     A null text is empty; it fails and has no perplexity. Null is a language of its own, and a
     language without prose has no band and rejects nothing by it. Ids are only passed on, repeated

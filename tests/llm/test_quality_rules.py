@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from statistics import fmean, median
 
 import pytest
 
@@ -73,6 +74,7 @@ def test_models_agree_with_the_recursion_in_any_number_of_shards(spark, order, t
     assert (shards.count() > 1) == (order == 5)
     found = cross_entropies(texts([(n, *row[1:]) for n, row in enumerate(scored)]), shards)
     entropies = {row.doc_id: row.cross_entropy for row in found.collect()}
+    medians = {row.doc_id: row.median_entropy for row in found.collect()}
     for number, (_, text, own) in enumerate(scored):
         grams = [gram for _, known, key in learned if key == own for gram in ngrams(known, order)]
         model, wanted = TextbookModel(Counter(grams)), ngrams(text, order)
@@ -81,6 +83,9 @@ def test_models_agree_with_the_recursion_in_any_number_of_shards(spark, order, t
         assert total == pytest.approx(1)
         expected = -sum(math.log(model.probability(gram)) for gram in wanted) / len(wanted)
         assert entropies[number] == pytest.approx(expected, abs=1e-5)
+        costs = [-math.log(model.probability(gram)) for gram in wanted]
+        parts = [costs[len(costs) * n // 9 : len(costs) * (n + 1) // 9] or costs for n in range(9)]
+        assert medians[number] == pytest.approx(median(map(fmean, parts)), abs=1e-5)
 
 
 def test_measures_of_odd_documents(spark, without_broadcasts):
@@ -120,6 +125,24 @@ def test_bands_are_by_language_and_spare_copies(spark):
     assert kept.columns == docs.columns and bag(kept, "doc_id", "text", "lang") == bag(good)
 
 
+def test_a_few_table_rows_in_prose_do_not_let_separated_words_pass(spark):
+    # Made up for the test: prose, some with a table row or a quotation, and junk like a long row.
+    def table_row(seed, n_words):
+        return prose(("row", seed), n_words).replace(" ", " | ")
+
+    quotation = "Why, the quick tawny fox jumped over the sleepy watchdog twice that day"
+    good = [(0, f"{prose(0, 80)} {quotation}", "aa")]
+    good += [(n, prose(n, 300), "aa") for n in range(1, 190)]
+    good += [(n, f"{prose(n, 300)}\n{table_row(n, 6)}", "aa") for n in range(190, 200)]
+    junk = [(n, table_row(n, 100), "aa") for n in range(200, 220)]
+    docs = frame(spark, good + junk, "lang string")
+    found = judge_quality(docs)
+    assert bag(found.filter("kept AND perplexity > high"), "doc_id") == bag([(0,)])
+    rejected = found.filter("NOT kept")
+    assert bag(rejected, "doc_id", "reason") == bag((n, "high_perplexity") for n, _, _ in junk)
+    assert bag(keep_good_documents(docs), "doc_id", "text", "lang") == bag(good)
+
+
 def test_supplied_corpus_keeps_prose_and_rejects_junk(spark, medium_tables):
     found = quality_verdicts(spark, medium_tables)
     docs = stored_rows(medium_tables, "documents", "doc_id", "text")
