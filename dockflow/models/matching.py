@@ -6,14 +6,16 @@ or if the description has a word of the product's family, and more so if both. E
 votes. It weighs less the commoner its word is, the more products it fits and the more loads it
 spans.
 
-Descriptions are never paired with all the products that a clue fits. Each clue nominates its most
-often scanned product, and the nominees that can still win are looked up in the other clues.
+The product with the most votes wins. Each clue nominates its most often scanned product, and the
+best nominee sets the votes to beat. A description is then paired with all the products of just
+those clues without which no product could do better. Ties go to a nominee, then to the lowest id.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.text import canonical_spelling
+from dockflow.operators.fan_out import FanOut
 from dockflow.operators.groups import union_all
 from dockflow.operators.joins import lookup, with_keys
 from dockflow.plans.catalogue.records import product_families
@@ -113,8 +115,55 @@ def _goods_clues(shipments: _Shipments, texts: DataFrame, rarities: DataFrame) -
     return _clues(worded).select("clue", "goods", votes.alias("votes"))
 
 
+def _best(contenders: DataFrame, ballots: DataFrame, fitting: DataFrame) -> DataFrame:
+    """Per ``goods`` the leading contender, once each has also had the ``ballots`` that it fits."""
+    contenders = contenders.select("goods", "possible", "prod_id", "votes")
+    ballots = ballots.select("goods", "clue", "votes")
+    asked = lookup(ballots, contenders.drop("votes"), "goods", "inner")
+    return (
+        union_all([contenders, with_keys(asked, fitting, ["clue", "prod_id"])])
+        .groupBy("goods", "possible", "prod_id")
+        .agg(F.sum("votes").alias("votes"))
+        .groupBy("goods", "possible")
+        .agg(
+            F.min_by("prod_id", F.struct(-F.col("votes"), "prod_id")).alias("prod_id"),
+            F.max("votes").alias("votes"),
+        )
+    )
+
+
+def _challengers(leaders: DataFrame, shared: DataFrame, fitting: DataFrame) -> DataFrame:
+    """Per ``goods`` the best product by its ``shared`` ballots, if that beats the leader.
+
+    The widest clues are set aside for as long as their votes, the ``rest``, do not exceed the
+    leader's. A better product must fit one of the others, so only their products are listed.
+    """
+    leads = leaders.select("goods", "possible", F.col("votes").alias("lead"))
+    by_width = shared.groupBy("goods", "products").agg(F.sum("votes").alias("votes"))
+    widest_first = Window.partitionBy("goods").orderBy(F.desc("products"))
+    undecided = (
+        lookup(by_width, leads, "goods", "inner")
+        .withColumn("rest", F.sum("votes").over(widest_first) - F.col("votes"))
+        .filter("votes + rest > lead")
+        .groupBy(*leads.columns)
+        .agg(F.max("products").alias("widest"), F.min("rest").alias("rest"))
+    )
+    ballots = materialize(lookup(shared.drop("prod_id"), undecided, "goods", "inner"))
+    listed = ballots.filter("products <= widest")
+    sizes = listed.groupBy("clue").agg(F.count("*"), F.max("products"))
+    contenders = (
+        FanOut(sizes)
+        .join(listed, fitting.select("clue", "prod_id"))
+        .groupBy(*leads.columns, "rest", "prod_id")
+        .agg(F.sum("votes").alias("votes"))
+        .filter("votes + rest > lead")
+    )
+    best = _best(contenders, ballots.filter("products > widest"), fitting)
+    return lookup(best, leads.drop("possible"), "goods").filter("votes > lead").drop("lead")
+
+
 def _winners(offered: DataFrame, fitting: DataFrame) -> DataFrame:
-    """Per ``goods`` the nominee with the most votes; a clue's products share its votes."""
+    """Per ``goods`` the product with the most votes; a clue's products share its votes."""
     leader = F.min_by("prod_id", F.struct(-F.col("appearances"), "prod_id")).alias("prod_id")
     nominees = fitting.groupBy("clue").agg(leader, F.count("*").alias("products"))
     share = F.ceil(_VOTE_UNITS * F.col("votes") / F.col("products"))
@@ -130,16 +179,14 @@ def _winners(offered: DataFrame, fitting: DataFrame) -> DataFrame:
         (F.sum("votes") + F.sum("open")).alias("possible"),
     )
     contenders = lookup(tallies, standings, "goods", "inner").filter("votes >= needed")
-    open_ballots = ballots.filter(~is_sole).select("goods", "clue", "votes")
-    asked = lookup(open_ballots, contenders.drop("votes"), "goods", "inner")
-    votes = F.col("votes")
+    shared = ballots.filter(~is_sole)
+    leaders = materialize(_best(contenders, shared, fitting))
+    votes = F.col("votes") / _VOTE_UNITS
     return (
-        union_all([contenders, with_keys(asked, fitting, ["clue", "prod_id"])])
-        .groupBy("goods", "possible", "prod_id")
-        .agg((F.sum(votes) / _VOTE_UNITS).alias("votes"))
+        union_all([leaders, _challengers(leaders, shared, fitting)])
         .groupBy("goods")
         .agg(
-            F.min_by("prod_id", F.struct(-votes, "prod_id")).alias("prod_id"),
+            F.max_by("prod_id", "votes").alias("prod_id"),
             F.max(votes).alias("votes"),
             F.max(votes / (F.col("possible") / _VOTE_UNITS + DOUBT)).alias("confidence"),
         )

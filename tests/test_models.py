@@ -21,7 +21,7 @@ from dockflow.models.load_types import (
     load_profile_clusters,
     saved_load_types,
 )
-from dockflow.models.matching import item_product_matching, product_quantity_reconciliation
+from dockflow.models.matching import DOUBT, item_product_matching, product_quantity_reconciliation
 from dockflow.models.queues import dock_waiting_forecast
 from dockflow.models.scan_times import (
     SCAN_FEATURES,
@@ -286,6 +286,32 @@ def test_clues_that_fit_several_products_or_span_several_loads_add_up(spark, tab
     assert rows_of(matches) == [(9, 1 / 2 + 1 / 2 + 1 / 4)] * 3
 
 
+@pytest.mark.parametrize(
+    ("loads", "winner", "votes"),
+    [
+        ([(1, 9), (2, 3, 4, 9)], 9, 1 / 2 + 1 / 4),
+        ([(4,), (1, 9), (2, 9), (3, 9)], 9, 3 / 2),
+        ([(1, 7, 8, 9), (2, 6, 8, 9)], 8, 1 / 2),
+        ([(0, 1), (0, 1), (2, 9)], 1, 1),
+    ],
+)
+def test_a_rare_product_wins_if_it_has_more_votes(spark, tables, loads, winner, votes):
+    # Loads without an invoice make these products the most often scanned.
+    unbilled = [(1, 2, 3, 4)] * 4
+    counted = [(load, product) for load, held in enumerate(loads + unbilled) for product in held]
+    billed = range(len(loads))
+    source = tables(
+        load_verification=[scan(n, load, n, product) for n, (load, product) in enumerate(counted)],
+        inv_received_load=[(n, n, f"K{n}", None) for n in billed],
+        nota_fiscal=[(n, f"K{n}") for n in billed],
+        nota_fiscal_item=[(n, n, "MEL", None, 1, None) for n in billed],
+    )
+    matches = item_product_matching(spark, source).select("prod_id", "votes", "confidence")
+    possible = sum(1 / len(held) for held in loads)
+    expected = pytest.approx((winner, votes, votes / (possible + DOUBT)))
+    assert rows_of(matches) == [expected] * len(loads)
+
+
 def test_product_quantities_under_a_placeholder_key_on_everything(spark):
     size = 100_000
     source = placeholder_source(spark, size)
