@@ -1,3 +1,3 @@
 """Warehouse receiving analytics on Spark: what was booked, what was counted, how long it took."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -23,8 +23,8 @@ from dockflow.sources.database import Database
 from dockflow.sources.documents import DocumentDump, DocumentStore
 from dockflow.sources.schemas import BOOKING_TABLES, COLLECTIONS
 from dockflow.sources.tables import Source
+from dockflow.storage.outputs import published_files, superseded_folders
 from dockflow.storage.tables import Table
-from dockflow.storage.versions import VersionedOutput
 from dockflow.streaming.runs import Landing
 
 PREVIEW_ROWS = 5
@@ -89,29 +89,31 @@ def build_parser() -> argparse.ArgumentParser:
     )
     for name, job in JOBS.items():
         _add_job(commands.add_parser(name, description=inspect.getdoc(job)), job)
-    locate = commands.add_parser("locate", description="Print the folders that hold an output.")
+    locate = commands.add_parser("locate", description="Print the files of an output.")
     locate.add_argument("target")
-    locate.add_argument("--superseded", action="store_true", help="those no longer in use instead")
+    locate.add_argument("--superseded", action="store_true", help="its unused folders instead")
     return parser
 
 
 def _source(arguments: argparse.Namespace) -> Source:
     if getattr(arguments, "landing", None):
         return Landing(arguments.landing, interval=arguments.interval)
-    tables = {}
+    # A name that is none of the known tables is sought in the folder, or else in the last input.
+    tables, others = {}, None
     if arguments.documents:
-        dump = DocumentDump(arguments.documents, renumber=arguments.renumber)
-        tables |= dict.fromkeys(COLLECTIONS, dump)
+        others = DocumentDump(arguments.documents, renumber=arguments.renumber)
+        tables |= dict.fromkeys(COLLECTIONS, others)
     if arguments.store:
         store = json.loads(arguments.store.read_text())
-        connector = DocumentStore if "format" in store else DocumentDump
-        tables |= dict.fromkeys(COLLECTIONS, connector(**store))
+        others = (DocumentStore if "format" in store else DocumentDump)(**store)
+        tables |= dict.fromkeys(COLLECTIONS, others)
     if arguments.database:
-        database = Database(**json.loads(arguments.database.read_text()))
-        tables |= dict.fromkeys([*BOOKING_TABLES, *DOCK_TABLES, ITEM_TABLE], database)
+        others = Database(**json.loads(arguments.database.read_text()))
+        tables |= dict.fromkeys([*BOOKING_TABLES, *DOCK_TABLES, ITEM_TABLE], others)
     if arguments.gaps:
         tables[STORED_GAPS] = arguments.gaps
-    return defaultdict(lambda: arguments.source, tables) if arguments.source else tables
+    others = arguments.source or others
+    return defaultdict(lambda: others, tables) if others else tables
 
 
 def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
@@ -130,8 +132,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = build_parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "locate":
-        output = VersionedOutput(spark or open_session(), arguments.target)
-        for path in output.superseded() if arguments.superseded else output.locations():
+        listed = superseded_folders if arguments.superseded else published_files
+        for path in listed(spark or open_session(), arguments.target):
             print(path)
         return
 

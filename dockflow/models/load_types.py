@@ -11,8 +11,8 @@ from dockflow.functions.times import seconds_between
 from dockflow.plans.scans.durations import timed_scans
 from dockflow.sources.schemas import LOAD
 from dockflow.sources.tables import Source, read_scans
+from dockflow.storage.outputs import Output
 from dockflow.storage.scratch import materialize, work_folder
-from dockflow.storage.versions import VersionedOutput
 
 MEASURES = ["scans", "products", "quantity", "unload_seconds"]
 
@@ -44,7 +44,7 @@ def assign_load_types(profiles: DataFrame, model: PipelineModel) -> DataFrame:
 
 def saved_load_types(spark: SparkSession, target: str) -> PipelineModel:
     """The scaling and centres last saved at ``target``."""
-    return PipelineModel.load(VersionedOutput(spark, target).locations()[0])
+    return PipelineModel.read().session(spark).load(str(target))
 
 
 def load_profile_clusters(
@@ -62,8 +62,8 @@ def load_profile_clusters(
         centres = SQLTransformer(statement="SELECT *, 0 AS cluster_id FROM __THIS__")
         training = profiles.agg(*(F.zeroifnull(F.avg(name)).alias(name) for name in MEASURES))
     model = Pipeline(stages=[scaler, centres]).fit(_with_point(training))
-    output = VersionedOutput(spark, target or work_folder(spark, "model"))
-    folder = output.new_folder()
-    model.save(output.locate(folder))
-    output.commit([folder])
+    output = Output(spark, target or work_folder(spark, "model"))
+    with output.staging() as staged:
+        model.save(staged.path)
+        output.commit(staged)
     return assign_load_types(profiles, model)

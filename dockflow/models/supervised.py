@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators.joins import lookup
+from dockflow.storage.files import Folder
+from dockflow.storage.outputs import Output, read_record
 from dockflow.storage.scratch import materialize
-from dockflow.storage.versions import VersionedOutput
 
 HOLD_OUT_EVERY = 5
 FOLDS = 4
@@ -107,21 +108,19 @@ class Predictor:
         and an empty history still gives a model.
         """
         spark = training.sparkSession
-        output = VersionedOutput(spark, target)
-        folder = output.new_folder()
-        path = output.locate(folder)
-        features.effects(training).write.partitionBy("category").parquet(f"{path}/effects")
-        effects = cls._read_effects(spark, path)
-
-        encoded = features.encode(training, effects, features.fold())
         neutral = spark.range(classes, numPartitions=1).select(
             F.col("id").alias("label"), *(F.lit(0.0).alias(name) for name in features.encoded)
         )
-        examples = materialize(encoded.select(*neutral.columns).unionByName(neutral))
         assembler = VectorAssembler(inputCols=features.encoded, outputCol="features")
-        fitted = estimator.fit(assembler.transform(examples))
-        PipelineModel([assembler, fitted]).save(f"{path}/stages")
-        output.commit([folder])
+        output = Output(spark, target)
+        with output.staging() as staged:
+            path = staged.path
+            features.effects(training).write.partitionBy("category").parquet(f"{path}/effects")
+            encoded = features.encode(training, cls._read_effects(spark, path), features.fold())
+            examples = materialize(encoded.select(*neutral.columns).unionByName(neutral))
+            fitted = estimator.fit(assembler.transform(examples))
+            PipelineModel([assembler, fitted]).save(f"{path}/stages")
+            output.commit(staged)
         # Unlike the fitted model, the saved one has no training summary, which cannot be sent to
         # the executors.
         return cls.load(spark, target, features)
@@ -129,12 +128,16 @@ class Predictor:
     @classmethod
     def load(cls, spark: SparkSession, target: str, features: Features) -> "Predictor":
         """The model last saved at ``target``."""
-        path = VersionedOutput(spark, target).locations()[0]
-        return cls(features, cls._read_effects(spark, path), PipelineModel.load(f"{path}/stages"))
+        if not read_record(spark, target):
+            raise FileNotFoundError(f"No model has been saved at {target}")
+        stages = PipelineModel.load(f"{target}/stages")
+        return cls(features, cls._read_effects(spark, target), stages)
 
     @staticmethod
     def _read_effects(spark: SparkSession, path: str) -> DataFrame:
         schema = "level bigint, effects array<double>, category string"
+        if not Folder(spark, path).holds("effects"):
+            return spark.createDataFrame([], schema).limit(0)
         return spark.read.schema(schema).parquet(f"{path}/effects")
 
     def apply(self, rows: DataFrame) -> DataFrame:

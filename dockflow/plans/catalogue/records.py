@@ -10,7 +10,7 @@ from dockflow.operators.joins import lookup
 from dockflow.operators.parsing import with_json
 from dockflow.sources.tables import Source, read_table, read_tables
 from dockflow.storage.scratch import work_folder
-from dockflow.storage.tables import KeyedTable
+from dockflow.storage.upserts import UpsertTable
 
 
 def current_records(records: DataFrame, key: str) -> DataFrame:
@@ -78,15 +78,9 @@ def with_supplier_names(products: DataFrame, suppliers: DataFrame) -> DataFrame:
     )
 
 
-def upsert_suppliers(directory: KeyedTable, records: DataFrame) -> None:
+def upsert_suppliers(directory: UpsertTable, records: DataFrame) -> None:
     """Apply supplier records in any order; an older record never replaces a newer one."""
-    offered = current_records(records.select("supp_id", "doc_id", "supp_leg_ent_name"), "supp_id")
-    if directory.exists:
-        stored = directory.read().select("supp_id", F.col("doc_id").alias("stored_doc_id"))
-        compared = lookup(offered, stored, "supp_id", match_nulls=True)
-        is_newer = F.col("stored_doc_id").isNull() | (F.col("doc_id") > F.col("stored_doc_id"))
-        offered = compared.filter(is_newer).drop("stored_doc_id")
-    directory.upsert(offered)
+    directory.upsert(records.select("supp_id", "doc_id", "supp_leg_ent_name"), newest_by="doc_id")
 
 
 def supplier_directory(
@@ -94,7 +88,7 @@ def supplier_directory(
 ) -> DataFrame:
     """Keep a stored directory of each supplier's current name, applying records in batches."""
     records = read_table(spark, source, "supplier_doc")
-    directory = KeyedTable(spark, target or work_folder(spark, "suppliers"), ["supp_id"])
+    directory = UpsertTable(spark, target or work_folder(spark, "suppliers"), ["supp_id"])
     batch_of_record = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
     for batch in range(batches):
         upsert_suppliers(directory, records.filter(batch_of_record == batch))

@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.operators.groups import latest
+from dockflow.operators.groups import latest, union_all
 from dockflow.operators.joins import lookup, with_keys, without_keys
 from dockflow.plans.ingest.export import accepted_scans, check_lines, rejected_lines
-from dockflow.plans.scans.durations import scan_gaps, with_gaps
+from dockflow.plans.scans.durations import scan_gaps
 from dockflow.reporting import report
 from dockflow.sources.schemas import LOAD, SCAN_COLUMNS, SCAN_VALUES
 from dockflow.sources.tables import Source, read_scans, read_table
-from dockflow.storage.scratch import cached, materialize, materialize_measured, work_folder
-from dockflow.storage.tables import DELETED, KeyedTable, Table
+from dockflow.storage.scratch import cached, materialize_measured, work_folder
+from dockflow.storage.tables import Table
+from dockflow.storage.upserts import UpsertTable
 
 TIME_COLUMNS = ["scan_id", "rec_load_id", "prod_id", "qtt_chek", "next_scan_id", "seconds"]
 
 
-def stored_scans(spark: SparkSession, source: Source, target: str) -> KeyedTable:
+def stored_scans(spark: SparkSession, source: Source, target: str) -> UpsertTable:
     """The table ``scans`` under ``target``, which starts as a copy of the source's scans."""
-    table = KeyedTable(spark, f"{target}/scans", ["scan_id"])
-    return table if table.exists else table.replace(read_scans(spark, source))
+    table = UpsertTable(spark, f"{target}/scans", ["scan_id"])
+    return table if table.stored.exists else table.replace(read_scans(spark, source))
 
 
 def scan_changes(scans: DataFrame, offered: DataFrame) -> DataFrame:
@@ -65,14 +66,15 @@ def touched_loads(changes: DataFrame) -> DataFrame:
     return changes.select(F.explode(F.array(LOAD, "former_load")).alias(LOAD)).dropna().distinct()
 
 
-def refresh_times(times: KeyedTable, scans: DataFrame, changes: DataFrame) -> None:
+def refresh_times(times: UpsertTable, scans: DataFrame, changes: DataFrame) -> None:
     """Recompute the unload times of the touched loads, as if ``changes`` were in ``scans``."""
-    kept = without_keys(with_keys(scans, touched_loads(changes), LOAD), changes, "scan_id")
-    changed = changes.select(*SCAN_COLUMNS)
-    recomputed = with_gaps(materialize(kept.unionByName(changed)))
-    # A scan loses its row by becoming the last of its load, or by leaving all loads.
-    rows = recomputed.unionByName(changed.filter(F.isnull(LOAD)), allowMissingColumns=True)
-    times.upsert(rows.select(*TIME_COLUMNS, F.isnull("next_scan_id").alias(DELETED)))
+    loads = touched_loads(changes)
+    kept = without_keys(with_keys(scans, loads, LOAD), changes, "scan_id")
+    reopened, figures = materialize_measured(kept.unionByName(changes.select(*SCAN_COLUMNS)))
+    report("scans of touched loads", **figures)
+    gaps = scan_gaps(reopened, size=figures["rows"]).select(*TIME_COLUMNS)
+    # Every touched load is named, so that one with no gaps left loses its stored rows too.
+    times.upsert(union_all([gaps, loads]), delete_when=F.isnull("scan_id"))
 
 
 def scan_upsert(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -98,8 +100,8 @@ def unload_times_incremental(
     """
     target = target or work_folder(spark, "unload-times")
     scans = stored_scans(spark, source, target)
-    times = KeyedTable(spark, f"{target}/unload_times", ["scan_id"])
-    if not times.exists:
+    times = UpsertTable(spark, f"{target}/unload_times", [LOAD])
+    if not times.stored.exists:
         times.replace(scan_gaps(scans.read()).select(*TIME_COLUMNS))
     changes = _pending_changes(spark, source, scans.read(), target)
     refresh_times(times, scans.read(), changes)

@@ -15,7 +15,7 @@ from dockflow.operators.ordered import with_next, with_running
 from dockflow.sources.schemas import LOAD, SCAN_VALUES
 from dockflow.sources.tables import Source, read_scans
 from dockflow.storage.scratch import work_folder
-from dockflow.storage.tables import Table
+from dockflow.storage.tables import Table, read_stored
 
 # The key under which a source may name the target of an earlier ``scan_gap_table`` job.
 STORED_GAPS = "scan_gaps"
@@ -82,7 +82,7 @@ def timed_gaps(scans: DataFrame) -> DataFrame:
 def read_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The source's :func:`timed_gaps`: its entry :data:`STORED_GAPS`, or else computed now."""
     if isinstance(source, Mapping) and STORED_GAPS in source:
-        return Table(spark, source[STORED_GAPS]).read()
+        return read_stored(spark, source[STORED_GAPS])
     return timed_gaps(read_scans(spark, source))
 
 

@@ -30,8 +30,8 @@ def open_session(name: str = "dockflow", settings: Mapping[str, str] | None = No
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole session runs in this one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def shuffle_width(spark: SparkSession) -> int:

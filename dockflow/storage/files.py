@@ -1,4 +1,4 @@
-"""Small metadata files on whichever Hadoop file system a path names."""
+"""Listing, moving and small metadata files on whichever Hadoop file system a path names."""
 
 import json
 import uuid
@@ -6,12 +6,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = _hadoop(spark, "fs.Path")
         self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str = ""):
@@ -28,6 +32,19 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at()))
 
+    def data_files(self, below: str = "") -> list[str]:
+        """The relative paths of the files at any depth that are neither empty nor hidden."""
+        found = []
+        for entry in self._fs.listStatus(self._at(below)) if self.holds(below) else []:
+            name = entry.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                found += self.data_files(f"{below}{name}/")
+            elif entry.getLen():
+                found.append(below + name)
+        return sorted(found)
+
     def holds(self, name: str) -> bool:
         """Whether an entry of that name exists."""
         return self._fs.exists(self._at(name))
@@ -38,6 +55,13 @@ class Folder:
         inner = other.getFileSystem(self._fs.getConf()).makeQualified(other).toString()
         return f"{inner}/".startswith(f"{self._fs.makeQualified(self._at()).toString()}/")
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file another relative path; fail rather than overwrite one that is there."""
+        destination = self._at(new_name)
+        self._fs.mkdirs(destination.getParent())
+        if self._fs.exists(destination) or not self._fs.rename(self._at(name), destination):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another job")
+
     def read_json(self, name: str) -> dict:
         """The content of a JSON file."""
         stream = self._fs.open(self._at(name))
@@ -46,16 +70,39 @@ class Folder:
         finally:
             stream.close()
 
-    def create_json(self, name: str, content: dict) -> None:
-        """Add a JSON file that appears whole or not at all; fail if the name is taken."""
-        draft = self._at(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+    def create(self, name: str, content: bytes) -> None:
+        """Add a file that appears whole or not at all; fail if the name is taken."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._at(draft), False)
         try:
-            stream.write(json.dumps(content, default=str, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        self.rename(draft, name)
+
+    def create_json(self, name: str, content: dict) -> None:
+        """:meth:`create` a JSON file."""
+        self.create(name, json.dumps(content, default=str, indent=1).encode())
+
+
+class OwnFiles(Folder):
+    """A caller's folder, of which only the files placed through this object can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self._placed: set[str] = set()
+
+    def place(self, written: str, name: str) -> None:
+        """Give its final name to a file that this run has written."""
+        self.rename(written, name)
+        self._placed.add(name)
+
+    def withdraw(self, name: str) -> bool:
+        """Remove a file if it was placed here through this object; tells whether it was."""
+        if name not in self._placed:
+            return False
+        self._placed.remove(name)
+        return self._fs.delete(self._at(name), False)
 
 
 class OwnFolder(Folder):
@@ -78,3 +125,15 @@ class TemporaryFolder(OwnFolder):
         super().__init__(spark, parent, prefix)
         self._fs.mkdirs(self._at())
         self._fs.deleteOnExit(self._at())
+
+
+def file_head(spark: SparkSession, path: str, count: int) -> tuple[bytes, int]:
+    """Up to ``count`` bytes from the start of a file, decompressed, and its stored size."""
+    settings, file = spark._jsc.hadoopConfiguration(), _hadoop(spark, "fs.Path")(path)
+    system = file.getFileSystem(settings)
+    codec = _hadoop(spark, "io.compress.CompressionCodecFactory")(settings).getCodec(file)
+    stream = codec.createInputStream(system.open(file)) if codec else system.open(file)
+    try:
+        return bytes(stream.readNBytes(count)), system.getFileStatus(file).getLen()
+    finally:
+        stream.close()

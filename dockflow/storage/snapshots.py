@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from dockflow.operators.groups import checksum
 from dockflow.reporting import report
 from dockflow.session import concurrently
+from dockflow.storage.outputs import Output
 from dockflow.storage.scratch import measured
-from dockflow.storage.versions import VersionedOutput
 
 
-def _verified_copy(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Copy rows, reading them only once, and compare each stored column with what was read."""
+def _verified_copy(rows: DataFrame, path: str) -> int:
+    """Copy and count rows, reading them once, and compare each stored column with what was read."""
     checksums = {name: checksum(name) for name in rows.columns}
     observed, sent = measured(rows, **checksums)
     observed.write.parquet(path)
@@ -21,22 +21,20 @@ def _verified_copy(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
     damaged = [name for name in rows.columns if stored[name] != sent.get[name]]
     if damaged:
         raise RuntimeError(f"The copy at {path} differs from its source in {', '.join(damaged)}")
-    return copy, sent.get["rows"]
+    return sent.get["rows"]
 
 
 def write_snapshot(
     spark: SparkSession, target: str, tables: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
     """Replace the snapshot at ``target`` by all of ``tables`` or none; returns them as stored."""
-    snapshot = VersionedOutput(spark, target)
-    folder = snapshot.new_folder()
-    paths = [f"{snapshot.locate(folder)}/{name}.parquet" for name in tables]
-    copies, sizes = zip(*concurrently(spark, _verified_copy, list(tables.values()), paths))
-    snapshot.commit([folder])
-    report("snapshot", location=snapshot.locate(folder), rows=dict(zip(tables, sizes)))
-    return dict(zip(tables, copies))
-
-
-def current_snapshot(spark: SparkSession, target: str) -> str:
-    """The folder of the latest snapshot at ``target``, usable as the source of any job."""
-    return VersionedOutput(spark, target).locations()[0]
+    snapshot = Output(spark, target)
+    with snapshot.staging() as staged:
+        paths = [f"{staged.path}/{name}.parquet" for name in tables]
+        sizes = concurrently(spark, _verified_copy, list(tables.values()), paths)
+        snapshot.commit(staged)
+    report("snapshot", location=snapshot.path, rows=dict(zip(tables, sizes)))
+    return {
+        name: spark.read.schema(rows.schema).parquet(f"{snapshot.path}/{name}.parquet")
+        for name, rows in tables.items()
+    }

@@ -1,208 +1,93 @@
-"""Parquet tables whose every change is one commit, so a stopped job leaves them whole."""
+"""Plain Parquet folders that any reader opens at their path, written so that a stop harms none."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockflow.operators.groups import clustered, latest, union_all
-from dockflow.operators.joins import lookup, with_keys, without_keys
-from dockflow.storage.scratch import materialize, measured
-from dockflow.storage.versions import VersionedOutput
+from dockflow.storage.outputs import Output, read_record
+from dockflow.storage.scratch import measured
 
-# The optional column by which an upsert marks keys for deletion.
-DELETED = "_deleted"
-COMPACT_AFTER = 32
-# A keyed table is rewritten whole once this share of its rows has changed.
-REWRITE_SHARE = 0.1
 
-_VERSION = "_version"
+def _scan(spark: SparkSession, path: str, record: dict, files: Sequence[str]) -> DataFrame:
+    if "schema" not in record:
+        raise FileNotFoundError(f"No table has been stored at {path}")
+    schema = StructType.fromJson(record["schema"])
+    if not files:
+        return spark.createDataFrame([], schema).limit(0)
+    reader = spark.read.schema(schema).option("basePath", path)
+    rows = reader.parquet(*(f"{path}/{name}" for name in files))
+    return rows.select(*(f"`{name.replace('`', '``')}`" for name in schema.names))
 
 
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A table that another job has stored, with its own column types even if it has no rows."""
+    record = read_record(spark, path)
+    return _scan(spark, str(path).rstrip("/"), record, record.get("files", []))
 
 
-class _ParquetOutput(VersionedOutput):
-    """Small writes each add a folder; after ``compact_after`` of them those folders are merged."""
-
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER) -> None:
-        super().__init__(spark, path)
-        self.compact_after = compact_after
-        # The number of rows in the latest write through this object.
-        self.rows_written = 0
-
-    @property
-    def _recent(self) -> int:
-        return self.record.get("recent", 0)
+class Table(Output):
+    """A table that is replaced whole or appended to."""
 
-    @property
-    def schema(self) -> StructType:
-        """The columns, which are known even if there are no rows."""
-        return StructType.fromJson(self.record["schema"])
+    # The number of rows in the latest write through this object.
+    rows_written = 0
+    # The column that divides the table into subfolders, if any.
+    column: str | None = None
 
     def declare(self, schema: StructType | str) -> Self:
         """Create the table empty, unless it exists."""
         if not self.exists:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self.commit([], schema=schema.jsonValue())
+            self.commit(schema=schema.jsonValue())
         return self
 
-    def _write(self, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = self.new_folder()
-        rows, observation = measured(rows)
-        rows.write.parquet(self.locate(folder), partitionBy=partition_by)
+    def _write(self, rows: DataFrame, notes: dict | None, keep: Collection[str] | None) -> Self:
+        """Store rows beside the files to ``keep``, or as a new table if that is None."""
+        if self.exists and keep is not None:
+            stored = StructType.fromJson(self.record["schema"]).simpleString()
+            if rows.schema.simpleString() != stored:
+                raise ValueError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
+        observed, observation = measured(rows)
+        with self.staging() as staged:
+            observed.write.parquet(staged.path, partitionBy=self.column)
+            self.commit(staged, notes, keep or (), schema=rows.schema.jsonValue())
         self.rows_written = observation.get["rows"]
-        return folder
-
-    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _check_columns(self, schema: StructType) -> None:
-        if self.exists and schema.simpleString() != self.schema.simpleString():
-            raise ValueError(
-                f"{self.path} holds {self.schema.simpleString()}, not {schema.simpleString()}"
-            )
-
-    def _add(self, rows: DataFrame, schema: StructType, notes: dict | None) -> None:
-        self._check_columns(schema)
-        folders = [*self.folders, self._write(rows)]
-        self.commit(folders, notes, schema=schema.jsonValue(), recent=self._recent + 1)
-
-    def _merge_recent(self, merged: DataFrame, recent: int) -> None:
-        self.commit([*self.folders[: -self._recent], self._write(merged)], recent=recent)
-
-
-class Table(_ParquetOutput):
-    """A table that is replaced whole or appended to."""
+        return self
 
     def replace(self, rows: DataFrame, notes: dict | None = None) -> Self:
         """Make ``rows`` the whole table."""
-        self.commit([self._write(rows)], notes, schema=rows.schema.jsonValue(), recent=0)
-        return self
+        return self._write(rows, notes, keep=None)
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> Self:
-        """Add rows; they and the ``notes`` become visible together."""
-        self._add(rows, rows.schema, notes)
-        if self._recent >= self.compact_after:
-            self._merge_recent(self._scan(self.locations()[-self._recent :], self.schema), recent=0)
-        return self
+        """Add rows; they and the ``notes`` are committed together."""
+        return self._write(rows, notes, self.files)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._scan(self.locations(), self.schema)
+        """The current rows, readable until the table is next replaced."""
+        return _scan(self.spark, self.path, self.record, self.files)
 
 
-class PartitionedTable(_ParquetOutput):
-    """A table divided by one non-null column, whose partitions can be replaced one by one."""
+class PartitionedTable(Table):
+    """A table with a subfolder per value of a non-null column, which can be replaced one by one."""
 
     def __init__(self, spark: SparkSession, path: str, column: str) -> None:
         super().__init__(spark, path)
         self.column = column
 
-    def replace(self, rows: DataFrame, notes: dict | None = None) -> Self:
-        """Make ``rows`` the whole table."""
-        folder = self._write(rows, self.column)
-        self.commit([folder], notes, schema=rows.schema.jsonValue(), rebuilt={})
-        return self
+    def _files_of(self, values: Sequence) -> list[str]:
+        folders = {f"{self.column}={value}" for value in values}
+        return [name for name in self.files if unquote(name.split("/")[0]) in folders]
 
-    def replace_partitions(self, rows: DataFrame, values: Sequence) -> Self:
-        """Replace the given partitions by their share of ``rows``, which may empty them."""
-        rows = rows.filter(F.col(self.column).isin(*values))
-        if not self.exists:
-            return self.replace(rows)
-        self._check_columns(rows.schema)
-        folder = self._write(rows, self.column)
-        rebuilt = {**self.record["rebuilt"], **{str(value): folder for value in values}}
-        folders = [self.folders[0], *sorted(set(rebuilt.values()))]
-        self.commit(folders, rebuilt=rebuilt)
-        return self
+    def read_partitions(self, values: Sequence) -> DataFrame:
+        """The rows of some partitions; the others are not even listed."""
+        return _scan(self.spark, self.path, self.record, self._files_of(values))
 
-    def read(self) -> DataFrame:
-        """The current rows; filters on the dividing column skip whole folders."""
-        parts = []
-        partition = F.col(self.column).cast("string")
-        for path, folder in zip(self.locations(), self.folders):
-            elsewhere = [value for value, home in self.record["rebuilt"].items() if home != folder]
-            parts.append(self._scan([path], self.schema).filter(~partition.isin(elsewhere)))
-        quoted = (f"`{name.replace('`', '``')}`" for name in self.schema.names)
-        return union_all(parts).select(*quoted)
-
-
-class KeyedTable(_ParquetOutput):
-    """A table with one row per key, null being a key like any other.
-
-    An upsert writes only the changed rows, and reading lays them over the last full copy. The
-    merged files are laid out by ``sort_by``, so that filters on those columns skip most of them.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        compact_after: int = COMPACT_AFTER,
-        sort_by: Sequence[str] = (),
-    ) -> None:
-        super().__init__(spark, path, compact_after)
-        self.keys = list(keys)
-        self.sort_by = sort_by
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return clustered(rows, *self.sort_by) if self.sort_by else rows
-
-    def replace(self, rows: DataFrame) -> Self:
-        """Make ``rows``, which hold each key once, the whole table."""
-        folder = self._write(self._laid_out(rows))
-        self.commit([folder], schema=rows.schema.jsonValue(), recent=0, copied=self.rows_written)
-        return self
-
-    def upsert(self, rows: DataFrame, notes: dict | None = None) -> Self:
-        """Insert, replace or, where :data:`DELETED` is true, delete rows; each key occurs once."""
-        is_deleted = F.col(DELETED).eqNullSafe(True) if DELETED in rows.columns else F.lit(False)
-        changes = rows.withColumns({_VERSION: F.lit(self.version + 1), DELETED: is_deleted})
-        self._add(changes, rows.drop(DELETED).schema, notes)
-        if self._recent >= self.compact_after:
-            self._merge_recent(self._laid_out(self._changes()), recent=1)
-            if self.rows_written >= REWRITE_SHARE * self.record.get("copied", 0):
-                self.replace(self.read())
-        return self
-
-    def _all_changes(self) -> DataFrame:
-        schema = self.schema.add(_VERSION, "integer").add(DELETED, "boolean")
-        return self._scan(self.locations()[len(self.folders) - self._recent :], schema)
-
-    def _copy(self) -> DataFrame:
-        return self._scan(self.locations()[: len(self.folders) - self._recent], self.schema)
-
-    def _changes(self, narrow: Callable[[DataFrame], DataFrame] = _unchanged) -> DataFrame:
-        changes = narrow(self._all_changes())
-        return latest(changes, self.keys, _VERSION) if self._recent > 1 else changes
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = _unchanged) -> DataFrame:
-        """The current rows. ``narrow`` may select rows by key columns before they are merged."""
-        copy = narrow(self._copy())
-        if not self._recent:
-            return copy
-        changes = self._changes(narrow)
-        unchanged = without_keys(copy, changes, self.keys, match_nulls=True)
-        return unchanged.unionByName(changes.filter(~F.col(DELETED)).drop(_VERSION, DELETED))
-
-    def select(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The few current rows that ``choose`` keeps, by any of their columns.
-
-        It is applied to every stored version, straight at the files. Of the other changes only the
-        keys are read, to drop what has since been replaced; nothing else is merged.
-        """
-        if not self._recent:
-            return choose(self._copy())
-        changes = self._all_changes()
-        chosen = materialize(choose(union_all([self._copy(), changes.filter(~F.col(DELETED))])))
-        newest = with_keys(changes, chosen, self.keys, match_nulls=True).groupBy(*self.keys)
-        newest = newest.agg(F.max(_VERSION).alias("_newest"))
-        compared = lookup(chosen, newest, self.keys, match_nulls=True)
-        return compared.filter(f"{_VERSION} <=> _newest").select(*self.schema.names)
+    def replace_partitions(
+        self, rows: DataFrame, values: Sequence, notes: dict | None = None
+    ) -> Self:
+        """Replace the given partitions by their share of ``rows``, which may empty them."""
+        others = sorted(set(self.files).difference(self._files_of(values)))
+        return self._write(rows.filter(F.col(self.column).isin(*values)), notes, others)

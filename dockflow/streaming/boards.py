@@ -12,9 +12,8 @@ from dockflow.plans.scans.durations import load_scans
 from dockflow.sources.schemas import LOAD
 from dockflow.sources.tables import Source, read_table
 from dockflow.storage.scratch import materialize
-from dockflow.storage.tables import KeyedTable
-from dockflow.streaming.distinct import distinct_rows
-from dockflow.streaming.runs import StreamRun
+from dockflow.streaming.distinct import first_seen
+from dockflow.streaming.runs import StreamRun, week_of
 
 PERIOD_LENGTH = "24 hours"
 PERIOD_STEP = "6 hours"
@@ -51,7 +50,8 @@ def hourly_throughput(scans: DataFrame) -> DataFrame:
     Streams have no distinct count, so a load's first appearance in an hour is a row of its own.
     """
     hours = scans.withColumn("hour_start", F.window("coll_date_time", "1 hour")["start"])
-    appearances = distinct_rows(load_scans(hours).select("bus_un", "hour_start", LOAD))
+    visit = ["bus_un", "hour_start", LOAD]
+    appearances = first_seen(load_scans(hours).select(*visit), visit)
     return (
         union_all([hours.drop(LOAD), appearances])
         .groupBy("bus_un", "hour_start")
@@ -59,7 +59,7 @@ def hourly_throughput(scans: DataFrame) -> DataFrame:
     )
 
 
-def period_changes(table: KeyedTable, scans: DataFrame, families: DataFrame) -> DataFrame:
+def period_changes(stored: DataFrame, scans: DataFrame, families: DataFrame) -> DataFrame:
     """The new totals of the periods that a batch of scans falls in.
 
     The batch is first reduced per product and step. A frequent product is then no burden to the
@@ -77,7 +77,7 @@ def period_changes(table: KeyedTable, scans: DataFrame, families: DataFrame) ->
         .withColumn("is_new", F.lit(True))
     )
     return (
-        union_all([table.read(), added])
+        union_all([stored, added])
         .groupBy(*_PERIOD_KEYS)
         .agg(
             F.sum("scans").alias("scans"),
@@ -104,7 +104,8 @@ def stream_hourly_throughput(
     """Keep a count of scans, loads and units per client and hour."""
     run = StreamRun(spark, source, target)
     hours = hourly_throughput(run.stream("load_verification"))
-    return run.finish(run.upsert("hourly_throughput", hours, ["bus_un", "hour_start"]))
+    keys = ["bus_un", "hour_start"]
+    return run.finish(run.upsert("hourly_throughput", hours, keys, week_of("hour_start")))
 
 
 def stream_family_receipts(
@@ -119,5 +120,6 @@ def stream_family_receipts(
         partial(period_changes, families=families),
         schema=_PERIOD_SCHEMA,
         keys=_PERIOD_KEYS,
+        bucket=week_of("period_start"),
     )
     return run.finish(periods)

@@ -2,27 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from dockflow.operators.groups import with_branch
 
 
-def first_seen(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """In update mode, each key once, with its ``aggregates`` over the batch it first appears in.
+def first_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, from the batch in which the key first appears.
 
-    Copies are combined before the shuffle, and a key is new as long as all of them carry the time
-    of one batch. Spark allows no further aggregate after this one.
+    Copies are dropped per branch first, so a key's task gets at most one from each. The price is
+    that a key has state once more for every branch in which it has occurred.
     """
-    is_new = F.min("batch_time") == F.max("batch_time")
-    stamped = rows.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*keys).agg(*aggregates, is_new.alias("is_new"))
-    return seen.filter("is_new").drop("is_new")
-
-
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each row once, in two steps, after which an aggregate may follow.
-
-    The first step keeps a row's state once for every branch in which it has occurred.
-    """
-    return with_branch(rows).dropDuplicates().drop("branch").dropDuplicates()
+    per_branch = with_branch(rows).dropDuplicates([*keys, "branch"]).drop("branch")
+    return per_branch.dropDuplicates(list(keys))

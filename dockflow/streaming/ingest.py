@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.plans.ingest.export import accepted_scans, check_lines, rejected_lines
-from dockflow.sources.schemas import SCAN_COLUMNS, SCAN_VALUES
+from dockflow.sources.schemas import SCAN_VALUES
 from dockflow.sources.tables import Source
 from dockflow.streaming.distinct import first_seen
 from dockflow.streaming.runs import StreamRun
@@ -20,9 +20,8 @@ def latest_versions(accepted: DataFrame) -> DataFrame:
 def stream_scan_dedup(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store each streamed scan once, however long after it a handheld sends it again."""
     run = StreamRun(spark, source, target)
-    scans = run.stream("load_verification")
-    kept = first_seen(scans, SCAN_VALUES, F.min("scan_id").alias("scan_id"))
-    return run.finish(run.append("distinct_scans", kept.select(*SCAN_COLUMNS)))
+    kept = first_seen(run.stream("load_verification"), SCAN_VALUES)
+    return run.finish(run.append("distinct_scans", kept))
 
 
 def stream_export_upsert(

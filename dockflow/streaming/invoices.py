@@ -12,7 +12,6 @@ from dockflow.plans.invoices.links import delivery_keys
 from dockflow.sources.schemas import DELIVERY, LOAD
 from dockflow.sources.tables import Source
 from dockflow.storage.scratch import materialize, materialize_measured
-from dockflow.storage.tables import KeyedTable
 from dockflow.streaming.distinct import first_seen
 from dockflow.streaming.runs import StreamRun
 
@@ -47,7 +46,7 @@ def _key_part() -> Column:
     return F.pmod(F.hash("nf_key"), F.lit(KEY_PARTS))
 
 
-def receipt_changes(table: KeyedTable, new_keys: DataFrame, expected: DataFrame) -> DataFrame:
+def receipt_changes(stored: DataFrame, new_keys: DataFrame, expected: DataFrame) -> DataFrame:
     """The new counts of the deliveries that expect one of the keys first received in a batch.
 
     A join inside the stream would shuffle all ``expected`` keys for every batch. They are stored by
@@ -60,7 +59,7 @@ def receipt_changes(table: KeyedTable, new_keys: DataFrame, expected: DataFrame)
         .groupBy(DELIVERY, "expected_keys")
         .agg(F.count("*").alias("new_keys"))
     )
-    stored = table.read(lambda rows: with_keys(rows, ticked, DELIVERY))
+    stored = with_keys(stored, ticked, DELIVERY)
     received = F.zeroifnull("received_keys") + F.col("new_keys")
     return ticked.join(stored.select(DELIVERY, "received_keys"), DELIVERY, "left").select(
         DELIVERY,
@@ -90,7 +89,7 @@ def stream_delivery_receipts(
     expected = materialize(clustered(expected, "part"))
     deliveries = run.merge(
         "delivery_receipts",
-        first_seen(run.stream("inv_received_load"), ["nf_key"]),
+        first_seen(run.stream("inv_received_load").select("nf_key"), ["nf_key"]),
         partial(receipt_changes, expected=expected),
         schema=_RECEIPT_SCHEMA,
         keys=[DELIVERY],

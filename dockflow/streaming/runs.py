@@ -5,16 +5,19 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from dockflow.functions import ColumnOrName
+from dockflow.functions.times import MICROS_PER_DAY, epoch_micros
 from dockflow.session import is_local
 from dockflow.sources.schemas import ID_COLUMNS, TABLES, ddl
 from dockflow.sources.tables import Source, read_table
 from dockflow.storage.files import Folder
 from dockflow.storage.scratch import materialize, scratch_scope, work_folder
-from dockflow.storage.tables import KeyedTable, Table
+from dockflow.storage.upserts import UpsertTable
 
 REPLAY_BATCHES = 3
 # State grows with the history, so unless the session says otherwise it is kept off the heap.
@@ -26,6 +29,11 @@ STATE_SETTINGS = {
 }
 
 
+def week_of(time: ColumnOrName) -> Column:
+    """A number per week. In a table divided by it, a batch rewrites only the weeks it reaches."""
+    return F.floor(epoch_micros(time) / (7 * MICROS_PER_DAY))
+
+
 def _file_stream(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int
 ) -> DataFrame:
@@ -74,9 +82,12 @@ class Landing:
         return read_table(spark, self.path, table)
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
-        """The table's present and future files."""
+        """The table's present and future files, which all have the column types of the first."""
         path = f"{self.path}/{table}.parquet"
-        return _file_stream(spark, path, ddl(TABLES[table]), self.files_per_batch)
+        has_files = any(name[0] not in "_." for name in Folder(spark, path).names())
+        schema = spark.read.parquet(path).schema if has_files else ddl(TABLES[table])
+        files = _file_stream(spark, path, schema, self.files_per_batch)
+        return read_table(spark, {table: files}, table)
 
 
 @contextmanager
@@ -117,69 +128,64 @@ class StreamRun:
         files_per_batch = math.ceil(_extend_copy(rows, copy) / REPLAY_BATCHES)
         return _file_stream(self.spark, copy, rows.schema, files_per_batch or 1)
 
-    def _start(
-        self, rows: DataFrame, table: Table | KeyedTable, write: Callable[[DataFrame, dict], object]
-    ) -> None:
-        def write_once(batch: DataFrame, batch_id: int) -> None:
-            if batch_id > table.notes.get("batch_id", -1):
-                write(batch, {"batch_id": batch_id})
-            else:
-                # The table has this batch already, but the stream's own state still needs it.
-                batch.write.format("noop").mode("append").save()
-
+    def _start(self, writer: DataStreamWriter, name: str) -> None:
         interval = self.source.interval if isinstance(self.source, Landing) else None
-        writer = (
-            rows.writeStream.foreachBatch(write_once)
-            .outputMode("update")
-            .option("checkpointLocation", f"{table.path}/_progress")
-            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
+        writer = writer.option("checkpointLocation", f"{self.target}/{name}/_progress").trigger(
+            **({"processingTime": interval} if interval else {"availableNow": True})
         )
         with _stream_settings(self.spark):
             self._queries.append(writer.start())
 
-    def append(self, name: str, rows: DataFrame) -> Table:
-        """Start appending each row of a stream exactly once to the table ``name``."""
-        table = Table(self.spark, f"{self.target}/{name}").declare(rows.schema)
-        self._start(rows, table, table.append)
-        return table
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> KeyedTable:
-        """Start writing the changed rows of a streaming aggregate to the table ``name``."""
-        table = KeyedTable(self.spark, f"{self.target}/{name}", keys).declare(rows.schema)
-        self._start(rows, table, table.upsert)
-        return table
+    def append(self, name: str, rows: DataFrame) -> Callable[[], DataFrame]:
+        """Start appending each row exactly once to the table ``name``; returns how to read that."""
+        path = f"{self.target}/{name}"
+        self._start(rows.writeStream.format("parquet").option("path", path), name)
+        return lambda: self.spark.read.schema(rows.schema).parquet(path)
+
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], bucket: Column | None = None
+    ) -> Callable[[], DataFrame]:
+        """Start upserting the changed rows of a streaming aggregate; returns how to read them."""
+        return self.merge(
+            name, rows, lambda _, batch: batch, schema=rows.schema.toDDL(), keys=keys, bucket=bucket
+        )
 
     def merge(
         self,
         name: str,
         rows: DataFrame,
-        changes: Callable[[KeyedTable, DataFrame], DataFrame],
+        changes: Callable[[DataFrame, DataFrame], DataFrame],
         *,
         schema: str,
-        keys: Sequence[str],
-        sort_by: Sequence[str] = (),
-    ) -> KeyedTable:
-        """Start upserting ``changes(table, batch)``, so that the table itself is the state.
+        delete_when: Column | bool = False,
+        **layout: object,
+    ) -> Callable[[], DataFrame]:
+        """Start upserting ``changes(stored rows, batch)``, so that the table itself is the state.
 
-        Ids in ``schema`` take the type that they have in the stream.
+        ``layout`` goes to :class:`UpsertTable`. Ids in ``schema`` take their type in the stream.
         """
         given = {field.name: field for field in rows.schema if field.name in ID_COLUMNS}
-        table = KeyedTable(self.spark, f"{self.target}/{name}", keys, sort_by=sort_by)
+        table = UpsertTable(self.spark, f"{self.target}/{name}", **layout)
         table.declare(StructType([given.get(f.name, f) for f in StructType.fromDDL(schema)]))
 
-        def write(batch: DataFrame, notes: dict) -> None:
+        def write_once(batch: DataFrame, batch_id: int) -> None:
+            if batch_id <= table.stored.notes.get("batch_id", -1):
+                # The table has this batch already, but the stream's own state still needs it.
+                batch.write.format("noop").mode("append").save()
+                return
             with scratch_scope():
-                table.upsert(changes(table, batch), notes)
+                changed = changes(table.read(), batch)
+                table.upsert(changed, {"batch_id": batch_id}, delete_when=delete_when)
 
-        self._start(rows, table, write)
-        return table
+        self._start(rows.writeStream.foreachBatch(write_once).outputMode("update"), name)
+        return table.read
 
-    def finish(self, table: Table | KeyedTable) -> DataFrame:
-        """Wait for all started streams and read ``table``. If one fails, the others are stopped."""
+    def finish(self, read: Callable[[], DataFrame]) -> DataFrame:
+        """Wait for all streams and ``read`` a table. If one fails, the others are stopped."""
         try:
             while not all([query.awaitTermination(1) for query in self._queries]):
                 continue
         finally:
             for query in self._queries:
                 query.stop()
-        return table.read()
+        return read()

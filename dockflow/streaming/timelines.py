@@ -28,10 +28,9 @@ from dockflow.reporting import report
 from dockflow.sources.schemas import LOAD
 from dockflow.sources.tables import Source
 from dockflow.storage.scratch import materialize_measured
-from dockflow.storage.tables import DELETED, KeyedTable
-from dockflow.streaming.runs import StreamRun
+from dockflow.streaming.runs import StreamRun, week_of
 
-# Stored rows are laid out by one of this many hashes of their load, and then by time.
+# The rows of a stored week are sorted by one of this many hashes of their load, and then by time.
 LOAD_PARTS = 32
 
 _LINK_SCHEMA = """
@@ -49,7 +48,7 @@ def _load_part() -> Column:
 
 
 def _reachable(
-    table: KeyedTable, scans: DataFrame, reaches: Callable[[Column], Column]
+    stored: DataFrame, scans: DataFrame, reaches: Callable[[Column], Column]
 ) -> DataFrame:
     """The stored rows of a batch's loads for which ``reaches(the load's earliest new time)`` holds.
 
@@ -61,19 +60,15 @@ def _reachable(
     per_part = scans.groupBy(_load_part()).agg(earliest).collect()
     tests = [(F.col("part") == part) & reaches(F.lit(time)) for part, time in per_part]
     per_load = scans.groupBy(LOAD).agg(earliest)
+    nearby = lookup(stored.filter(reduce(or_, tests, F.lit(False))), per_load, LOAD, "inner")
+    return nearby.filter(reaches(F.col("earliest"))).drop("earliest")
 
-    def choose(stored: DataFrame) -> DataFrame:
-        nearby = lookup(stored.filter(reduce(or_, tests, F.lit(False))), per_load, LOAD, "inner")
-        return nearby.filter(reaches(F.col("earliest"))).drop("earliest")
 
-    return table.select(choose)
-
-
-def link_changes(table: KeyedTable, scans: DataFrame) -> DataFrame:
+def link_changes(stored: DataFrame, scans: DataFrame) -> DataFrame:
     """A batch's timed scans with their successors, and the stored scans whose successor changed."""
     own = ["scan_id", LOAD, "prod_id", "scanned_at"]
     scans, following = timed_scans(scans), F.col("next_scanned_at")
-    reachable = _reachable(table, scans, lambda time: following.isNull() | (following >= time))
+    reachable = _reachable(stored, scans, lambda time: following.isNull() | (following >= time))
     reachable = reachable.select(*own, F.struct("next_scan_id").alias("stored_link"))
     arrived = with_scan_order(scans).select(*own)
     reopened, figures = materialize_measured(union_all([reachable, arrived]))
@@ -86,15 +81,15 @@ def link_changes(table: KeyedTable, scans: DataFrame) -> DataFrame:
     return changed.withColumns(added)
 
 
-def session_changes(table: KeyedTable, scans: DataFrame, pause_micros: int) -> DataFrame:
-    """The sessions that a batch opens or extends, and deletions for those merged into another.
+def session_changes(stored: DataFrame, scans: DataFrame, pause_micros: int) -> DataFrame:
+    """The sessions that a batch opens or extends, and with null ``scans`` those that it absorbs.
 
     Scans within one period of the pause's length always share a session, so they are combined
     first. What reaches a load's window is then bounded by the calendar, not by its scans.
     """
     time, start, end = F.col("coll_date_time"), F.col("session_start"), F.col("session_end")
     scans = timed_scans(scans)
-    reachable = _reachable(table, scans, lambda new: end > from_epoch_micros(new - pause_micros))
+    reachable = _reachable(stored, scans, lambda new: end > from_epoch_micros(new - pause_micros))
     bursts = scans.groupBy(LOAD, floor_to(epoch_micros(time), pause_micros).alias("period")).agg(
         F.min(time).alias("session_start"),
         F.max(time).alias("session_end"),
@@ -121,8 +116,9 @@ def session_changes(table: KeyedTable, scans: DataFrame, pause_micros: int) -> D
     return (
         sessions.filter(~F.col("is_as_stored"))
         .withColumn("session_start", F.explode("starts"))
+        .withColumn("scans", F.when(start == F.col("opening"), F.col("scans")))
         .withColumn("part", _load_part())
-        .select(*reachable.columns, (start != F.col("opening")).alias(DELETED))
+        .select(*stored.columns)
     )
 
 
@@ -140,6 +136,7 @@ def stream_unload_times(
         link_changes,
         schema=_LINK_SCHEMA,
         keys=[LOAD, "scan_id"],
+        bucket=week_of(from_epoch_micros("scanned_at")),
         sort_by=["part", "next_scanned_at"],
     )
     gaps = run.finish(links).filter(F.isnotnull("next_scan_id"))
@@ -156,7 +153,9 @@ def stream_work_sessions(
         run.stream("load_verification"),
         partial(session_changes, pause_micros=pause_seconds * MICROS_PER_SECOND),
         schema=_SESSION_SCHEMA,
+        delete_when=F.isnull("scans"),
         keys=[LOAD, "session_start"],
+        bucket=week_of("session_start"),
         sort_by=["part", "session_end"],
     )
     return run.finish(sessions).drop("part")

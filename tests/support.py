@@ -15,12 +15,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockflow.sources.schemas import TABLES
-from dockflow.storage.versions import VersionedOutput
+from dockflow.storage.files import Folder
+from dockflow.storage.outputs import Output
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -165,26 +166,53 @@ class Stopped(Exception):
 @contextmanager
 def stopping_at_commit(folder_name: str, number: int = 1, after: bool = False) -> Iterator[None]:
     """Stop the job just before, or just ``after``, that commit to the output of that name."""
-    commit, commits = VersionedOutput.commit, count(1)
+    commit, commits = Output.commit, count(1)
 
-    def stopping(output: VersionedOutput, *arguments, **options) -> None:
+    def stopping(output: Output, *arguments, **options) -> None:
         is_due = Path(output.path).name == folder_name and next(commits) == number
         if after or not is_due:
             commit(output, *arguments, **options)
         if is_due:
             raise Stopped("stopped by the test")
 
-    with mock.patch.object(VersionedOutput, "commit", stopping):
+    with mock.patch.object(Output, "commit", stopping):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
 
 
-def csv_files(spark: SparkSession, target: str) -> list[Path]:
-    """The files of a published CSV output."""
-    return sorted(Path(VersionedOutput(spark, target).locations()[0]).glob("*.csv"))
+@contextmanager
+def stopping_at_rename(number: int) -> Iterator[None]:
+    """Stop the job just before it renames a file for that time, counted from 1."""
+    rename, renames = Folder.rename, count(1)
+
+    def stopping(folder: Folder, name: str, new_name: str) -> None:
+        if next(renames) == number:
+            raise Stopped("stopped by the test")
+        rename(folder, name, new_name)
+
+    with mock.patch.object(Folder, "rename", stopping), pytest.raises(Stopped):
+        yield
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The physical plans of the Parquet writes made meanwhile."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recorded):
+        yield plans
+
+
+def csv_files(target: str) -> list[Path]:
+    """The files that another program finds at the path of a CSV output."""
+    return sorted(Path(target).glob("*.csv"))
 
 
-def csv_records(spark: SparkSession, target: str) -> list[dict[str, str]]:
+def csv_records(target: str) -> list[dict[str, str]]:
     """A published CSV output as Python's own parser reads it."""
-    texts = (file.read_bytes().decode("utf-8-sig") for file in csv_files(spark, target))
+    texts = (file.read_bytes().decode("utf-8-sig") for file in csv_files(target))
     return [record for text in texts for record in csv.DictReader(io.StringIO(text, newline=""))]

@@ -9,7 +9,7 @@ from dockflow.cli import build_parser, main
 from dockflow.jobs import JOBS
 from dockflow.plans.performance.sql import DAILY_UNLOAD_TREND
 from dockflow.storage.tables import Table
-from tests.support import assert_same, csv_records, delivery, run_sql
+from tests.support import assert_same, csv_files, csv_records, delivery, run_sql
 
 
 def test_every_job_explains_itself(capsys):
@@ -42,9 +42,9 @@ def test_a_report_is_shown_stored_and_published(spark, tables, tmp_path, capsys)
     command = ["booking_conflicts", "--source", source, "--minutes", "120"]
     main([*command, "--parquet", parquet, "--csv", csv, "--show", "1"], spark)
     assert "lowest_other_id" in capsys.readouterr().out
-    assert Table(spark, parquet).read().count() == len(csv_records(spark, csv)) == 2
+    assert Table(spark, parquet).read().count() == len(csv_records(csv)) == 2
     main(["locate", csv], spark)
-    assert list(Path(capsys.readouterr().out.strip()).glob("*.csv"))
+    assert list(map(Path, capsys.readouterr().out.split())) == csv_files(csv)
 
 
 def test_the_mart_is_built_from_a_document_dump(spark, tmp_path, target):
@@ -61,7 +61,7 @@ def test_the_mart_is_built_from_a_document_dump(spark, tmp_path, target):
     for name, lines in collections.items():
         (tmp_path / f"{name}.json").write_text(lines)
     main(["unload_time_mart", "--documents", str(tmp_path), "--target", target], spark)
-    (record,) = csv_records(spark, target)
+    (record,) = csv_records(target)
     assert list(record.values())[5:] == ["120.0", "1-5 min", "", "", '["Sul"]', '["007"]', "[null]"]
 
 

@@ -23,7 +23,6 @@ from dockflow.plans.performance.docks import delivery_punctuality, delivery_time
 from dockflow.plans.performance.sql import DELIVERY_PUNCTUALITY, DOCK_OCCUPANCY
 from dockflow.plans.quality.repair import invoice_key_repair
 from dockflow.sources.tables import read_table, read_tables
-from dockflow.storage.snapshots import current_snapshot
 from tests.odd_rows import SOUND_KEY
 from tests.support import (
     assert_same,
@@ -61,14 +60,14 @@ def test_the_published_manifest(spark, tables, target, reported):
     delivery_manifest(spark, source, target)
 
     assert reported("manifest") == [{"rows": 13, "columns": 19}]
-    text = csv_files(spark, target)[0].read_text("utf-8")
+    text = csv_files(target)[0].read_text("utf-8")
     assert text.startswith(
         "Entrega ID,NFkey,Número do Pedido,Descrição dos Itens,Tipo de Embalagem,"
         "Quantidade Vendida Embalagem,Valor Embalagem,Doca ID,Característica_Doca,"
         "Data de Agendamento,Veículo ID,Tipo de Veículo,Motorista ID,Tipo de Veículo_Doca,"
         "Tipo de Carga,Tipo de Carga_Doca,Tipo de Volume,Quantidade de Volume,Status\n"
     )
-    *fanned, dockless = sorted(list(record.values()) for record in csv_records(spark, target))
+    *fanned, dockless = sorted(list(record.values()) for record in csv_records(target))
     assert {(cells[0], cells[13], cells[15]) for cells in fanned} == {("1", '["VUC",null]', "")}
     assert len({tuple(cells) for cells in fanned}) == 2 * 2 * 3
     items = ['Rice\n"long", None', "BOX, None", "2, 1", "12.50, 3.00"]
@@ -161,7 +160,7 @@ def test_keys_are_cleaned_recovered_or_left(spark, tables, target):
         (None, "ambiguous", 0),
         *[(None, "unresolved", 0)] * 2,
     ]
-    stored = read_table(spark, current_snapshot(spark, target), "inv_received_load")
+    stored = read_table(spark, target, "inv_received_load")
     assert [row[2] for row in rows_of(stored)] == [SOUND_KEY, lone, lone, *damaged[3:]]
 
 

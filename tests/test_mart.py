@@ -82,8 +82,8 @@ def test_the_published_mart(spark, tables, empty_tables, target, reported, caplo
     assert "There are no scans" in caplog.text
     unload_time_mart(spark, source, target)
 
-    assert all(file.read_bytes().startswith(codecs.BOM_UTF8) for file in csv_files(spark, target))
-    records = csv_records(spark, target)
+    assert all(file.read_bytes().startswith(codecs.BOM_UTF8) for file in csv_files(target))
+    records = csv_records(target)
     assert sorted((record["Produto"], record["Fornecedores"]) for record in records) == [
         ("", "[]"),
         ("Arroz", '["Sul"]'),
@@ -142,7 +142,7 @@ def test_a_backfilled_mart_equals_the_full_one(spark, odd_tables, tmp_path, targ
     saved = str(tmp_path / "saved")
     base = build_base_mart(*read_tables(spark, odd_tables, *MART_TABLES[:4]))
     publish_csv(base, saved, headers=HEADERS)
-    before = [file.read_bytes() for file in csv_files(spark, saved)]
+    before = [file.read_bytes() for file in csv_files(saved)]
 
     mart = backfill_saved_mart(spark, odd_tables, target, saved_mart=saved)
 
@@ -152,8 +152,8 @@ def test_a_backfilled_mart_equals_the_full_one(spark, odd_tables, tmp_path, targ
     ]
     found = [(*row[:9], json.loads(row[9]), *row[10:]) for row in rows_of(mart)]
     assert sorted(map(repr, found)) == sorted(map(repr, expected))
-    assert len(csv_records(spark, target)) == len(expected)
-    assert [file.read_bytes() for file in csv_files(spark, saved)] == before
+    assert len(csv_records(target)) == len(expected)
+    assert [file.read_bytes() for file in csv_files(saved)] == before
     loads = len({row[0] for row in expected})
     assert reported("saved mart") == [{"rows": len(found), "columns": 10, "distinct_loads": loads}]
     assert reported("backfilled mart")[0]["columns"] == 12

@@ -15,7 +15,6 @@ from dockflow.plans.mart.build import unload_time_mart
 from dockflow.sources.documents import DocumentDump
 from dockflow.sources.schemas import SCAN_COLUMNS, TABLES, ddl
 from dockflow.sources.tables import MissingColumnsError, read_scans
-from dockflow.storage.snapshots import current_snapshot
 from dockflow.streaming.timelines import stream_unload_times
 from tests.support import at, csv_records, delivery, rows_of
 
@@ -66,7 +65,7 @@ def test_any_csv_with_load_ids_gets_its_invoices(spark, tables, tmp_path, target
         ("002", "007", None, [], []),
         ("003", None, None, ["N"], [3]),
     ]
-    assert list(csv_records(spark, target)[0]) == ["no.", "recLoadId", "`x`", "nfKeys", "nfIds"]
+    assert list(csv_records(target)[0]) == ["no.", "recLoadId", "`x`", "nfKeys", "nfIds"]
     file.write_text("load\n7\n")
     with pytest.raises(MissingColumnsError, match="lacks recLoadId"):
         add_invoices_to_csv(spark, source, file=str(file))
@@ -92,7 +91,7 @@ def test_the_mart_is_built_from_a_snapshot_of_extended_json(spark, tmp_path, tar
         (tmp_path / f"{name}.json").write_text("\n".join(map(json.dumps, lines)))
     options = ["--source", str(tmp_path), "--collections", "load_verification=scans"]
     main(["document_snapshot", "--target", target, *options], spark)
-    mart = unload_time_mart(spark, current_snapshot(spark, target))
+    mart = unload_time_mart(spark, target)
     assert rows_of(mart.select("recLoadId", "tempo_de_descarga", "Fornecedores")) == [
         (2**40, 2.5, ['{"$numberInt": "1"}'])
     ]
@@ -135,6 +134,6 @@ def test_the_manifest_reads_three_dock_tables_and_unnumbered_items(spark, tables
         ("doca_tipo_veiculo", 1, "VUC", 2),
     ]
     source = dict.fromkeys(TABLES, tables(entrega=[delivery(1)], entrega_nota_fiscal=[(1, 70)]))
-    source |= dict.fromkeys(["doca_atributo", "nota_fiscal_item"], current_snapshot(spark, target))
+    source |= dict.fromkeys(["doca_atributo", "nota_fiscal_item"], target)
     (row,) = delivery_manifest(spark, source).collect()
     assert (row.tipo_veiculo_doca, row.quantidade_vendida_embalagem) == ([None, "VUC"], "1, 1, 1")

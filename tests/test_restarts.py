@@ -18,9 +18,9 @@ from dockflow.plans.scans.sql import SCAN_DURATIONS
 from dockflow.plans.sql import PUBLISH_ALL_OUTPUTS
 from dockflow.sources.schemas import BOOKING_TABLES, SCAN_COLUMNS, TABLES
 from dockflow.sources.tables import MissingColumnsError, read_scans, read_table
-from dockflow.storage.snapshots import current_snapshot
-from dockflow.storage.tables import KeyedTable, Table
-from dockflow.storage.versions import VersionedOutput
+from dockflow.storage.outputs import Output
+from dockflow.storage.tables import Table
+from dockflow.storage.upserts import UpsertTable
 from tests.support import assert_same, at, rows_of, run_sql, scan, stopping_at_commit
 
 
@@ -46,7 +46,7 @@ def test_a_restarted_run_skips_what_it_has_published(spark, odd_tables, target):
         assert_same(account, run_sql(PUBLISH_ALL_OUTPUTS, odd_tables))
     publish_all_outputs(spark, odd_tables, target, jobs=["unload_time_mart"])
     jobs = ["delivery_manifest", "unload_time_mart"]
-    assert [VersionedOutput(spark, f"{target}/{job}").version for job in jobs] == [1, 2]
+    assert [Output(spark, f"{target}/{job}").version for job in jobs] == [1, 2]
 
 
 def test_nothing_is_published_if_any_input_lacks_a_column(spark, odd_tables, target):
@@ -63,7 +63,7 @@ def test_a_stopped_snapshot_leaves_all_tables_of_the_previous_one(
     with stopping_at_commit("target"):
         relational_snapshot(spark, empty_tables, target)
     for table in BOOKING_TABLES:
-        copy = read_table(spark, current_snapshot(spark, target), table)
+        copy = read_table(spark, target, table)
         assert_same(copy, run_sql(f"FROM {table}", odd_tables))
 
 
@@ -86,14 +86,14 @@ def test_a_stopped_merge_leaves_the_old_scans_and_a_repeated_one_changes_none(
 ):
     with stopping_at_commit("scans", 2):
         scan_upsert(spark, odd_tables, target)
-    stored = KeyedTable(spark, f"{target}/scans", ["scan_id"]).read()
+    stored = spark.read.parquet(f"{target}/scans").drop("bucket")
     assert_same(stored, run_sql("FROM load_verification", odd_tables))
     assert_same(scan_upsert(spark, odd_tables, target), run_sql(SCAN_UPSERT, odd_tables))
     unchanged = f"SELECT * REPLACE ('unchanged' AS outcome) FROM ({SCAN_UPSERT})"
     assert_same(scan_upsert(spark, odd_tables, target), run_sql(unchanged, odd_tables))
 
 
-def test_a_refresh_rewrites_only_touched_loads_even_after_a_stop(spark, tables, target):
+def test_a_refresh_rewrites_only_touched_loads_even_after_a_stop(spark, tables, target, reported):
     def line(scan_id: int, load: int | None, seconds: int) -> str:
         return json.dumps({"_id": scan_id, "recLoadId": load, "collDateTime": str(at(seconds))})
 
@@ -111,15 +111,15 @@ def test_a_refresh_rewrites_only_touched_loads_even_after_a_stop(spark, tables,
         (31, 21, 30, True),
         (50, 51, 100, False),
     ]
-    rewritten = spark.read.parquet(VersionedOutput(spark, f"{target}/unload_times").locations()[-1])
-    assert rewritten.filter("rec_load_id = 5").isEmpty()
+    # The eight scans of loads 1 to 4 and the late one are sorted again, and none of load 5.
+    assert reported("scans of touched loads") == [{"rows": 9}] * 2
     again = unload_times_incremental(spark, source, target)
     assert rows_of(again.drop("refreshed")) == rows_of(times.drop("refreshed"))
 
 
 def test_supplier_batches_may_come_in_any_order_and_twice(spark, odd_tables, target):
     records = read_table(spark, odd_tables, "supplier_doc")
-    directory = KeyedTable(spark, target, ["supp_id"])
+    directory = UpsertTable(spark, target, ["supp_id"])
     for batch in ("doc_id >= 15", "doc_id < 15", "doc_id < 20"):
         upsert_suppliers(directory, records.filter(batch))
     assert_same(directory.read(), run_sql(SUPPLIER_DIRECTORY, odd_tables))

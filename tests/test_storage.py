@@ -1,30 +1,72 @@
-"""Stored tables change all at once, and scratch space lies in the shared folder."""
+"""Outputs are plain folders that a stop never spoils, and scratch space is in the shared folder."""
 
+import random
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from dockflow.storage.outputs import superseded_folders
 from dockflow.storage.scratch import materialize, scratch_scope, work_folder
-from dockflow.storage.tables import DELETED, KeyedTable, PartitionedTable, Table
-from tests.support import failing, rows_of
+from dockflow.storage.snapshots import write_snapshot
+from dockflow.storage.tables import PartitionedTable, Table, read_stored
+from dockflow.storage.upserts import BUCKETS_SETTING, UpsertTable
+from tests.support import failing, physical_plan, rows_of, stopping_at_rename
 
 
-def test_a_failed_write_leaves_the_previous_version(spark, target):
+def contents(folder: str, pattern: str = "*.parquet") -> dict[Path, bytes]:
+    return {file.relative_to(folder): file.read_bytes() for file in Path(folder).glob(pattern)}
+
+
+def test_a_failed_write_leaves_the_previous_rows_and_nothing_else(spark, target):
     Table(spark, target).replace(spark.range(2))
+    before = sorted(Path(target).iterdir())
     with pytest.raises(Exception, match="made-up failure"):
-        Table(spark, target).replace(failing(spark.range(5), "id"))
-    assert rows_of(Table(spark, target).read()) == [(0,), (1,)]
+        Table(spark, target).replace(failing(spark.range(5, numPartitions=1), "id"))
+    assert rows_of(spark.read.parquet(target)) == [(0,), (1,)]
+    assert sorted(Path(target).iterdir()) == before
 
 
 def test_replacing_deletes_nothing_and_names_what_it_superseded(spark, target):
-    first = Table(spark, target).replace(spark.range(2)).locations()
-    Path(target, "notes.txt").write_text("not the library's")
-    table = Table(spark, target).replace(spark.range(7, 8))
-    assert rows_of(table.read()) == [(7,)]
-    assert table.superseded() == first
-    assert Path(target, "notes.txt").exists() and Path(first[0]).exists()
+    Table(spark, target).replace(spark.range(2))
+    first = contents(target)
+    Table(spark, target).replace(spark.range(5, 6))
+    assert rows_of(spark.read.parquet(target)) == rows_of(pq.read_table(target)) == [(5,)]
+    Path(target, "part-of-mine.parquet").write_text("not the library's")
+    assert rows_of(Table(spark, target).replace(spark.range(7, 8)).read()) == [(7,)]
+    assert Path(target, "part-of-mine.parquet").read_text() == "not the library's"
+    assert contents(superseded_folders(spark, target)[0]) == first
+
+
+# A commit renames its note, two old files and their record, and two new files and theirs.
+@pytest.mark.parametrize("rename", range(1, 8))
+def test_a_stop_between_any_two_renames_doubles_nothing_and_is_mended(spark, target, rename):
+    old, new = spark.range(2, numPartitions=2), spark.range(1, 3, numPartitions=2)
+    Table(spark, target).replace(old, {"rows": "old"})
+    with stopping_at_rename(rename):
+        Table(spark, target).replace(new, {"rows": "new"})
+    meanwhile = rows_of(spark.read.schema("id bigint").parquet(target))
+    assert meanwhile in ([(0,), (1,)], [(1,)], [], [(1,), (2,)])
+    if rename > 1:
+        with pytest.raises(RuntimeError, match="being replaced"):
+            read_stored(spark, target)
+    assert Table(spark, target).notes == {"rows": "new" if rename > 1 else "old"}
+    assert rows_of(spark.read.parquet(target)) == rows_of(new if rename > 1 else old)
+
+
+def test_a_snapshot_is_not_written_into_a_table_of_the_callers(spark, target):
+    spark.range(3).write.parquet(f"{target}/numbers.parquet")
+    with pytest.raises(FileExistsError, match="not written by"):
+        write_snapshot(spark, target, {"numbers": spark.range(1)})
+    assert spark.read.parquet(f"{target}/numbers.parquet").count() == 3
+
+
+def test_a_target_of_the_earlier_layout_is_refused(spark, target):
+    Path(target, "_versions").mkdir(parents=True)
+    with pytest.raises(ValueError, match="new target"):
+        Table(spark, target)
 
 
 def test_a_second_writer_is_refused(spark, target):
@@ -44,38 +86,42 @@ def test_tables_refuse_other_columns_and_reads_before_a_commit(spark, target):
         table.append(spark.range(1).toDF("other"))
 
 
-@pytest.mark.parametrize("compact_after", [2, 32])
-def test_upserts_and_deletions_apply_in_order(spark, target, compact_after):
-    def changes(values: str):
-        return spark.sql(f"SELECT * FROM VALUES {values} AS t(key, value, {DELETED})")
-
-    table = KeyedTable(spark, target, ["key"], compact_after)
-    table.replace(changes("(1, 'a', false), (2, 'b', false), (NULL, 'c', false)").drop(DELETED))
-    table.upsert(changes("(1, 'gone', true), (NULL, 'd', false), (3, 'e', false)"), {"step": 1})
-    table.upsert(changes("(3, 'gone', true), (2, NULL, false)"))
-    table.upsert(changes("(1, 'back', false)"))
-    reopened = KeyedTable(spark, target, ["key"])
-    assert rows_of(reopened.read()) == [(None, "d"), (1, "back"), (2, None)]
-    assert reopened.notes == {"step": 1}
-    assert len(reopened.folders) == (2 if compact_after == 2 else 4)
-    assert rows_of(reopened.read(lambda rows: rows.filter("key > 1"))) == [(2, None)]
-
-
-def test_few_changes_are_merged_without_rewriting_the_table(spark, target):
-    table = KeyedTable(spark, target, ["id"], compact_after=2).replace(spark.range(100))
-    copy = table.folders[0]
-    for key in range(3):
-        table.upsert(spark.range(key, key + 1).withColumn(DELETED, F.lit(True)))
-    assert table.folders[0] == copy and len(table.folders) == 2
-    assert rows_of(table.read()) == rows_of(spark.range(3, 100))
-
-
-def test_small_appends_are_merged_once(spark, target):
-    table = Table(spark, target, compact_after=2)
-    for step in range(5):
-        table.append(spark.range(step, step + 1), {"step": step})
-    assert len(table.folders) == 3 and table.notes == {"step": 4}
-    assert rows_of(Table(spark, target).read()) == rows_of(spark.range(5))
+def test_upserts_and_deletions_agree_with_a_dictionary(spark, target):
+    dice, expected = random.Random(3), {}
+    for step in range(6):
+        keys = dice.sample([None, *range(12)], step % 5 * 3)
+        changes = {key: dice.choice(["gone", None, "a", "b"]) for key in keys}
+        UpsertTable(spark, target, ["key"], sort_by=["value"]).upsert(
+            spark.createDataFrame(list(changes.items()), "key int, value string"),
+            {"step": step},
+            delete_when=F.col("value") == "gone",
+        )
+        expected = {key: value for key, value in (expected | changes).items() if value != "gone"}
+        reopened = UpsertTable(spark, target, ["key"])
+        assert sorted(rows_of(reopened.read()), key=str) == sorted(expected.items(), key=str)
+        assert reopened.stored.notes["step"] == step
+    assert rows_of(spark.read.parquet(target).drop("bucket")) == rows_of(reopened.read())
+    assert "Exchange" not in physical_plan(reopened.read())
+
+
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, target):
+    spark.conf.set(BUCKETS_SETTING, "5")
+    try:
+        UpsertTable(spark, target, ["id"]).replace(spark.range(100).withColumn("n", F.lit(0)))
+    finally:
+        spark.conf.unset(BUCKETS_SETTING)
+    before = contents(target, "bucket=*/*.parquet")
+    table = UpsertTable(spark, target, ["id"]).upsert(spark.range(1).withColumn("n", F.lit(1)))
+    after = contents(target, "bucket=*/*.parquet")
+    assert len(before) == len(after) == 5 and len(before.items() & after.items()) == 4
+    assert rows_of(table.read()) == [(key, int(key == 0)) for key in range(100)]
+
+
+def test_appends_add_files_and_keep_their_notes(spark, target):
+    for step in range(3):
+        Table(spark, target).append(spark.range(step, step + 1), {"step": step})
+    assert Table(spark, target).notes == {"step": 2}
+    assert rows_of(spark.read.parquet(target)) == rows_of(spark.range(3))
 
 
 def test_only_the_named_partitions_are_replaced(spark, target):
@@ -86,6 +132,7 @@ def test_only_the_named_partitions_are_replaced(spark, target):
     table.replace_partitions(days("new", 3), [1, 2, 3])
     table.replace_partitions(days("newest", 3), [2])
     assert rows_of(table.read()) == [(0, "old"), (1, "new"), (2, "newest")]
+    assert rows_of(spark.read.parquet(target).select("day", "text")) == rows_of(table.read())
 
 
 def test_a_scope_removes_only_the_folders_made_inside_it(spark):
@@ -97,28 +144,20 @@ def test_a_scope_removes_only_the_folders_made_inside_it(spark):
     assert outside.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_folder(cluster, "step")
 
 
-def test_a_selection_by_value_skips_rows_that_have_since_changed(spark, target):
-    def rows(values: str):
-        return spark.sql(f"SELECT * FROM VALUES {values} AS t(key, value, {DELETED})")
-
-    table = KeyedTable(spark, target, ["key"], sort_by=["value"])
-    table.replace(rows("(1, 9, false), (2, 9, false), (3, 9, false), (4, 0, false)").drop(DELETED))
-    table.upsert(rows("(1, 0, false), (2, 9, true), (4, 9, false), (NULL, 9, false)"))
-    table.upsert(rows("(4, 8, false)"))
-    chosen = table.select(lambda stored: stored.filter("value > 5"))
-    assert rows_of(chosen) == [(None, 9), (3, 9), (4, 8)]
-
-
 def test_a_long_run_removes_what_it_has_itself_replaced_and_nothing_older(spark, target):
-    earlier = Table(spark, target).replace(spark.range(1)).locations()
-    table = Table(spark, target)
-    written = [table.replace(spark.range(size)).locations()[0] for size in range(4)]
-    assert Table(spark, target).superseded() == [*earlier, written[-2]]
+    Table(spark, target).replace(spark.range(1))
+    earlier, table = contents(target), Table(spark, target)
+    for size in range(4):
+        table.replace(spark.range(size))
+    (kept,) = superseded_folders(spark, target)
+    assert contents(kept) == earlier
+    assert rows_of(spark.read.parquet(target)) == rows_of(spark.range(3))

@@ -8,10 +8,10 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockflow.sources.schemas import SCAN_VALUES
-from dockflow.storage.tables import Table
-from dockflow.storage.versions import VersionedOutput
+from dockflow.sources.tables import read_scans
 from dockflow.streaming import boards, ingest, invoices, sql, timelines
 from dockflow.streaming.runs import Landing
 from tests.odd_rows import odd_rows
@@ -38,8 +38,14 @@ def run_with_a_crash(spark, job, table: str, landing: Path, target: str):
         random.Random(1).shuffle(rows)
         first = rows[::2] if name in STREAMED else rows
         write_rows(landing / f"{name}.parquet" / "first.parquet", name, first)
-    with stopping_at_commit(table, 2, after=True):
+    if table in CASES:
+        with stopping_at_commit(table, 2, after=True):
+            job(spark, Landing(str(landing)), target)
+    else:
+        # Spark's own file sink cannot be stopped there, so the stream's commit is taken back.
         job(spark, Landing(str(landing)), target)
+        for name in ("0", ".0.crc", "0.crc", ".0.crc.crc"):
+            Path(target, table, "_progress", "commits", name).unlink(missing_ok=name != "0")
     for name in STREAMED:
         write_rows(landing / f"{name}.parquet" / "second.parquet", name, tables[name][1::2])
     return job(spark, Landing(str(landing)), target)
@@ -61,7 +67,7 @@ def test_each_scan_is_kept_once_across_a_crash(spark, tmp_path, target):
 
 def test_each_bad_line_is_quarantined_once_across_a_crash(spark, tmp_path, target):
     scans = run_with_a_crash(spark, ingest.stream_export_upsert, "rejected_lines", tmp_path, target)
-    rejected = [row.line_no for row in Table(spark, f"{target}/rejected_lines").read().collect()]
+    rejected = [row.line_no for row in spark.read.parquet(f"{target}/rejected_lines").collect()]
     accepted = sum(row.versions for row in scans.select("versions").collect())
     lines = run_sql("FROM scan_export", str(tmp_path)).num_rows
     assert len(rejected) == len(set(rejected)) == lines - accepted
@@ -99,7 +105,7 @@ def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path, target):
 def test_a_polling_job_picks_up_files_while_it_runs(spark, tmp_path, target):
     def wait_for_batch(number: int) -> None:
         deadline = time.monotonic() + 60
-        while VersionedOutput(spark, f"{target}/load_progress").notes.get("batch_id") != number:
+        while not Path(target, "load_progress", "_progress", "commits", str(number)).exists():
             assert time.monotonic() < deadline
             time.sleep(0.1)
 
@@ -134,3 +140,25 @@ def test_a_very_late_scan_reopens_only_its_own_load(spark, tmp_path, target, rep
     write_rows(tmp_path / "load_verification.parquet" / "late.parquet", STREAMED[0], late)
     assert timelines.stream_unload_times(spark, Landing(str(tmp_path)), target).count() == 50
     assert reported("scans sorted for a batch") == [{"rows": 50}, {"rows": 3}]
+
+
+def test_a_batch_rewrites_only_the_weeks_that_it_reaches(spark, tmp_path, target):
+    def stored_files() -> set[Path]:
+        return set(Path(target, "scan_links").glob("bucket=*/*.parquet"))
+
+    week = 7 * 86_400
+    timelines.stream_unload_times(spark, land_scans(tmp_path, [0, week, 2 * week]), target)
+    before = stored_files()
+    late = [scan(1, 1, 2 * week + 5)]
+    write_rows(tmp_path / "load_verification.parquet" / "late.parquet", STREAMED[0], late)
+    timelines.stream_unload_times(spark, Landing(str(tmp_path)), target)
+    assert len(before) == len(stored_files()) == 3 and len(before & stored_files()) == 2
+    assert spark.read.parquet(f"{target}/scan_links").count() == 4
+
+
+def test_a_landing_may_have_text_ids(spark, tables, tmp_path):
+    scans = read_scans(spark, tables(load_verification=[scan(n, n % 2, n) for n in range(3)]))
+    scans = scans.withColumn("rec_load_id", F.expr("if(rec_load_id = 0, '7', '007')"))
+    scans.write.parquet(f"{tmp_path}/load_verification.parquet")
+    board = boards.stream_load_progress(spark, Landing(str(tmp_path)))
+    assert rows_of(board.select("rec_load_id", "scans")) == [("007", 1), ("7", 2)]
