@@ -102,10 +102,10 @@ def test_any_text_survives_csv(spark, target, byte_order_mark):
     figures = publish_csv(written, target, byte_order_mark=byte_order_mark)
 
     assert figures == {"rows": len(rows), "columns": 3}
-    for file in csv_files(spark, target):
+    for file in csv_files(target):
         assert file.read_bytes().startswith(codecs.BOM_UTF8) == byte_order_mark
     assert set(rows_of(read_csv(spark, target, written.schema))) == set(rows)
-    parsed = {tuple(record.values()) for record in csv_records(spark, target)}
+    parsed = {tuple(record.values()) for record in csv_records(target)}
     assert parsed == {(first or "", str(number), last) for first, number, last in rows}
 
 
@@ -131,8 +131,11 @@ def test_csv_from_other_programs_is_read_whatever_its_line_ends(spark, tmp_path,
     assert rows_of(rows) == [(1, "a\r\nb\nc"), (2, " d")]
 
 
-@pytest.mark.parametrize("content", ["other,text\n1,a\n", "id,text\nx,a\n"])
-def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, content):
+@pytest.mark.parametrize(
+    ("content", "error"),
+    [("other,text\n1,a\n", "has the header"), ("id,text\nx,a\n", "FAILED_READ_FILE")],
+)
+def test_csv_that_does_not_fit_its_schema_fails(spark, tmp_path, content, error):
     (tmp_path / "saved.csv").write_text(content)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match=error):
         read_csv(spark, str(tmp_path / "saved.csv"), "id long, text string").collect()
