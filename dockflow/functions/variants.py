@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dockflow.functions import ColumnOrName
+from dockflow.functions import ColumnOrName, as_column
 
 # A JSON string, or what there is of one at the end of a cut-off text.
 _STRING = r'"(?:[^"\\]++|\\.)*+"?'
@@ -38,6 +38,32 @@ def with_short_numbers(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, rf"({_STRING})|(\d{{300}})\d++", "$1$2")
 
 
+def has_inexact_numbers(text: ColumnOrName) -> Column:
+    """Whether JSON text has a number that a variant holds only as a float."""
+    return F.regexp_replace(text, _STRING, "").rlike(r"\d[eE]|[\d.]{39}")
+
+
+def with_quoted_numbers(text: ColumnOrName, mark: Column) -> Column:
+    """JSON text in which every number is a string of the alphanumeric ``mark`` and its spelling."""
+    next_number = rf'\G((?:{_STRING}|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+    return F.regexp_replace(text, F.lit(next_number), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+
+
+def whole_number(spelling: ColumnOrName) -> Column:
+    """The exact value of a JSON number such as ``1.20e2``, if it is whole with up to 38 digits."""
+    pattern = r"\A(-?)(\d+)\.?(\d*)(?:[eE]([+-]?\d+))?\z"
+    sign, whole, fraction, exponent = (F.regexp_extract(spelling, pattern, n) for n in range(1, 5))
+    zero = F.lit("0")
+    digits = F.ltrim(F.concat(whole, fraction), zero)
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    length = F.length(digits) - F.length(fraction) + power
+    is_whole = length.between(F.length(F.rtrim(digits, zero)), 38)
+    padded = F.concat(sign, F.rpad(digits, length.cast("int"), zero))
+    spelling = as_column(spelling)
+    exact = F.when(spelling.rlike(r"\A-?\d{1,38}\z"), spelling).when(digits == "", zero)
+    return exact.when(is_whole, padded).cast("decimal(38,0)")
+
+
 def json_kind(value: ColumnOrName) -> Column:
     """One of null, boolean, number, string, array and object; SQL null for a missing value."""
     schema = F.schema_of_variant(value)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from dockflow.functions.times import EXACT_TIMES
 from dockflow.operators.groups import union_all
 from dockflow.operators.joins import lookup
 from dockflow.session import shuffle_width
@@ -29,10 +30,6 @@ SAMPLES_PER_SLICE = 8
 FEW_ROWS = 100_000
 
 _SLICE = "_slice"
-_EXACT_TIMES = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-}
 
 
 class _Cuts:
@@ -50,7 +47,7 @@ class _Cuts:
             places.sample(fraction=wanted / max(size or places.count(), wanted), seed=0)
             .orderBy(*keys, *order)
             .limit(2 * wanted)
-            .select(F.expr(key_hash), F.to_json(self._place, _EXACT_TIMES))
+            .select(F.expr(key_hash), F.to_json(self._place, EXACT_TIMES))
         )
         cut_keys, points = [], []
         for key, sampled in groupby(sample.collect(), lambda row: row[0]):
@@ -59,7 +56,7 @@ class _Cuts:
             points += [point for _, point in chosen]
 
         listed = F.lit(f"[{','.join(points)}]")
-        self.points = F.sort_array(F.from_json(listed, ArrayType(places.schema), _EXACT_TIMES))
+        self.points = F.sort_array(F.from_json(listed, ArrayType(places.schema), EXACT_TIMES))
         is_frequent = f"{key_hash} IN ({', '.join(cut_keys)})" if cut_keys else "false"
         self.is_cut = F.expr(is_frequent) if keys else F.lit(True)
         self._strides = [2**bit for bit in reversed(range(max(len(points), 1).bit_length()))]

@@ -1,21 +1,71 @@
-"""The booking tables, read in parallel over JDBC."""
+"""Tables of a relational database, read in parallel over JDBC."""
 
-from collections.abc import Mapping
+import math
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
+from dockflow.operators.groups import union_all
+from dockflow.sources.ranges import range_conditions, sql_literal
 from dockflow.sources.schemas import TABLES
 
+# Runs one statement in the database and gives its rows.
+Query = Callable[[str], Sequence[Sequence]]
+
+
+def key_cuts(query: Query, relation: str, key: str, count: int, where: str = "1 = 1") -> Counter:
+    """The keys that end ``count`` equal runs of the sorted rows, each with how many it ends.
+
+    The database does the sorting, so the cuts ascend in whatever collation it compares by. Texts
+    with a backslash are passed over, because databases disagree on how to quote one.
+    """
+    tiles = query(
+        f"SELECT tile, max({key}) AS cut FROM ("
+        f"SELECT {key}, ntile({count}) OVER (ORDER BY {key}) AS tile "
+        f"FROM {relation} WHERE {where} AND {key} IS NOT NULL) tiles GROUP BY tile"
+    )
+    return Counter(cut for _, cut in sorted(tiles) if "\\" not in str(cut))
+
+
+def balanced_predicates(
+    query: Query, relation: str, keys: Sequence[str], count: int, where: str = "1 = 1"
+) -> Iterator[str]:
+    """About ``count`` conditions with similar numbers of rows, of which every row meets one.
+
+    They are ranges of the first of ``keys``. The rows of a value that fills several ranges, null
+    included, are divided in the same way by the next.
+    """
+    if count <= 1 or not keys:
+        yield where
+        return
+    key, *others = keys
+    sizes = f"SELECT count(*) AS total, count({key}) AS filled FROM {relation} WHERE {where}"
+    ((total, filled),) = query(sizes)
+    null_parts = math.ceil(count * (total - filled) / max(total, 1))
+    cuts = key_cuts(query, relation, key, max(count - null_parts, 1), where)
+    nulls, *ranges, beyond = (f"{where} AND {part}" for part in range_conditions(key, list(cuts)))
+    yield from balanced_predicates(query, relation, others, null_parts, nulls)
+    for condition, (cut, parts) in zip(ranges, cuts.items()):
+        if parts > 1:
+            yield f"{condition} AND {key} < {sql_literal(cut)}"
+            condition = f"{condition} AND {key} = {sql_literal(cut)}"
+        yield from balanced_predicates(query, relation, others, parts, condition)
+    yield beyond
+
 
 @dataclass(frozen=True)
 class Database:
     """A relational database; the address, credentials and JDBC jar all come from the caller.
 
     ``relations`` maps a table name to the database's own table or aliased subquery where they
-    differ. Each table is read over ``connections`` ranges of its first column, if that is an
-    integer. A replica that does not change during a job can be read without the initial copy by
-    turning ``is_live`` off.
+    differ. Each table is read over about ``connections`` parts: equal spans of its first column if
+    that is an integer, and else :func:`balanced_predicates` of it. For a skewed table,
+    ``split_by`` names the columns to balance by. A replica that does not change during a job can be
+    read without the initial copy by turning ``is_live`` off.
     """
 
     url: str = field(repr=False)
@@ -23,23 +73,64 @@ class Database:
     relations: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
     is_live: bool = True
+    split_by: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    # Whether texts may sort otherwise than by their code points.
+    is_collated: bool = True
+
+    def _properties(self) -> dict[str, str]:
+        given = {name: str(value) for name, value in self.options.items()}
+        return {"fetchsize": "10000", "preferTimestampNTZ": "true", **given}
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        defaults = {"url": self.url, "fetchsize": "10000", "preferTimestampNTZ": "true"}
-        return spark.read.format("jdbc").options(**{**defaults, **self.options})
+        return spark.read.format("jdbc").options(url=self.url, **self._properties())
+
+    def relation(self, table: str) -> str:
+        """What the database calls a table."""
+        return self.relations.get(table, table)
+
+    def query(self, spark: SparkSession) -> Query:
+        """A way to run statements that give a few rows."""
+        return lambda statement: self._reader(spark).options(query=statement).load().collect()
+
+    def load_where(self, spark: SparkSession, table: str, predicates: Sequence[str]) -> DataFrame:
+        """The rows that meet each predicate, over a connection of its own."""
+        return spark.read.jdbc(
+            self.url, self.relation(table), predicates=[*predicates], properties=self._properties()
+        )
 
     def load(self, spark: SparkSession, table: str) -> DataFrame:
         """The table; later column choices and filters are pushed to the database."""
-        relation = self.relations.get(table, table)
-        reader = self._reader(spark).options(dbtable=relation)
-        key = next(iter(TABLES.get(table) or reader.load().columns))
-        bounds = f"SELECT min({key}) AS lowest, max({key}) AS highest FROM {relation}"
-        lowest, highest = self._reader(spark).options(query=bounds).load().first()
-        if not isinstance(lowest, int):
-            return reader.load()
-        return reader.options(
-            partitionColumn=key,
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=self.connections,
-        ).load()
+        relation, keys = self.relation(table), self.split_by.get(table)
+        if not keys:
+            reader = self._reader(spark).options(dbtable=relation)
+            key = next(iter(TABLES.get(table) or reader.load().columns))
+            bounds = f"SELECT min({key}) AS lowest, max({key}) AS highest FROM {relation}"
+            lowest, highest = self._reader(spark).options(query=bounds).load().first()
+            if isinstance(lowest, int):
+                spans = {"partitionColumn": key, "lowerBound": lowest, "upperBound": highest}
+                return reader.options(**spans, numPartitions=self.connections).load()
+            keys = [key]
+        predicates = balanced_predicates(self.query(spark), relation, keys, self.connections)
+        return self.load_where(spark, table, list(predicates))
+
+
+@dataclass(frozen=True)
+class RangedRelation:
+    """A :class:`~dockflow.sources.ranges.Ranged` database table, with conditions in its SQL."""
+
+    spark: SparkSession
+    database: Database
+    table: str
+
+    def conditions(self, key: str, count: int) -> list[str]:
+        """Ranges between the database's own quantiles; the last one is open for newer keys."""
+        query, relation = self.database.query(self.spark), self.database.relation(self.table)
+        return range_conditions(key, list(key_cuts(query, relation, key, count))[:-1])
+
+    def fetch(self, conditions: Mapping[int, str]) -> DataFrame:
+        """The ranges side by side, over a connection each."""
+        load = partial(self.database.load_where, self.spark, self.table)
+        return union_all(
+            load([where]).withColumn("range_no", F.lit(number))
+            for number, where in conditions.items()
+        )

@@ -1,12 +1,13 @@
 """The receiving tables, read from the document store's collections."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.functions.times import from_epoch_micros, parse_time
+from dockflow.functions.times import EXACT_TIMES, from_epoch_micros, parse_time
 from dockflow.operators.ordered import with_running
 from dockflow.sources.schemas import COLLECTIONS, ID_COLUMNS, TABLES, ddl
 from dockflow.storage.scratch import materialize
@@ -21,7 +22,7 @@ def _fields(table: str, order_field: str) -> dict[str, str]:
     return dict(zip(TABLES[table], (order_field, *fields[1:])))
 
 
-def _renumbered(rows: DataFrame) -> DataFrame:
+def renumbered(rows: DataFrame) -> DataFrame:
     """Replace the first column, which sorts by arrival but is no integer, by its rank."""
     key, *others = rows.columns
     ranked = with_running(materialize(rows), [], [key], sums={"rank": F.lit(1)})
@@ -38,8 +39,33 @@ def _with_plain_integers(text: Column) -> Column:
     return F.regexp_replace(text, r'\{\s*"\$number(?:Int|Long)"\s*:\s*"(-?\d+)"\s*\}', "$1")
 
 
+class _Documents(ABC):
+    """What dumps and live stores have in common."""
+
+    renumber: bool
+
+    @abstractmethod
+    def unnumbered(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table's collection under the documents' own ids, with nested values as JSON text."""
+
+    @abstractmethod
+    def texts(self, spark: SparkSession, collection: str) -> DataFrame:
+        """Each document of any collection as JSON ``text``, with a ``row_id`` from 1 by arrival."""
+
+    def load(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table's collection, numbered by arrival if its own ids are no integers."""
+        rows = self.unnumbered(spark, table)
+        return renumbered(rows) if self.renumber else rows
+
+
+def _numbered_texts(texts: DataFrame) -> DataFrame:
+    """Number texts in the order of the columns before theirs."""
+    ranked = with_running(texts, [], texts.columns[:-1], sums={"rank": F.lit(1)}, store=True)
+    return ranked.select((F.col("rank") + 1).alias("row_id"), "text")
+
+
 @dataclass(frozen=True)
-class DocumentDump:
+class DocumentDump(_Documents):
     """A folder with a JSON Lines file or folder named ``<collection>.json`` per collection.
 
     Documents may be plain, relaxed or canonical extended JSON. ``order_field`` numbers them by
@@ -74,23 +100,30 @@ class DocumentDump:
         value = _unwrapped(text, "(?:oid|numberInt|numberLong)")
         return value if stays_text else value.cast(kind)
 
-    def load(self, spark: SparkSession, table: str) -> DataFrame:
-        """The collection by a declared schema; nested values arrive as JSON text."""
+    def texts(self, spark: SparkSession, collection: str) -> DataFrame:
+        lines = spark.read.text(f"{self.path}/{collection}.json").select(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("line"),
+            F.col("value").alias("text"),
+        )
+        return _numbered_texts(lines.toDF("file", "split", "line", "text"))
+
+    def unnumbered(self, spark: SparkSession, table: str) -> DataFrame:
         fields = _fields(table, self.order_field)
         path = f"{self.path}/{self.collections.get(table, COLLECTIONS[table][0])}.json"
         schema = ddl(dict.fromkeys(fields.values(), "string"))
         texts = spark.read.json(path, schema, mode="FAILFAST")
-        rows = texts.toDF(*fields).withColumns(
+        return texts.toDF(*fields).withColumns(
             {
                 name: self._value(name, kind, is_order=place == 0)
                 for place, (name, kind) in enumerate(TABLES[table].items())
             }
         )
-        return _renumbered(rows) if self.renumber else rows
 
 
 @dataclass(frozen=True)
-class DocumentStore:
+class DocumentStore(_Documents):
     """A live document store, reached through the Spark connector named by ``format``.
 
     The connector gets ``options``, and the collection's name under ``collection_option``.
@@ -105,22 +138,29 @@ class DocumentStore:
     collections: Mapping[str, str] = field(default_factory=dict)
     is_live: bool = True
 
-    def load(self, spark: SparkSession, table: str) -> DataFrame:
-        """The collection, with nested values as JSON text."""
-        collection = self.collections.get(table, COLLECTIONS[table][0])
+    def _collection(self, spark: SparkSession, collection: str) -> DataFrame:
         options = {**self.options, self.collection_option: collection}
-        documents = spark.read.format(self.format).options(**options).load()
+        return spark.read.format(self.format).options(**options).load()
+
+    def texts(self, spark: SparkSession, collection: str) -> DataFrame:
+        documents = self._collection(spark, collection)
+        if not documents.columns:
+            return spark.createDataFrame([], "row_id bigint, text string")
+        text = F.to_json(F.struct("*"), EXACT_TIMES)
+        return _numbered_texts(documents.select(self.order_field, text).toDF("arrival", "text"))
+
+    def unnumbered(self, spark: SparkSession, table: str) -> DataFrame:
+        documents = self._collection(spark, self.collections.get(table, COLLECTIONS[table][0]))
         if not documents.columns:
-            return spark.createDataFrame([], ddl({**TABLES[table], OBJECT_ID: "string"}))
+            return spark.createDataFrame([], ddl(TABLES[table]))
         nested = {
             name
             for name, kind in documents.dtypes
             if kind.startswith(("array", "struct", "map", "variant"))
         }
-        rows = documents.select(
+        return documents.select(
             *(
                 (F.to_json(name) if name in nested else F.col(name)).alias(column)
                 for column, name in _fields(table, self.order_field).items()
             )
         )
-        return _renumbered(rows) if self.renumber else rows

@@ -1,7 +1,7 @@
 """One way for every job to read an input table, wherever it is kept."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.times import from_epoch_micros, parse_time
 from dockflow.session import concurrently
+from dockflow.sources.documents import renumbered
 from dockflow.sources.schemas import ID_COLUMNS, TABLES
 from dockflow.storage.scratch import materialize
 
@@ -34,24 +35,27 @@ class MissingColumnsError(ValueError):
     """An input lacks columns that the jobs rely on."""
 
 
-def _load(spark: SparkSession, source: Source | DataFrame, table: str) -> tuple[DataFrame, bool]:
-    """The table as the source has it, and whether it is live."""
-    if isinstance(source, DataFrame):
-        return source, False
-    if isinstance(source, Mapping):
+def connector_of(source: Source | DataFrame, table: str) -> Source | DataFrame:
+    """The folder, connector or DataFrame that serves one table."""
+    while isinstance(source, Mapping):
         try:
-            entry = source[table]
+            source = source[table]
         except KeyError:
             raise LookupError(f"No source was given for the table {table}") from None
-        return _load(spark, entry, table)
-    if isinstance(source, (str, os.PathLike)):
-        return spark.read.parquet(f"{os.fspath(source).rstrip('/')}/{table}.parquet"), False
-    return source.load(spark, table), source.is_live
+    return source
+
+
+def load_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """Any table with all its columns, as the source has it."""
+    connector = connector_of(source, table)
+    if isinstance(connector, (str, os.PathLike)):
+        return spark.read.parquet(f"{os.fspath(connector).rstrip('/')}/{table}.parquet")
+    return connector if isinstance(connector, DataFrame) else connector.load(spark, table)
 
 
 def location(source: Source, table: str) -> str:
     """The path that a source names for a table, for jobs that choose the format themselves."""
-    return os.fspath(source[table] if isinstance(source, Mapping) else source)
+    return os.fspath(connector_of(source, table))
 
 
 def _converted(name: str, found: str, declared: str | None) -> Column:
@@ -64,21 +68,34 @@ def _converted(name: str, found: str, declared: str | None) -> Column:
     return F.col(name).cast(declared).alias(name)
 
 
+def _declared(rows: DataFrame, table: str, columns: Mapping[str, str | None]) -> DataFrame:
+    found = {name.lower(): kind for name, kind in rows.dtypes}
+    missing = [name for name in columns if name.lower() not in found]
+    if missing:
+        raise MissingColumnsError(f"Table {table} lacks {', '.join(missing)}")
+    return rows.select(*(_converted(name, found[name.lower()], columns[name]) for name in columns))
+
+
 def read_table(
-    spark: SparkSession, source: Source, table: str, columns: Mapping[str, str | None] | None = None
+    spark: SparkSession,
+    source: Source,
+    table: str,
+    columns: Mapping[str, str | None] | None = None,
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """The declared columns of a table, with their declared types; fails if one is missing.
 
     Ids that are text stay text. ``columns`` declares another layout, in which None is any type.
+    ``narrow`` filters the rows before a live table is copied, so that the source can do it.
     """
-    columns = columns or TABLES[table]
-    rows, is_live = _load(spark, source, table)
-    found = {name.lower(): kind for name, kind in rows.dtypes}
-    missing = [name for name in columns if name.lower() not in found]
-    if missing:
-        raise MissingColumnsError(f"Table {table} lacks {', '.join(missing)}")
-    rows = rows.select(*(_converted(name, found[name.lower()], columns[name]) for name in columns))
-    return materialize(rows) if is_live else rows
+    columns, connector = columns or TABLES[table], connector_of(source, table)
+    if getattr(connector, "renumber", False) is True:
+        own_ids = {**columns, next(iter(columns)): None}
+        rows = narrow(_declared(connector.unnumbered(spark, table), table, own_ids))
+        rows = _declared(renumbered(rows), table, columns)
+    else:
+        rows = narrow(_declared(load_table(spark, connector, table), table, columns))
+    return materialize(rows) if getattr(connector, "is_live", False) is True else rows
 
 
 def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataFrame]:
