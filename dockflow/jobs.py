@@ -12,6 +12,7 @@ from dockflow.models.slots import dock_slot_planning
 from dockflow.models.standards import family_handling_fit, unload_time_factors
 from dockflow.plans.catalogue.conflicts import master_data_conflicts, supplier_name_duplicates
 from dockflow.plans.catalogue.records import product_supplier_names, supplier_directory
+from dockflow.plans.deliveries.changes import republish_manifest
 from dockflow.plans.deliveries.conflicts import booking_conflicts
 from dockflow.plans.deliveries.docks import (
     dock_cargo_lists,
@@ -26,7 +27,10 @@ from dockflow.plans.ingest.batches import unload_times_in_batches
 from dockflow.plans.ingest.corrections import scan_upsert, unload_times_incremental
 from dockflow.plans.ingest.export import parse_scan_times, scan_export_fields, scan_export_ingest
 from dockflow.plans.ingest.layouts import import_booking_layout, import_scan_feed
+from dockflow.plans.ingest.period import period_load_extract
+from dockflow.plans.ingest.ranged import ranged_table_extract
 from dockflow.plans.ingest.snapshot import document_snapshot, relational_snapshot
+from dockflow.plans.ingest.whole_documents import whole_document_import
 from dockflow.plans.invoices.items import (
     invoice_item_csv_round_trip,
     invoice_item_summary,
@@ -44,6 +48,7 @@ from dockflow.plans.mart.build import unload_time_mart
 from dockflow.plans.mart.deliveries import delivery_unload_mart
 from dockflow.plans.mart.exploration import first_rows, sampled_unload_mart
 from dockflow.plans.mart.facts import unload_fact_table
+from dockflow.plans.mart.legacy import import_legacy_mart
 from dockflow.plans.performance.clients import (
     client_month_unload_rollup,
     daily_unload_trend,
@@ -61,6 +66,7 @@ from dockflow.plans.performance.products import (
     product_time_pareto,
     supplier_unload_scorecard,
 )
+from dockflow.plans.performance.track_record import delivery_track_record
 from dockflow.plans.publishing import publish_all_outputs
 from dockflow.plans.quality.keys import invoice_key_validation, reference_integrity
 from dockflow.plans.quality.repair import invoice_key_repair
@@ -98,6 +104,7 @@ SUBJECTS = {
     ),
     "Deliveries": (
         delivery_manifest,
+        republish_manifest,
         delivery_manifest_nested,
         manifest_fanout,
         dock_compatibility,
@@ -120,6 +127,7 @@ SUBJECTS = {
         backfill_saved_mart,
         add_invoices_to_csv,
         delivery_unload_mart,
+        import_legacy_mart,
     ),
     "Scans": (
         scan_durations,
@@ -141,7 +149,10 @@ SUBJECTS = {
     "Ingest": (
         unload_times_in_batches,
         relational_snapshot,
+        ranged_table_extract,
+        period_load_extract,
         document_snapshot,
+        whole_document_import,
         import_booking_layout,
         import_scan_feed,
         scan_export_ingest,
@@ -176,6 +187,7 @@ SUBJECTS = {
         peak_open_loads,
         product_time_pareto,
         delivery_punctuality,
+        delivery_track_record,
         dock_unload_performance,
         dock_occupancy,
     ),

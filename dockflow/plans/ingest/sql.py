@@ -1,5 +1,7 @@
 """The results of the ingest jobs in plain DuckDB SQL, without regard for scale."""
 
+from dockflow.plans.catalogue.sql import PRODUCT_SUPPLIER_NAMES
+from dockflow.plans.invoices.sql import DELIVERY_LOAD_LINKS
 from dockflow.plans.scans.sql import GAPS
 from dockflow.sources.schemas import BOOKING_TABLES
 
@@ -93,3 +95,38 @@ RELATIONAL_SNAPSHOT = " UNION ALL ".join(
     for table, columns in BOOKING_TABLES.items()
     for column in columns
 )
+
+PERIOD_LOAD_EXTRACT = f"""
+WITH loads AS (
+    SELECT rec_load_id FROM load_verification
+    WHERE coll_date_time >= '2024-03-01' AND coll_date_time < '2024-04-01'
+), scans AS (FROM load_verification SEMI JOIN loads USING (rec_load_id)
+), products AS (FROM product_doc p SEMI JOIN scans s ON p.prod_id IS NOT DISTINCT FROM s.prod_id
+), suppliers AS (
+    SELECT unnest(supplier_ids) AS id
+    FROM ({PRODUCT_SUPPLIER_NAMES}) SEMI JOIN products USING (doc_id)
+), deliveries AS (
+    FROM entrega WHERE id IN (
+        SELECT entrega_id FROM ({DELIVERY_LOAD_LINKS}) SEMI JOIN loads USING (rec_load_id))
+), carried AS (FROM entrega_nota_fiscal SEMI JOIN deliveries ON id = entrega_id
+), firsts(table_name, first_id) AS (
+    SELECT 'load_verification', scan_id FROM scans
+    UNION ALL SELECT 'inv_received_load', doc_id
+        FROM inv_received_load SEMI JOIN loads USING (rec_load_id)
+    UNION ALL SELECT 'product_doc', doc_id FROM products
+    UNION ALL SELECT 'business_unit', doc_id
+        FROM business_unit SEMI JOIN scans ON bus_un_id IS NOT DISTINCT FROM bus_un
+    UNION ALL SELECT 'supplier_doc', doc_id
+        FROM supplier_doc SEMI JOIN suppliers ON supp_id IS NOT DISTINCT FROM id
+    UNION ALL SELECT 'entrega', id FROM deliveries
+    UNION ALL SELECT 'entrega_nota_fiscal', entrega_id FROM carried
+    UNION ALL SELECT 'entrega_pedido', entrega_id
+        FROM entrega_pedido SEMI JOIN deliveries ON id = entrega_id
+    UNION ALL SELECT 'doca_atributo', row_id
+        FROM doca_atributo a SEMI JOIN deliveries d ON a.doca_id IS NOT DISTINCT FROM d.doca_id
+    UNION ALL SELECT 'nota_fiscal', id FROM nota_fiscal SEMI JOIN carried ON id = nota_fiscal_id
+    UNION ALL SELECT 'nota_fiscal_item', item_id
+        FROM nota_fiscal_item SEMI JOIN carried USING (nota_fiscal_id)
+)
+SELECT *, count(*) AS row_count FROM firsts GROUP BY ALL
+"""

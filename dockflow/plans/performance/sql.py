@@ -158,3 +158,25 @@ SELECT doca_id, busy_date, count(*) FILTER (change = 1) AS loads,
        sum(micros) FILTER (present > 0) / 1e6 AS busy_seconds
 FROM steps GROUP BY ALL
 """
+
+DELIVERY_TRACK_RECORD = f"""
+WITH uses AS (
+    SELECT p.*, unnest(['dock', 'vehicle', 'driver']) AS resource,
+           unnest([e.doca_id, veiculo_id, motorista_id]) AS resource_id
+    FROM ({DELIVERY_PUNCTUALITY}) p JOIN entrega e ON id = entrega_id
+), pairs AS (
+    SELECT u.entrega_id, u.resource, u.resource_id, h.entrega_id AS other, h.last_scan,
+           h.delay_seconds, date_diff('microsecond', h.first_scan, h.last_scan) / 1e6 AS seconds,
+           h.last_scan >= u.data_agendamento - INTERVAL 28 DAY AS is_recent
+    FROM uses u LEFT JOIN uses h
+        ON h.resource = u.resource AND h.resource_id = u.resource_id
+       AND h.entrega_id <> u.entrega_id AND h.last_scan < u.data_agendamento
+    WHERE u.data_agendamento IS NOT NULL AND u.resource_id IS NOT NULL
+)
+SELECT entrega_id, resource, resource_id, count(other) AS earlier_deliveries,
+       first(other ORDER BY last_scan DESC, other DESC) AS previous_entrega_id,
+       count(*) FILTER (is_recent) AS recent_deliveries,
+       avg(seconds) FILTER (is_recent) AS recent_unload_seconds,
+       avg(delay_seconds) FILTER (is_recent) AS recent_delay_seconds
+FROM pairs GROUP BY entrega_id, resource, resource_id
+"""
