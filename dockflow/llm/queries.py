@@ -1,4 +1,4 @@
-"""Each operator applied to a whole folder of tables, with one row of findings per document."""
+"""Each operator applied to a whole folder of tables, mostly with a row of findings per document."""
 
 import os
 
@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.decontamination import find_contamination
 from dockflow.llm.documents import text_or_empty
+from dockflow.llm.filter_audit import audit_filters
 from dockflow.llm.jaccard_join import jaccard_classes
+from dockflow.llm.language_id import fit_language_model
+from dockflow.llm.lexical_search import build_index
 from dockflow.llm.line_dedup import remove_repeated_lines
 from dockflow.llm.lm_scoring import backoff_scores
 from dockflow.llm.mixing import MIX_COLUMNS, mix_sources
@@ -134,3 +137,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "perplexity",
         "reason",
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what each of five filters removes in each order of applying them."""
+    return audit_filters(read_corpus(spark, folder), read_corpus(spark, folder, "labels"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that are most like each benchmark item, by BM25."""
+    return build_index(read_corpus(spark, folder)).search(read_corpus(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned without the texts and labels of a held-out fifth."""
+    is_held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
+    docs = read_corpus(spark, folder)
+    predicted = fit_language_model(docs.filter(~is_held_out)).predict(docs)
+    return predicted.select("doc_id", is_held_out.alias("held_out"), *predicted.columns[1:])

@@ -1,5 +1,6 @@
 """The corpus queries that SQL can state, in plain DuckDB SQL and without regard for scale."""
 
+from itertools import permutations
 from string import ascii_lowercase, ascii_uppercase
 
 _WORDS = rf"""
@@ -53,3 +54,60 @@ SELECT doc_id, count(ratio) AS n_words, coalesce(sum(backoffs), 0)::BIGINT AS n_
        pow(10, -log10_score / nullif(n_words, 0)) AS perplexity
 FROM documents LEFT JOIN scored USING (doc_id) GROUP BY doc_id
 """
+
+FILTER_INTERACTIONS = rf"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), failures AS (
+    SELECT part, quality, toxic, list_filter([
+        CASE WHEN len(words) < 50 THEN 'A' END,
+        CASE WHEN 100 * len(list_distinct(words)) < 65 * len(words) THEN 'B' END,
+        CASE WHEN 100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body) THEN 'C' END,
+        CASE WHEN regexp_matches(body, '[#$%&*|]') THEN 'D' END,
+        CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY body) THEN 'E' END
+    ], lambda letter: letter IS NOT NULL) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), steps AS (
+    SELECT *, list_contains(failed, filter_order[step]) AS fails,
+           coalesce(list_min([instr(filter_order, letter) FOR letter IN failed]), 6) AS removed_at
+    FROM failures, unnest({list(map("".join, permutations("ABCDE")))}) AS o(filter_order),
+         range(1, 6) AS s(step)
+), counts AS (
+    SELECT part, filter_order, step::INT AS step, count(*) FILTER (removed_at > step) AS kept,
+           count(*) FILTER (removed_at = step) AS removed,
+           count(*) FILTER (fails AND removed_at < step) AS redundant,
+           count(*) FILTER (fails AND len(failed) = 1) AS unique_fails,
+           count(*) FILTER (removed_at = step AND quality = 1) AS good_lost,
+           count(*) FILTER (removed_at = step AND toxic = 1) AS toxic_lost
+    FROM steps GROUP BY 1, 2, 3
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counts
+"""
+
+_TERMS = rf"""
+regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'),
+                   '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')
+"""
+
+BENCHMARK_SEARCH = f"""
+WITH terms AS (SELECT doc_id, unnest({_TERMS}) AS term FROM documents
+), corpus AS (SELECT count(DISTINCT doc_id) AS n_docs, count(*) AS n_terms FROM terms
+), postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms GROUP BY doc_id, term
+), scores AS (
+    SELECT item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 8 * (25 + 75 * n * n_docs // n_terms))))::BIGINT
+               AS score
+    FROM (SELECT item_id, unnest({_TERMS}) AS term FROM benchmark)
+    JOIN postings USING (term), corpus
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

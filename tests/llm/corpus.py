@@ -74,9 +74,9 @@ def stored_rows(folder: str, table: str, *columns: str) -> list[tuple]:
 
 
 def run_corpus_sql(sql: str, folder: str) -> pa.Table:
-    """Run DuckDB SQL over the documents and benchmark items of a supplied folder."""
+    """Run DuckDB SQL over the corpus tables of a supplied folder."""
     with duckdb.connect() as database:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "labels"):
             database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         return pa.table(database.sql(sql))
 
