@@ -28,6 +28,7 @@ WIDENING = 16
 _NEEDS = ["vehicle", "cargo"]
 # Seekers that agree in these can take each other's place.
 _REQUEST = [*_NEEDS, "booked_at", "length"]
+_TURN_ORDER = ["booked_at", "length", DELIVERY]
 
 
 def _numbered_docks(attributes: DataFrame, needs: DataFrame) -> DataFrame:
@@ -98,31 +99,42 @@ def _free_docks(plan: DataFrame, seekers: DataFrame, docks: DataFrame, reach: in
 
 
 def _moves(seekers: DataFrame, free: DataFrame, seed: int) -> DataFrame:
-    """Give a request's n-th seeker its n-th free dock; of moves that collide the earliest holds."""
-    sides = union_all([seekers.select(*_REQUEST, DELIVERY), free]).withColumns(
-        {"is_dock": F.isnull(DELIVERY), "draw": F.xxhash64(F.lit(seed), *_REQUEST, "dock")}
-    )
-    ranked = with_running(
-        sides, [*_REQUEST, "is_dock"], ["draw", DELIVERY], sums={"rank": F.lit(1)}, store=True
+    """Give each seeker one of its free docks; of moves that collide the earliest holds.
+
+    Seekers with the same needs take turns by time, and each turn goes to the next dock. Requests
+    that overlap and see the same free docks therefore choose different ones.
+    """
+    one, shuffled = F.lit(1), F.xxhash64(F.lit(seed), *_NEEDS, "dock")
+    seekers = seekers.select(*_REQUEST, DELIVERY)
+    turns = with_running(seekers, _NEEDS, _TURN_ORDER, sums={"turn": one}, store=True)
+    offers = with_running(
+        free.withColumn("draw", shuffled),
+        _REQUEST,
+        ["draw"],
+        sums={"rank": one},
+        totals={"choices": one},
+        store=True,
     )
-    pairs = ranked.groupBy(*_REQUEST, "rank").agg(*(F.max(n).alias(n) for n in (DELIVERY, "dock")))
-    settled = _with_settled(pairs.dropna(subset=[DELIVERY, "dock"]))
-    return settled.filter("is_settled").select(DELIVERY, F.col("dock").alias("new_dock"))
+    choices = offers.filter("rank = 0").select(*_REQUEST, "choices")
+    chosen = lookup(turns, choices, _REQUEST, "inner", match_nulls=True)
+    chosen = chosen.select(*seekers.columns, F.expr("turn % choices AS rank"))
+    pairs = lookup(chosen, offers, [*_REQUEST, "rank"], "inner", match_nulls=True)
+    settled = _with_settled(pairs).filter("is_settled")
+    return settled.select(DELIVERY, F.col("dock").alias("new_dock"))
 
 
-def _relocated(plan: DataFrame, docks: DataFrame, attempts: int) -> DataFrame:
-    """Move seekers until none is left, or the search of all docks has moved none or is used up."""
+def _relocated(plan: DataFrame, docks: DataFrame) -> DataFrame:
+    """Move seekers until none is left, or a search of all docks has moved none."""
     is_seeking = ~F.col("is_settled") & F.isnotnull("docks")
-    reach, full_searches, seeking_before = 1, 0, None
+    reach, searched_all, seeking_before = 1, False, None
     for seed in count():
         plan, left = materialize_measured(
             plan, seekers=F.count_if(is_seeking), docks=F.max(F.when(is_seeking, F.col("docks")))
         )
-        is_stuck = full_searches and left["seekers"] == seeking_before
-        if not left["seekers"] or is_stuck or full_searches == attempts:
+        if not left["seekers"] or searched_all and left["seekers"] == seeking_before:
             return plan
         reach, seeking_before = min(reach * WIDENING, left["docks"]), left["seekers"]
-        full_searches += reach == left["docks"]
+        searched_all = reach == left["docks"]
         seekers = plan.filter(is_seeking)
         moves = _moves(seekers, _free_docks(plan, seekers, docks, reach), seed)
         changed = {
@@ -141,24 +153,20 @@ def _with_last_resort(plan: DataFrame, docks: DataFrame) -> DataFrame:
     return drawn.withColumn("dock", F.coalesce("dock", "other", unknown))
 
 
-def dock_slot_planning(
-    spark: SparkSession, source: Source, *, slot_minutes: int = 30, attempts: int = 3
-) -> DataFrame:
+def dock_slot_planning(spark: SparkSession, source: Source, *, slot_minutes: int = 30) -> DataFrame:
     """Give every timed, uncancelled booking a dock that accepts it and a slot without overlap.
 
     No slot starts before its booked time. ``action`` is 'kept', 'moved' to another dock, 'delayed'
     or 'moved_and_delayed'. If no dock on record accepts the delivery it is 'no_dock', or
-    'unknown_dock' where the booking stays at a dock of which nothing is known. Seekers that chose
-    the same dock try again, in up to ``attempts`` searches of all docks.
+    'unknown_dock' where the booking stays at a dock of which nothing is known. A booking queues
+    only if no dock that accepts it is free for its slot.
     """
-    if attempts < 1:
-        raise ValueError("attempts must be positive")
     attributes = read_table(spark, source, "doca_atributo")
     wishes = _with_settled(_wishes(timed_bookings(spark, source, slot_minutes), attributes))
     docks = _numbered_docks(attributes, wishes.select(*_NEEDS).distinct())
     choice = docks.filter("number = 0").select(*_NEEDS, "docks")
     plan = lookup(wishes, choice, _NEEDS, match_nulls=True)
-    plan = materialize(_with_last_resort(_relocated(plan, docks, attempts), docks))
+    plan = materialize(_with_last_resort(_relocated(plan, docks), docks))
 
     wait = F.col("start") - F.col("booked_at")
     stays = F.col("dock").eqNullSafe(F.col(DOCK))
