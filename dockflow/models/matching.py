@@ -8,7 +8,8 @@ spans.
 
 The product with the most votes wins. Each clue nominates its most often scanned product, and the
 best nominee sets the votes to beat. A description is then paired with all the products of just
-those clues without which no product could do better. Ties go to a nominee, then to the lowest id.
+those clues without which no product could do better. Products that fit the same clues are scored
+once for all of them, and so are descriptions. Ties go to a nominee, then to the lowest id.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.text import canonical_spelling
 from dockflow.operators.fan_out import FanOut
-from dockflow.operators.groups import union_all
+from dockflow.operators.groups import group_digest, union_all
 from dockflow.operators.joins import lookup, with_keys
 from dockflow.plans.catalogue.records import product_families
 from dockflow.plans.invoices.links import registered_keys
@@ -132,6 +133,13 @@ def _best(contenders: DataFrame, ballots: DataFrame, fitting: DataFrame) -> Data
     )
 
 
+def _stand_ins(rows: DataFrame, member: str, *traits: str) -> DataFrame:
+    """Per ``member`` its ``stand_in``: the lowest one whose rows have just the same ``traits``."""
+    classes = materialize(rows.groupBy(member).agg(group_digest(*traits).alias("class")))
+    lowest = classes.groupBy("class").agg(F.min(member).alias("stand_in"))
+    return lookup(classes, lowest, "class").drop("class")
+
+
 def _challengers(leaders: DataFrame, shared: DataFrame, fitting: DataFrame) -> DataFrame:
     """Per ``goods`` the best product by its ``shared`` ballots, if that beats the leader.
 
@@ -149,17 +157,25 @@ def _challengers(leaders: DataFrame, shared: DataFrame, fitting: DataFrame) -> D
         .agg(F.max("products").alias("widest"), F.min("rest").alias("rest"))
     )
     ballots = materialize(lookup(shared.drop("prod_id"), undecided, "goods", "inner"))
+    alike = _stand_ins(ballots, "goods", "clue", "votes", "lead")
+    ballots = materialize(with_keys(ballots, alike.filter("goods = stand_in"), "goods"))
+    fitting = with_keys(fitting.select("clue", "prod_id"), ballots, "clue")
+    products = _stand_ins(fitting, "prod_id", "clue").filter("prod_id = stand_in")
+    fitting = materialize(with_keys(fitting, products, "prod_id"))
+
     listed = ballots.filter("products <= widest")
-    sizes = listed.groupBy("clue").agg(F.count("*"), F.max("products"))
+    sizes = union_all([listed, fitting]).groupBy("clue").agg(F.count("goods"), F.count("prod_id"))
     contenders = (
         FanOut(sizes)
-        .join(listed, fitting.select("clue", "prod_id"))
+        .join(listed, fitting)
         .groupBy(*leads.columns, "rest", "prod_id")
         .agg(F.sum("votes").alias("votes"))
         .filter("votes + rest > lead")
     )
     best = _best(contenders, ballots.filter("products > widest"), fitting)
-    return lookup(best, leads.drop("possible"), "goods").filter("votes > lead").drop("lead")
+    best = best.select(F.col("goods").alias("stand_in"), "prod_id", "votes")
+    challenged = lookup(alike.join(leads, "goods"), best, "stand_in", "inner")
+    return challenged.filter("votes > lead").drop("lead", "stand_in")
 
 
 def _winners(offered: DataFrame, fitting: DataFrame) -> DataFrame:

@@ -73,6 +73,12 @@ def checksum(column: str | Column) -> Column:
     return F.sum(F.xxhash64(column).cast("decimal(20,0)"))
 
 
+def group_digest(*columns: str) -> Column:
+    """An aggregate of 128 bits that tells groups apart by their values, without listing them."""
+    sums = (checksum(F.struct(F.lit(seed), *columns)) for seed in range(2))
+    return F.concat_ws(" ", *sums)
+
+
 def same_rows(one: DataFrame, other: DataFrame) -> bool:
     """Whether two frames have the same rows in any order, judged by checksums."""
     whole_row = F.struct(*one.columns, *map(F.isnull, one.columns))

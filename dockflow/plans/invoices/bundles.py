@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.operators.groups import union_all
+from dockflow.operators.groups import group_digest, union_all
 from dockflow.operators.joins import lookup, with_keys, without_keys
 from dockflow.plans.invoices.receipts import load_keys
 from dockflow.sources.schemas import LOAD
@@ -32,7 +32,7 @@ class LoadBundles:
         self._crowded, found = materialize_measured(sizes.filter(F.col("count") > CROWDED_ABOVE))
         self._pools = None
         if found["rows"]:
-            digest = F.sha2(F.to_json(F.sort_array(F.collect_list("nf_key"))), 256)
+            digest = group_digest("nf_key")
             members = with_keys(self._received, self._crowded, "nf_key")
             self._pools = materialize(members.groupBy(LOAD).agg(digest.alias("pool")))
 

@@ -371,7 +371,7 @@ def test_deliveries_queue_where_only_one_dock_accepts_them(spark, tables):
         ],
         doca_atributo=[(1, 1, "tipo_veiculo", "VUC"), (2, 2, "tipo_veiculo", "TRUCK")],
     )
-    plan = dock_slot_planning(spark, source, attempts=1)
+    plan = dock_slot_planning(spark, source)
     assert rows_of(plan.select("entrega_id", "planned_doca_id", "planned_start", "action")) == [
         (1, 1, at(0), "kept"),
         (2, 1, at(1800), "delayed"),
@@ -423,3 +423,27 @@ def test_the_waiting_forecast_equals_a_simulation(spark, medium_tables, odd_tabl
             ends[row.doca_id].append(start + timedelta(minutes=row.slot_minutes))
             wait = (start - row.data_agendamento) / timedelta(minutes=1)
             assert row[5:] == (start, ends[row.doca_id][-1], pytest.approx(wait), len(ahead))
+
+
+def test_staggered_bookings_fill_all_the_docks_without_waiting(spark, tables):
+    source = tables(
+        entrega=[delivery(number, dock=0, seconds=number) for number in range(200)],
+        doca_atributo=[(dock, dock, "caracteristica", None) for dock in range(200)],
+    )
+    plan = frame(dock_slot_planning(spark, source))
+    assert sorted(plan.planned_doca_id) == list(range(200)) and plan.wait_seconds.max() == 0
+
+
+def test_wide_clues_under_a_placeholder_key_are_scored_once_per_class(spark):
+    # Even products have the word and odd ones the quantity. Only the last even one has both.
+    size, source = 100_000, placeholder_source(spark, 100_000)
+    changed = {
+        "load_verification": ("qtt_chek", f"if(prod_id % 2 = 1 OR prod_id = {size - 2}, 1, 9)"),
+        "product_doc": ("family_name", "if(prod_id % 2 = 0, 'goods', 'other')"),
+        "inv_received_load": ("nf_key", "greatest(nf_key, 'placeholder')"),
+        "nota_fiscal": ("chave", "greatest(chave, 'placeholder')"),
+    }
+    for table, (column, value) in changed.items():
+        source[table] = source[table].withColumn(column, F.expr(value))
+    winners = item_product_matching(spark, source).groupBy("prod_id").count()
+    assert rows_of(winners) == [(size - 2, 2 * size)]
