@@ -47,6 +47,9 @@ def balanced_predicates(
     ((total, filled),) = query(sizes)
     null_parts = math.ceil(count * (total - filled) / max(total, 1))
     cuts = key_cuts(query, relation, key, max(count - null_parts, 1), where)
+    if cuts and cuts[last := next(reversed(cuts))] == 1:
+        # The open range at the end takes that run, and saves a connection.
+        del cuts[last]
     nulls, *ranges, beyond = (f"{where} AND {part}" for part in range_conditions(key, list(cuts)))
     yield from balanced_predicates(query, relation, others, null_parts, nulls)
     for condition, (cut, parts) in zip(ranges, cuts.items()):

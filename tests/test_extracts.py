@@ -172,8 +172,7 @@ def test_a_table_with_a_text_key_is_read_over_one_connection_per_predicate(split
     assert [where.removeprefix("1 = 1 AND ") for where in call.kwargs["predicates"]] == [
         "id IS NULL",
         "id <= 'd''x'",
-        "id > 'd''x' AND id <= 'z'",
-        "id > 'z'",
+        "id > 'd''x'",
     ]
 
 

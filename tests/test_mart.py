@@ -5,8 +5,11 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from dockflow.operators import fan_out
 from dockflow.plans.catalogue.records import product_supplier_names
+from dockflow.plans.mart import build
 from dockflow.plans.mart.audits import invoice_coverage
 from dockflow.plans.mart.backfill import backfill_saved_mart
 from dockflow.plans.mart.build import HEADERS, MART_TABLES, build_base_mart, unload_time_mart
@@ -189,3 +192,18 @@ def test_repeated_keys_and_endless_numbers_spoil_no_supplier_list(spark, tables)
     source = tables(product_doc=[(n, n, None, text) for n, text in enumerate(texts)])
     found = rows_of(product_supplier_names(spark, source))
     assert [ids for _, _, ids, _ in found] == list(texts.values())
+
+
+def test_ids_with_many_records_are_divided_by_the_rows_that_they_make(
+    spark, tables, odd_tables, monkeypatch
+):
+    monkeypatch.setattr(fan_out, "ROWS_PER_PART", 100)
+    source = tables(
+        load_verification=[scan(number, 1, number, product=None) for number in range(21)],
+        product_doc=[(number, None, "Arroz", None) for number in range(40)],
+    )
+    per_task = rows_of(build.build_mart(spark, source).groupBy(F.spark_partition_id()).count())
+    sizes = [size for _, size in per_task]
+    assert sum(sizes) == 20 * 40**2 and max(sizes) < sum(sizes) / 3
+    monkeypatch.setattr(build, "FEW_RECORDS", 0)
+    assert_same(build.build_mart(spark, odd_tables), run_sql(UNLOAD_TIME_MART, odd_tables))
