@@ -26,6 +26,9 @@ from dockflow.storage.scratch import materialize_measured
 SLICES_PER_TASK = 4
 MAX_SLICES = 8192
 SAMPLES_PER_SLICE = 8
+# Rows of known sizes get slices of so many bytes, for as long as the sample stays bounded.
+SLICE_BYTES = 256 << 20
+MAX_WIDE_SLICES = 1 << 16
 # Up to this size, finding slices takes longer than one task takes for all rows.
 FEW_ROWS = 100_000
 
@@ -36,16 +39,27 @@ class _Cuts:
     """A bounded number of a table's rows, about evenly spaced within its frequent keys."""
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        size: int | None = None,
+        row_bytes: Column | None = None,
     ) -> None:
         self._place = F.struct(*keys, *order)
         key_hash = f"xxhash64({', '.join(['0', *(f'`{key}`' for key in keys)])})"
         places = rows.select(*keys, *order)
         slices = min(SLICES_PER_TASK * shuffle_width(rows.sparkSession), MAX_SLICES)
-        wanted = SAMPLES_PER_SLICE * slices
+        if row_bytes is None:
+            wanted = SAMPLES_PER_SLICE * slices
+            drawn = places.sample(fraction=wanted / max(size or places.count(), wanted), seed=0)
+        else:
+            total = rows.agg(F.sum(row_bytes)).first()[0] or 1
+            slices = max(slices, min(total // SLICE_BYTES, MAX_WIDE_SLICES))
+            wanted = SAMPLES_PER_SLICE * slices
+            drawn = rows.filter(F.rand(0) < row_bytes * (wanted / total)).select(*keys, *order)
         sample = (
-            places.sample(fraction=wanted / max(size or places.count(), wanted), seed=0)
-            .orderBy(*keys, *order)
+            drawn.orderBy(*keys, *order)
             .limit(2 * wanted)
             .select(F.expr(key_hash), F.to_json(self._place, EXACT_TIMES))
         )
@@ -110,6 +124,7 @@ def with_running(
     totals: Mapping[str, Column] | None = None,
     store: bool = False,
     sorts: Callable[[Mapping[str, Column], Mapping[str, Column]], Column] | None = None,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add aggregates over each row's group, or over the whole table if there are no ``keys``.
 
@@ -121,6 +136,9 @@ def with_running(
     A caller that needs only some ranks can spare most of the sorting. ``sorts`` gets by name the
     aggregates at a slice's start and those of the slice itself, and says whether to sort it. All
     rows of any other slice get the values at its start, without being shuffled.
+
+    Wide rows are read just once if the caller has stored an ``outline``: the same rows with only
+    the columns used here, and their size as ``bytes``. Slices then have about equal bytes.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
     values = {**sums, **maxima, **totals}
@@ -148,11 +166,15 @@ def with_running(
         windows = {name: over(name, value, keys, order) for name, value in values.items()}
         return rows.withColumns({n: completed(n, own, F.lit(None)) for n, own in windows.items()})
 
-    cuts = _Cuts(rows, keys, order, size)
-    sliced = cuts.with_slice(rows)
+    if outline is None:
+        cuts = _Cuts(rows, keys, order, size)
+        sliced = summarised = cuts.with_slice(rows)
+    else:
+        cuts = _Cuts(outline, keys, order, row_bytes=F.col("bytes"))
+        sliced, summarised = cuts.with_slice(rows), cuts.with_slice(outline)
     # One row per slice, so its size is bounded by the sample's, whatever the size of the input.
     summaries = (
-        sliced.filter(cuts.is_cut)
+        summarised.filter(cuts.is_cut)
         .groupBy(*keys, _SLICE)
         .agg(*(combine(name, value).alias(name) for name, value in values.items()))
     )
