@@ -7,11 +7,11 @@ An n-gram is the integer that its bytes spell. Spark counts the n-grams and deri
 counts, discounts and backoff weights. A byte's log probability is then a sum of *terms*, one for
 each context and each n-gram of it that the model knows. Terms are stored in sorted arrays of
 hashes, and as they only add up, a model too large for one task is applied one bounded shard after
-the other.
+the other. Models fill the shards in turn, so a text meets only those that hold its own model.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -34,9 +34,10 @@ from dockflow.llm.arrays import (
     scrambled,
 )
 from dockflow.llm.documents import KEY
-from dockflow.llm.steps import store, store_measured
+from dockflow.llm.steps import store
 from dockflow.operators.groups import union_all
 from dockflow.operators.joins import lookup
+from dockflow.operators.ordered import with_running
 
 ORDER = 4
 # Twelve bytes each, which bounds a broadcast at about 50 MB.
@@ -48,6 +49,7 @@ _UNIFORM = 1 / 256
 _COUNTS_PER_TASK = 1 << 21
 # A text is also scored in equal parts, an odd number of them so that one is the median.
 _PARTS = [f"part_{number}" for number in range(9)]
+_SHARD_SCHEMA = "shard bigint, first_model bigint, last_model bigint, hashes binary, terms binary"
 
 
 def _ngrams_by_model(batch: pa.RecordBatch, order: int) -> Iterator[tuple]:
@@ -71,7 +73,7 @@ def _summed(*tables: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndar
     return ngrams[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
-def _count(batches: Iterator[pa.RecordBatch], order: int, counted: Callable | None) -> Iterator:
+def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def flush() -> Iterator[pa.RecordBatch]:
@@ -81,7 +83,6 @@ def _count(batches: Iterator[pa.RecordBatch], order: int, counted: Callable | No
             yield pa.record_batch(columns, ["model", "ngram", "count"])
 
     for batch in bounded_batches(batches):
-        batch = batch.filter(counted(batch["text"])) if counted else batch
         for model, _, ngrams, _ in _ngrams_by_model(batch, order):
             table = np.unique(ngrams, return_counts=True)
             tables[model] = _summed(tables[model], table) if model in tables else table
@@ -152,39 +153,39 @@ def _term_hashes(model: np.ndarray | int, size: np.ndarray | int, ngrams: np.nda
 def _sorted_shard(terms: pa.Table) -> pa.Table:
     hashes = _term_hashes(*(terms[name].to_numpy() for name in ("model", "size", "ngram")))
     order = np.argsort(hashes)
-    values = terms["term"].to_numpy()[order].astype("<f4")
-    columns = [terms["shard"][:1], [hashes[order].astype("<u8").tobytes()], [values.tobytes()]]
-    return pa.table(columns, ["shard", "hashes", "terms"])
+    return pa.table(
+        {
+            "shard": terms["shard"][:1],
+            "first_model": [pc.min(terms["model"])],
+            "last_model": [pc.max(terms["model"])],
+            "hashes": [hashes[order].astype("<u8").tobytes()],
+            "terms": [terms["term"].to_numpy()[order].astype("<f4").tobytes()],
+        }
+    )
 
 
 def fit_models(
-    texts: DataFrame,
-    order: int = ORDER,
-    counted: Callable[[pa.Array], np.ndarray] | None = None,
-    terms_per_shard: int = TERMS_PER_SHARD,
+    texts: DataFrame, order: int = ORDER, terms_per_shard: int = TERMS_PER_SHARD
 ) -> DataFrame:
-    """Fit a model to the non-null ``text`` of each integer ``model``; one row per stored shard.
-
-    ``counted`` may say for a batch of texts which of them to learn from.
-    """
+    """Fit a model to the non-null ``text`` of each integer ``model``; one row per stored shard."""
     if not 2 <= order <= 7:
         raise ValueError("order must be from 2 to 7")
     counts = (
         texts.select("model", "text")
-        .mapInArrow(
-            partial(_count, order=order, counted=counted),
-            "model bigint, ngram bigint, count bigint",
-        )
+        .mapInArrow(partial(_count, order=order), "model bigint, ngram bigint, count bigint")
         .groupBy("model", "ngram")
         .agg(F.sum("count").alias("count"))
     )
     ngrams = store(_discounted(store(_with_continuations(store(counts), order))))
-    terms, figures = store_measured(_terms(ngrams, order))
-    shard = F.pmod(F.xxhash64("model", "size", "ngram"), figures["rows"] // terms_per_shard + 1)
+    terms = store(_terms(ngrams, order))
+    sizes = terms.groupBy("model").agg(F.count("*").alias("n"))
+    places = with_running(sizes, [], ["model"], sums={"before": F.col("n")}, store=True)
+    shard = f"(before + pmod(xxhash64(size, ngram), n)) div {terms_per_shard}"
     shards = (
-        terms.withColumn("shard", shard)
+        lookup(terms, places, "model")
+        .withColumn("shard", F.expr(shard))
         .groupBy("shard")
-        .applyInArrow(_sorted_shard, "shard bigint, hashes binary, terms binary")
+        .applyInArrow(_sorted_shard, _SHARD_SCHEMA)
     )
     return store(shards.withColumn("order", F.lit(order)), wide=True)
 
@@ -229,11 +230,18 @@ def cross_entropies(texts: DataFrame, shards: DataFrame) -> DataFrame:
     texts = texts.filter("text != ''").select(*KEY, "model", "text")
     parts, means = [], ["per_byte", *_PARTS]
     columns = ", ".join(f"{name} double" for name in means)
-    for number, order in shards.select("shard", "order").collect():
+    listed = shards.select("shard", "order", "first_model", "last_model").orderBy("shard").collect()
+    if len(listed) > 1:
+        texts = store(texts.sortWithinPartitions("model"))
+    # A shard also takes the unfitted models before its own, and the last one those after them.
+    done = -(2**63) - 1
+    for number, order, first, last in listed:
+        last = 2**63 - 1 if number == listed[-1].shard else last
+        own, done = texts.filter(F.col("model").between(min(first, done + 1), last)), last
         stored = shards.filter(F.col("shard") == number).first()
         arrays = np.frombuffer(stored.hashes, "<u8"), np.frombuffer(stored.terms, "<f4")
         shard = texts.sparkSession.sparkContext.broadcast(arrays)
-        scores = texts.mapInArrow(
+        scores = own.mapInArrow(
             partial(_score, shard=shard, order=order),
             f"doc_id bigint, text_hash bigint, model bigint, {columns}",
         )

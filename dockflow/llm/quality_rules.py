@@ -1,7 +1,8 @@
 """Rejecting documents that are short, repetitive, or outside their language's perplexity band.
 
 Each language has two Kneser-Ney models, fitted to the two halves of its prose. A document is scored
-by the model of the other half, so neither it nor an exact copy of it makes it look familiar.
+by the model of the other half, so neither it nor a copy of it makes it look familiar. Models and
+bands take a text once, however many exact or near copies it has.
 """
 
 import math
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from dockflow.llm.arrays import bounded_batches, distinct, owners, raw_bytes, run_sums, scrambled
 from dockflow.llm.documents import KEY, key_columns, keyed
 from dockflow.llm.kneser_ney import ORDER, cross_entropies, fit_models
+from dockflow.llm.originals import near_copies, sketches
 from dockflow.llm.steps import store, store_for_join
 from dockflow.llm.words import WHITE_SPACE, Words, byte_flags, split_words
 from dockflow.operators.joins import lookup
@@ -28,7 +30,7 @@ PROSE_SYMBOLS_PER_WORD = 0.1
 
 # A band reaches this many interquartile ranges of log perplexity beyond the quartiles, and at least
 # this factor of perplexity, which spares prose where the quartiles all but coincide. Per byte, junk
-# made of known words is only about twice as perplexing as prose, so the factor must stay below that.
+# made of known words is only about twice as perplexing as prose, so the factor stays below that.
 BAND_RANGES = 3.0
 MIN_FACTOR = 1.5
 # A foreign quotation lifts a text's perplexity as high as that of junk, but not that of most of its
@@ -39,8 +41,9 @@ QUOTATION_FACTOR = 2.0
 _WORD_CHARACTERS = bytes(set(range(256)) - set(range(0x80, 0xC0)) - set(WHITE_SPACE))
 _STATISTICS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-    "n_repeat_words bigint, base_failed boolean, is_prose boolean"
+    "n_repeat_words bigint, base_failed boolean, is_prose boolean, sketch array<bigint>"
 )
+_TEXT = ["lang", "text_hash"]
 
 
 def _duplicate_lines(text: bytes) -> int:
@@ -48,9 +51,9 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _repeat_words(words: Words) -> np.ndarray:
+def _repeat_words(words: Words, word_hashes: np.ndarray) -> np.ndarray:
     """Per text, the words that lie in a window which the text has more than once."""
-    firsts, hashes = words.windows(words.hashes(), REPEAT_WINDOW)
+    firsts, hashes = words.windows(word_hashes, REPEAT_WINDOW)
     _, window = distinct(hashes + scrambled(owners(words.offsets)[firsts].view(np.uint64)))
     repeated = firsts[np.bincount(window)[window] > 1]
     is_covered = np.zeros(len(words.starts), bool)
@@ -59,9 +62,10 @@ def _repeat_words(words: Words) -> np.ndarray:
     return run_sums(is_covered, words.offsets)
 
 
-def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
+def _statistics(texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
     (data, offsets), words = raw_bytes(texts), split_words(texts)
-    n_words, n_repeat_words = words.counts, _repeat_words(words)
+    hashes = words.hashes()
+    n_words, n_repeat_words = words.counts, _repeat_words(words, hashes)
     n_symbols = run_sums(byte_flags(data, SYMBOLS), offsets)
     failed = (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
     lines = map(_duplicate_lines, texts.cast(pa.large_binary()).to_pylist())
@@ -73,6 +77,7 @@ def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_repeat_words": n_repeat_words,
         "base_failed": failed,
         "is_prose": ~failed & (n_symbols <= PROSE_SYMBOLS_PER_WORD * n_words),
+        "sketch": sketches(words, hashes),
     }
 
 
@@ -83,30 +88,52 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bands(scored: DataFrame, ranges: float) -> DataFrame:
-    """Per language, from all its prose. Rounding bounds the values that the quartiles must hold."""
+    """Per language, from its original prose. Rounding bounds the values that quartiles hold."""
     quartiles = F.percentile(F.round("cross_entropy", 3), [0.25, 0.75]).alias("quartiles")
     first, third = F.col("quartiles")[0], F.col("quartiles")[1]
     margin = F.greatest(ranges * (third - first), F.lit(math.log(MIN_FACTOR)))
     return (
-        scored.filter("is_prose")
+        scored.filter("learns")
+        .select(*_TEXT, "cross_entropy")
+        .dropDuplicates(_TEXT)
         .groupBy("lang")
         .agg(quartiles)
         .select("lang", F.exp(first - margin).alias("low"), F.exp(third + margin).alias("high"))
     )
 
 
+def _exceptions(measures: DataFrame) -> DataFrame:
+    """The texts that are no prose, have several ``copies``, or nearly copy an ``original``."""
+    own = (F.first(name).alias(name) for name in ("is_prose", "sketch"))
+    texts = store(measures.groupBy(*_TEXT).agg(F.count("*").alias("copies"), *own))
+    copied = store_for_join(near_copies(texts.filter("is_prose"), "lang"))
+    roles = lookup(texts.drop("sketch"), copied, _TEXT, match_nulls=True)
+    return store_for_join(roles.filter("NOT is_prose OR copies > 1 OR original IS NOT NULL"))
+
+
+def _with_models(rows: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """Add the ``model`` that scores a text, and whether the other, its ``own``, ``learns`` it."""
+    half = F.pmod(F.coalesce("original", "text_hash"), 2)
+    return lookup(rows, exceptions, _TEXT, match_nulls=True).withColumns(
+        {
+            "own": F.xxhash64("lang", half),
+            "model": F.xxhash64("lang", 1 - half),
+            "learns": F.expr("coalesce(is_prose, true) AND original IS NULL"),
+        }
+    )
+
+
 def _verdicts(docs: DataFrame, order: int, band_ranges: float) -> DataFrame:
     texts = keyed(docs, F.col("lang").cast("string"))
-    half = F.pmod("text_hash", 2)
-    models = fit_models(
-        texts.withColumn("model", F.xxhash64("lang", half)),
-        order,
-        counted=lambda batch: _statistics(batch)["is_prose"],
-    )
-    texts = texts.withColumn("model", F.xxhash64("lang", 1 - half))
-    measures = texts.mapInArrow(
-        _measure, f"doc_id bigint, text_hash bigint, lang string, model bigint, {_STATISTICS}"
-    )
+    schema = f"doc_id bigint, text_hash bigint, lang string, {_STATISTICS}"
+    measures = store(texts.mapInArrow(_measure, schema))
+    exceptions = _exceptions(measures)
+    texts = _with_models(texts, exceptions)
+    # Only a text with copies can be there twice, so the others are not shuffled for that.
+    learned = texts.filter("learns AND copies IS NULL").select("own", "text")
+    copied = texts.filter("learns AND copies > 1").dropDuplicates(_TEXT).select("own", "text")
+    models = fit_models(learned.union(copied).toDF("model", "text"), order)
+    measures = _with_models(measures.drop("is_prose", "sketch"), exceptions)
     entropies = cross_entropies(texts, models)
     scored = store(lookup(measures, entropies, [*KEY, "model"], match_nulls=True))
     bands = store_for_join(_bands(scored, band_ranges))
@@ -122,7 +149,8 @@ def _verdicts(docs: DataFrame, order: int, band_ranges: float) -> DataFrame:
         lookup(scored, bands, "lang", match_nulls=True)
         .withColumns({"perplexity": perplexity, "reason": reason, "kept": reason.isNull()})
         .withColumn("median_perplexity", median)
-        .drop("model", "is_prose", "cross_entropy", "median_entropy")
+        .drop("is_prose", "copies", "original", "own", "model", "learns")
+        .drop("cross_entropy", "median_entropy")
     )
 
 
@@ -140,7 +168,8 @@ def judge_quality(
 
     A null text is empty; it fails and has no perplexity. Null is a language of its own, and a
     language without prose has no band and rejects nothing by it. Ids are only passed on, repeated
-    rows each get their row, and other columns are ignored.
+    rows each get their row, and other columns are ignored. An empty table gives no rows. A text is
+    measured in one piece, in some tens of times its size.
     """
     return _verdicts(docs, order, band_ranges).drop("text_hash")
 

@@ -6,13 +6,14 @@ import re
 from collections import Counter, defaultdict
 from statistics import fmean, median
 
+import numpy as np
 import pytest
 
 from dockflow.llm.documents import keyed
 from dockflow.llm.kneser_ney import cross_entropies, fit_models
 from dockflow.llm.quality_rules import judge_quality, keep_good_documents
 from dockflow.llm.queries import quality_verdicts
-from tests.llm.corpus import bag, frame, odd_documents, prose, stored_rows
+from tests.llm.corpus import bag, edited, frame, odd_documents, prose, stored_rows
 
 MEASURES = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
@@ -143,6 +144,50 @@ def test_a_few_table_rows_in_prose_do_not_let_separated_words_pass(spark):
     assert bag(keep_good_documents(docs), "doc_id", "text", "lang") == bag(good)
 
 
+def gibberish(seed, n_words):
+    """Made up for the test: words of letters that the prose does not use."""
+    chance = random.Random(seed)
+    return " ".join("".join(chance.choices("cjqwxy", k=6)) for _ in range(n_words))
+
+
+def test_bands_and_verdicts_agree_with_textbook_models(spark):
+    texts = [prose(n, 150) for n in range(50)] + [gibberish(0, 90)] * 70 + [prose(1, 150)] * 9
+    texts += [f"{prose(-n, 90)} {gibberish(n, 3 * n)}" for n in range(1, 9)] + ["short"]
+    docs = frame(spark, [(n, text, "aa") for n, text in enumerate(texts)], "lang string")
+    half = {row.text: row.text_hash % 2 for row in keyed(docs).collect() if row.text != "short"}
+    models = [
+        TextbookModel(Counter(g for text in half if half[text] != own for g in ngrams(text, 4)))
+        for own in (0, 1)
+    ]
+    costs = {t: [-math.log(models[half[t]].probability(g)) for g in ngrams(t, 4)] for t in half}
+    first, third = np.quantile([round(fmean(own), 3) for own in costs.values()], [0.25, 0.75])
+    margin = max(3 * (third - first), math.log(1.5))
+    low, high = first - margin, third + margin
+
+    def is_kept(own):
+        typical = median(fmean(own[len(own) * n // 9 : len(own) * (n + 1) // 9]) for n in range(9))
+        return low <= fmean(own) <= high + math.log(2) * (typical <= high)
+
+    rows = sorted(judge_quality(docs).select("doc_id", "kept", "low", "high").collect())
+    assert rows[0][2:] == pytest.approx((math.exp(low), math.exp(high)), rel=0.005)
+    assert [row.kept for row in rows] == [text in costs and is_kept(costs[text]) for text in texts]
+
+
+def test_no_number_of_copies_lets_junk_set_the_band(spark, medium_tables):
+    stored = stored_rows(medium_tables, "documents", "doc_id", "text", "lang")
+    english, junk = [row[:2] for row in stored if row[2] == "en"], gibberish(0, 120)
+    floods = {"none": []}
+    for size in (209, 1830):
+        floods[f"{size} exact"] = [(-1, junk)] * size
+        floods[f"{size} near"] = [(-1 - n, f"{edited(junk, n % 120)} x{n}") for n in range(size)]
+    # Languages do not affect each other, so each case is one.
+    rows = [(*doc, case) for case, copies in floods.items() for doc in english + copies]
+    kept = defaultdict(set)
+    for row in judge_quality(frame(spark, rows, "lang string")).filter("kept").collect():
+        kept[row.lang].add(row.doc_id)
+    assert len(kept["none"]) > 500 and kept == dict.fromkeys(floods, kept["none"])
+
+
 def test_supplied_corpus_keeps_prose_and_rejects_junk(spark, medium_tables):
     found = quality_verdicts(spark, medium_tables)
     docs = stored_rows(medium_tables, "documents", "doc_id", "text")
