@@ -4,13 +4,15 @@ Each block of a source has a release time and a deadline that follow from the so
 Serving the earliest deadline first meets every deadline, so in any prefix of the mix each source is
 less than one block from its share.
 
-The schedule repeats once every source has had its quota. :mod:`dockflow.llm.pfair` makes a table of
-that period, however long it is, and each document is joined to the slot of its block.
+Weights are exact fractions and never rounded. The schedule repeats once every source has had its
+quota, which may take longer than any corpus. :mod:`dockflow.llm.pfair` makes a table of that
+period, or of as much as the corpus can fill, and each document is joined to the slot of its block.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,21 +25,22 @@ from dockflow.operators.joins import lookup
 from dockflow.operators.ordered import with_running
 
 BLOCK_SIZE = 8
-# A period may have as many slots as the corpus has blocks, and always at least so many.
-MIN_RESOLUTION = 100_000
 MAX_SOURCES = 10_000
 _TIMES = ["release", "deadline", "slot"]
-MIX_COLUMNS = ["weight", "block", *_TIMES, "position", "in_mix"]
+ORDER_COLUMNS = ["position", "in_mix"]
+MIX_COLUMNS = ["weight", "block", *_TIMES, *ORDER_COLUMNS]
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float | Fraction]
 
 
-def _quotas(weights: Sequence[float], resolution: int) -> list[int]:
-    """Whole blocks per period: exact if ``resolution`` slots can hold the shares, else rounded."""
-    exact = [Fraction(weight).limit_denominator(10**12) or Fraction(weight) for weight in weights]
-    total = sum(exact)
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), resolution)
-    return [max(round(weight / total * period), 1) for weight in exact]
+def _quotas(weights: Sequence[float | Fraction]) -> list[int]:
+    """The smallest whole numbers in just the proportions of the weights, as those are written."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    unit = Fraction(
+        math.gcd(*(weight.numerator for weight in exact)),
+        math.lcm(*(weight.denominator for weight in exact)),
+    )
+    return [int(weight / unit) for weight in exact]
 
 
 def _amount(size: Column | None) -> Column:
@@ -70,21 +73,25 @@ def _scheduled(
     blocks = _blocks_per_source(docs, block_size, size)
     weights = tempered_weights(blocks) if weights is None else weights
     sources = [source for source in blocks if weights.get(source)]
-    resolution = max(sum(blocks.values()), MIN_RESOLUTION)
-    quotas = _quotas([weights[source] for source in sources], resolution)
+    quotas, sizes = _quotas([weights[name] for name in sources]), [blocks[name] for name in sources]
     spark, period = docs.sparkSession, sum(quotas)
+    # One slot more than there are blocks is sure to include the one at which the mix ends.
+    slots = min(period, sum(sizes) + 1)
 
     columns = {
         "source": pa.array(sources, pa.string()),
         "number": pa.array(range(len(sources)), pa.int64()),
-        "quota": pa.array(quotas, pa.int64()),
-        "blocks": pa.array([blocks[source] for source in sources], pa.int64()),
+        "weight": pa.array([quota / period for quota in quotas], pa.float64()),
+        "quota": pa.array(quotas if slots == period else [slots] * len(quotas), pa.int64()),
+        "blocks": pa.array(sizes, pa.int64()),
+        "spare_slot": pa.array([*accumulate(sizes, initial=slots)][:-1], pa.int64()),
     }
-    shares = spark.createDataFrame(pa.table(columns))
-    turns = store_for_join(pfair_schedule(spark, quotas).withColumnRenamed("source", "number"))
+    shares = store_for_join(spark.createDataFrame(pa.table(columns)))
+    schedule = pfair_schedule(spark, quotas, slots=slots)
+    turns = store_for_join(schedule.withColumnRenamed("source", "number"))
 
     def with_slots(rows: DataFrame) -> DataFrame:
-        passed = F.expr(f"(block div quota) * {period}")
+        passed = F.expr(f"(block div quota) * {slots}")
         placed = lookup(rows.withColumn("turn", F.expr("block % quota")), turns, ["number", "turn"])
         return placed.withColumns({name: F.col(name) + passed for name in _TIMES})
 
@@ -94,11 +101,10 @@ def _scheduled(
     rows = set_aside(docs, F.col("source").cast("string"), *key_columns(), _amount(size))
     rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), *KEY))
     rows = with_running(rows, ["source"], ["draw", *KEY], sums={"before": F.col("amount")})
-    rows = lookup(rows, F.broadcast(shares), "source", match_nulls=True)
+    rows = lookup(rows, shares, "source", match_nulls=True)
     return with_slots(rows.withColumn("block", F.expr(f"before div {block_size}"))).selectExpr(
         "*",
-        f"quota / {period}D AS weight",
-        f"slot * {block_size} + before % {block_size} AS position",
+        f"coalesce(slot, spare_slot + block) * {block_size} + before % {block_size} AS position",
         f"coalesce(slot < {length}, false) AS in_mix",
     )
 
@@ -118,16 +124,22 @@ def mix_sources(
 
     Adds the source's ``weight``, the ``block`` with its ``release``, ``deadline`` and ``slot``, and
     a ``position`` to sort by. The mix ends where a source first has no block for its slot; the rows
-    before that are ``in_mix``. The surplus of the other sources is scheduled on, and nothing
-    repeats.
+    before that are ``in_mix``. The surplus of the other sources comes after it, and nothing
+    repeats. Surplus that a schedule as long as the corpus does not reach has only a position.
 
     Null is a source like any other. Rows of a source without weight get nulls and are not in the
     mix, and weights of absent sources are ignored. Null ids and texts, and repeated rows, each take
-    a place. Input columns with the names of the added ones are replaced; all others are kept.
+    a place. Input columns with the names of the added ones are replaced; all others are kept. An
+    empty table gives no rows. A text is only hashed and carried, whatever its length.
     """
     return restored(_scheduled(docs, weights, block_size, size, seed), docs.columns, MIX_COLUMNS)
 
 
+def with_mix_order(docs: DataFrame, weights: Weights | None = None) -> DataFrame:
+    """Every row of ``docs`` with just the ``position`` and ``in_mix`` of :func:`mix_sources`."""
+    return restored(_scheduled(docs, weights, BLOCK_SIZE, None, 0), docs.columns, ORDER_COLUMNS)
+
+
 def keep_mix(
     docs: DataFrame,
     weights: Weights | None = None,

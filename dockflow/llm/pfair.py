@@ -1,4 +1,4 @@
-"""One period of a Pfair schedule (Baruah et al., 1996), worked out in parallel frames.
+"""A Pfair schedule (Baruah et al., 1996), worked out in parallel frames.
 
 Block ``j`` of a source of weight ``w`` is released at slot ``floor(j / w)`` and due before slot
 ``ceil((j + 1) / w)``. Every slot serves the released block with the earliest deadline. That rule is
@@ -25,6 +25,8 @@ from dockflow.session import shuffle_width
 FRAME_SLOTS = 4096
 # The most numbers in the summaries of all frames; frames grow longer rather than exceed it.
 SUMMARY_VALUES = 1 << 20
+# Later deadlines, which only the tiniest weights have, are reported as this one.
+LAST_SLOT = 2**63 - 1
 
 
 class Block(NamedTuple):
@@ -44,15 +46,21 @@ def _divided_up(dividend: int, divisor: int) -> int:
 
 
 class Frames:
-    """A period in which each source has its quota of slots, cut into frames at ``starts``."""
+    """A period in which each source has its quota of slots, cut into frames at ``starts``.
 
-    def __init__(self, quotas: Sequence[int], frame_slots: int = FRAME_SLOTS) -> None:
+    Quotas may have any number of digits. If ``slots`` is given, only so many are scheduled.
+    """
+
+    def __init__(
+        self, quotas: Sequence[int], frame_slots: int = FRAME_SLOTS, slots: int | None = None
+    ) -> None:
         self._quotas, self._period = quotas, sum(quotas)
-        length = max(frame_slots, _divided_up(self._period * len(quotas), SUMMARY_VALUES))
-        self.starts = range(0, self._period, length)
+        slots = min(slots or self._period, self._period)
+        length = max(frame_slots, _divided_up(slots * len(quotas), SUMMARY_VALUES))
+        self.starts = range(0, slots, length)
 
     def _end(self, start: int) -> int:
-        return min(start + self.starts.step, self._period)
+        return min(start + self.starts.step, self.starts.stop)
 
     def _block(self, source: int, turn: int) -> Block:
         quota, period = self._quotas[source], self._period
@@ -108,18 +116,22 @@ class Frames:
         for slot, released in self._arrivals(start):
             for block in released:
                 heapq.heappush(queue, block)
-            yield *heapq.heappop(queue), slot
+            deadline, *others = heapq.heappop(queue)
+            yield min(deadline, LAST_SLOT), *others, slot
 
 
 def pfair_schedule(
-    spark: SparkSession, quotas: Sequence[int], frame_slots: int = FRAME_SLOTS
+    spark: SparkSession,
+    quotas: Sequence[int],
+    frame_slots: int = FRAME_SLOTS,
+    slots: int | None = None,
 ) -> DataFrame:
-    """A row per ``slot`` of the period, with the fields of its :class:`Block`.
+    """A row per ``slot`` of the period, or of its first ``slots``, with its :class:`Block`.
 
     Sources are numbered as their positive ``quotas``, and without any there are no rows.
     ``frame_slots`` only divides the work.
     """
-    frames = Frames(quotas, frame_slots)
+    frames = Frames(quotas, frame_slots, slots)
     tasks = max(min(len(frames.starts), shuffle_width(spark)), 1)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

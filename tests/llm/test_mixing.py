@@ -1,9 +1,11 @@
 """The mix against the definition of a proportionally fair schedule."""
 
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -93,6 +95,22 @@ def test_given_weights_hold_over_many_periods_until_a_source_runs_out(spark):
     assert bag(kept, "doc_id") == bag((row.doc_id,) for row in rows if row.in_mix)
 
 
+@pytest.mark.parametrize("scales", [[1] * 20, [1] + [1e-3] * 100, [1, 1] + [1e-9] * 49 + [1e-30]])
+def test_any_given_weights_are_met_to_within_one_block(spark, scales):
+    chance = random.Random(len(scales))
+    weights = {f"{n:03}": chance.random() * scale for n, scale in enumerate(scales)}
+    shares = {key: weight / sum(weights.values()) for key, weight in weights.items()}
+    sizes = [(key, int(100_000 * share) + 2) for key, share in shares.items()]
+    rows = ["explode(sequence(1, size)) AS doc_id", "'' AS text", "source"]
+    docs = spark.createDataFrame(sizes, "source string, size int").selectExpr(*rows)
+    mixed = mix_sources(docs, weights, block_size=1).toPandas().sort_values("position")
+    stream = mixed[mixed.in_mix]
+    assert len(stream) >= 100_000 and stream.position.tolist() == list(range(len(stream)))
+    assert mixed.position.nunique() == sum(size for _, size in sizes)
+    for key, share in shares.items():
+        assert np.abs((stream.source == key).cumsum() - share * (stream.position + 1)).max() < 1
+
+
 def test_blocks_can_be_measured_in_bytes(spark):
     rows = [(n, "x" * (100 if n % 2 else 10), "long" if n % 2 else "short") for n in range(400)]
     docs = frame(spark, rows, "source string")

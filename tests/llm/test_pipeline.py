@@ -3,6 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from dockflow.llm.mixing import ORDER_COLUMNS
 from dockflow.llm.sharding import SHARD_COLUMNS
 from tests.llm.corpus import bag, edited, frame, odd_documents, prose
 
@@ -29,11 +30,14 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path, reported):
 
     shards = corpus_pipeline.run(spark, str(tmp_path))
 
+    assert [figures["rows"] for figures in reported("corpus stage")] == [180, 177, 176, 176, 176]
+    added = ORDER_COLUMNS + SHARD_COLUMNS
+    assert shards.columns == [name for name in docs.columns if name not in added] + added
+    assert bag(shards, "doc_id", "text", "lang", "source") == bag(clean)
     # The hot source gets three slots in four, so 15 of its 18 blocks before another one runs out.
-    assert [figures["rows"] for figures in reported("corpus stage")] == [180, 177, 176, 152, 152]
-    assert shards.columns == [c for c in docs.columns if c not in SHARD_COLUMNS] + SHARD_COLUMNS
-    assert bag(shards, "doc_id", "text", "lang", "source") <= bag(clean)
-    assert bag(shards, "source") == Counter({("a",): 16, (None,): 16, ("hot",): 120})
+    mix = shards.filter("in_mix")
+    assert bag(mix, "source") == Counter({("a",): 16, (None,): 16, ("hot",): 120})
+    assert bag(mix, "position") == bag(zip(range(152))) and len(bag(shards, "position")) == 176
     assert len(bag(shards, "shard")) == 40
 
 
