@@ -1,15 +1,14 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
-A stage takes the session, the documents that its predecessor kept and the folder of tables. All but
-the last return whole rows of their input. Nulls, repeated rows, empty tables and further columns
-are handled as each stage's operator in :mod:`dockflow.llm` states.
+A stage takes the session, the documents that its predecessor kept and the folder of tables. Each
+returns whole rows of its input, further columns included, and no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.llm.decontamination import drop_contaminated
 from dockflow.llm.jaccard_join import keep_one_per_class
-from dockflow.llm.mixing import keep_mix
+from dockflow.llm.mixing import with_mix_order
 from dockflow.llm.quality_rules import keep_good_documents
 from dockflow.llm.queries import SHARDS, read_corpus
 from dockflow.llm.sharding import hilbert_shards, stored_size
@@ -19,28 +18,47 @@ from dockflow.storage.tables import Table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, short and repetitive texts, and those outside their language's perplexity band."""
+    """Drop null, short and repetitive texts, and those outside their language's perplexity band.
+
+    Null is a language of its own, and repeated rows stay or go together.
+    """
     return keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group of copies and near copies."""
+    """Keep one row, with the lowest id, of each group of copies and near copies.
+
+    Repeated rows are copies, and so are all null and empty texts. Null ids come last.
+    """
     return keep_one_per_class(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote ten words of a benchmark item, or all of a shorter one."""
+    """Drop documents that quote ten words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts quote nothing, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest stream that has the target weights; oversized sources lose their surplus."""
-    return keep_mix(docs)
+    """Give every row its ``position`` in the training stream, and say whether it is ``in_mix``.
+
+    The rows in the mix come first and have the target weights. The surplus of oversized sources
+    follows, so no document is lost. Null is a source, and repeated rows each take a position.
+    """
+    return with_mix_order(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every row's ``curve``, ``shard`` and ``slot``, for shards of nearly equal bytes."""
-    return hilbert_shards(docs, SHARDS, weight=stored_size())
+    """Add every row's ``curve``, ``shard`` and ``slot``, for shards of nearly equal bytes.
+
+    The stream's position is a dimension of the curve, so reading the mix, or a stretch of it, skips
+    files just as a filter on language or source does. Nulls come first in each dimension.
+    """
+    mixed = ["position"] if "in_mix" in docs.columns else []
+    dimensions = [*mixed, "lang", "source", stored_size()]
+    return hilbert_shards(docs, SHARDS, dimensions, weight=stored_size())
 
 
 STAGES = [
