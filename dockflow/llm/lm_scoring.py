@@ -1,16 +1,19 @@
 """Scoring documents by a stupid-backoff model (Brants et al., 2007) of the rest of the corpus.
 
 The n-grams of every order are exploded, counted in tables partitioned by their hash, joined with
-those counts and summed per document; :mod:`dockflow.llm.tallies` has the plan. No model is
-collected, broadcast or pruned.
+those counts and summed per document. No model is collected, broadcast or pruned.
+
+That plan is written twice. The plain one has a row per n-gram and document, keyed by its words. The
+packed one, in :mod:`dockflow.llm.tallies`, moves a small fraction of those bytes.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.arrays import (
@@ -25,13 +28,16 @@ from dockflow.llm.arrays import (
     window_hashes,
 )
 from dockflow.llm.documents import keyed
-from dockflow.llm.steps import store_measured
-from dockflow.llm.tallies import BLOCK_BYTES, KEY_BITS, Block, map_with_counts
+from dockflow.llm.steps import store, store_measured
+from dockflow.llm.tallies import BLOCK_BYTES, Block, map_with_counts
 from dockflow.llm.words import WHITE_SPACE, lower_cased, split_words
+from dockflow.operators.joins import lookup
 
 ORDER = 3
 BACKOFF = 0.4
 SEPARATORS = WHITE_SPACE + b".,;:"
+# The packed keys are shuffled in so many rounds. No result depends on the number.
+ROUNDS = 3
 
 
 def _pack(batch: pa.RecordBatch, order: int) -> tuple[Block, int]:
@@ -69,7 +75,7 @@ class _Ngrams:
         cuts = np.cumsum([len(lasts) for lasts in self._lasts])
         by_size = zip(self._lasts, np.split(self.hashes, cuts), np.split(counts, cuts))
         for lasts, hashes, totals in by_size:
-            _, own = distinct(hashes + salt[lasts] >> 64 - KEY_BITS)
+            _, own = distinct(hashes + salt[lasts])
             yield lasts, totals - np.bincount(own)[own]
 
     def finish(self, counts: np.ndarray) -> pa.Table:
@@ -96,8 +102,81 @@ class _Ngrams:
         )
 
 
+def _counts_elsewhere(rows: DataFrame, order: int) -> DataFrame:
+    """Per ``row`` of ``words``, for each word and then each size, the n-gram's count in others."""
+    # Empty words stand before a text. An n-gram that reaches them starts with a space.
+    padded = F.concat(F.array_repeat(F.lit(""), order - 1), "words")
+
+    def ending_at(_: Column, at: Column) -> Column:
+        ngrams = (F.slice("padded", at + order - n, n + 1) for n in range(order))
+        return F.array(*(F.array_join(words, " ") for words in ngrams))
+
+    exploded = F.posexplode(F.flatten(F.transform("words", ending_at))).alias("place", "ngram")
+    own = store(
+        store(rows.withColumn("padded", padded))
+        .select("row", exploded)
+        .groupBy("row", "ngram")
+        .agg(F.collect_list("place").alias("places"))
+    )
+    table = own.groupBy("ngram").agg(F.sum(F.size("places")).alias("total"))
+    count = F.expr("if(startswith(ngram, ' '), 0, total - size(places))").alias("count")
+    return (
+        lookup(own, table, "ngram")
+        .select("row", F.explode("places").alias("place"), count)
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "count")))["count"].alias("counts"))
+    )
+
+
+def _plain_sums(texts: DataFrame, order: int, backoff: float) -> DataFrame:
+    """What :meth:`_Ngrams.finish` gives, from count tables that are keyed by the words."""
+    words = F.regexp_extract_all(F.lower("text"), F.lit(f"[^{SEPARATORS.decode()}]+"), 0)
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    rows = store(numbered.select("row", "doc_id", words.alias("words")))
+
+    def scored(_: Column, at: Column) -> Column:
+        def count(size: int, back: int = 0) -> Column:
+            return F.get("counts", (at - back) * order + size - 1)
+
+        found = F.struct(F.lit(1).alias("size"), (count(1) + 1.0).alias("ratio"))
+        for size in range(2, order + 1):
+            ratio = F.try_divide(count(size), count(size - 1, back=1)).alias("ratio")
+            longer = F.struct(F.lit(size).alias("size"), ratio)
+            found = F.when(count(size) > 0, longer).otherwise(found)
+        return found
+
+    def total(amount: Callable[[Column, Column], Column], kind: str) -> Column:
+        return F.aggregate(F.transform("found", amount), F.lit(0).cast(kind), lambda a, b: a + b)
+
+    n_backoffs = total(lambda word, at: F.least(at + 1, F.lit(order)) - word["size"], "bigint")
+    logs = total(lambda word, _: F.log10(word["ratio"]), "double")
+    counted = rows.join(_counts_elsewhere(rows, order), "row", "left")
+    return counted.withColumn("found", F.transform("words", scored)).select(
+        "doc_id",
+        F.size("words").cast("bigint").alias("n_words"),
+        n_backoffs.alias("n_backoffs"),
+        total(lambda word, _: (word["size"] == 1).cast("int"), "bigint").alias("n_unigrams"),
+        (logs + n_backoffs * math.log10(backoff)).alias("partial_score"),
+    )
+
+
+def _packed_sums(texts: DataFrame, order: int, backoff: float, block_bytes: int) -> DataFrame:
+    return map_with_counts(
+        texts,
+        partial(_pack, order=order),
+        partial(_Ngrams, order=order, backoff=backoff),
+        "doc_id bigint, n_words bigint, n_backoffs bigint, n_unigrams bigint, partial_score double",
+        block_bytes,
+        rounds=ROUNDS,
+    )
+
+
 def backoff_scores(
-    docs: DataFrame, order: int = ORDER, backoff: float = BACKOFF, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    order: int = ORDER,
+    backoff: float = BACKOFF,
+    block_bytes: int = BLOCK_BYTES,
+    packed: bool = True,
 ) -> DataFrame:
     """Score each row by the n-gram counts of all other rows.
 
@@ -108,17 +187,16 @@ def backoff_scores(
 
     Returns per row ``doc_id``, ``n_words``, ``n_backoffs``, the summed ``log10_score`` and the
     ``perplexity`` per word. A null, empty or wordless text scores 0 and has a null perplexity. Ids
-    are only passed on, null or not. Repeated rows count for each other. Other columns are ignored.
+    are only passed on, null or not. Repeated rows count for each other. Other columns are ignored,
+    and an empty table gives no rows. A text is scored in one piece, in some tens of times its size.
+
+    ``packed`` n-grams are told apart by whole 64-bit hashes. Without it they are told apart by
+    their words, with built-in functions only, at several times the cost.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be positive, and backoff above 0 and at most 1")
-    sums = map_with_counts(
-        keyed(docs).select("doc_id", "text"),
-        partial(_pack, order=order),
-        partial(_Ngrams, order=order, backoff=backoff),
-        "doc_id bigint, n_words bigint, n_backoffs bigint, n_unigrams bigint, partial_score double",
-        block_bytes,
-    )
+    summed = partial(_packed_sums, block_bytes=block_bytes) if packed else _plain_sums
+    sums = summed(keyed(docs).select("doc_id", "text"), order, backoff)
     sums, figures = store_measured(sums, words=F.sum("n_words"))
     other_words = (figures["words"] or 0) - F.col("n_words")
     score = F.col("partial_score") - F.col("n_unigrams") * F.log10(other_words + 1)

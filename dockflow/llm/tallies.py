@@ -1,4 +1,4 @@
-"""Counting hashed keys over a corpus and joining the counts back, at about five bytes per key.
+"""Counting hashed keys over a corpus and joining the counts back, at five to eight bytes per key.
 
 A corpus has several n-grams for each word, and a Spark row for each would make a shuffle many times
 the size of the text. So the relation (block, key, count) travels in packed rows:
@@ -8,11 +8,14 @@ the size of the text. So the relation (block, key, count) travels in packed rows
 2. A key's hash puts it in a *bucket*. There are as many buckets as keep each of a bounded size.
 3. Summing by bucket gives the count table, which is joined to the blocks' keys bucket by bucket.
 4. The counts return to their block in the order of its keys, so the keys need not travel again.
+
+Steps 2 to 4 can take the buckets in several rounds, so that only a share of the keys is on disk.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from typing import Protocol
+from itertools import pairwise
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +31,11 @@ from dockflow.llm.arrays import (
     to_varints,
 )
 from dockflow.llm.steps import store, store_measured
+from dockflow.operators.groups import union_all
 from dockflow.session import shuffle_width
 
 BLOCK_BYTES = 4 << 20
 KEYS_PER_BUCKET = 1 << 21
-# The bits of a hash that tell keys apart within a bucket. At any size of corpus, at most two keys
-# in a million share their count with another.
-KEY_BITS = 40
 
 Block = dict[str, pa.Array]
 
@@ -78,13 +79,16 @@ def _unpack_sorted(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets)), offsets
 
 
-def _counted(hashes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's sorted distinct keys, their counts, and which of them each occurrence is.
+class _Keys(NamedTuple):
+    """How hashes become keys: their highest bits name the bucket, and the ``own`` ones follow."""
 
-    The highest bits of a key are the number of its bucket.
-    """
-    keys, index = distinct(hashes >> 64 - bucket_bits - KEY_BITS)
-    return keys, np.bincount(index), index
+    bucket_bits: int
+    own_bits: int
+
+    def counted(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted distinct keys, their counts, and which of them each occurrence is."""
+        keys, index = distinct(hashes >> 64 - self.bucket_bits - self.own_bits)
+        return keys, np.bincount(index), index
 
 
 def _cut_blocks(
@@ -95,17 +99,22 @@ def _cut_blocks(
         yield pa.record_batch({"payload": [_frozen(block)], "n_keys": [int(n_keys)]})
 
 
-def _explode(batches: Iterator[pa.RecordBatch], unpack: Callable, bucket_bits: int) -> Iterator:
+def _explode(
+    batches: Iterator[pa.RecordBatch], unpack: Callable, layout: _Keys, wanted: range
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number, payload in zip(batch["block"], batch["payload"]):
-            keys, counts, _ = _counted(unpack(_thawed(payload)).hashes, bucket_bits)
-            buckets = (keys >> KEY_BITS).astype(np.int32)
+            hashes = unpack(_thawed(payload)).hashes
+            homes = hashes >> 64 - layout.bucket_bits
+            is_wanted = (homes >= wanted.start) & (homes < wanted.stop)
+            keys, counts, _ = layout.counted(hashes.compress(is_wanted))
+            buckets = (keys >> layout.own_bits).astype(np.int32)
             offsets = np.append(np.flatnonzero(changes(buckets)), len(buckets))
             yield pa.record_batch(
                 {
                     "bucket": buckets[offsets[:-1]],
                     "block": pa.repeat(number, len(offsets) - 1),
-                    "keys": _pack_sorted(keys & (1 << KEY_BITS) - 1, offsets),
+                    "keys": _pack_sorted(keys & (1 << layout.own_bits) - 1, offsets),
                     "counts": to_varints(counts, offsets),
                 }
             )
@@ -132,9 +141,9 @@ def _join_bucket(rows: pa.Table, table: pa.Table) -> pa.Table:
     return rows.select(["block", "bucket"]).append_column("totals", to_varints(totals, offsets))
 
 
-def _finish_block(stored: pa.Table, replies: pa.Table, unpack: Callable, bits: int) -> pa.Table:
+def _finish_block(stored: pa.Table, replies: pa.Table, unpack: Callable, layout: _Keys) -> pa.Table:
     block = unpack(_thawed(stored["payload"][0]))
-    _, counts, index = _counted(block.hashes, bits)
+    _, counts, index = layout.counted(block.hashes)
     totals, _ = from_varints(replies.sort_by("bucket")["totals"])
     return block.finish(np.maximum(counts, totals.view(np.int64))[index])
 
@@ -145,11 +154,15 @@ def map_with_counts(
     unpack: Callable[[Block], Unpacked],
     schema: str,
     block_bytes: int = BLOCK_BYTES,
+    key_bits: int = 64,
+    rounds: int = 1,
 ) -> DataFrame:
     """Process a corpus block by block, knowing how often each key occurs in the whole of it.
 
     ``pack`` turns a batch of documents into the arrays of a block, and says about how many keys it
-    has. ``unpack`` makes of those an :class:`Unpacked`, whose results must fit ``schema``.
+    has. ``unpack`` makes of those an :class:`Unpacked`, whose results must fit ``schema``. Keys are
+    whole hashes. A caller for which too high a count is harmless can compare fewer ``key_bits``
+    within a bucket.
     """
     blocks, figures = store_measured(
         docs.mapInArrow(
@@ -160,18 +173,21 @@ def map_with_counts(
         n_keys=F.sum("n_keys"),
     )
     buckets = max((figures["n_keys"] or 0) // KEYS_PER_BUCKET, shuffle_width(docs.sparkSession))
-    bits = min(buckets.bit_length(), 64 - KEY_BITS)
-
-    exploded = blocks.mapInArrow(
-        partial(_explode, unpack=unpack, bucket_bits=bits),
-        "bucket int, block bigint, keys binary, counts binary",
-    ).groupBy("bucket")
-    count_table = exploded.applyInArrow(_count_bucket, "bucket int, keys binary, totals binary")
-    replies = exploded.cogroup(count_table.groupBy("bucket")).applyInArrow(
-        _join_bucket, "block bigint, bucket int, totals binary"
-    )
+    bits = min(buckets.bit_length(), 30)
+    layout = _Keys(bits, min(key_bits, 64 - bits))
+
+    def replies(wanted: range) -> DataFrame:
+        exploded = blocks.mapInArrow(
+            partial(_explode, unpack=unpack, layout=layout, wanted=wanted),
+            "bucket int, block bigint, keys binary, counts binary",
+        ).groupBy("bucket")
+        table = exploded.applyInArrow(_count_bucket, "bucket int, keys binary, totals binary")
+        joined = exploded.cogroup(table.groupBy("bucket"))
+        return store(joined.applyInArrow(_join_bucket, "block bigint, bucket int, totals binary"))
+
+    shares = pairwise((done << bits) // rounds for done in range(rounds + 1))
     return (
         blocks.groupBy("block")
-        .cogroup(store(replies).groupBy("block"))
-        .applyInArrow(lambda stored, totals: _finish_block(stored, totals, unpack, bits), schema)
+        .cogroup(union_all(replies(range(*share)) for share in shares).groupBy("block"))
+        .applyInArrow(lambda stored, totals: _finish_block(stored, totals, unpack, layout), schema)
     )

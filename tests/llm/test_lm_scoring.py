@@ -49,10 +49,11 @@ def test_hand_worked_case(spark):
     assert scores[3] == (0, None)
 
 
+@pytest.mark.parametrize("packed", [True, False])
 @pytest.mark.parametrize("order", [1, 4])
-def test_odd_documents_in_many_blocks(spark, order):
+def test_odd_documents_in_many_blocks_or_plain_rows(spark, order, packed):
     docs = odd_documents() + [(100 + n, f"of the {prose(n, 40)} of the") for n in range(60)]
-    found = backoff_scores(frame(spark, docs), order, block_bytes=100).collect()
+    found = backoff_scores(frame(spark, docs), order, block_bytes=100, packed=packed).collect()
     assert_scores(found, brute_force(docs, order))
 
 
@@ -61,5 +62,6 @@ def test_supplied_corpus(spark, small_tables):
     assert_same(language_model_scores(spark, small_tables), expected)
 
 
-def test_empty_table(spark):
-    assert not backoff_scores(frame(spark, [])).collect()
+@pytest.mark.parametrize("packed", [True, False])
+def test_empty_table(spark, packed):
+    assert not backoff_scores(frame(spark, []), packed=packed).collect()
