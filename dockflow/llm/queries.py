@@ -18,7 +18,6 @@ from dockflow.llm.quality_classifier import fit_quality_model
 from dockflow.llm.quality_rules import judge_quality
 from dockflow.llm.sharding import hilbert_shards, stored_size, write_shards
 from dockflow.llm.substring_dedup import remove_repeated_substrings
-from dockflow.llm.token_files import read_token_files, write_token_files
 from dockflow.storage.scratch import work_folder
 
 SHARDS = 40
@@ -61,6 +60,9 @@ def token_ids(
 
     The default tokenizer is the byte-level one in the folder that ``TOKENIZER_DIR`` names.
     """
+    # Only this query needs the optional tokenizers package.
+    from dockflow.llm.token_files import read_token_files, write_token_files
+
     target = target or work_folder(spark, "tokens")
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     write_token_files(read_corpus(spark, folder), target, tokenizer_file, END_ID)

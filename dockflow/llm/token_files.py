@@ -36,7 +36,7 @@ from dockflow.llm.tokenizing import BatchEncoder
 from dockflow.operators.ordered import with_running
 from dockflow.session import shuffle_width
 from dockflow.storage.files import Folder
-from dockflow.storage.tables import Table
+from dockflow.storage.tables import Table, read_stored
 
 # The text that goes into a block and into a file.
 BLOCK_BYTES = 4 << 20
@@ -105,14 +105,17 @@ def write_token_files(
     end_id: int,
     block_bytes: int = BLOCK_BYTES,
     file_bytes: int = FILE_BYTES,
+    order_by: str = "doc_id",
 ) -> DataFrame:
-    """Encode every whole text, end it with ``end_id``, and store the ids in ascending id order.
+    """Encode every whole text, end it with ``end_id``, and store the ids by ascending ``order_by``.
 
     Returns the index: each block's ``file``, byte ``offset``, ``n_tokens`` and the ``start`` of its
-    ids. A null or empty text is just the end id. Null ids come last, rows with one id are ordered
-    by a hash of their text, and repeated rows are each written. Other columns are ignored.
+    ids. A null or empty text is just the end id. Nulls come last, ties are ordered by id and
+    then by a hash of the text, and repeated rows are each written. Other columns are ignored. An
+    empty table gives an empty index. A text is encoded in one piece, in tens of times its size.
     """
-    spark, texts = docs.sparkSession, keyed(docs)
+    spark, texts = docs.sparkSession, keyed(docs, F.col(order_by).alias("turn"))
+    order = [F.asc_nulls_last("turn"), id_order(), "text_hash"]
     if not 0 <= end_id < 2**32:
         raise ValueError("end_id must fit into 32 bits")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -130,8 +133,8 @@ def write_token_files(
     cores = spark.sparkContext.defaultParallelism
     files = min(total // block_bytes + 1, max(total // file_bytes, cores))
     blocks = store(
-        texts.repartitionByRange(files, id_order(), "text_hash")
-        .sortWithinPartitions(id_order(), "text_hash")
+        texts.repartitionByRange(files, *order)
+        .sortWithinPartitions(*order)
         .mapInArrow(write, "file string, offset bigint, n_tokens bigint")
         .withColumn("part", F.spark_partition_id())
     )
@@ -196,7 +199,7 @@ def _read_range(batches: Iterator[pa.RecordBatch], uri: str, start: int, stop: i
 
 def read_token_files(spark: SparkSession, target: str) -> DataFrame:
     """Per stored document ``doc_id``, the ``start`` of its ids, and the ``ids`` as uint32 bytes."""
-    index = Table(spark, f"{target}/index").read()
+    index = read_stored(spark, f"{target}/index")
     return index.repartition(shuffle_width(spark), "start").mapInArrow(
         partial(_read_documents, uri=Folder(spark, target).uri),
         "doc_id bigint, start bigint, ids binary",
@@ -205,7 +208,7 @@ def read_token_files(spark: SparkSession, target: str) -> DataFrame:
 
 def read_token_range(spark: SparkSession, target: str, start: int, stop: int) -> DataFrame:
     """The ``ids`` from ``start`` up to ``stop``, one row per block; only their bytes are read."""
-    index = Table(spark, f"{target}/index").read()
+    index = read_stored(spark, f"{target}/index")
     touched = index.filter(f"greatest(start, {start}) < least(start + n_tokens, {stop})")
     return touched.repartition(shuffle_width(spark), "start").mapInArrow(
         partial(_read_range, uri=Folder(spark, target).uri, start=start, stop=stop),

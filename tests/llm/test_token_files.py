@@ -1,6 +1,8 @@
 """Token files against the tokenizer itself, by exact round trips."""
 
 import os
+import subprocess
+import sys
 import zlib
 from pathlib import Path
 
@@ -114,3 +116,15 @@ def test_readers_follow_the_last_index_and_notice_damage(spark, target):
         read_token_files(spark, target).collect()
     write_token_files(frame(spark, []), target, tokenizer_file(), 0)
     assert not read_token_files(spark, target).collect()
+
+
+def test_documents_can_be_written_in_the_order_of_a_mix(spark, target):
+    docs = frame(spark, [(1, "a", 7), (2, "b", None), (3, "c", 0), (0, "d", 7)], "turn int")
+    write_token_files(docs, target, tokenizer_file(), 0, order_by="turn")
+    stored = read_token_files(spark, target).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == [3, 0, 1, 2]
+
+
+def test_nothing_else_needs_the_tokenizers_package():
+    script = "import sys; sys.modules['tokenizers'] = None; import corpus_pipeline"
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True)
