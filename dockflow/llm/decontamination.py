@@ -163,7 +163,8 @@ def find_contamination(
     Returns ``doc_id``, ``n_words``, the word ``spans`` that are hit, their total ``n_hit`` and the
     ``item_ids`` as sorted text. A null or empty text has no words, in either table. An item without
     an id marks words but is not listed. Repeated items count once, repeated documents each get
-    their row, and other columns are ignored.
+    their row, and other columns are ignored. Without documents there are no rows. A text and its
+    candidate passages are checked in one piece, in some tens of times its size.
     """
     texts = keyed(docs)
     search = _search(texts, benchmark, window, containment)

@@ -2,8 +2,8 @@
 
 A text's features are the byte n-grams of its distinct lower-cased words, hashed to a fixed number
 of slots. A bit divides the languages in two, and its naive Bayes classifier weighs each n-gram by
-how much likelier it is on one side. Spark counts the n-grams of all labelled texts and derives those
-weights; :mod:`dockflow.llm.output_codes` then finds the nearest codeword.
+how much likelier it is on one side. Spark counts the n-grams of all labelled texts and derives
+those weights; :mod:`dockflow.llm.output_codes` then finds the nearest codeword.
 """
 
 from collections import defaultdict

@@ -65,7 +65,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     Returns per row ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and the removed
     ``spans`` of line numbers. A null text is empty and has no lines. Null ids come last, and texts
     that share an id are ordered by their hash. Repeated rows are one document and get the same
-    result. Other columns are ignored.
+    result. Other columns are ignored, and an empty table gives no rows. A text is split in one
+    piece, in several times its size.
     """
     if window < 1:
         raise ValueError("window must be positive")

@@ -143,7 +143,8 @@ class QualityModel:
         """Per row ``doc_id`` and ``score``, the chance of label 1 given only the whole text.
 
         A null, empty or blank text scores 0. Ids are only passed on, null or not. Repeated rows
-        each get their row, and other columns are ignored.
+        each get their row, and other columns are ignored. An empty table gives no rows. A text is
+        scored in one piece, in some tens of times its size.
         """
         vectors = docs.sparkSession.sparkContext.broadcast(self.vectors)
         texts = keyed(docs).select("doc_id", "text")

@@ -1,5 +1,6 @@
 """Benchmark decontamination against a search of every window at every position."""
 
+import hashlib
 import math
 import re
 from collections import defaultdict
@@ -8,7 +9,16 @@ from fractions import Fraction
 from dockflow.llm.decontamination import drop_contaminated, find_contamination
 from dockflow.llm.queries import benchmark_contamination
 from dockflow.llm.sql import BENCHMARK_CONTAMINATION
-from tests.llm.corpus import bag, edited, frame, odd_documents, prose, run_corpus_sql, runs
+from tests.llm.corpus import (
+    bag,
+    edited,
+    frame,
+    odd_documents,
+    prose,
+    run_corpus_sql,
+    runs,
+    stored_rows,
+)
 from tests.support import assert_same
 
 COLUMNS = ("doc_id", "n_words", "n_hit", "spans", "item_ids")
@@ -77,6 +87,18 @@ def test_a_lower_containment_finds_edited_passages_and_keeps_whole_rows(spark):
     assert kept.columns == docs.columns and bag(kept, "doc_id") == bag(clean) == bag([(6,), (7,)])
 
 
+def test_item_counts_and_digests_of_the_supplied_corpus(spark, small_tables):
+    docs = stored_rows(small_tables, "documents", "doc_id", "text")
+    items = stored_rows(small_tables, "benchmark", "item_id", "text")
+    expected = [
+        (doc_id, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest())
+        for doc_id, *_, ids in brute_force(docs, items)
+    ]
+    found = benchmark_contamination(spark, small_tables)
+    assert any(size for _, size, _ in expected)
+    assert bag(found, "doc_id", "n_items", "items_sha256") == bag(expected)
+
+
 def test_empty_tables(spark):
     assert not find_contamination(frame(spark, []), benchmark(spark, [(1, "a b")])).collect()
     found = find_contamination(frame(spark, [(1, "a b")]), benchmark(spark, []))

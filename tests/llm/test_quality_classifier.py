@@ -1,13 +1,24 @@
 """The quality classifier on held-out rows, and its calibration."""
 
 import zlib
+from collections import defaultdict
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dockflow.llm.network import best_temperature, fit_network
-from dockflow.llm.quality_classifier import fit_quality_model, word_vectors
+from dockflow.llm.quality_classifier import (
+    DIMENSIONS,
+    SLOTS,
+    _index_entries,
+    fit_quality_model,
+    word_vectors,
+)
 from dockflow.llm.queries import quality_scores, read_corpus
+from dockflow.llm.words import split_words
 from tests.llm.corpus import bag, frame, odd_documents, prose, stored_rows
 
 
@@ -64,6 +75,27 @@ def test_odd_documents_and_labels_with_a_bounded_sample(spark):
     assert all((by_id[100 + n] >= 0.5) == n % 2 for n in range(150, 200))
 
 
+def test_scores_agree_with_vectors_summed_word_by_word(spark):
+    @cache
+    def drawn(word):
+        alone, index = split_words(pa.array([word])), np.zeros(DIMENSIONS)
+        for dimension, sign in _index_entries(alone, alone.hashes()):
+            index[dimension] += sign
+        return int(alone.hashes()[0] % SLOTS), index
+
+    docs = [(n, prose(n, 30).replace(" ", " " if n % 2 else "! ", n % 9)) for n in range(60)]
+    texts, contexts = [list(map(drawn, text.split())) for _, text in docs], defaultdict(int)
+    for (left, left_index), (right, right_index) in (p for text in texts for p in pairwise(text)):
+        contexts[left] = contexts[left] + right_index
+        contexts[right] = contexts[right] + left_index
+    units = {slot: total / max(np.linalg.norm(total), 1) for slot, total in contexts.items()}
+    pooled = [np.mean([[*units[slot], *index] for slot, index in text], axis=0) for text in texts]
+
+    model = fit_quality_model(frame(spark, docs), labels_of(spark, [(n, n % 2) for n in range(40)]))
+    scores = [score for _, score in sorted(model.score(frame(spark, docs)).collect())]
+    assert scores == pytest.approx(model.network.probabilities(np.array(pooled)), abs=1e-4)
+
+
 def test_empty_tables(spark):
     model = fit_quality_model(frame(spark, []), labels_of(spark, []))
     assert not model.score(frame(spark, [])).collect()
