@@ -26,7 +26,7 @@ from dockflow.llm.steps import store
 from dockflow.session import shuffle_width
 
 RANGE_BYTES = 128 << 20
-TRIE_BYTES = 8 << 20
+TRIE_BYTES = 2 << 20
 # These bound the sample at about 80 MB. Beyond that, ranges grow and Spark's sort spills.
 MAX_RANGES = 1 << 16
 SAMPLES_PER_RANGE = 12
@@ -51,7 +51,7 @@ def prefix_cuts(texts: DataFrame, range_bytes: int = RANGE_BYTES) -> list[str]:
     count = min(max(math.ceil(total / range_bytes), shuffle_width(texts.sparkSession)), MAX_RANGES)
     wanted = SAMPLES_PER_RANGE * count
     drawn = texts.filter(F.rand(0) * total < size.cast("bigint") * wanted).select(_row_key())
-    sample = sorted(store(drawn).toArrow()[0].to_pylist())
+    sample = sorted(drawn.toArrow()[0].to_pylist())
     places = {len(sample) * step // count for step in range(1, count)} - {0}
     shared = {at: len(os.path.commonprefix(sample[at - 1 : at + 1])) for at in places}
     return sorted({sample[at][: length + 1] for at, length in shared.items()})
@@ -114,7 +114,9 @@ def flag_duplicates(
     def flagged(rows: DataFrame) -> DataFrame:
         schema = rows.withColumn("is_duplicate", F.lit(False)).schema.toNullable()
         in_order = rows.sortWithinPartitions(_text_key(), id_order())
-        return store(in_order.mapInArrow(lambda batches: _flag(batches, trie_bytes), schema))
+        flags = in_order.mapInArrow(lambda batches: _flag(batches, trie_bytes), schema)
+        # Without their texts the rows of a range are too few for a file of their own.
+        return store(flags.hint("rebalance", "doc_id"))
 
     cuts = prefix_cuts(texts, range_bytes)
     first = flagged(with_range(texts, cuts).repartitionById(len(cuts) + 1, "range").drop("range"))

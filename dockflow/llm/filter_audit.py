@@ -8,43 +8,63 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from itertools import permutations
+from string import ascii_uppercase
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.llm.arrays import bounded_batches, raw_bytes
 from dockflow.llm.documents import keyed, text_or_empty
 from dockflow.llm.exact_duplicates import flag_duplicates
 from dockflow.llm.steps import store
+from dockflow.llm.terms import count_terms
+from dockflow.llm.words import WHITE_SPACE, byte_flags
 from dockflow.operators.joins import lookup
 
 MIN_WORDS = 50
 MIN_DISTINCT_PERCENT = 65
 MAX_CAPITAL_PERCENT = 5
-SYMBOLS = "[#$%&*|]"
+CAPITALS = ascii_uppercase.encode()
+SYMBOLS = b"#$%&*|"
 # The orders of seven filters are already 35,280 rows for each part.
 MAX_FILTERS = 7
 
+_MEASURES = ["words", "distinct_words", "characters", "capitals", "symbols"]
 _STEPS = "array<struct<filter_order string, step int, own int, earlier int>>"
 
 
+def _measures(texts: pa.Array) -> pa.Array:
+    """The :data:`_MEASURES` of non-null texts."""
+    words, (data, offsets) = count_terms(texts, WHITE_SPACE), raw_bytes(texts)
+    counts = [
+        np.bincount(words.text, words.count, len(texts)).astype(np.int64),
+        np.bincount(words.text, minlength=len(texts)),
+        pc.utf8_length(texts).cast(pa.int64()),
+        *(
+            np.diff(np.searchsorted(np.flatnonzero(byte_flags(data, members)), offsets))
+            for members in (CAPITALS, SYMBOLS)
+        ),
+    ]
+    return pa.StructArray.from_arrays(counts, _MEASURES)
+
+
 def text_filters() -> dict[str, Column]:
     """When a text fails: (A) few words, (B) few distinct ones, (C) many capitals, (D) a symbol."""
-    text = text_or_empty()
-    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
-    n_words, n_distinct, n_capitals, n_characters = (
-        count.cast("bigint")
-        for count in (
-            F.size(words),
-            F.size(F.array_distinct(words)),
-            F.regexp_count(text, F.lit("[A-Z]")),
-            F.length(text),
-        )
-    )
+
+    @F.arrow_udf(", ".join(f"{name} bigint" for name in _MEASURES))
+    def measured(texts: pa.Array) -> pa.Array:
+        batches = bounded_batches([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([_measures(batch["text"]) for batch in batches])
+
+    text = measured(text_or_empty())
     return {
-        "A": n_words < MIN_WORDS,
-        "B": 100 * n_distinct < MIN_DISTINCT_PERCENT * n_words,
-        "C": 100 * n_capitals > MAX_CAPITAL_PERCENT * n_characters,
-        "D": text.rlike(SYMBOLS),
+        "A": text.words < MIN_WORDS,
+        "B": 100 * text.distinct_words < MIN_DISTINCT_PERCENT * text.words,
+        "C": 100 * text.capitals > MAX_CAPITAL_PERCENT * text.characters,
+        "D": text.symbols > 0,
     }
 
 
