@@ -7,6 +7,8 @@ a bucket, where their full n-gram sets are compared. Three things keep large gro
   being listed, and a bucket with the same members as an earlier one is skipped.
 - A large bucket is cut into slices, and each pair of slices is a separate piece of bounded work.
 - What leaves a task is one row per text: its number of links and one text that it is connected to.
+
+Where only classes are wanted, texts that are connected already are not compared at all.
 """
 
 from collections.abc import Iterator
@@ -16,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.arrays import (
@@ -45,6 +47,7 @@ MAX_HASHES = 128
 SLICE_TEXTS = 1024
 SLICE_SHINGLES = 1 << 19
 
+_BUCKET = ["band", "bucket"]
 _SIGNING_BYTES = 1 << 19
 _MATRIX_CELLS = 1 << 22
 
@@ -99,7 +102,7 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int, banding: Banding) -> Ite
 
 
 def _memberships(signatures: DataFrame, slice_texts: int) -> DataFrame:
-    """Per text the ``buckets`` in which it has to be compared with others."""
+    """A row for each text and bucket in which it has to be compared with others."""
     entries = signatures.select("node", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     load = F.greatest(F.count("*") / slice_texts, F.sum("n_shingles") / SLICE_SHINGLES)
     buckets = (
@@ -113,12 +116,47 @@ def _memberships(signatures: DataFrame, slice_texts: int) -> DataFrame:
         .filter("size > 1")
         .groupBy("size", "first", "members")
         .agg(F.min(F.struct("band", "bucket", "slices")).alias("earliest"))
-        .select("earliest.*")
+        .select("earliest.*", "first")
     )
-    return (
-        lookup(entries, store_for_join(buckets), ["band", "bucket"], "inner")
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("band", "bucket", "slices")).alias("buckets"))
+    return lookup(entries.drop("n_shingles"), store_for_join(buckets), _BUCKET, "inner")
+
+
+def _drawn(slices: str) -> Column:
+    return F.pmod(F.xxhash64("node", "bucket"), slices)
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """Add each member's ``slice``, and the ``lowest`` and ``highest`` of those that it meets."""
+    met = {"lowest": F.lit(0).cast("bigint"), "highest": F.col("slices") - 1}
+    return members.withColumns({"slice": _drawn("slices"), **met})
+
+
+def _pairs_within_slices(members: DataFrame) -> DataFrame:
+    """Each slice meets only itself, but the bucket's first text is in all and so connects them."""
+    homes = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0), F.col("slices") - 1))
+    sliced = members.withColumn("slice", F.explode(homes.otherwise(F.array(_drawn("slices")))))
+    return sliced.withColumns(dict.fromkeys(["lowest", "highest"], F.col("slice")))
+
+
+def _unconnected_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
+    """All pairs but those within a bucket's main component, whose slices come after the others'."""
+    members = lookup(members, components, "node")
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    others = F.ceil(F.max("slices") * (F.sum("count") - F.max("count")) / F.sum("count"))
+    buckets = (
+        members.groupBy(*_BUCKET, "slices", "component")
+        .count()
+        .groupBy(*_BUCKET)
+        .agg(F.max_by("component", "count").alias("main"), others.alias("others"))
+        .filter("others > 0")
+    )
+    is_main, others = F.col("component") == F.col("main"), F.col("others")
+    return lookup(members, store_for_join(buckets), _BUCKET, "inner").withColumns(
+        {
+            "slice": F.when(is_main, others + _drawn("slices")).otherwise(_drawn("others")),
+            "lowest": F.lit(0).cast("bigint"),
+            "highest": F.when(is_main, others).otherwise(others + F.col("slices")) - 1,
+        }
     )
 
 
@@ -175,8 +213,7 @@ def _links(candidates: DataFrame, size: int, threshold: float) -> DataFrame:
     own, other = F.col("slice"), F.col("other")
     return (
         candidates.select("node", "copies", "bands", "text", F.inline("buckets"))
-        .withColumn("slice", F.pmod(F.xxhash64("node", "bucket"), "slices"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .withColumn("other", F.explode(F.sequence("lowest", "highest")))
         .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
         .groupBy("band", "bucket", "low", "high")
         .applyInArrow(
@@ -187,9 +224,12 @@ def _links(candidates: DataFrame, size: int, threshold: float) -> DataFrame:
 
 
 def _with_classes(
-    texts: DataFrame, size: int, threshold: float, recall: float, slice_texts: int
+    texts: DataFrame, size: int, threshold: float, recall: float, slice_texts: int, counts: bool
 ) -> DataFrame:
-    """Add to keyed documents ``class_id``, ``n_links`` and whether their text ``leads``."""
+    """Add to keyed documents ``class_id``, whether their text ``leads``, and ``n_links``.
+
+    Without ``counts``, that is the number of just enough links to give the same classes.
+    """
     if size < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
     texts = with_copies(texts)
@@ -204,9 +244,22 @@ def _with_classes(
         .distinct()
         .withColumn("node", F.monotonically_increasing_id())
     )
-    wanted = signatures.join(_memberships(signatures, slice_texts), "node")
-    candidates = lookup(firsts.select(*DIGEST, "text"), store_for_join(wanted), DIGEST, "inner")
-    links = store(_links(candidates.dropDuplicates(["node"]), size, threshold))
+
+    def links_of(pairs: DataFrame) -> DataFrame:
+        buckets = F.collect_list(F.struct(*_BUCKET, "slice", "lowest", "highest")).alias("buckets")
+        wanted = signatures.join(pairs.groupBy("node").agg(buckets), "node")
+        candidates = lookup(firsts.select(*DIGEST, "text"), store_for_join(wanted), DIGEST, "inner")
+        return store(_links(candidates.dropDuplicates(["node"]), size, threshold))
+
+    members = _memberships(signatures, slice_texts)
+    if counts:
+        links = links_of(_all_pairs(members))
+    else:
+        members = store(members)
+        links, sliced = links_of(_pairs_within_slices(members)), members.filter("slices > 1")
+        if not sliced.isEmpty():
+            components = connected_components(links.select("node", "root"))
+            links = links.union(links_of(_unconnected_pairs(sliced, components)))
 
     linked = (
         connected_components(links.select("node", "root"))
@@ -245,9 +298,10 @@ def jaccard_classes(
 
     A text with fewer words than an n-gram is one n-gram, so null, empty and blank texts are linked
     to each other. Repeated rows are linked like any copies. Null ids come last, and a class with no
-    other id is named null. Other columns are ignored.
+    other id is named null. Other columns are ignored, and an empty table gives no rows. A text is
+    compared in one piece, in some tens of times its size.
     """
-    texts = _with_classes(keyed(docs), shingle_words, threshold, recall, slice_texts)
+    texts = _with_classes(keyed(docs), shingle_words, threshold, recall, slice_texts, counts=True)
     return texts.select("doc_id", "class_id", "n_links")
 
 
@@ -256,10 +310,11 @@ def keep_one_per_class(
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     recall: float = RECALL,
+    slice_texts: int = SLICE_TEXTS,
 ) -> DataFrame:
     """Of each class of :func:`jaccard_classes`, one whole row with the lowest id."""
     texts = keyed(docs, F.struct("*").alias("row"))
-    texts = _with_classes(texts, shingle_words, threshold, recall, SLICE_TEXTS)
+    texts = _with_classes(texts, shingle_words, threshold, recall, slice_texts, counts=False)
     leading = texts.filter(F.col("leads") & (id_order() == F.col("first_id")))
     # Only a copied text can still be there twice, so the others are not shuffled.
     copied = leading.filter("copies > 1").select(*KEY, "row").dropDuplicates(KEY)

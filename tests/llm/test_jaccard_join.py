@@ -51,6 +51,14 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert bag(kept, "doc_id") == bag(zip(expected))
 
 
+def test_skipping_connected_pairs_gives_the_same_classes(spark):
+    base = prose("group", 100)
+    docs = [(n, edited(base, *(n * step % 100 for step in range(1, n % 4 + 2)))) for n in range(90)]
+    kept = keep_one_per_class(frame(spark, docs), slice_texts=4)
+    leaders = {class_id for _, class_id, _ in brute_force(docs)}
+    assert 1 < len(leaders) < 60 and bag(kept, "doc_id") == bag(zip(leaders))
+
+
 def test_supplied_corpus(spark, small_tables):
     expected = list(brute_force(stored_rows(small_tables, "documents", "doc_id", "text")))
     assert any(links for _, _, links in expected)
