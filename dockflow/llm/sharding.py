@@ -94,8 +94,9 @@ def hilbert_shards(
 
     Nulls come first in each dimension, a null text has no bytes, and a weight is at least 1. Rows
     in one cell are ordered by a hash of their text and then by id; repeated rows each take a slot.
-    With fewer rows than shards some shards are empty. Input columns with the names of the added
-    ones are replaced; all others are kept.
+    With fewer rows than shards some shards are empty, and an empty table gives no rows. Input
+    columns with the names of the added ones are replaced; all others are kept. A text is only
+    hashed and carried, whatever its length.
     """
     dimensions = ["lang", "source", stored_size()] if dimensions is None else dimensions
     if shards < 1 or not 1 <= bits <= 12 or not 1 <= len(dimensions) * bits <= 63:
@@ -104,23 +105,32 @@ def hilbert_shards(
     weight = F.greatest(F.lit(1), F.lit(1) if weight is None else weight).cast("bigint")
     values = (F.col(value) if isinstance(value, str) else value for value in dimensions)
     named = (value.alias(name) for value, name in zip(values, names))
-    rows = set_aside(docs, *named, *key_columns(), weight.alias("weight"))
+    sizes = weight.alias("weight"), stored_size().alias("bytes")
+    rows = set_aside(docs, *named, *key_columns(), *sizes)
+    # All planning is done on this outline, so the texts are read only once more, to be sorted.
+    outline = store(rows.select(*rows.columns[len(docs.columns) :]))
 
     @F.arrow_udf("bigint")
     def curve(*cells: pa.Array) -> pa.Array:
         return pa.array(hilbert_index(cells, bits))
 
-    ranked = with_running(
-        rows.withColumn("curve", curve(*_quantised(rows, names, bits))),
-        [],
-        ["curve", "text_hash", "doc_id", "weight"],
-        sums={"rank": F.lit(1), "before": F.col("weight")},
-        totals={"total": F.col("weight")},
-    )
+    place = curve(*_quantised(outline, names, bits))
+    outline = store(outline.withColumn("curve", place).drop(*names))
     shard = F.expr(f"int(cast(2 * before + weight AS decimal(20, 0)) * {shards} div (2 * total))")
-    placed = ranked.withColumn("shard", shard)
-    firsts = store_for_join(placed.groupBy("shard").agg(F.min("rank").alias("first")))
-    slotted = lookup(placed, firsts, "shard").withColumn("slot", F.col("rank") - F.col("first"))
+
+    def with_shard(placed: DataFrame) -> DataFrame:
+        return with_running(
+            placed,
+            [],
+            ["curve", "text_hash", "doc_id", "weight"],
+            sums={"rank": F.lit(1), "before": F.col("weight")},
+            totals={"total": F.col("weight")},
+            outline=outline,
+        ).withColumn("shard", shard)
+
+    firsts = store_for_join(with_shard(outline).groupBy("shard").agg(F.min("rank").alias("first")))
+    slotted = lookup(with_shard(rows.withColumn("curve", place)), firsts, "shard")
+    slotted = slotted.withColumn("slot", F.col("rank") - F.col("first"))
     return restored(slotted, docs.columns, SHARD_COLUMNS)
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from dockflow.llm.documents import keyed
 from dockflow.llm.queries import document_shards
 from dockflow.llm.sharding import (
     SHARD_COLUMNS,
@@ -75,5 +76,31 @@ def test_supplied_corpus(spark, small_tables, target):
     assert {shard: len(own) for shard, own in by_shard(rows).items()} == dict.fromkeys(range(40), 5)
 
 
+def test_places_are_those_of_one_plain_sort(spark, tmp_path):
+    rows = [
+        (n, "é" * (n * n % 41) or None, [None, "de", "en"][n % 3], f"s{n % 7}") for n in range(330)
+    ]
+    docs = frame(spark, rows, METADATA)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    hashes = {row.doc_id: row.text_hash for row in keyed(docs).collect()}
+    _, texts, langs, sources = zip(*rows)
+    data = [(text or "").encode() for text in texts]
+
+    def cell(value, values):
+        below = sum(other is None or value is not None and other < value for other in values)
+        return 0 if value is None else (2 * below + values.count(value)) * 256 // (2 * len(values))
+
+    dimensions = langs, sources, list(map(len, data))
+    curve = hilbert_index([[cell(value, values) for value in values] for values in dimensions], 8)
+    in_order = sorted(range(330), key=lambda n: (curve[n], hashes[n], n))
+    shards = [(2 * rank + 1) * 40 // 660 for rank in range(330)]
+    expected = [
+        (n, len(data[n]) + 16, zlib.crc32(data[n]), shard, rank - shards.index(shard))
+        for rank, (n, shard) in enumerate(zip(in_order, shards))
+    ]
+    found = document_shards(spark, tmp_path)
+    assert bag(found, "doc_id", "size", "text_crc32", "shard", "slot") == bag(expected)
+
+
 def test_empty_table(spark, target):
     assert not write_shards(hilbert_shards(frame(spark, [], METADATA), 40), target).collect()
