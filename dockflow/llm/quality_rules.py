@@ -106,7 +106,7 @@ def _exceptions(measures: DataFrame) -> DataFrame:
     """The texts that are no prose, have several ``copies``, or nearly copy an ``original``."""
     own = (F.first(name).alias(name) for name in ("is_prose", "sketch"))
     texts = store(measures.groupBy(*_TEXT).agg(F.count("*").alias("copies"), *own))
-    copied = store_for_join(near_copies(texts.filter("is_prose"), "lang"))
+    copied = near_copies(texts.filter("is_prose"), "lang")
     roles = lookup(texts.drop("sketch"), copied, _TEXT, match_nulls=True)
     return store_for_join(roles.filter("NOT is_prose OR copies > 1 OR original IS NOT NULL"))
 
