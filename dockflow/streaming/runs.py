@@ -1,6 +1,7 @@
 """Running a streaming job: its input streams, its saved progress and its exactly-once sinks."""
 
 import math
+import os
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,8 +15,9 @@ from dockflow.functions import ColumnOrName
 from dockflow.functions.times import MICROS_PER_DAY, epoch_micros
 from dockflow.session import is_local
 from dockflow.sources.schemas import ID_COLUMNS, TABLES, ddl
-from dockflow.sources.tables import Source, read_table
+from dockflow.sources.tables import Source, connector_of, read_table
 from dockflow.storage.files import Folder
+from dockflow.storage.outputs import Output
 from dockflow.storage.scratch import materialize, scratch_scope, work_folder
 from dockflow.storage.upserts import UpsertTable
 
@@ -28,6 +30,11 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_CHANGED = (
+    "Rows already streamed from {} have changed or left the source. A stream can only take new "
+    "rows, so start it on a new target."
+)
+
 
 def week_of(time: ColumnOrName) -> Column:
     """A number per week. In a table divided by it, a batch rewrites only the weeks it reaches."""
@@ -52,10 +59,7 @@ def _extend_copy(rows: DataFrame, path: str) -> int:
     if files_before := files():
         copied = rows.sparkSession.read.schema(rows.schema).parquet(path)
         if not copied.exceptAll(rows).isEmpty():
-            raise ValueError(
-                f"Rows already streamed from {path} have changed or left the source. A stream can "
-                "only take new rows, so start it on a new target."
-            )
+            raise ValueError(_CHANGED.format(path))
         rows = materialize(rows.exceptAll(copied))
     size = rows.count()
     if size or not files_before:
@@ -110,8 +114,9 @@ def _stream_settings(spark: SparkSession) -> Iterator[None]:
 class StreamRun:
     """One run of a job. Its tables and progress lie under ``target``, where the next run resumes.
 
-    A :class:`Landing` is followed as it grows. Of any other source, each run copies the rows
-    that are new since the last one and replays them in several batches.
+    A :class:`Landing` is followed as it grows. So is a stored table of several files, which may
+    gain files between runs. Of any other source, each run copies the rows that are new since the
+    last one and replays them in several batches.
     """
 
     def __init__(self, spark: SparkSession, source: Source, target: str | None) -> None:
@@ -120,11 +125,26 @@ class StreamRun:
         self.target = target or work_folder(spark, "stream")
         self._queries: list[StreamingQuery] = []
 
+    def _follow(self, folder: str, table: str, files: list[str], seen: Output) -> DataFrame:
+        """Stream a table's own files. Had it been rewritten, all its rows would come again."""
+        root, earlier = Folder(self.spark, folder).uri, seen.notes.get("files", [])
+        if seen.notes.get("root", root) != root or not set(earlier) <= set(files):
+            raise ValueError(_CHANGED.format(f"{folder}/{table}.parquet"))
+        seen.commit(notes={"root": root, "files": files})
+        files_per_batch = math.ceil((len(files) - len(earlier)) / REPLAY_BATCHES)
+        return Landing(folder, files_per_batch or 1).stream(self.spark, table)
+
     def stream(self, table: str) -> DataFrame:
         """An input table as a stream with its declared schema."""
         if isinstance(self.source, Landing):
             return self.source.stream(self.spark, table)
-        rows, copy = read_table(self.spark, self.source, table), f"{self.target}/_replay/{table}"
+        folder, copy = connector_of(self.source, table), f"{self.target}/_replay/{table}"
+        if isinstance(folder, (str, os.PathLike)) and not Folder(self.spark, copy).names():
+            files = Folder(self.spark, f"{folder}/{table}.parquet").data_files()
+            seen = Output(self.spark, f"{self.target}/_followed/{table}")
+            if seen.exists or len(files) > 1:
+                return self._follow(os.fspath(folder), table, files, seen)
+        rows = read_table(self.spark, self.source, table)
         files_per_batch = math.ceil(_extend_copy(rows, copy) / REPLAY_BATCHES)
         return _file_stream(self.spark, copy, rows.schema, files_per_batch or 1)
 

@@ -162,3 +162,12 @@ def test_a_landing_may_have_text_ids(spark, tables, tmp_path):
     scans.write.parquet(f"{tmp_path}/load_verification.parquet")
     board = boards.stream_load_progress(spark, Landing(str(tmp_path)))
     assert rows_of(board.select("rec_load_id", "scans")) == [("007", 1), ("7", 2)]
+
+
+def test_a_table_of_several_files_is_streamed_without_a_copy(spark, tmp_path, target):
+    for batches in ([[1], [2]], [[1], [2], [3, 4]]):
+        board = boards.stream_load_progress(spark, land_scans(tmp_path, *batches).path, target)
+        assert board.first().scans == sum(map(len, batches))
+    assert not Path(target, "_replay").exists()
+    with pytest.raises(ValueError, match="changed or left"):
+        boards.stream_load_progress(spark, land_scans(tmp_path / "other", [1]).path, target)
