@@ -12,6 +12,7 @@ from dockflow.sources.database import Database, RangedRelation
 from dockflow.sources.ranges import Ranged, RangedFrame
 from dockflow.sources.schemas import LOAD
 from dockflow.sources.tables import Source, connector_of, load_table
+from dockflow.storage.files import Folder
 from dockflow.storage.outputs import Output
 from dockflow.storage.scratch import work_folder
 from dockflow.storage.tables import PartitionedTable
@@ -30,6 +31,13 @@ def _ranged(spark: SparkSession, source: Source, table: str) -> Ranged:
     return RangedFrame(load_table(spark, source, table))
 
 
+def _own_copy(spark: SparkSession, path: str) -> PartitionedTable:
+    copy = PartitionedTable(spark, path, "range_no")
+    if not copy.exists and Folder(spark, path).data_files():
+        raise FileExistsError(f"{path} holds a table that was not written by dockflow")
+    return copy
+
+
 def copy_ranges(
     table: Ranged, copy: PartitionedTable, conditions: list[str], run: int, at_once: int
 ) -> None:
@@ -75,6 +83,7 @@ def ranged_table_extract(
         raise ValueError("ranges and at_once must be positive")
     target, keys = target or work_folder(spark, "ranges"), dict(keys or RANGE_KEYS)
     tables = {name: _ranged(spark, source, name) for name in keys}
+    copies = {name: _own_copy(spark, f"{target}/{name}.parquet") for name in keys}
     plan = Output(spark, f"{target}/_plan")
     if plan.notes.get("status") != "started" or plan.notes["keys"] != keys:
         conditions = {name: tables[name].conditions(key, ranges) for name, key in keys.items()}
@@ -82,9 +91,9 @@ def ranged_table_extract(
         plan.commit(notes={**run, "status": "started"})
 
     def copied(name: str) -> DataFrame:
-        copy = PartitionedTable(spark, f"{target}/{name}.parquet", "range_no")
-        copy_ranges(tables[name], copy, plan.notes["conditions"][name], plan.notes["run"], at_once)
-        return _measured_ranges(name, keys[name], copy.read())
+        conditions = plan.notes["conditions"][name]
+        copy_ranges(tables[name], copies[name], conditions, plan.notes["run"], at_once)
+        return _measured_ranges(name, keys[name], copies[name].read())
 
     measures = concurrently(spark, copied, list(keys))
     plan.commit(notes={"status": "finished"})

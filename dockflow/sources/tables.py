@@ -45,6 +45,11 @@ def connector_of(source: Source | DataFrame, table: str) -> Source | DataFrame:
     return source
 
 
+def is_live(source: Source, table: str) -> bool:
+    """Whether reading a table means copying it, as a :class:`Connector` may ask."""
+    return getattr(connector_of(source, table), "is_live", False) is True
+
+
 def load_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """Any table with all its columns, as the source has it."""
     connector = connector_of(source, table)
@@ -95,7 +100,7 @@ def read_table(
         rows = _declared(renumbered(rows), table, columns)
     else:
         rows = narrow(_declared(load_table(spark, connector, table), table, columns))
-    return materialize(rows) if getattr(connector, "is_live", False) is True else rows
+    return materialize(rows) if is_live(source, table) else rows
 
 
 def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataFrame]:

@@ -169,3 +169,11 @@ def test_a_price_exactly_on_the_limit_is_not_an_outlier(spark, tables):
     items = [(number, None, "Sal", None, 1, Decimal(price)) for number, price in enumerate(prices)]
     outliers = item_price_outliers(spark, tables(nota_fiscal_item=items))
     assert rows_of(outliers.select("item_id", "median_price")) == [(0, 0.3), (4, 0.3)]
+
+
+def test_docks_with_many_features_are_divided_without_changing_the_manifest(
+    spark, odd_tables, monkeypatch
+):
+    monkeypatch.setattr("dockflow.plans.deliveries.manifest.FEW_FEATURES", 0)
+    monkeypatch.setattr("dockflow.operators.fan_out.ROWS_PER_PART", 10)
+    assert_same(delivery_manifest(spark, odd_tables), run_sql(DELIVERY_MANIFEST, odd_tables))

@@ -221,3 +221,9 @@ def test_a_stopped_copy_keeps_its_ranges_and_fetches_only_the_rest(spark, tables
 def test_a_database_is_copied_in_ranges_of_its_own_choosing(spark, odd_tables, target):
     measured = ranged_table_extract(spark, DatabaseOfFiles(odd_tables), target, ranges=4)
     assert_balanced_copy(spark, measured, odd_tables, target, share=1 / 4)
+
+
+def test_a_copy_is_not_written_into_its_source(spark, tables):
+    folder = tables()
+    with pytest.raises(FileExistsError, match="not written by"):
+        ranged_table_extract(spark, folder, folder)
