@@ -37,7 +37,7 @@ ORDER = 3
 BACKOFF = 0.4
 SEPARATORS = WHITE_SPACE + b".,;:"
 # The packed keys are shuffled in so many rounds. No result depends on the number.
-ROUNDS = 3
+ROUNDS = 2
 
 
 def _pack(batch: pa.RecordBatch, order: int) -> tuple[Block, int]:
