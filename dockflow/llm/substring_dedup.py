@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.arrays import (
@@ -55,6 +55,8 @@ SUFFIX_ARRAY_BYTES = 1 << 20
 # The most occurrences of an anchor that are compared in one task.
 CROWDED_ABOVE = 20_000
 
+# Anchors that share a count by chance only have some text compared in vain.
+_ANCHOR_BITS = 40
 _RANGE = [*KEY, "start", "end"]
 
 
@@ -208,6 +210,18 @@ def _in_parts(texts: DataFrame, length: int, part_bytes: int) -> DataFrame:
     )
 
 
+def without_spans(data: Column) -> Column:
+    """A row's bytes outside its sorted ``spans``, in time that is linear in both."""
+
+    def pieces(held: Column) -> Column:
+        # Spark can join an array of texts in one pass but not one of binaries, hence hex digits.
+        return between_spans(F.length(held), lambda at, count: F.hex(F.substring(held, at, count)))
+
+    # As a lambda's argument the bytes are fetched once; a column would be copied for every span.
+    joined = F.array_join(F.transform(F.array(data), pieces)[0], "")
+    return F.when(F.size("spans") > 0, F.unhex(joined)).otherwise(data)
+
+
 def remove_repeated_substrings(
     docs: DataFrame,
     length: int = MIN_BYTES,
@@ -224,7 +238,8 @@ def remove_repeated_substrings(
     Returns per row ``doc_id``, ``n_bytes``, the removed ``spans``, their total ``n_removed`` and
     the ``kept`` bytes, which may end or start inside a character where a span does. A null text is
     empty. Null ids come last, and rows with one id take nothing from each other, so repeated rows
-    get the same result. Other columns are ignored.
+    get the same result. Other columns are ignored, and an empty table gives no rows. A long text is
+    searched in bounded parts, and needs a few times its size only to be put together again.
     """
     if length < 8:
         raise ValueError("length must be at least 8 bytes")
@@ -237,6 +252,7 @@ def remove_repeated_substrings(
         partial(_Runs, length=length, crowded_above=crowded_above),
         f"route bigint, {place}, segment binary",
         block_bytes,
+        _ANCHOR_BITS,
     )
     repeats = (
         segments.repartition("route")
@@ -250,14 +266,10 @@ def remove_repeated_substrings(
     marked = with_findings(texts, merged_spans(repeats)).select(
         "doc_id", F.col("text").cast("binary"), spans.alias("spans")
     )
-    # Spark can join an array of texts in one pass but not one of binaries, hence the hex digits.
-    kept = between_spans(size, lambda start, count: F.hex(F.substring("text", start, count)))
     return marked.select(
         "doc_id",
         size.cast("bigint").alias("n_bytes"),
         spanned("spans").alias("n_removed"),
         "spans",
-        F.when(F.size("spans") > 0, F.unhex(F.array_join(kept, "")))
-        .otherwise(F.col("text"))
-        .alias("kept"),
+        without_spans(F.col("text")).alias("kept"),
     )

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from dockflow.llm.queries import repeated_substrings
-from dockflow.llm.substring_dedup import remove_repeated_substrings
+from dockflow.llm.steps import store
+from dockflow.llm.substring_dedup import remove_repeated_substrings, without_spans
 from dockflow.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.corpus import bag, frame, odd_documents, prose, runs, stored_rows
 
@@ -78,5 +80,13 @@ def test_supplied_corpus(spark, small_tables):
     assert bag(repeated_substrings(spark, small_tables)) == bag(expected)
 
 
+def test_a_long_text_with_very_many_spans_is_cut_in_one_pass(spark):
+    text = spark.range(160_000, 160_001).selectExpr(
+        "binary(repeat(concat(repeat('k', 40), repeat('-', 60)), int(id))) AS data",
+        "transform(sequence(1, int(id)), n -> struct(100 * n - 60 AS start, 100 * n AS end)) spans",
+    )
+    assert store(text).select(without_spans(F.col("data"))).first()[0] == b"k" * 6_400_000
+
+
 def test_empty_table(spark):
     assert not remove_repeated_substrings(frame(spark, [])).collect()
