@@ -32,7 +32,6 @@ from dockflow.llm.output_codes import Decoder, fit_decoder, make_codewords
 from dockflow.llm.steps import store, store_for_join
 from dockflow.llm.terms import count_terms
 from dockflow.llm.words import lower_cased
-from dockflow.operators.groups import top_per_group, with_branch
 from dockflow.operators.joins import lookup
 
 UNDETERMINED = "und"
@@ -195,12 +194,10 @@ class LanguageModel:
 
 
 def _sample(labelled: DataFrame, texts: DataFrame, per_language: int) -> DataFrame:
-    """The rows that have one of the ``texts`` with the lowest hashes of their language."""
-    drawn = with_branch(texts)
-    for keys in (["lang", "branch"], ["lang"]):
-        drawn = top_per_group(drawn, keys, [F.col("text_hash")], per_language, "place")
-    key = ["lang", "text_hash", "doc_id"]
-    return lookup(labelled, store_for_join(drawn.select(*key)), key, "left_semi", match_nulls=True)
+    """One of the ``texts`` from each of so many groups into which hashes divide a language."""
+    groups = texts.groupBy("lang", F.pmod("text_hash", per_language))
+    drawn = groups.agg(F.min(F.struct("text_hash", "doc_id")).alias("one")).select("lang", "one.*")
+    return lookup(labelled, store_for_join(drawn), drawn.columns, "left_semi", match_nulls=True)
 
 
 def fit_language_model(
@@ -213,7 +210,7 @@ def fit_language_model(
     language. Codewords have at most ``code_bits`` bits. More than 500 languages fail clearly.
     """
     labelled = keyed(docs, F.col("lang").cast("string")).filter(F.isnotnull("lang") & _has_letter())
-    texts = store(labelled.groupBy("lang", "text_hash").agg(F.min("doc_id").alias("doc_id")))
+    texts = store(labelled.drop("text"))
     languages = sorted(lang for (lang,) in texts.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"More than {MAX_LANGUAGES} languages; clean the labels before learning")

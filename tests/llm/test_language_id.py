@@ -84,7 +84,9 @@ def test_held_out_documents_are_identified_without_their_labels(spark, medium_ta
 
 def test_one_language_or_none(spark):
     docs = frame(spark, [(1, "word", "aa")], "lang string")
-    assert bag(fit_language_model(docs).predict(docs)) == bag([(1, "aa", 1.0, None, False)])
+    model = fit_language_model(docs)
+    assert bag(model.predict(docs)) == bag([(1, "aa", 1.0, None, False)])
+    assert bag(model.predict(frame(spark, [(1, None)])), "lang_pred") == bag([("und",)])
     unlearned = fit_language_model(docs.limit(0))
     assert bag(unlearned.predict(docs)) == bag([(1, "und", 0.0, None, True)])
     assert not unlearned.predict(docs.limit(0)).collect()
