@@ -9,6 +9,11 @@ the size of the text. So the relation (block, key, count) travels in packed rows
 3. Summing by bucket gives the count table, which is joined to the blocks' keys bucket by bucket.
 4. The counts return to their block in the order of its keys, so the keys need not travel again.
 
+Blocks and buckets both grow with the corpus, so a row for each pair of them would soon hold a single
+key. A block therefore divides its keys only so many ways. Where that leaves buckets too large, each
+is cut into *stripes* of blocks. A stripe merges its keys and then acts as a block does: it divides
+them by their next bits, and hands the counts back. Rows stay packed at every size of the corpus.
+
 Steps 2 to 4 can take the buckets in several rounds, so that only a share of the keys is on disk.
 """
 
@@ -36,6 +41,11 @@ from dockflow.session import shuffle_width
 
 BLOCK_BYTES = 4 << 20
 KEYS_PER_BUCKET = 1 << 21
+# One shuffle divides keys by at most so many bits, which leaves some hundreds of them to a row.
+LEVEL_BITS = 12
+
+_KEY_ROWS = "bucket bigint, block bigint, keys binary, counts binary"
+_REPLIES = "block bigint, bucket bigint, totals binary"
 
 Block = dict[str, pa.Array]
 
@@ -90,6 +100,12 @@ class _Keys(NamedTuple):
         keys, index = distinct(hashes >> 64 - self.bucket_bits - self.own_bits)
         return keys, np.bincount(index), index
 
+    def levels(self) -> tuple["_Keys", "_Keys"]:
+        """The keys as the next shuffle divides them, and what remains of them after it."""
+        bits = min(self.bucket_bits, LEVEL_BITS)
+        later = self.bucket_bits - bits
+        return _Keys(bits, later + self.own_bits), _Keys(later, self.own_bits)
+
 
 def _cut_blocks(
     batches: Iterator[pa.RecordBatch], pack: Callable, block_bytes: int
@@ -99,6 +115,22 @@ def _cut_blocks(
         yield pa.record_batch({"payload": [_frozen(block)], "n_keys": [int(n_keys)]})
 
 
+def _key_rows(
+    keys: np.ndarray, counts: np.ndarray, own_bits: int, block: pa.Scalar, first_bucket: int = 0
+) -> pa.RecordBatch:
+    """A block's sorted keys and their counts, in a row for each bucket that they fall in."""
+    buckets = (keys >> own_bits).view(np.int64)
+    offsets = np.append(np.flatnonzero(changes(buckets)), len(buckets))
+    return pa.record_batch(
+        {
+            "bucket": first_bucket + buckets[offsets[:-1]],
+            "block": pa.repeat(block, len(offsets) - 1),
+            "keys": _pack_sorted(keys & (1 << own_bits) - 1, offsets),
+            "counts": to_varints(counts, offsets),
+        }
+    )
+
+
 def _explode(
     batches: Iterator[pa.RecordBatch], unpack: Callable, layout: _Keys, wanted: range
 ) -> Iterator[pa.RecordBatch]:
@@ -108,29 +140,32 @@ def _explode(
             homes = hashes >> 64 - layout.bucket_bits
             is_wanted = (homes >= wanted.start) & (homes < wanted.stop)
             keys, counts, _ = layout.counted(hashes.compress(is_wanted))
-            buckets = (keys >> layout.own_bits).astype(np.int32)
-            offsets = np.append(np.flatnonzero(changes(buckets)), len(buckets))
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[offsets[:-1]],
-                    "block": pa.repeat(number, len(offsets) - 1),
-                    "keys": _pack_sorted(keys & (1 << layout.own_bits) - 1, offsets),
-                    "counts": to_varints(counts, offsets),
-                }
-            )
+            yield _key_rows(keys, counts, layout.own_bits, number)
+
+
+class _Merged:
+    """The distinct ``keys`` of packed rows, their ``counts``, and the ``index`` of each mention."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        mentions, self.offsets = _unpack_sorted(rows["keys"])
+        self.keys, self.index = distinct(mentions)
+        self.counts = np.bincount(self.index, from_varints(rows["counts"])[0]).astype(np.uint64)
+
+
+def _replies(rows: pa.Table, totals: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    return rows.select(["block", "bucket"]).append_column("totals", to_varints(totals, offsets))
 
 
 def _count_bucket(rows: pa.Table) -> pa.Table:
     """One bucket of the count table. A key of a single block is left to that block."""
-    keys, index = distinct(_unpack_sorted(rows["keys"])[0])
-    totals = np.bincount(index, from_varints(rows["counts"])[0]).astype(np.uint64)
-    is_shared = np.bincount(index) > 1
+    merged = _Merged(rows)
+    is_shared = np.bincount(merged.index) > 1
     whole = np.array([0, is_shared.sum()])
     return pa.table(
         {
             "bucket": rows["bucket"][:1],
-            "keys": _pack_sorted(keys[is_shared], whole),
-            "totals": to_varints(totals[is_shared], whole),
+            "keys": _pack_sorted(merged.keys[is_shared], whole),
+            "totals": to_varints(merged.counts[is_shared], whole),
         }
     )
 
@@ -138,7 +173,41 @@ def _count_bucket(rows: pa.Table) -> pa.Table:
 def _join_bucket(rows: pa.Table, table: pa.Table) -> pa.Table:
     wanted, offsets = _unpack_sorted(rows["keys"])
     totals = look_up(_unpack_sorted(table["keys"])[0], from_varints(table["totals"])[0], wanted)
-    return rows.select(["block", "bucket"]).append_column("totals", to_varints(totals, offsets))
+    return _replies(rows, totals, offsets)
+
+
+def _divide_stripe(rows: pa.Table, layout: _Keys) -> pa.Table:
+    merged, first_bucket = _Merged(rows), rows["bucket"][0].as_py() << layout.bucket_bits
+    finer = _key_rows(merged.keys, merged.counts, layout.own_bits, rows["stripe"][0], first_bucket)
+    return pa.table(finer)
+
+
+def _answer_stripe(rows: pa.Table, replies: pa.Table) -> pa.Table:
+    merged, (totals, _) = _Merged(rows), from_varints(replies.sort_by("part")["totals"])
+    return _replies(rows, np.maximum(merged.counts, totals)[merged.index], merged.offsets)
+
+
+def _totals(rows: DataFrame, rest: _Keys) -> DataFrame:
+    """For each packed row its keys' counts in all rows, or 0 where its own count is the whole.
+
+    The buckets of the rows have yet to be divided by the bucket bits of ``rest``.
+    """
+    if not rest.bucket_bits:
+        buckets = rows.groupBy("bucket")
+        table = buckets.applyInArrow(_count_bucket, "bucket bigint, keys binary, totals binary")
+        return buckets.cogroup(table.groupBy("bucket")).applyInArrow(_join_bucket, _REPLIES)
+    layout, further = rest.levels()
+    stripe = F.pmod(F.xxhash64("block"), 1 << rest.bucket_bits)
+    stripes = rows.withColumn("stripe", stripe).groupBy("bucket", "stripe")
+    finer = stripes.applyInArrow(lambda stripe: _divide_stripe(stripe, layout), _KEY_ROWS)
+    replies = _totals(finer, further).select(
+        F.shiftright("bucket", layout.bucket_bits).alias("bucket"),
+        F.col("block").alias("stripe"),
+        F.col("bucket").alias("part"),
+        "totals",
+    )
+    answered = stripes.cogroup(replies.groupBy("bucket", "stripe"))
+    return answered.applyInArrow(_answer_stripe, _REPLIES)
 
 
 def _finish_block(stored: pa.Table, replies: pa.Table, unpack: Callable, layout: _Keys) -> pa.Table:
@@ -174,18 +243,13 @@ def map_with_counts(
     )
     buckets = max((figures["n_keys"] or 0) // KEYS_PER_BUCKET, shuffle_width(docs.sparkSession))
     bits = min(buckets.bit_length(), 30)
-    layout = _Keys(bits, min(key_bits, 64 - bits))
+    layout, rest = _Keys(bits, min(key_bits, 64 - bits)).levels()
 
     def replies(wanted: range) -> DataFrame:
-        exploded = blocks.mapInArrow(
-            partial(_explode, unpack=unpack, layout=layout, wanted=wanted),
-            "bucket int, block bigint, keys binary, counts binary",
-        ).groupBy("bucket")
-        table = exploded.applyInArrow(_count_bucket, "bucket int, keys binary, totals binary")
-        joined = exploded.cogroup(table.groupBy("bucket"))
-        return store(joined.applyInArrow(_join_bucket, "block bigint, bucket int, totals binary"))
-
-    shares = pairwise((done << bits) // rounds for done in range(rounds + 1))
+        explode = partial(_explode, unpack=unpack, layout=layout, wanted=wanted)
+        return store(_totals(blocks.mapInArrow(explode, _KEY_ROWS), rest))
+
+    shares = pairwise((done << layout.bucket_bits) // rounds for done in range(rounds + 1))
     return (
         blocks.groupBy("block")
         .cogroup(union_all(replies(range(*share)) for share in shares).groupBy("block"))

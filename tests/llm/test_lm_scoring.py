@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from dockflow.llm import tallies
 from dockflow.llm.lm_scoring import backoff_scores
 from dockflow.llm.queries import language_model_scores
 from dockflow.llm.sql import LANGUAGE_MODEL_SCORES
@@ -57,6 +58,14 @@ def test_odd_documents_in_many_blocks_or_plain_rows(spark, order, packed):
     assert_scores(found, brute_force(docs, order))
 
 
+@pytest.mark.parametrize("level_bits", [3, 1])
+def test_keys_divided_in_several_levels_have_the_same_counts(spark, monkeypatch, level_bits):
+    monkeypatch.setattr(tallies, "LEVEL_BITS", level_bits)
+    docs = odd_documents() + [(100 + n, f"of the {prose(n % 40, 40)} of the") for n in range(60)]
+    found = backoff_scores(frame(spark, docs), block_bytes=100).collect()
+    assert_scores(found, brute_force(docs, 3))
+
+
 def test_supplied_corpus(spark, small_tables):
     expected = run_corpus_sql(LANGUAGE_MODEL_SCORES, small_tables)
     assert_same(language_model_scores(spark, small_tables), expected)
