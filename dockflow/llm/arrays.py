@@ -186,3 +186,29 @@ def from_varints(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
         longer = longer[widths[longer] > step]
         values[longer] = values[longer] << 7 | data[ends[longer] - step] & 127
     return values, np.searchsorted(ends, offsets)
+
+
+def to_fixed_width(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each run of unsigned 64-bit values as one binary: a width, then so many bytes per value.
+
+    For large values of similar size this is as short as :func:`to_varints`, and takes one pass.
+    """
+    width = max(-(-int(values.max(initial=0)).bit_length() // 8), 1)
+    low_bytes = np.ndarray(len(values), f"V{width}", np.ascontiguousarray(values, "<u8"), strides=8)
+    data = np.insert(low_bytes.copy().view(np.uint8), width * offsets[:-1], width)
+    return binaries(data, width * offsets + np.arange(len(offsets)))
+
+
+def from_fixed_width(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of :func:`to_fixed_width`; every binary may have a width of its own."""
+    data, bounds = raw_bytes(packed)
+    widths = data[bounds[:-1]]
+    counts = (np.diff(bounds) - 1) // widths
+    offsets, steps = offsets_of(counts), np.repeat(widths, counts)
+    places = np.arange(offsets[-1])
+    places *= steps
+    places += np.repeat(bounds[:-1] + 1 - offsets[:-1] * widths, counts)
+    values, unused_bits = eight_bytes(data)[places], 64 - 8 * steps
+    values <<= unused_bits
+    values >>= unused_bits
+    return values, offsets

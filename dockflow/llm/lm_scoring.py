@@ -23,7 +23,6 @@ from dockflow.llm.arrays import (
     owners,
     ranges,
     run_sums,
-    scrambled,
     to_varints,
     window_hashes,
 )
@@ -69,18 +68,19 @@ class _Ngrams:
             [window_hashes(words, n + 1)[lasts - n] for n, lasts in enumerate(self._lasts)]
         )
 
-    def _elsewhere(self, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _elsewhere(
+        self, totals: np.ndarray, index: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per size, the last words and their n-grams' counts outside their own document."""
-        salt = scrambled(np.arange(len(self._offsets) - 1, dtype=np.uint64))[owners(self._offsets)]
+        documents = owners(self._offsets) * len(totals)
         cuts = np.cumsum([len(lasts) for lasts in self._lasts])
-        by_size = zip(self._lasts, np.split(self.hashes, cuts), np.split(counts, cuts))
-        for lasts, hashes, totals in by_size:
-            _, own = distinct(hashes + salt[lasts])
-            yield lasts, totals - np.bincount(own)[own]
+        for lasts, keys in zip(self._lasts, np.split(index, cuts)):
+            _, own = distinct((documents[lasts] + keys).view(np.uint64))
+            yield lasts, totals[keys] - np.bincount(own)[own]
 
-    def finish(self, counts: np.ndarray) -> pa.Table:
+    def finish(self, totals: np.ndarray, index: np.ndarray) -> pa.Table:
         """Sum the words' scores, leaving those that fall back on a unigram to be divided later."""
-        (_, unigrams), *longer = self._elsewhere(counts)
+        (_, unigrams), *longer = self._elsewhere(totals, index)
         ratio, shorter = np.maximum(unigrams, 0) + 1.0, unigrams
         backoffs, is_unigram = np.zeros(len(ratio), np.int8), np.ones(len(ratio), bool)
         for lasts, elsewhere in longer:

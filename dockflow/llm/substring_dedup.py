@@ -131,13 +131,13 @@ class _Runs:
             np.append(self.hashes[is_shared], own_routes).view(np.int64),
         )
 
-    def finish(self, counts: np.ndarray) -> pa.Table:
+    def finish(self, totals: np.ndarray, index: np.ndarray) -> pa.Table:
         """The block's segments.
 
         Of equal ones only those of its earliest document keep their bytes. The others are repeats
         already and go anywhere, so a passage that every document has does not crowd one task.
         """
-        starts, sizes, routes = self._segments(counts)
+        starts, sizes, routes = self._segments(totals[index])
         segments = substrings(self._data, starts, sizes)
         document = np.searchsorted(self._offsets, starts, "right") - 1
         ranks = self._block["rank"].to_numpy()[document]

@@ -31,8 +31,10 @@ from dockflow.llm.arrays import (
     bounded_batches,
     changes,
     distinct,
+    from_fixed_width,
     from_varints,
     look_up,
+    to_fixed_width,
     to_varints,
 )
 from dockflow.llm.steps import store, store_measured
@@ -55,8 +57,8 @@ class Unpacked(Protocol):
 
     hashes: np.ndarray
 
-    def finish(self, counts: np.ndarray) -> pa.Table:
-        """The block's result, given the count in the whole corpus for each of ``hashes``."""
+    def finish(self, totals: np.ndarray, index: np.ndarray) -> pa.Table:
+        """The result, given the block's keys' counts in the corpus, and which key each hash is."""
 
 
 def _frozen(block: Block) -> bytes:
@@ -80,11 +82,11 @@ def _pack_sorted(keys: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Runs of ascending keys, as the steps between them."""
     steps, firsts = np.diff(keys, prepend=np.uint64(0)), offsets[:-1][np.diff(offsets) > 0]
     steps[firsts] = keys[firsts]
-    return to_varints(steps, offsets)
+    return to_fixed_width(steps, offsets)
 
 
 def _unpack_sorted(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    steps, offsets = from_varints(packed)
+    steps, offsets = from_fixed_width(packed)
     totals = np.cumulative_sum(steps, include_initial=True)
     return totals[1:] - np.repeat(totals[offsets[:-1]], np.diff(offsets)), offsets
 
@@ -95,10 +97,9 @@ class _Keys(NamedTuple):
     bucket_bits: int
     own_bits: int
 
-    def counted(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sorted distinct keys, their counts, and which of them each occurrence is."""
-        keys, index = distinct(hashes >> 64 - self.bucket_bits - self.own_bits)
-        return keys, np.bincount(index), index
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The key of each hash."""
+        return hashes >> 64 - self.bucket_bits - self.own_bits
 
     def levels(self) -> tuple["_Keys", "_Keys"]:
         """The keys as the next shuffle divides them, and what remains of them after it."""
@@ -139,7 +140,7 @@ def _explode(
             hashes = unpack(_thawed(payload)).hashes
             homes = hashes >> 64 - layout.bucket_bits
             is_wanted = (homes >= wanted.start) & (homes < wanted.stop)
-            keys, counts, _ = layout.counted(hashes.compress(is_wanted))
+            keys, counts = np.unique(layout.of(hashes.compress(is_wanted)), return_counts=True)
             yield _key_rows(keys, counts, layout.own_bits, number)
 
 
@@ -212,9 +213,9 @@ def _totals(rows: DataFrame, rest: _Keys) -> DataFrame:
 
 def _finish_block(stored: pa.Table, replies: pa.Table, unpack: Callable, layout: _Keys) -> pa.Table:
     block = unpack(_thawed(stored["payload"][0]))
-    _, counts, index = layout.counted(block.hashes)
+    _, index = distinct(layout.of(block.hashes))
     totals, _ = from_varints(replies.sort_by("bucket")["totals"])
-    return block.finish(np.maximum(counts, totals.view(np.int64))[index])
+    return block.finish(np.maximum(np.bincount(index), totals.view(np.int64)), index)
 
 
 def map_with_counts(

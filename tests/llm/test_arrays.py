@@ -7,7 +7,15 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dockflow.llm.arrays import bounded_batches, from_varints, offsets_of, sort_order, to_varints
+from dockflow.llm.arrays import (
+    bounded_batches,
+    from_fixed_width,
+    from_varints,
+    offsets_of,
+    sort_order,
+    to_fixed_width,
+    to_varints,
+)
 from dockflow.llm.words import lower_cased, split_words
 
 examples = settings(deadline=None, database=None)
@@ -29,6 +37,17 @@ def test_varints_survive_a_round_trip(rows):
     assert (found.tolist(), found_offsets.tolist()) == (values.tolist(), offsets.tolist())
 
 
+@examples
+@given(st.lists(st.lists(st.lists(unsigned))))
+def test_rows_of_different_fixed_widths_are_unpacked_together(parts):
+    packed = [
+        to_fixed_width(np.array(sum(rows, []), np.uint64), offsets_of(list(map(len, rows))))
+        for rows in parts
+    ]
+    values, offsets = from_fixed_width(pa.chunked_array(packed, pa.binary()))
+    assert [values[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == sum(parts, [])
+
+
 @examples
 @given(st.lists(st.text("ab\x00é \n\v ", max_size=40)))
 def test_words_are_equal_exactly_if_their_hashes_are(texts):
