@@ -1,4 +1,4 @@
-"""Counting hashed keys over a corpus and joining the counts back, at five to eight bytes per key.
+"""Counting hashed keys over a corpus and joining the counts back, at a few bytes per key.
 
 A corpus has several n-grams for each word, and a Spark row for each would make a shuffle many times
 the size of the text. So the relation (block, key, count) travels in packed rows:
@@ -9,10 +9,10 @@ the size of the text. So the relation (block, key, count) travels in packed rows
 3. Summing by bucket gives the count table, which is joined to the blocks' keys bucket by bucket.
 4. The counts return to their block in the order of its keys, so the keys need not travel again.
 
-Blocks and buckets both grow with the corpus, so a row for each pair of them would soon hold a single
-key. A block therefore divides its keys only so many ways. Where that leaves buckets too large, each
-is cut into *stripes* of blocks. A stripe merges its keys and then acts as a block does: it divides
-them by their next bits, and hands the counts back. Rows stay packed at every size of the corpus.
+Blocks and buckets both grow with the corpus, so a row for each pair of them would soon hold a
+single key. A block therefore divides its keys only so many ways. Where that leaves buckets too
+large, each is cut into *stripes* of blocks. A stripe merges its keys and then acts as a block does:
+it divides them by their next bits, and hands the counts back. Each such level shuffles them again.
 
 Steps 2 to 4 can take the buckets in several rounds, so that only a share of the keys is on disk.
 """
