@@ -12,7 +12,7 @@ from dockflow.session import shuffle_width
 MERGE_WIDTH = 512
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def latest(rows: DataFrame, keys: Sequence[str], order: str | Column) -> DataFrame:
     """Per key the whole row with the highest ``order``, nulls included; null is one key."""
     others = [name for name in rows.columns if name not in keys]
     winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("_winner"))

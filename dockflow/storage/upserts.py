@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockflow.operators.groups import latest
-from dockflow.operators.joins import without_keys
+from dockflow.operators.joins import lookup, without_keys
 from dockflow.storage.scratch import materialize_measured, scratch_scope
 from dockflow.storage.tables import PartitionedTable
 
@@ -20,6 +20,12 @@ BUCKET = "bucket"
 BUCKETS_SETTING = "spark.dockflow.upsertBuckets"
 
 
+def _with_touched(changes: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The changes, computed once, and the partitions that they reach."""
+    changes, found = materialize_measured(changes, touched=F.collect_set(BUCKET))
+    return changes, found["touched"]
+
+
 class UpsertTable:
     """A table whose rows are replaced by key, null being a key like any other.
 
@@ -47,6 +53,16 @@ class UpsertTable:
         """Rebalancing gives a partition few files, and divides a crowded one among tasks."""
         return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self._sort_by)
 
+    def _newer(self, changes: DataFrame, touched: list[int], newest_by: str) -> DataFrame:
+        """Each key's newest change, if it outranks the stored row; only versions are read."""
+        # Inside a struct, a null version compares as the lowest instead of being skipped.
+        version = F.struct(newest_by)
+        stored = self.stored.read_partitions(touched).groupBy(*self._keys)
+        stored = stored.agg(F.max(version).alias("_stored"))
+        newest = latest(changes, [*self._keys, BUCKET], version)
+        compared = lookup(newest, stored, self._keys, match_nulls=True)
+        return compared.filter(F.isnull("_stored") | (version > F.col("_stored"))).drop("_stored")
+
     def declare(self, schema: StructType) -> Self:
         """Create the table empty, unless it exists."""
         self.stored.declare(StructType(list(schema)).add(BUCKET, "integer"))
@@ -71,24 +87,22 @@ class UpsertTable:
     ) -> Self:
         """Put the ``changes`` in place of any stored rows with their keys.
 
-        With ``newest_by``, a key instead keeps the one row with the highest value of that column,
-        stored or not. Changes that meet ``delete_when`` take the stored rows away and add none.
+        With ``newest_by``, a key takes only its change with the highest value of that column, null
+        being the lowest, and only if that is above the stored one. Replayed and older records thus
+        rewrite nothing. Changes that meet ``delete_when`` take the stored rows away and add none.
+        Nothing is remembered of a deleted key, so any later batch can add it again.
         """
         notes = {**self._layout, **(notes or {})}
         with scratch_scope():
-            changes, found = materialize_measured(
-                changes.withColumn(BUCKET, self._bucket), touched=F.collect_set(BUCKET)
-            )
+            changes, touched = _with_touched(changes.withColumn(BUCKET, self._bucket))
             self.stored.declare(changes.schema)
-            if not found["touched"]:
+            if newest_by and touched:
+                changes, touched = _with_touched(self._newer(changes, touched, newest_by))
+            if not touched:
                 self.stored.commit(notes=notes, keep=self.stored.files)
                 return self
-            before = self.stored.read_partitions(found["touched"])
-            added = changes.filter(~F.lit(delete_when).eqNullSafe(True))
-            if newest_by:
-                merged = latest(before.unionByName(added), [*self._keys, BUCKET], newest_by)
-            else:
-                unchanged = without_keys(before, changes, self._keys, match_nulls=True)
-                merged = unchanged.unionByName(added)
-            self.stored.replace_partitions(self._laid_out(merged), found["touched"], notes)
+            before = self.stored.read_partitions(touched)
+            unchanged = without_keys(before, changes, self._keys, match_nulls=True)
+            merged = unchanged.unionByName(changes.filter(~F.lit(delete_when).eqNullSafe(True)))
+            self.stored.replace_partitions(self._laid_out(merged), touched, notes)
         return self

@@ -117,6 +117,34 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, target):
     assert rows_of(table.read()) == [(key, int(key == 0)) for key in range(100)]
 
 
+def upsert_versions(spark, target: str, *records: tuple) -> UpsertTable:
+    changes = spark.createDataFrame(list(records), "key int, version int, value string")
+    table = UpsertTable(spark, target, ["key"], bucket=F.zeroifnull("key"))
+    return table.upsert(changes, newest_by="version", delete_when=F.col("value") == "gone")
+
+
+def test_replayed_and_older_records_rewrite_no_partition(spark, target):
+    records = [(None, 5, "a"), (1, 5, "b"), (2, 5, "c")]
+    upsert_versions(spark, target, *records)
+    before = contents(target, "bucket=*/*.parquet")
+    upsert_versions(spark, target, *records, (1, 4, "older"), (2, None, "oldest"))
+    assert contents(target, "bucket=*/*.parquet") == before
+    table = upsert_versions(spark, target, *records, (1, 6, "newer"), (1, 7, None))
+    assert len(before.items() & contents(target, "bucket=*/*.parquet").items()) == 2
+    assert sorted(rows_of(table.read()), key=str) == [(1, 7, None), (2, 5, "c"), (None, 5, "a")]
+
+
+def test_a_deletion_holds_only_if_it_is_the_newest_version(spark, target):
+    upsert_versions(spark, target, (1, 5, "a"), (2, 5, "b"), (3, 5, "c"))
+    changes = [(1, 6, "gone"), (2, 4, "gone"), (3, 6, "gone"), (3, 7, "back")]
+    assert rows_of(upsert_versions(spark, target, *changes).read()) == [(2, 5, "b"), (3, 7, "back")]
+
+
+def test_a_record_without_a_version_keeps_its_values_until_one_with_a_version_comes(spark, target):
+    assert rows_of(upsert_versions(spark, target, (1, None, "a")).read()) == [(1, None, "a")]
+    assert rows_of(upsert_versions(spark, target, (1, -9, "b")).read()) == [(1, -9, "b")]
+
+
 def test_appends_add_files_and_keep_their_notes(spark, target):
     for step in range(3):
         Table(spark, target).append(spark.range(step, step + 1), {"step": step})
