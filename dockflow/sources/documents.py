@@ -1,7 +1,7 @@
 """The receiving tables, read from the document store's collections."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,10 +31,18 @@ def renumbered(rows: DataFrame) -> DataFrame:
 
 def _unwrapped(text: Column, wrapper: str) -> Column:
     """Of extended JSON such as ``{"$oid": "5f"}`` the value; any other text as it is."""
-    pattern = rf'\A\{{\s*"\${wrapper}"\s*:\s*"?(.*?)"?\s*\}}\z'
+    # Characters that cannot end the value are passed in one go, without a test after each.
+    pattern = rf'\A\{{\s*"\${wrapper}"\s*:\s*"?([#-z]*+.*?)"?\s*\}}\z'
     return F.when(text.startswith("{"), F.regexp_replace(text, pattern, "$1")).otherwise(text)
 
 
+def _with_unwrapped_times(texts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add what is inside each time's wrappers. As columns they are found once, not at every use."""
+    dates = {f"_{name}_date": _unwrapped(F.col(name), "date") for name in names}
+    numbers = {f"_{n}_number": _unwrapped(F.col(f"_{n}_date"), "numberLong") for n in names}
+    return texts.withColumns(dates).withColumns(numbers)
+
+
 def _with_plain_integers(text: Column) -> Column:
     return F.regexp_replace(text, r'\{\s*"\$number(?:Int|Long)"\s*:\s*"(-?\d+)"\s*\}', "$1")
 
@@ -84,16 +92,20 @@ class DocumentDump(_Documents):
     # Parsing JSON again for every pass would cost more than one copy.
     is_live: bool = True
 
-    def _time(self, text: Column) -> Column:
-        date = _unwrapped(text, "date")
-        millis = _unwrapped(date, "numberLong").try_cast("bigint")
-        wrapped = F.coalesce(from_epoch_micros(millis * 1000), parse_time(date))
-        return F.when(text.startswith("{"), wrapped).otherwise(parse_time(text, self.time_format))
+    def _time(self, name: str) -> Column:
+        text, date, number = F.col(name), F.col(f"_{name}_date"), F.col(f"_{name}_number")
+        is_wrapped = text.startswith("{")
+        # A cast that fails costs an exception, so ISO times are kept from it by their colon.
+        millis = F.when(is_wrapped & ~number.contains(":"), number.try_cast("bigint"))
+        written = parse_time(date)
+        if self.time_format is not None:
+            written = F.when(is_wrapped, written).otherwise(parse_time(text, self.time_format))
+        return F.coalesce(from_epoch_micros(millis * 1000), written)
 
     def _value(self, name: str, kind: str, is_order: bool) -> Column:
         text = F.col(name)
         if kind == "timestamp_ntz":
-            return self._time(text)
+            return self._time(name)
         if kind == "string":
             return _with_plain_integers(text) if name == "supp" else text
         stays_text = self.renumber if is_order else self.text_ids and name in ID_COLUMNS
@@ -113,12 +125,13 @@ class DocumentDump(_Documents):
         fields = _fields(table, self.order_field)
         path = f"{self.path}/{self.collections.get(table, COLLECTIONS[table][0])}.json"
         schema = ddl(dict.fromkeys(fields.values(), "string"))
-        texts = spark.read.json(path, schema, mode="FAILFAST")
-        return texts.toDF(*fields).withColumns(
-            {
-                name: self._value(name, kind, is_order=place == 0)
+        texts = spark.read.json(path, schema, mode="FAILFAST").toDF(*fields)
+        times = [name for name, kind in TABLES[table].items() if kind == "timestamp_ntz"]
+        return _with_unwrapped_times(texts, times).select(
+            *(
+                self._value(name, kind, is_order=place == 0).alias(name)
                 for place, (name, kind) in enumerate(TABLES[table].items())
-            }
+            )
         )
 
 

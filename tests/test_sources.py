@@ -14,7 +14,7 @@ from dockflow.sources.database import Database
 from dockflow.sources.documents import DocumentDump, DocumentStore
 from dockflow.sources.schemas import COLLECTIONS, TABLES
 from dockflow.sources.tables import MissingColumnsError, read_table
-from tests.support import at, csv_files, csv_records, rows_of, run_sql
+from tests.support import at, csv_files, csv_records, physical_plan, rows_of, run_sql
 
 
 def test_a_missing_column_fails(spark):
@@ -74,6 +74,25 @@ def test_object_ids_are_renumbered_and_wrapped_times_unwrapped(spark, tmp_path):
     assert numbered == [(0, at(9)), (1, at(16)), (2, at(255))]
 
 
+@pytest.mark.parametrize(
+    ("time_format", "bare"),
+    [(None, "2024-03-04 08:00:00"), ("yyyyMMddHHmm", "202403040800")],
+)
+def test_each_time_of_a_dump_is_unwrapped_once(spark, tmp_path, time_format, bare):
+    millis = 1_709_539_200_000
+    dates = [{"$numberLong": str(millis)}, millis, f"{at(0)}Z", "2024-03-04T05:00:00-03:00"]
+    times = [bare, *({"$date": date} for date in dates)]
+    lines = [
+        json.dumps({"_id": {"$numberInt": "1"}, "collDateTime": time}, separators=separators)
+        for time in times
+        for separators in [(",", ":"), (" , ", " : ")]
+    ]
+    (tmp_path / "loadVerificationPrd.json").write_text("\n".join(lines))
+    scans = DocumentDump(str(tmp_path), time_format=time_format).load(spark, "load_verification")
+    assert rows_of(scans.select("scan_id", "coll_date_time")) == [(1, at(0))] * len(lines)
+    assert physical_plan(scans.select("coll_date_time")).count("$date") == 1
+
+
 def test_a_database_table_is_read_in_key_ranges():
     session = mock.MagicMock()
     reader = session.read.format.return_value
