@@ -63,7 +63,9 @@ class _Shipments:
         )
         invoices = registered_keys(read_table(spark, source, "nota_fiscal"))
         invoices = lookup(invoices, of_key, "nf_key", "inner")
-        self.members = lookup(received, of_key, "nf_key", "inner").drop("nf_key").distinct()
+        self.members = materialize(
+            lookup(received, of_key, "nf_key", "inner").drop("nf_key").distinct()
+        )
         self.counted = materialize(counted_products(read_scans(spark, source)))
         self.billed = materialize(
             lookup(_lines(spark, source), invoices, INVOICE, "inner")
@@ -122,7 +124,7 @@ def _best(contenders: DataFrame, ballots: DataFrame, fitting: DataFrame) -> Data
     ballots = ballots.select("goods", "clue", "votes")
     asked = lookup(ballots, contenders.drop("votes"), "goods", "inner")
     return (
-        union_all([contenders, with_keys(asked, fitting, ["clue", "prod_id"])])
+        union_all([contenders, lookup(asked, fitting, ["clue", "prod_id"], "left_semi")])
         .groupBy("goods", "possible", "prod_id")
         .agg(F.sum("votes").alias("votes"))
         .groupBy("goods", "possible")
@@ -159,7 +161,7 @@ def _challengers(leaders: DataFrame, shared: DataFrame, fitting: DataFrame) -> D
     ballots = materialize(lookup(shared.drop("prod_id"), undecided, "goods", "inner"))
     alike = _stand_ins(ballots, "goods", "clue", "votes", "lead")
     ballots = materialize(with_keys(ballots, alike.filter("goods = stand_in"), "goods"))
-    fitting = with_keys(fitting.select("clue", "prod_id"), ballots, "clue")
+    fitting = with_keys(fitting, ballots, "clue")
     products = _stand_ins(fitting, "prod_id", "clue").filter("prod_id = stand_in")
     fitting = materialize(with_keys(fitting, products, "prod_id"))
 
@@ -196,6 +198,8 @@ def _winners(offered: DataFrame, fitting: DataFrame) -> DataFrame:
     )
     contenders = lookup(tallies, standings, "goods", "inner").filter("votes >= needed")
     shared = ballots.filter(~is_sole)
+    # Only clues that are offered and fit several products are looked up again.
+    fitting = materialize(with_keys(fitting.select("clue", "prod_id"), shared, "clue"))
     leaders = materialize(_best(contenders, shared, fitting))
     votes = F.col("votes") / _VOTE_UNITS
     return (
@@ -260,17 +264,16 @@ def product_quantity_reconciliation(
     matches = _learn_products(spark, source, shipments)
     billed = materialize(
         lookup(shipments.billed, matches.filter(F.col("confidence") >= min_confidence), "text_id")
-        .groupBy("shipment", "prod_id")
+        .groupBy("shipment", "loads", "prod_id")
         .agg(F.sum("quantity").alias("invoiced"))
     )
-    members = with_keys(shipments.members, shipments.counted, LOAD)
-    on_load = lookup(shipments.counted, members.filter("loads > 1"), LOAD, "inner")
-    placed = union_all(
-        [
-            lookup(billed, members.filter("loads = 1"), "shipment", "inner"),
-            lookup(on_load, billed, ["shipment", "prod_id"], "inner"),
-        ]
-    ).select(LOAD, "prod_id", "invoiced")
+    members = materialize(with_keys(shipments.members, shipments.counted, LOAD))
+    # All that is billed for a shipment of one load is placed there, so it leaves no rest.
+    sole = (rows.filter("loads = 1").drop("loads") for rows in (billed, members))
+    direct = lookup(*sole, "shipment", "inner").drop("shipment")
+    billed, members = (rows.filter("loads > 1").drop("loads") for rows in (billed, members))
+    on_load = lookup(shipments.counted.drop("quantity"), members, LOAD, "inner")
+    placed = lookup(on_load, billed, ["shipment", "prod_id"], "inner").drop("shipment")
     totals = billed.groupBy("shipment").agg(F.sum("invoiced").alias("invoiced"))
     rest = (
         lookup(members, totals, "shipment", "inner")
@@ -280,8 +283,9 @@ def product_quantity_reconciliation(
         .agg(F.sum("invoiced").alias("invoiced"))
         .filter("invoiced != 0")
     )
+    counted = shipments.counted.withColumnRenamed("quantity", "counted")
     compared = (
-        union_all([shipments.counted.withColumnRenamed("quantity", "counted"), placed, rest])
+        union_all([counted, direct, placed, rest])
         .groupBy(LOAD, "prod_id")
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("counted", "invoiced")))
     )

@@ -255,6 +255,19 @@ def test_matched_products_were_scanned_on_loads_that_the_matching_never_saw(spar
     assert np.mean([product in scanned[item] for item, product in confident.items()]) >= 0.9
 
 
+def test_own_and_shared_invoices_are_reconciled_without_reading_receipts_again(spark, tables):
+    source = tables(
+        load_verification=[scan(1, 1, 0, 7, quantity=10), scan(2, 2, 0, 8, quantity=6)],
+        product_doc=[(1, 7, "Arroz", None), (2, 8, "Sal", None)],
+        inv_received_load=[(1, 1, "own", 1), (2, 1, "shared", 2), (3, 2, "shared", 2)],
+        nota_fiscal=[(1, "own"), (2, "shared")],
+        nota_fiscal_item=[(1, 1, "ARROZ", None, 10, None), (2, 2, "SAL", None, 6, None)],
+    )
+    result = product_quantity_reconciliation(spark, source)
+    assert set(rows_of(result)) == {(1, 7, 10, 10, 0), (1, None, 0, 6, -6), (2, 8, 6, 6, 0)}
+    assert not any("inv_received_load" in file for file in result.inputFiles())
+
+
 def test_product_quantities_show_a_shortage(spark, tables):
     counted = [(1, 7, 10), (1, 8, 10), (2, 7, 4), (2, 8, 6)]
     billed = [(1, "ARROZ X", 10), (1, "SAL", 10), (2, "arroz  x", 5), (2, "SAL", 6), (2, "?", 1)]
