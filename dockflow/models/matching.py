@@ -106,14 +106,26 @@ def _product_clues(shipments: _Shipments, products: DataFrame) -> DataFrame:
     return _clues(_by_word(described)).select("clue", "prod_id", "appearances")
 
 
-def _goods_clues(shipments: _Shipments, texts: DataFrame, rarities: DataFrame) -> DataFrame:
+def _telling_words(texts: DataFrame, rarities: DataFrame) -> DataFrame:
+    """Per ``goods`` each ``word`` that has a ``rarity``, and one more row without a word."""
+    words = _by_word(texts.select("goods", "words"))
+    return lookup(words, rarities, "word").filter("word IS NULL OR rarity > 0").distinct()
+
+
+def _mentioned(families: DataFrame, telling: DataFrame) -> DataFrame:
+    """The families with just those of their ``words`` that some description has."""
+    words = with_keys(_by_word(families), telling, "word")
+    return words.groupBy("family_name").agg(F.collect_list("word").alias("words"))
+
+
+def _goods_clues(shipments: _Shipments, texts: DataFrame, telling: DataFrame) -> DataFrame:
     """The clues that each description offers, with their ``votes``."""
     totals = (
         lookup(shipments.billed, texts, "text_id", "inner")
-        .groupBy("shipment", "loads", "goods", "words")
+        .groupBy("shipment", "loads", "goods")
         .agg(F.sum("quantity").alias("quantity"))
     )
-    worded = lookup(_by_word(totals), rarities, "word").filter("word IS NULL OR rarity > 0")
+    worded = lookup(totals, telling, "goods", "inner")
     votes = F.col("votes") * F.coalesce("rarity", F.lit(1)) / F.col("loads")
     return _clues(worded).select("clue", "goods", votes.alias("votes"))
 
@@ -236,8 +248,10 @@ def _learn_products(spark: SparkSession, source: Source, shipments: _Shipments)
     texts = texts.filter("spelling != ''").select(
         "text_id", F.xxhash64("spelling").alias("goods"), _words(F.col("spelling")).alias("words")
     )
-    fitting = materialize(_product_clues(shipments, lookup(products, families, "family_name")))
-    winners = _winners(_goods_clues(shipments, texts, rarities.toDF("word", "rarity")), fitting)
+    telling = materialize(_telling_words(texts, rarities.toDF("word", "rarity")))
+    products = lookup(products, _mentioned(families, telling), "family_name")
+    fitting = materialize(_product_clues(shipments, products))
+    winners = _winners(_goods_clues(shipments, texts, telling), fitting)
     return lookup(texts, winners, "goods", "inner").drop("goods", "words")
 
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import date, timedelta
 from functools import partial
 from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow.functions.bands import band_labels
+from dockflow.models import matching
 from dockflow.models.anomalies import load_anomaly_scores
 from dockflow.models.bookings import booking_outlook, delivery_duration_model, no_show_model
 from dockflow.models.forecast import client_load_forecast
@@ -460,3 +462,17 @@ def test_wide_clues_under_a_placeholder_key_are_scored_once_per_class(spark):
         source[table] = source[table].withColumn(column, F.expr(value))
     winners = item_product_matching(spark, source).groupBy("prod_id").count()
     assert rows_of(winners) == [(size - 2, 2 * size)]
+
+
+def test_family_words_that_no_description_has_make_no_clues(spark, tables):
+    source = tables(
+        load_verification=[scan(1, 1, 0, 7, quantity=10)],
+        product_doc=[(1, 7, "Arroz branco longo fino", None)],
+        inv_received_load=[(1, 1, "key", 1)],
+        nota_fiscal=[(1, "key")],
+        nota_fiscal_item=[(1, 1, "ARROZ 5KG", None, 4, None), (2, 1, "arroz  5kg", None, 6, None)],
+    )
+    with mock.patch.object(matching, "_winners", wraps=matching._winners) as winners:
+        matches = item_product_matching(spark, source)
+    assert rows_of(matches.select("prod_id", "votes")) == [(7, sum(matching.CLUES.values()))] * 2
+    assert [clues.count() for clues in winners.call_args.args] == [len(matching.CLUES)] * 2
