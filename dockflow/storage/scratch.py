@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from dockflow.session import is_local
 from dockflow.storage.files import TemporaryFolder
 
+# Parquet options for rows that are written again and again, such as with every batch of a stream.
+COMPACT = {"compression": "zstd"}
+
 _SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
@@ -67,10 +70,12 @@ def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) ->
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, options: Mapping[str, object] | None = None, **figures: Column
+) -> tuple[DataFrame, dict]:
     """:func:`materialize`, also returning aggregates computed in the same pass."""
     rows, observation = measured(rows, **figures)
-    return materialize(rows), observation.get
+    return materialize(rows, options), observation.get
 
 
 @contextmanager

@@ -1,6 +1,6 @@
 """Plain Parquet folders that any reader opens at their path, written so that a stop harms none."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Self
 from urllib.parse import unquote
 
@@ -36,6 +36,8 @@ class Table(Output):
     rows_written = 0
     # The column that divides the table into subfolders, if any.
     column: str | None = None
+    # Options for the Parquet writer, if any.
+    options: Mapping[str, object] | None = None
 
     def declare(self, schema: StructType | str) -> Self:
         """Create the table empty, unless it exists."""
@@ -52,7 +54,8 @@ class Table(Output):
                 raise ValueError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
         observed, observation = measured(rows)
         with self.staging() as staged:
-            observed.write.parquet(staged.path, partitionBy=self.column)
+            writer = observed.write.options(**(self.options or {}))
+            writer.parquet(staged.path, partitionBy=self.column)
             self.commit(staged, notes, keep or (), schema=rows.schema.jsonValue())
         self.rows_written = observation.get["rows"]
         return self
@@ -73,9 +76,11 @@ class Table(Output):
 class PartitionedTable(Table):
     """A table with a subfolder per value of a non-null column, which can be replaced one by one."""
 
-    def __init__(self, spark: SparkSession, path: str, column: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, column: str, options: Mapping | None = None
+    ) -> None:
         super().__init__(spark, path)
-        self.column = column
+        self.column, self.options = column, options
 
     def _files_of(self, values: Sequence) -> list[str]:
         folders = {f"{self.column}={value}" for value in values}

@@ -6,23 +6,25 @@ The result is an ordinary partitioned Parquet folder. Reading it merges nothing.
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockflow.operators.groups import latest
-from dockflow.operators.joins import lookup, without_keys
-from dockflow.storage.scratch import materialize_measured, scratch_scope
+from dockflow.operators.joins import lookup
+from dockflow.storage.scratch import COMPACT, materialize_measured, scratch_scope
 from dockflow.storage.tables import PartitionedTable
 
 BUCKET = "bucket"
 # The session setting for the number of hash partitions of a new table; by default one per core.
 BUCKETS_SETTING = "spark.dockflow.upsertBuckets"
+# A crowded partition is merged in shares of about so many rows. No result depends on the number.
+ROWS_PER_SHARE = 500_000
 
 
 def _with_touched(changes: DataFrame) -> tuple[DataFrame, list[int]]:
     """The changes, computed once, and the partitions that they reach."""
-    changes, found = materialize_measured(changes, touched=F.collect_set(BUCKET))
+    changes, found = materialize_measured(changes, COMPACT, touched=F.collect_set(BUCKET))
     return changes, found["touched"]
 
 
@@ -42,7 +44,7 @@ class UpsertTable:
         bucket: Column | None = None,
         sort_by: Sequence[str] = (),
     ) -> None:
-        self.stored = PartitionedTable(spark, path, BUCKET)
+        self.stored = PartitionedTable(spark, path, BUCKET, COMPACT)
         self._keys, self._sort_by = list(keys), sort_by
         wanted = spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism
         self._layout = {"buckets": self.stored.notes.get("buckets", int(wanted))}
@@ -53,6 +55,23 @@ class UpsertTable:
         """Rebalancing gives a partition few files, and divides a crowded one among tasks."""
         return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *self._sort_by)
 
+    def _merged(self, before: DataFrame, changes: DataFrame, is_deletion: Column) -> DataFrame:
+        """The rows after the changes. One shuffle both matches keys and lays out the partitions."""
+        undecided = before.withColumn("_stays", F.lit(None).cast("boolean"))
+        rows = undecided.unionByName(changes.withColumn("_stays", ~is_deletion))
+        sizes = rows.groupBy(BUCKET).agg(F.ceil(F.count("*") / ROWS_PER_SHARE).alias("shares"))
+        crowded = [F.lit(value) for size in sizes.filter("shares > 1").collect() for value in size]
+        shares = F.try_element_at(F.create_map(*crowded).cast("map<int, int>"), F.col(BUCKET))
+        versions = Window.partitionBy(BUCKET, "_share", *self._keys)
+        return (
+            rows.withColumn("_share", F.pmod(F.hash(*self._keys), shares))
+            .repartition(BUCKET, "_share")
+            .withColumn("_stays", F.coalesce("_stays", F.count("_stays").over(versions) == 0))
+            .filter("_stays")
+            .drop("_stays", "_share")
+            .sortWithinPartitions(BUCKET, *self._sort_by)
+        )
+
     def _newer(self, changes: DataFrame, touched: list[int], newest_by: str) -> DataFrame:
         """Each key's newest change, if it outranks the stored row; only versions are read."""
         # Inside a struct, a null version compares as the lowest instead of being skipped.
@@ -102,7 +121,6 @@ class UpsertTable:
                 self.stored.commit(notes=notes, keep=self.stored.files)
                 return self
             before = self.stored.read_partitions(touched)
-            unchanged = without_keys(before, changes, self._keys, match_nulls=True)
-            merged = unchanged.unionByName(changes.filter(~F.lit(delete_when).eqNullSafe(True)))
-            self.stored.replace_partitions(self._laid_out(merged), touched, notes)
+            merged = self._merged(before, changes, F.lit(delete_when).eqNullSafe(True))
+            self.stored.replace_partitions(merged, touched, notes)
         return self

@@ -27,7 +27,7 @@ from dockflow.plans.scans.durations import SCAN_ORDER, timed_scans, with_scan_or
 from dockflow.reporting import report
 from dockflow.sources.schemas import LOAD
 from dockflow.sources.tables import Source
-from dockflow.storage.scratch import materialize_measured
+from dockflow.storage.scratch import COMPACT, materialize_measured
 from dockflow.streaming.runs import StreamRun, week_of
 
 # The rows of a stored week are sorted by one of this many hashes of their load, and then by time.
@@ -71,7 +71,7 @@ def link_changes(stored: DataFrame, scans: DataFrame) -> DataFrame:
     reachable = _reachable(stored, scans, lambda time: following.isNull() | (following >= time))
     reachable = reachable.select(*own, F.struct("next_scan_id").alias("stored_link"))
     arrived = with_scan_order(scans).select(*own)
-    reopened, figures = materialize_measured(union_all([reachable, arrived]))
+    reopened, figures = materialize_measured(union_all([reachable, arrived]), COMPACT)
     report("scans sorted for a batch", **figures)
     linked = with_next(reopened, [LOAD], SCAN_ORDER, size=figures["rows"])
     is_as_stored = F.struct("next_scan_id").eqNullSafe(F.col("stored_link"))

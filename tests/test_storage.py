@@ -8,12 +8,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from dockflow.storage import upserts
 from dockflow.storage.outputs import superseded_folders
 from dockflow.storage.scratch import materialize, scratch_scope, work_folder
 from dockflow.storage.snapshots import write_snapshot
 from dockflow.storage.tables import PartitionedTable, Table, read_stored
 from dockflow.storage.upserts import BUCKETS_SETTING, UpsertTable
-from tests.support import failing, physical_plan, rows_of, stopping_at_rename
+from tests.support import (
+    failing,
+    physical_plan,
+    rows_of,
+    settings,
+    stopping_at_rename,
+    written_plans,
+)
 
 
 def contents(folder: str, pattern: str = "*.parquet") -> dict[Path, bytes]:
@@ -189,3 +197,17 @@ def test_a_long_run_removes_what_it_has_itself_replaced_and_nothing_older(spark,
     (kept,) = superseded_folders(spark, target)
     assert contents(kept) == earlier
     assert rows_of(spark.read.parquet(target)) == rows_of(spark.range(3))
+
+
+def test_an_upsert_shuffles_once_and_divides_a_crowded_partition(spark, target, monkeypatch):
+    monkeypatch.setattr(upserts, "ROWS_PER_SHARE", 20)
+    rows = spark.range(200).selectExpr("nullif(id div 2, 0) AS key", "0 AS value")
+    table = UpsertTable(spark, target, ["key"], bucket=F.lit(0)).replace(rows)
+    added = [(None, 1), (1, 2), (1, 3), (100, 4)]
+    changes = spark.createDataFrame([*added, (2, -1)], "key bigint, value int")
+    unmerged = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, unmerged), written_plans() as plans:
+        table.upsert(changes, delete_when=F.col("value") < 0)
+    expected = added + [(key, 0) for key in range(3, 100)] * 2
+    assert sorted(rows_of(table.read()), key=str) == sorted(expected, key=str)
+    assert plans[-1].count("Exchange") == 1 and len(table.stored.files) > 2
