@@ -20,9 +20,19 @@ from dockflow.plans.scans.durations import scan_durations
 from dockflow.plans.scans.profiles import duration_summary
 from dockflow.sources.csv_files import publish_csv
 from dockflow.sources.tables import read_tables
-from tests.support import assert_same, csv_files, csv_records, rows_of, run_sql, scan
+from tests.support import (
+    assert_same,
+    csv_files,
+    csv_records,
+    rows_of,
+    run_sql,
+    scan,
+    settings,
+    shuffled_columns,
+)
 
 DAY = 86_400
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def test_a_gap_belongs_to_the_earlier_scan(spark, tables):
@@ -207,3 +217,20 @@ def test_ids_with_many_records_are_divided_by_the_rows_that_they_make(
     assert sum(sizes) == 20 * 40**2 and max(sizes) < sum(sizes) / 3
     monkeypatch.setattr(build, "FEW_RECORDS", 0)
     assert_same(build.build_mart(spark, odd_tables), run_sql(UNLOAD_TIME_MART, odd_tables))
+
+
+def test_bands_and_a_few_client_names_are_added_after_the_last_shuffle(spark, odd_tables):
+    with settings(spark, NO_BROADCASTS):
+        mart = build.build_mart(spark, odd_tables)
+        carried = set().union(*shuffled_columns(mart))
+        assert "tempo_de_descarga" in carried and not carried & {"time_range", "Cliente"}
+        assert_same(mart, run_sql(UNLOAD_TIME_MART, odd_tables))
+
+
+def test_a_large_client_table_is_joined_before_the_invoice_lists(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(build, "BROADCAST_CLIENT_BYTES", 0)
+    with settings(spark, NO_BROADCASTS):
+        mart = build.build_mart(spark, odd_tables)
+        carried = set().union(*(names for names in shuffled_columns(mart) if "qttcheck" in names))
+        assert "Cliente" in carried and "nfKeys" not in carried
+        assert_same(mart, run_sql(UNLOAD_TIME_MART, odd_tables))
