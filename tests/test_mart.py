@@ -16,6 +16,7 @@ from dockflow.plans.mart.build import HEADERS, MART_TABLES, build_base_mart, unl
 from dockflow.plans.mart.exploration import first_rows, sampled_unload_mart
 from dockflow.plans.mart.facts import unload_fact_table
 from dockflow.plans.mart.sql import FIRST_ROWS, UNLOAD_TIME_MART
+from dockflow.plans.publishing import publish_all_outputs
 from dockflow.plans.scans.durations import scan_durations
 from dockflow.plans.scans.profiles import duration_summary
 from dockflow.sources.csv_files import publish_csv
@@ -29,6 +30,7 @@ from tests.support import (
     scan,
     settings,
     shuffled_columns,
+    written_plans,
 )
 
 DAY = 86_400
@@ -234,3 +236,26 @@ def test_a_large_client_table_is_joined_before_the_invoice_lists(spark, odd_tabl
         carried = set().union(*(names for names in shuffled_columns(mart) if "qttcheck" in names))
         assert "Cliente" in carried and "nfKeys" not in carried
         assert_same(mart, run_sql(UNLOAD_TIME_MART, odd_tables))
+
+
+def test_reading_the_returned_mart_repeats_no_shuffle(spark, odd_tables, target):
+    mart = unload_time_mart(spark, odd_tables, target)
+    assert shuffled_columns(mart) == []
+    assert_same(mart, run_sql(UNLOAD_TIME_MART, odd_tables))
+
+
+def test_lists_too_long_to_store_are_published_and_returned_whole(spark, tables, target):
+    longest = build.LONGEST_STORED_LIST
+    loads = [1] * longest + [2] * (longest + 1)
+    receipts = [(-n, load, f"K{n}" if n % 7 else None, n) for n, load in enumerate(loads)]
+    scans = [scan(number, number // 3, number) for number in range(9)]
+    source = tables(load_verification=scans, inv_received_load=receipts)
+    assert_same(unload_time_mart(spark, source, target), run_sql(UNLOAD_TIME_MART, source))
+    lengths = sorted(len(json.loads(record["nfKeys"])) for record in csv_records(target))
+    assert lengths == [0, 0, longest, longest, longest + 1, longest + 1]
+
+
+def test_a_run_that_reads_only_the_files_keeps_no_copy_of_the_mart(spark, odd_tables, target):
+    with written_plans() as plans:
+        publish_all_outputs(spark, odd_tables, target, jobs=["unload_time_mart"])
+    assert plans and not any("nfKeys" in plan for plan in plans)
